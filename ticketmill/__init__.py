@@ -1,3 +1,11 @@
 """Turn messy support tickets into clean tables and business metrics with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python workers travel with their tasks, so the package has to be
+# installed only where the job is submitted.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

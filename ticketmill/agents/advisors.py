@@ -8,34 +8,36 @@ from __future__ import annotations
 import json
 from typing import Any, NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketmill.agents.models import CALL_COLUMNS, DATA_QUALITY, GOLD_DESIGN, Model, Request, ask
+from ticketmill.agents.models import ANSWERED_CALL, DATA_QUALITY, GOLD_DESIGN, Model, Request, ask
 from ticketmill.agents.store import AgentStore
-from ticketmill.operators.sampling import uniform_sample
+from ticketmill.operators.sampling import draw_uniformly
 from ticketmill.profiling.exact import describe_tickets, profile_columns, typical_values
 from ticketmill.schemas import ARRIVAL_ORDER, business_columns
 from ticketmill.session import in_parallel
+from ticketmill.sources.datasets import small_table
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.warehouse import SILVER_TABLE
 
 _RULE_INSTRUCTIONS = """\
-You check the quality of raw building maintenance tickets. You get a profile of each column, its \
-typical values and some sampled rows. Suggest cleaning rules for the problems that this evidence \
+You check the quality of raw building maintenance tickets. You get a profile of each column, its
+typical values and some sampled rows. Suggest cleaning rules for the problems that this evidence
 shows, quoting its values. Turn bad values into null rather than guessing, and drop only test rows.
-Answer with one JSON object: "summary", "data_quality_score" (0 to 100), and "rules", each with \
-"rule_name", "column", "issue_description", "why_it_matters", "implementation_python" (PySpark), \
-"implementation_sql" (Spark SQL), "severity" and "estimated_rows_affected".\
+Answer with one JSON object: "summary", "data_quality_score" (0 to 100), and "rules", each with
+"rule_name", "column", "issue_description", "why_it_matters", "implementation_python" (PySpark),
+"implementation_sql" (Spark SQL), "severity" and "estimated_rows_affected".
 """
 
 _DESIGN_INSTRUCTIONS = f"""\
-You design reporting tables for the people who run a building estate. You get the schema, some rows \
-and statistics of the cleaned tickets in {SILVER_TABLE}. Suggest up to five aggregates that someone \
+You design reporting tables for the people who run a building estate. You get the schema, some rows
+and statistics of the cleaned tickets in {SILVER_TABLE}. Suggest up to five aggregates that someone
 could act on, using only those columns.
-Answer with one JSON object: "summary", and "models", each with "model_name" (gold.<name>), \
-"description", "business_value", "target_audience", "sql_create" (CREATE TABLE), "sql_populate" \
-(INSERT INTO ... SELECT, in Spark SQL), "key_metrics" and "refresh_frequency".\
+Answer with one JSON object: "summary", and "models", each with "model_name" (gold.<name>),
+"description", "business_value", "target_audience", "sql_create" (CREATE TABLE with column names and
+Spark SQL types only), "sql_populate" (INSERT INTO ... SELECT, in Spark SQL), "key_metrics" and
+"refresh_frequency".
 """
 
 
@@ -47,57 +49,52 @@ class Advice(NamedTuple):
 
 
 def advise_on_cleaning(
-    store: AgentStore, bronze: DataFrame, model: Model, prices: DataFrame, sample_size: int = 30
+    store: AgentStore, bronze: DataFrame, model: Model, sample_size: int = 30
 ) -> Advice:
     """Show the model bronze's profile and a sample, and save the rules that it proposes."""
     with store.warehouse.log.run(DATA_QUALITY) as run:
         evidence = _gather(
+            bronze.sparkSession,
             columns=profile_columns(bronze),
             values=typical_values(bronze, ARRIVAL_ORDER),
             sample=_sample(bronze, "_row_hash", sample_size),
         )
         run.rows_in = evidence["columns"][0]["total_rows"]
-        return _consult(store, run, model, _RULE_INSTRUCTIONS, evidence, prices)
+        return _consult(store, run, model, _RULE_INSTRUCTIONS, evidence)
 
 
 def advise_on_gold(
-    store: AgentStore, silver: DataFrame, model: Model, prices: DataFrame, sample_size: int = 20
+    store: AgentStore, silver: DataFrame, model: Model, sample_size: int = 20
 ) -> Advice:
     """Show the model silver's schema, statistics and a sample, and save the tables it proposes."""
     with store.warehouse.log.run(GOLD_DESIGN) as run:
         sample = _sample(silver, "_bronze_row_hash", sample_size)
-        found = _gather(statistics=describe_tickets(silver), sample=sample)
+        found = _gather(silver.sparkSession, statistics=describe_tickets(silver), sample=sample)
         evidence = found | {"schema": dict(sample.dtypes), "statistics": found["statistics"][0]}
         run.rows_in = evidence["statistics"]["total_tickets"]
-        return _consult(store, run, model, _DESIGN_INSTRUCTIONS, evidence, prices)
+        return _consult(store, run, model, _DESIGN_INSTRUCTIONS, evidence)
 
 
 def _sample(table: DataFrame, key: str, size: int) -> DataFrame:
-    return uniform_sample(table, key, size).selectExpr(*business_columns(table))
+    return draw_uniformly(table, key, size).select(*business_columns(table))
 
 
-def _gather(**reports: DataFrame) -> dict[str, Any]:
-    """Compute reports of a few rows each, side by side."""
-    spark = next(iter(reports.values())).sparkSession
-    results = in_parallel(spark, lambda report: report.collect(), reports.values())
+def _gather(spark: SparkSession, **reports: DataFrame) -> dict[str, Any]:
+    """Compute reports of a few rows each, sorted so that the same data gives the same prompt."""
+    results = in_parallel(spark, [report.collect for report in reports.values()])
     return {
-        name: [row.asDict() for row in rows] for name, rows in zip(reports, results, strict=True)
+        name: [row.asDict() for row in sorted(rows, key=repr)]
+        for name, rows in zip(reports, results, strict=True)
     }
 
 
 def _consult(
-    store: AgentStore,
-    run: Run,
-    model: Model,
-    instructions: str,
-    evidence: dict[str, Any],
-    prices: DataFrame,
+    store: AgentStore, run: Run, model: Model, instructions: str, evidence: dict[str, Any]
 ) -> Advice:
-    request = Request(run.stage, instructions, json.dumps(evidence, ensure_ascii=False, default=str))
-    answered = pa.Table.from_pylist([ask(model, request)])
-    call = store.log_new_calls(
-        store.warehouse.spark.createDataFrame(answered, CALL_COLUMNS), prices, run.run_id
-    )
+    shown = json.dumps(evidence, ensure_ascii=False, default=str)
+    answered = ask(model, Request(run.stage, instructions, shown))
+    unlogged = small_table(store.warehouse.spark, [answered], ANSWERED_CALL)
+    call = store.log_new_calls(unlogged, F.lit(1), run)
     proposals = store.propose_from(call)
-    run.rows_out = proposals.count()
+    run.rows_out = store.proposals.version().rows_written
     return Advice(call, proposals)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,30 +12,35 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketmill.agents.mappings import count_labels
-from ticketmill.agents.models import CALL_COLUMNS, CLASSIFIER, Model, Request, ask
+from ticketmill.agents.models import ANSWERED_CALL, CLASSIFIER, Model, Request, ask
 from ticketmill.agents.responses import gated_answers
 from ticketmill.agents.store import AgentStore
-from ticketmill.functions.columns import named
+from ticketmill.functions.labels import by_spelling
 from ticketmill.operators.dedup import last_per_key
-from ticketmill.operators.sequences import BLOCK, number_rows
-from ticketmill.session import materialize, materialize_measured
+from ticketmill.operators.sequences import number_rows
+from ticketmill.schemas import ddl
+from ticketmill.scratch import materialize, materialize_measured
+from ticketmill.vocabulary import CATEGORY_ALIASES
 
+Taxonomy = Sequence[tuple[str, str]]
+
+DEFAULT_TAXONOMY: Taxonomy = tuple(by_spelling(CATEGORY_ALIASES).items())
 BATCH_SIZE = 25
 
 # The taxonomy goes into every prompt, so it cannot be large.
 MAX_TAXONOMY_TERMS = 10_000
 
 _INSTRUCTIONS = """\
-You sort the category labels of building maintenance tickets. The only categories, each with some \
-typical words, are: {taxonomy}
-A label may be misspelt or a whole sentence; judge it by what it is about. Use null for test entries \
-and nonsense, and lower your confidence when two categories fit.
-Answer with one JSON object whose "mappings" list has, for each label, "raw" (the label exactly as \
-given), "canonical", "confidence" (0 to 1) and "reasoning".\
+You sort the category labels of building maintenance tickets.
+The only categories, each with some typical words, are: {taxonomy}
+A label may be misspelt or a whole sentence; go by what it is about. Use null for test entries and
+nonsense, and lower your confidence when two categories fit.
+Answer with one JSON object whose "mappings" list has, for each label, "raw" (the label exactly as
+given), "canonical", "confidence" (0 to 1) and "reasoning".
 """
 
 
-def read_taxonomy(terms: DataFrame) -> list[tuple[str, str]]:
+def read_taxonomy(terms: DataFrame) -> Taxonomy:
     """The taxonomy's terms with their categories, in the order of their ids."""
     listed = terms.orderBy("term_id").select("term", "category").take(MAX_TAXONOMY_TERMS + 1)
     if len(listed) > MAX_TAXONOMY_TERMS:
@@ -47,8 +52,7 @@ def classify_categories(
     store: AgentStore,
     bronze: DataFrame,
     model: Model,
-    taxonomy: list[tuple[str, str]],
-    prices: DataFrame,
+    taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     batch_size: int = BATCH_SIZE,
     concurrent_calls: int | None = None,
 ) -> DataFrame:
@@ -58,32 +62,32 @@ def classify_categories(
     its ``confidence`` and ``batch_no``. A label that the model leaves unanswered is not cached, so
     the next run asks again. ``concurrent_calls`` limits how many tasks call the model at once.
     """
+    tasks = concurrent_calls or bronze.sparkSession.sparkContext.defaultParallelism
+    is_cached = F.col("origin").eqNullSafe("cache")
     with store.warehouse.log.run(CLASSIFIER) as run:
-        cache = store.mapping().selectExpr("raw", "canonical", "'cache' AS origin")
-        labels, counts = materialize_measured(
+        cache = store.mapping().withColumn("origin", F.lit("cache"))
+        labels, run.details = materialize_measured(
             count_labels(bronze).join(cache, "raw", "full"),
-            total_unique_values="count(bronze_rows)",
-            newly_classified="count_if(origin IS NULL)",
-            from_cache="count(origin)",
+            total_unique_values=F.count("bronze_rows"),
+            newly_classified=F.count_if(~is_cached),
+            from_cache=F.count_if(is_cached),
         )
-        run.rows_in, run.details = counts["total_unique_values"], counts
+        run.rows_in = run.details["total_unique_values"]
 
-        tasks = concurrent_calls or bronze.sparkSession.sparkContext.defaultParallelism
-        batches = _in_batches(labels.where("origin IS NULL"), batch_size).repartition(tasks)
         # Stored at once, because Spark would otherwise call the model again for every reader.
+        batches = _in_batches(labels.where(~is_cached), batch_size).repartition(tasks, "batch_no")
         calls = materialize(_ask_per_batch(batches, model, _instructions(taxonomy)))
-        store.log_new_calls(calls, prices, run.run_id)
+        store.log_new_calls(calls, F.col("batch_no"), run)
 
-        cached = labels.where("origin IS NOT NULL").drop("bronze_rows")
-        classified = _answers(calls, {category for _, category in taxonomy})
+        cached = labels.where(is_cached).drop("bronze_rows")
+        classified = _answers(calls, sorted({category for _, category in taxonomy}))
         mapping = materialize(cached.unionByName(classified, allowMissingColumns=True))
-        settled = mapping.where("origin = 'cache' OR confidence IS NOT NULL")
-        store.propose_mapping(settled, counts, run.run_id)
+        store.propose_mapping(mapping.where(is_cached | F.isnotnull("confidence")), run)
         run.rows_out = 1
     return mapping
 
 
-def _instructions(taxonomy: list[tuple[str, str]]) -> str:
+def _instructions(taxonomy: Taxonomy) -> str:
     hints: dict[str, list[str]] = {}
     for term, category in taxonomy:
         hints.setdefault(category, []).append(term)
@@ -92,16 +96,15 @@ def _instructions(taxonomy: list[tuple[str, str]]) -> str:
 
 def _in_batches(labels: DataFrame, batch_size: int) -> DataFrame:
     """The labels in full batches, so that they take as few calls as possible."""
-    blocks = labels.selectExpr("raw", f"xxhash64(raw) & 4095 AS {BLOCK}")
     return (
-        number_rows(blocks, ["raw"], "label_no", start=0)
-        .groupBy(*named(batch_no=f"label_no DIV {batch_size} + 1"))
-        .agg(*named(labels="sort_array(collect_list(raw))"))
+        number_rows(labels.select("raw"), ["raw"], "label_no")
+        .groupBy(F.ceil(F.col("label_no") / batch_size).alias("batch_no"))
+        .agg(F.sort_array(F.collect_list("raw")).alias("labels"))
     )
 
 
 def _ask_per_batch(batches: DataFrame, model: Model, instructions: str) -> DataFrame:
-    schema = StructType.fromDDL(f"batch_no bigint, labels array<string>, {CALL_COLUMNS}")
+    schema = StructType.fromDDL(ddl(dict(batches.dtypes) | ANSWERED_CALL))
     arrow_schema = to_arrow_schema(schema)
 
     def ask_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +118,13 @@ def _ask_per_batch(batches: DataFrame, model: Model, instructions: str) -> DataF
     return batches.mapInArrow(ask_all, schema)
 
 
-def _answers(calls: DataFrame, categories: set[str]) -> DataFrame:
+def _answers(calls: DataFrame, categories: list[str]) -> DataFrame:
     """Each asked label with its own call's answer, if that is confident and within the taxonomy."""
     given = last_per_key(gated_answers(calls.drop("labels")), ["batch_no", "raw"], ["position"])
-    known = F.when(F.col("canonical").isin(sorted(categories)), F.col("canonical"))
+    canonical = F.when(F.col("canonical").isin(categories), F.col("canonical"))
     return (
-        calls.selectExpr("batch_no", "explode(labels) AS raw")
+        calls.select("batch_no", F.explode("labels").alias("raw"))
         .join(given, ["batch_no", "raw"], "left")
-        .withColumn("canonical", known)
-        .selectExpr("raw", "canonical", "'new' AS origin", "confidence", "batch_no")
+        .withColumns({"canonical": canonical, "origin": F.lit("new")})
+        .select("raw", "canonical", "origin", "confidence", "batch_no")
     )

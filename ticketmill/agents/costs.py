@@ -2,85 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.agents.responses import judge_responses
-from ticketmill.functions.columns import named
-from ticketmill.operators.quantiles import percentile_position, value_frequencies, values_at
+from ticketmill.agents.responses import parse_responses
+from ticketmill.functions.columns import or_zero
+from ticketmill.functions.numbers import ratio
+from ticketmill.operators.quantiles import count_frequencies, percentile, rank_values_in_bins
+from ticketmill.vocabulary import ALL
 
 # Dollars per million tokens in and out, for a model that the price list lacks.
-DEFAULT_PRICE_IN = "0.15"
-DEFAULT_PRICE_OUT = "0.60"
+DEFAULT_PRICE_IN = Decimal("0.15")
+DEFAULT_PRICE_OUT = Decimal("0.60")
 
 UNNAMED_MODEL = "unknown"
 
 
 def price_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add each call's exact ``cost_usd``, and whether it is ``default_priced``. Works on streams."""
-    price_in = f"coalesce(CAST(price_in AS DECIMAL(16, 6)), {DEFAULT_PRICE_IN})"
-    price_out = f"coalesce(CAST(price_out AS DECIMAL(16, 6)), {DEFAULT_PRICE_OUT})"
-    millionths = f"round(tokens_in * {price_in} + tokens_out * {price_out})"
-    return calls.join(prices, "model", "left").selectExpr(
+    """Add each call's ``cost_usd``, and whether it is ``default_priced``. Works on streams."""
+    millionths = F.round(
+        F.col("tokens_in") * _price("price_in", DEFAULT_PRICE_IN)
+        + F.col("tokens_out") * _price("price_out", DEFAULT_PRICE_OUT)
+    )
+    dollars = millionths.cast("decimal(28,0)") * Decimal("0.000001")
+    return calls.join(prices, "model", "left").select(
         *calls.columns,
-        f"CAST(CAST({millionths} AS DECIMAL(28, 0)) * 0.000001 AS DECIMAL(28, 6)) AS cost_usd",
-        "price_in IS NULL AS default_priced",
+        dollars.cast("decimal(28,6)").alias("cost_usd"),
+        F.isnull("price_in").alias("default_priced"),
     )
 
 
+def _price(listed: str, default: Decimal) -> Column:
+    return F.coalesce(F.col(listed).cast("decimal(16,6)"), F.lit(default))
+
+
 def cost_by_agent(priced: DataFrame) -> DataFrame:
-    """Calls, tokens, cost and latency per agent, and in one total row named ``ALL``."""
-    # A rollup of no rows has no total, so one row that counts for nothing is always present.
-    padded = priced.unionByName(
-        priced.sparkSession.sql("SELECT string(NULL) AS agent_name"), allowMissingColumns=True
-    )
-    return (
-        padded.rollup("agent_name")
-        .agg(
-            *named(
-                is_total="grouping(agent_name) = 1",
-                calls="count(call_id)",
-                total_tokens_in="sum(tokens_in)",
-                total_tokens_out="sum(tokens_out)",
-                total_cost="double(sum(cost_usd))",
-                avg_latency_ms="avg(latency_ms)",
-            )
-        )
-        .where("is_total OR calls > 0")
-        .withColumn("agent_name", F.expr("if(is_total, 'ALL', agent_name)"))
+    """Calls, tokens, cost and latency per agent, and in a total row that is there even for none."""
+    usage = (
+        F.count("*").alias("calls"),
+        F.sum("tokens_in").alias("total_tokens_in"),
+        F.sum("tokens_out").alias("total_tokens_out"),
+        F.sum("cost_usd").cast("double").alias("total_cost"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
     )
+    agents = priced.groupBy("agent_name").agg(F.lit(False).alias("is_total"), *usage)
+    return agents.union(priced.agg(F.lit(ALL), F.lit(True), *usage))
 
 
 def call_quality(priced: DataFrame) -> DataFrame:
     """Format compliance, latency percentiles and cost per usable item, by agent and model."""
     keys = ["agent_name", "model"]
     calls = priced.fillna({"model": UNNAMED_MODEL})
+    usable_calls = F.count_if(F.col("outcome") == "items")
     usage = (
-        judge_responses(calls)
+        parse_responses(calls)
         .groupBy(*keys)
         .agg(
-            *named(
-                calls="count(*)",
-                usable_calls="count_if(outcome = 'items')",
-                invalid_calls="count_if(outcome = 'invalid')",
-                items="sum(if(outcome = 'items', size(items), 0))",
-                cost="double(sum(cost_usd))",
-            )
+            F.count("*").alias("calls"),
+            usable_calls.alias("usable_calls"),
+            F.count_if(F.col("outcome") == "invalid").alias("invalid_calls"),
+            or_zero(F.sum(F.array_size("items"))).alias("items"),
+            (usable_calls / F.count("*")).alias("compliance"),
+            F.sum("cost_usd").alias("cost"),
         )
     )
-    latencies = values_at(
-        value_frequencies(calls, keys, "latency_ms"),
-        keys,
-        {"p50_latency_ms": percentile_position(50), "p95_latency_ms": percentile_position(95)},
+    frequencies = count_frequencies(calls, keys, "latency_ms")
+    latencies = (
+        rank_values_in_bins(frequencies, keys, "latency_ms", bin_width=1000)
+        .groupBy(*keys)
+        .agg(
+            percentile("latency_ms", 50).alias("p50_latency_ms"),
+            percentile("latency_ms", 95).alias("p95_latency_ms"),
+        )
     )
-    return usage.join(latencies, keys, "left").selectExpr(
-        *keys,
-        "calls",
-        "usable_calls",
-        "invalid_calls",
-        "items",
-        "usable_calls / calls AS compliance",
-        "p50_latency_ms",
-        "p95_latency_ms",
-        "try_divide(cost, items) AS cost_per_item",
+    return (
+        usage.join(latencies, keys)
+        .withColumn("cost_per_item", ratio(F.col("cost"), F.col("items")))
+        .drop("cost")
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import or_zero
+from ticketmill.functions.numbers import ratio
 from ticketmill.functions.text import words
 
 
@@ -17,29 +18,38 @@ def score_keywords(texts: DataFrame, keys: Sequence[str], terms: DataFrame) -> D
     ``hits`` counts that category's terms, and ``confidence`` is their share of all terms found.
     Ties go to the category with the lowest ``term_id``. ``keys`` must identify the rows.
     """
-    phrases = (
-        terms.select("term_id", "category", words("term").alias("words"))
-        .where("size(words) > 0")
-        .select("term_id", "category", *named(word="words[0]"), _spaced("words").alias("phrase"))
-    )
-    candidates = texts.select(*keys, words("text").alias("words")).select(
-        *keys, "words", _spaced("words").alias("spaced")
-    ).selectExpr(*keys, "spaced", "explode_outer(array_distinct(words)) AS text_word")
-    found = candidates.join(phrases, F.expr("text_word = word AND contains(spaced, phrase)"), "left")
+    hits = F.col("hits")
     return (
-        found.groupBy(*keys, "category")
-        .agg(*named(hits="count(term_id)", first_term="min(term_id)"))
+        _find_terms(texts, keys, terms)
+        .repartition(*keys)
+        .distinct()
+        .groupBy(*keys, "category")
+        .agg(F.count("term_id").alias("hits"), F.min("term_id").alias("first_term"))
         .groupBy(*keys)
         .agg(
-            *named(
-                category="min(struct(-hits, first_term, category)).category",
-                hits="int(max(hits))",
-                confidence="coalesce(try_divide(max(hits), sum(hits)), 0)",
-            )
+            F.min_by("category", F.struct(-hits, "first_term")).alias("category"),
+            F.max(hits).cast("int").alias("hits"),
+            or_zero(ratio(F.max(hits), F.sum(hits))).alias("confidence"),
         )
     )
 
 
-def _spaced(word_array: str) -> Column:
-    """The words with one space around each, so that ``contains`` matches only whole words."""
-    return F.expr(f"' ' || array_join({word_array}, ' ') || ' '")
+def _find_terms(texts: DataFrame, keys: Sequence[str], terms: DataFrame) -> DataFrame:
+    """Every occurrence of a term, and at least one row per text.
+
+    Each word is looked up among the terms' first words, so the work per text does not grow with
+    the taxonomy, and only the occurrences have to be shuffled.
+    """
+    index, phrase = F.col("index"), F.col("phrase")
+    phrases = terms.select("term_id", "category", words(F.col("term")).alias("phrase"))
+    (longest_phrase,) = phrases.agg(or_zero(F.max(F.size(phrase)))).first()
+    starts_here = F.col("word") == F.get(phrase, 0)
+    goes_on_alike = F.slice("from_here", 1, F.size(phrase)) == phrase
+    return (
+        texts.select(*keys, words(F.col("text")).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("index", "word"))
+        .withColumn("from_here", F.slice("words", index + 1, longest_phrase))
+        .join(phrases, starts_here & goes_on_alike, "left")
+        .where(F.isnotnull("term_id") | (or_zero(index) == 0))
+        .select(*keys, "term_id", "category")
+    )

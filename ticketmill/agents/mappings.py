@@ -1,4 +1,4 @@
-"""Mappings from ``raw`` category labels to ``canonical`` ones: loading, merging and applying."""
+"""Mappings from ``raw`` category labels to ``canonical`` ones: loading, merging and vetting."""
 
 from __future__ import annotations
 
@@ -9,85 +9,64 @@ from pyspark.sql import functions as F
 
 from ticketmill.agents.models import CLASSIFIER
 from ticketmill.agents.responses import ANSWER_SHAPES
-from ticketmill.functions.columns import named, quoted
 from ticketmill.functions.variants import json_list, json_string, with_parsed_json
 from ticketmill.operators.dedup import last_per_key
-from ticketmill.session import materialize
+from ticketmill.scratch import materialize
 from ticketmill.vocabulary import CATEGORIES
 
 MAPPING_PROPOSAL = ANSWER_SHAPES[CLASSIFIER].proposal_type
-CACHEABLE = ("APPROVED", "PENDING")
 
+# A mapping spares the classifier its calls unless it was rejected, but silver needs an approval.
+CACHEABLE = ("APPROVED", "PENDING")
+APPLICABLE = ("APPROVED",)
 
-def newest_mapping(
-    proposals: DataFrame, statuses: Sequence[str] = CACHEABLE, overflow: DataFrame | None = None
-) -> DataFrame:
-    """The entries of the classifier's newest mapping proposal with one of ``statuses``.
 
-    An unreadable or empty proposal gives no rows; an older one is never used in its place.
-    ``overflow`` holds, by ``proposal_id``, the entries of mappings too large to list in JSON.
-    """
-    newest = (
-        proposals.where(
-            f"agent_name = '{CLASSIFIER}' AND proposal_type = '{MAPPING_PROPOSAL}'"
-            f" AND status IN ({quoted(*statuses)})"
-        )
+def newest_mapping_proposal(proposals: DataFrame, statuses: Sequence[str] = CACHEABLE) -> DataFrame:
+    """The classifier's newest mapping proposal with one of ``statuses``, if there is one."""
+    return (
+        proposals.where(F.col("agent_name") == CLASSIFIER)
+        .where(F.col("proposal_type") == MAPPING_PROPOSAL)
+        .where(F.col("status").isin(*statuses))
         .orderBy(F.desc("created_at"), F.desc("proposal_id"))
         .limit(1)
     )
+
+
+def listed_entries(proposal: DataFrame) -> DataFrame:
+    """A mapping proposal's last entry for each label; none if its JSON is unreadable."""
+    listed = F.posexplode_outer(json_list("parsed", "mappings")).alias("index", "entry")
     entries = (
-        with_parsed_json(newest, "proposal", "parsed")
-        .selectExpr("proposal_id", f"posexplode({json_list('parsed', 'mappings')}) AS (index, entry)")
-        .selectExpr(
-            f"{json_string('entry', 'raw')} AS raw",
-            f"{json_string('entry', 'canonical')} AS canonical",
-            "proposal_id",
-            "index",
-        )
-        .where("raw IS NOT NULL")
+        with_parsed_json(proposal, "proposal", "parsed")
+        .select("proposal_id", listed)
+        .withColumns({key: json_string("entry", key) for key in ("raw", "canonical")})
+        .where(F.isnotnull("raw"))
     )
-    listed = last_per_key(entries, ["raw"], ["index"]).drop("index")
-    if overflow is None:
-        return listed
-    return listed.unionByName(overflow.join(newest.select("proposal_id"), "proposal_id", "left_semi"))
+    return last_per_key(entries, ["raw"], ["index"]).select("raw", "canonical", "proposal_id")
 
 
 def count_labels(bronze: DataFrame) -> DataFrame:
     """Each distinct category as it was typed, as ``raw``, with its ``bronze_rows``."""
-    typed = bronze.where("category IS NOT NULL").selectExpr("category AS raw")
-    return typed.groupBy("raw").agg(*named(bronze_rows="count(*)"))
+    typed = bronze.where(F.isnotnull("category"))
+    return typed.groupBy(F.col("category").alias("raw")).agg(F.count("*").alias("bronze_rows"))
 
 
 def merge_answers(cache: DataFrame, answers: DataFrame) -> DataFrame:
     """Upsert gated answers into a mapping. A label's latest answer wins, even a null one."""
     latest = last_per_key(answers, ["raw"], ["call_id", "position"])
-    return (
-        cache.selectExpr("raw", "canonical AS cached_canonical", "true AS is_cached")
-        .join(latest.selectExpr("raw", "canonical", "true AS is_new"), "raw", "full")
-        .selectExpr(
-            "raw",
-            "if(is_new, canonical, cached_canonical) AS canonical",
-            "cached_canonical",
-            "CASE WHEN is_new AND is_cached THEN 'both' WHEN is_new THEN 'new' ELSE 'cache' END"
-            " AS origin",
-        )
+    cached = cache.select("raw", F.struct("canonical").alias("cached"))
+    new = latest.select("raw", F.struct("canonical").alias("new"))
+    origin = F.when(F.isnull("new"), "cache").when(F.isnull("cached"), "new").otherwise("both")
+    return cached.join(new, "raw", "full").select(
+        "raw",
+        F.coalesce("new", "cached")["canonical"].alias("canonical"),
+        F.col("cached.canonical").alias("cached_canonical"),
+        origin.alias("origin"),
     )
 
 
-def apply_mapping(tickets: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Let a mapping of ``raw_category`` overrule the category that the alias rules gave.
+def usable_in_silver(mapping: DataFrame) -> DataFrame:
+    """The entries that name one of silver's categories, as a cleaner's ``category_mapping``.
 
-    Entries outside the ten categories are ignored. Adds ``rule_category`` and ``category_source``.
+    They are stored, so that Spark knows their size and joins them without moving the tickets.
     """
-    # Stored, the mapping has a known size, so the tickets are shuffled only if it is very large.
-    usable = materialize(
-        mapping.where(f"canonical IN ({quoted(*CATEGORIES)})").selectExpr(
-            "raw AS raw_category", "canonical"
-        )
-    )
-    return tickets.join(usable, "raw_category", "left").selectExpr(
-        "* EXCEPT (category, canonical)",
-        "category AS rule_category",
-        "coalesce(canonical, category) AS category",
-        "if(canonical IS NULL, 'rule', 'mapping') AS category_source",
-    )
+    return materialize(mapping.where(F.col("canonical").isin(*CATEGORIES)))

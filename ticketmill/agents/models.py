@@ -1,32 +1,36 @@
-"""What the agents expect of a language model, and two stand-ins that need no hosted service.
+"""What the agents expect of a language model.
 
-A model is any picklable callable from a :class:`Request` to a :class:`Reply`. The classifier calls
-it on the executors, so this module is pickled by value and imports nothing from the package.
+A model is any callable from a :class:`Request` to a :class:`Reply`. The classifier calls it on the
+executors, so it must be picklable: make its client inside the call, not before.
 """
 
 from __future__ import annotations
 
-import json
-import sys
 import time
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
 from typing import Any
 
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ticketmill.schemas import Schema
 
 CLASSIFIER = "semantic_classifier"
 DATA_QUALITY = "data_quality"
 GOLD_DESIGN = "gold_design"
 
+ANSWERED_CALL: Schema = {
+    "agent_name": "string",
+    "action": "string",
+    "model": "string",
+    "tokens_in": "bigint",
+    "tokens_out": "bigint",
+    "latency_ms": "bigint",
+    "response": "string",
+}
+
 
 @dataclass(frozen=True)
 class Request:
-    """One question: the system prompt in ``instructions``, and the JSON ``evidence`` to judge."""
+    """One question: the system prompt in ``instructions``, and the ``evidence`` as JSON."""
 
     agent_name: str
     instructions: str
@@ -45,14 +49,9 @@ class Reply:
 
 Model = Callable[[Request], Reply]
 
-CALL_COLUMNS = (
-    "agent_name string, action string, model string, tokens_in bigint, tokens_out bigint, "
-    "latency_ms bigint, response string"
-)
-
 
 def ask(model: Model, request: Request) -> dict[str, Any]:
-    """Call the model, and describe the call in ``CALL_COLUMNS``."""
+    """Call the model, and describe the call in the columns of ``ANSWERED_CALL``."""
     began = time.perf_counter()
     reply = model(request)
     return {
@@ -64,94 +63,3 @@ def ask(model: Model, request: Request) -> dict[str, Any]:
         "latency_ms": round(1000 * (time.perf_counter() - began)),
         "response": reply.text,
     }
-
-
-class OfflineModel:
-    """Answers every agent by fixed heuristics. It is no language model, and costs nothing to run.
-
-    ``terms`` are the taxonomy's keywords with their categories, the preferred ones first.
-    """
-
-    def __init__(self, terms: Sequence[tuple[str, str]] = ()):
-        self._phrases = [(_phrase(term), label) for term, label in terms if _phrase(term).strip()]
-
-    def __call__(self, request: Request) -> Reply:
-        answer = {CLASSIFIER: self._map, DATA_QUALITY: self._advise, GOLD_DESIGN: self._design}
-        text = json.dumps(answer[request.agent_name](json.loads(request.evidence)))
-        return _estimated_reply(request, text, "offline")
-
-    def _map(self, evidence: dict[str, Any]) -> dict[str, Any]:
-        mappings = []
-        for label in evidence["labels"]:
-            text = _phrase(label)
-            hits = Counter(category for phrase, category in self._phrases if phrase in text)
-            best = max(hits, key=hits.get, default=None)
-            confidence = hits[best] / hits.total() if hits else 0.0
-            mappings.append({"raw": label, "canonical": best, "confidence": confidence})
-        return {"mappings": mappings}
-
-    @staticmethod
-    def _advise(evidence: dict[str, Any]) -> dict[str, Any]:
-        rules = []
-        for column in evidence["columns"]:
-            name = column["column_name"]
-            seen = {each["value"] for each in evidence["values"] if each["column_name"] == name}
-            seen |= {row[name] for row in evidence["sample"] if row[name]}
-            findings = {
-                "flag_missing": (column["null_count"] > 0, f"{name} IS NULL"),
-                "trim": (any(value != value.strip() for value in seen), f"trim({name})"),
-                "unify_case": (len(set(map(str.lower, seen))) < len(seen), f"lower({name})"),
-            }
-            rules += [
-                {"rule_name": f"{fix}_{name}", "column": name, "implementation_sql": sql}
-                for fix, (found, sql) in findings.items()
-                if found
-            ]
-        null_rates = [column["null_pct"] or 0 for column in evidence["columns"]]
-        return {"rules": rules, "data_quality_score": 100 - sum(null_rates) / len(null_rates)}
-
-    @staticmethod
-    def _design(evidence: dict[str, Any]) -> dict[str, Any]:
-        dimensions = {
-            "category": "unique_categories",
-            "building": "unique_buildings",
-            "assigned_to": "unique_vendors",
-        }
-        return {
-            "models": [
-                {
-                    "model_name": f"gold.spend_by_{key}",
-                    "description": f"Tickets and total cost for each {key}.",
-                    "sql_create": f"CREATE TABLE gold.spend_by_{key} "
-                    f"({key} STRING, tickets BIGINT, total_cost DECIMAL(22,2))",
-                    "sql_populate": f"INSERT INTO gold.spend_by_{key} "
-                    f"SELECT {key}, count(*), sum(cost) FROM silver.tickets GROUP BY {key}",
-                }
-                for key, variety in dimensions.items()
-                if evidence["statistics"][variety] > 1
-            ]
-        }
-
-
-@dataclass(frozen=True)
-class ReplayModel:
-    """Repeats a recorded response for the agents that have one, and passes other requests on."""
-
-    responses: Mapping[str, str]
-    fallback: Model
-
-    def __call__(self, request: Request) -> Reply:
-        if request.agent_name not in self.responses:
-            return self.fallback(request)
-        return _estimated_reply(request, self.responses[request.agent_name], "replay")
-
-
-def _phrase(text: str) -> str:
-    """The text's lower-case words, with one space around each."""
-    runs = groupby(text.lower(), lambda character: character.isalpha() or character.isdecimal())
-    return f" {' '.join(''.join(run) for is_word, run in runs if is_word)} "
-
-
-def _estimated_reply(request: Request, text: str, model: str) -> Reply:
-    """A reply with the usage that a hosted model would report, at four characters per token."""
-    return Reply(text, model, len(request.instructions + request.evidence) // 4, len(text) // 4)

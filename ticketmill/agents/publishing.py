@@ -1,15 +1,24 @@
-"""Building the gold tables that were proposed by a model and approved by a person."""
+"""Building the gold tables that were proposed by a model and approved by a person.
+
+The checks here catch a proposal's mistakes. They are no sandbox: the approval is what makes its SQL
+trusted.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import batched
+from typing import Any
 
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import CharType, StructType, VarcharType
+from pyspark.sql import functions as F
+from pyspark.sql.types import CharType, DataType, StructType, VarcharType
 
 from ticketmill.agents.models import GOLD_DESIGN
 from ticketmill.agents.responses import ANSWER_SHAPES
@@ -18,6 +27,7 @@ from ticketmill.functions.variants import json_string, with_parsed_json
 from ticketmill.operators.dedup import last_per_key
 from ticketmill.schemas import Schema
 from ticketmill.session import in_parallel
+from ticketmill.sources.datasets import small_table
 from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
 
 BUILD_LOG = "lineage.gold_builds"
@@ -30,68 +40,70 @@ BUILD_OUTCOME: Schema = {
     "reason": "string",
 }
 
-_MODELS_PER_LOG_ENTRY = 100
-_OUTSIDE_SQL = re.compile(r"reflect|java_method|identifier|\busing\s*r?['\"]", re.IGNORECASE)
+_MODELS_AT_A_TIME = 100
+
+# Ways for a query to call other code, or to name a file as a table.
+_OUTSIDE_SQL = re.compile(r"reflect|java_method|identifier|\busing\s*r?['\"]|\.\s*`", re.IGNORECASE)
 
 
 class ProposalRejected(Exception):
-    """The proposal's SQL is unusable or unsafe."""
+    """The proposal's SQL is unusable."""
 
 
 def publish_approved_models(warehouse: Warehouse, proposals: DataFrame) -> DataFrame:
     """Build the newest approved proposal of each model name from stored silver.
 
     The proposed statements are never executed as they stand. Only the query inside the INSERT runs,
-    and only if it reads nothing but silver and fits the declared columns. A model that fails leaves
-    its table as it was, and does not hold up the others. Returns each model's logged outcome.
+    and only if it reads silver and fits the declared columns. A model that fails leaves its table
+    as it was, and does not hold up the others. Returns each model's logged outcome.
     """
-    spark = warehouse.spark
+    spark, silver = warehouse.spark, warehouse.silver.read()
     builds = warehouse.table(BUILD_LOG, BUILD_OUTCOME)
-    silver, view = warehouse.silver.read(), f"silver_{uuid.uuid4().hex}"
-
-    def publish(proposal: Row) -> dict:
-        try:
-            schema = _declared_columns(proposal)
-            rows = _checked_query(proposal, silver, view, schema)
-            return {"row_count": warehouse.table(proposal.model_name, schema).replace(rows)}
-        except (ProposalRejected, PySparkException) as error:
-            return {"reason": str(error).strip().splitlines()[0]}
-
-    with warehouse.log.run("gold_models") as run:
-        silver.createTempView(view)
-        try:
-            for group in batched(_approved(proposals).toLocalIterator(), _MODELS_PER_LOG_ENTRY):
-                outcomes = [
-                    dict.fromkeys(BUILD_OUTCOME)
-                    | {"run_id": run.run_id, "published": "row_count" in result}
-                    | {"model_name": proposal.model_name, "proposal_id": proposal.proposal_id}
-                    | result
-                    for proposal, result in zip(group, in_parallel(spark, publish, group))
-                ]
-                builds.append(spark.createDataFrame(pa.Table.from_pylist(outcomes)))
-                run.rows_in += len(outcomes)
-                run.rows_out += sum(outcome["published"] for outcome in outcomes)
-        finally:
-            spark.catalog.dropTempView(view)
+    with warehouse.log.run("gold_models") as run, _temporary_view(silver) as view:
+        for models in batched(_approved(proposals).toLocalIterator(), _MODELS_AT_A_TIME):
+            jobs = [partial(_publish, warehouse, view, proposal) for proposal in models]
+            outcomes = [outcome | {"run_id": run.run_id} for outcome in in_parallel(spark, jobs)]
+            builds.append(small_table(spark, outcomes, BUILD_OUTCOME))
+            run.rows_in += len(outcomes)
+            run.rows_out += sum(outcome["published"] for outcome in outcomes)
         run.rows_dropped = run.rows_in - run.rows_out
-    return builds.read().where(f"run_id = {run.run_id}")
+    return builds.read().where(F.col("run_id") == run.run_id)
+
+
+@contextmanager
+def _temporary_view(rows: DataFrame) -> Iterator[str]:
+    name = f"silver_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
 
 
 def _approved(proposals: DataFrame) -> DataFrame:
-    approved = proposals.where(
-        f"proposal_type = '{ANSWER_SHAPES[GOLD_DESIGN].proposal_type}' AND status = 'APPROVED'"
-    )
-    models = with_parsed_json(approved, "proposal", "parsed").selectExpr(
-        "proposal_id",
-        "created_at",
-        *(
-            f"coalesce({json_string('parsed', key)}, '') AS {key}"
-            for key in ("model_name", "sql_create", "sql_populate")
-        ),
+    is_gold_model = F.col("proposal_type") == ANSWER_SHAPES[GOLD_DESIGN].proposal_type
+    approved = proposals.where(is_gold_model & (F.col("status") == "APPROVED"))
+    texts = (
+        F.coalesce(json_string("parsed", key), F.lit("")).alias(key)
+        for key in ("model_name", "sql_create", "sql_populate")
     )
+    parsed = with_parsed_json(approved, "proposal", "parsed")
+    models = parsed.select("proposal_id", "created_at", *texts)
     return last_per_key(models, ["model_name"], ["created_at", "proposal_id"])
 
 
+def _publish(warehouse: Warehouse, view: str, proposal: Row) -> dict[str, Any]:
+    outcome = {"model_name": proposal.model_name, "proposal_id": proposal.proposal_id}
+    try:
+        schema = _declared_columns(proposal)
+        rows = _checked_query(warehouse, view, proposal, schema)
+        written = warehouse.table(proposal.model_name, schema).replace(rows)
+    except (ProposalRejected, PySparkException, Py4JJavaError) as error:
+        reason = str(error).strip().splitlines()[0].replace(view, SILVER_TABLE)
+        return outcome | {"published": False, "reason": reason}
+    return outcome | {"published": True, "row_count": written.rows_written}
+
+
 def _statement_body(verb: str, proposal: Row, statement: str) -> str:
     """What follows the model's own table name in a statement that starts with ``verb``."""
     pattern = rf"\s*{verb}\s+{re.escape(proposal.model_name)}\b(.*)"
@@ -106,31 +118,30 @@ def _declared_columns(proposal: Row) -> Schema:
         raise ProposalRejected("The model's name must be gold.<lower_case_name>")
     if proposal.model_name in {model.table for model in GOLD_MODELS}:
         raise ProposalRejected("The name belongs to a built-in gold table")
-    body = _statement_body(r"CREATE\s+TABLE(?:\s+IF\s+NOT\s+EXISTS)?", proposal, proposal.sql_create)
-    declared = StructType.fromDDL(body.removeprefix("(").removesuffix(")"))
+    create = r"CREATE\s+TABLE(?:\s+IF\s+NOT\s+EXISTS)?"
+    body = _statement_body(create, proposal, proposal.sql_create)
+    declared = DataType.fromDDL(body.removeprefix("(").removesuffix(")"))
     if not isinstance(declared, StructType):
         raise ProposalRejected("The table's columns have no names")
-    return {
-        field.name: "string"
-        if isinstance(field.dataType, CharType | VarcharType)
-        else field.dataType.simpleString()
-        for field in declared
-    }
+    return {field.name: _stored_type(field.dataType) for field in declared}
+
+
+def _stored_type(declared: DataType) -> str:
+    """Silver keeps overlong text, so gold tables do too."""
+    return "string" if isinstance(declared, CharType | VarcharType) else declared.simpleString()
 
 
-def _checked_query(proposal: Row, silver: DataFrame, view: str, schema: Schema) -> DataFrame:
+def _checked_query(warehouse: Warehouse, view: str, proposal: Row, schema: Schema) -> DataFrame:
     query = _statement_body(r"INSERT\s+INTO", proposal, proposal.sql_populate)
     targets = list(schema)
     if listed := re.match(r"\(\s*(\w+(?:\s*,\s*\w+)*)\s*\)", query):
         targets, query = re.findall(r"\w+", listed[1]), query[listed.end() :]
-    if _OUTSIDE_SQL.search(query):
-        raise ProposalRejected("The query may not run code outside SQL")
+    on_view = re.sub(rf"\b{re.escape(SILVER_TABLE)}\b", view, query, flags=re.IGNORECASE)
+    if on_view == query or _OUTSIDE_SQL.search(query):
+        raise ProposalRejected(f"The query must be plain SQL over {SILVER_TABLE}")
 
     # As a subquery, nothing parses that could change a table.
-    on_view = re.sub(rf"\b{re.escape(SILVER_TABLE)}\b", view, query, flags=re.IGNORECASE)
-    rows = silver.sparkSession.sql(f"SELECT * FROM (\n{on_view}\n)")
-    if on_view == query or not set(rows.inputFiles()) <= set(silver.inputFiles()):
-        raise ProposalRejected(f"The query must read {SILVER_TABLE} and nothing else")
-    if len(rows.columns) != len(targets) or set(targets) != set(schema):
+    rows = warehouse.spark.sql(f"SELECT * FROM (\n{on_view}\n)")
+    if len(rows.columns) != len(targets) or sorted(targets) != sorted(schema):
         raise ProposalRejected(f"The query does not give the {len(schema)} declared columns")
     return rows.toDF(*targets)

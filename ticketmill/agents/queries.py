@@ -5,22 +5,24 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.agents import advisors, costs, mappings, responses, scoring
 from ticketmill.agents.classifier import classify_categories, read_taxonomy
 from ticketmill.agents.keywords import score_keywords
-from ticketmill.agents.models import DATA_QUALITY, GOLD_DESIGN, OfflineModel, ReplayModel
+from ticketmill.agents.models import DATA_QUALITY, GOLD_DESIGN, Model
 from ticketmill.agents.publishing import publish_approved_models
 from ticketmill.agents.runner import run_agents
+from ticketmill.agents.stand_ins import OfflineModel, ReplayModel
 from ticketmill.agents.store import AgentStore
-from ticketmill.cleaning.layers import bronze_view, silver_view
-from ticketmill.cleaning.tickets import to_silver
-from ticketmill.functions.columns import decimals_as_doubles, quoted
+from ticketmill.cleaning.layers import bronze_view, cleaner_for, silver_view
+from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.functions.variants import json_number, json_string, with_parsed_json
 from ticketmill.operators.dedup import last_per_key
+from ticketmill.operators.projections import decimals_as_doubles
 from ticketmill.plans.bronze import load_records
 from ticketmill.plans.silver import rebuild_silver, store_silver
-from ticketmill.sources.datasets import INPUT_SCHEMAS, empty_table, read_input
+from ticketmill.sources.datasets import read_input
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.vocabulary import MAX_CATEGORY_LENGTH
 
@@ -34,7 +36,8 @@ def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label cache: the classifier's newest approved or pending mapping."""
-    return mappings.newest_mapping(read_input(spark, data_dir, "agent_proposals"))
+    proposals = read_input(spark, data_dir, "agent_proposals")
+    return mappings.listed_entries(mappings.newest_mapping_proposal(proposals))
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +48,14 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mapping, rule or gold model in the logged responses, keeping unreadable ones."""
-    return responses.response_items(read_input(spark, data_dir, "model_calls")).selectExpr(
+    return responses.response_items(read_input(spark, data_dir, "model_calls")).select(
         "call_id",
         "position",
         "agent_name",
         "outcome",
         "item_name",
-        "to_json(item) AS item_json",
-        "if(outcome = 'invalid', response, NULL) AS raw_response",
+        "item_json",
+        F.when(F.col("outcome") == "invalid", F.col("response")).alias("raw_response"),
     )
 
 
@@ -64,43 +67,45 @@ def confidence_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache after upserting all logged answers, which is also saved as the next cache."""
-    return _store(spark, data_dir).merge_into_cache(read_input(spark, data_dir, "model_calls"))
+    calls = read_input(spark, data_dir, "model_calls")
+    return _store_with_proposals(spark, data_dir).merge_into_cache(calls)
 
 
 def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's category as its own words suggest, wherever the description was typed."""
-    record = ("source_file", "record_no")
-    texts = read_input(spark, data_dir, "raw_tickets").selectExpr(
-        *record, f"if(length(category) > {MAX_CATEGORY_LENGTH}, category, description) AS text"
-    )
-    return score_keywords(texts, record, read_input(spark, data_dir, "taxonomy_terms"))
+    is_misplaced = F.length("category") > MAX_CATEGORY_LENGTH
+    text = F.when(is_misplaced, F.col("category")).otherwise(F.col("description"))
+    texts = read_input(spark, data_dir, "raw_tickets").withColumn("text", text)
+    terms = read_input(spark, data_dir, "taxonomy_terms")
+    return score_keywords(texts, ["source_file", "record_no"], terms)
 
 
-def classify_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the classifier with keyword scoring as its model, and save the mapping for review."""
+def classify_labels(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+    """Map every raw category to the taxonomy, by default by keywords, and save that for review."""
     taxonomy = read_taxonomy(read_input(spark, data_dir, "taxonomy_terms"))
-    bronze, store = bronze_view(spark, data_dir), _store(spark, data_dir)
-    return classify_categories(store, bronze, OfflineModel(taxonomy), taxonomy, _no_prices(spark))
+    store, bronze = _store_with_proposals(spark, data_dir), bronze_view(spark, data_dir)
+    return classify_categories(store, bronze, model or OfflineModel(taxonomy), taxonomy)
 
 
 def apply_approved_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's category under the latest approved mapping, or else under the alias rules."""
-    silver = to_silver(bronze_view(spark, data_dir).selectExpr("*", "category AS raw_category"))
-    approved = mappings.newest_mapping(read_input(spark, data_dir, "agent_proposals"), ["APPROVED"])
-    return mappings.apply_mapping(silver, approved).select(
+    proposals = read_input(spark, data_dir, "agent_proposals")
+    approved = mappings.newest_mapping_proposal(proposals, mappings.APPLICABLE)
+    cleaner = Cleaner(category_mapping=mappings.usable_in_silver(mappings.listed_entries(approved)))
+    return silver_view(spark, data_dir, cleaner).select(
         "_bronze_row_hash",
         "ticket_id",
-        "raw_category",
-        "rule_category",
+        F.col("_raw_category").alias("raw_category"),
+        F.col("_rule_category").alias("rule_category"),
         "category",
-        "category_source",
+        F.when(F.isnull("_mapped_category"), "rule").otherwise("mapping").alias("category_source"),
     )
 
 
 def proposal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append what the logged calls proposed to the proposal table, and return the new rows."""
-    appended = _store(spark, data_dir).propose_from(read_input(spark, data_dir, "model_calls"))
-    return appended.selectExpr(
+    store = _store_with_proposals(spark, data_dir)
+    return store.propose_from(read_input(spark, data_dir, "model_calls")).select(
         "call_id",
         "position",
         "proposal_id",
@@ -114,10 +119,10 @@ def proposal_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proposal_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proposal table after merging the pending decisions into it."""
-    store = _store(spark, data_dir)
+    """The proposal table after merging the outstanding decisions into it."""
+    store = _store_with_proposals(spark, data_dir)
     store.apply_reviews(read_input(spark, data_dir, "proposal_reviews"))
-    return store.proposals.read().selectExpr(
+    return store.proposals.read().select(
         "proposal_id",
         "agent_name",
         "proposal_type",
@@ -140,11 +145,9 @@ def category_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every model call, and store it in the call log."""
-    logged = AgentStore(Warehouse.scratch(spark)).log_calls(
-        read_input(spark, data_dir, "model_calls").drop("response"),
-        read_input(spark, data_dir, "model_prices"),
-    )
+    """Price every model call, and store its usage in the call log."""
+    calls = read_input(spark, data_dir, "model_calls").drop("response")
+    logged = _new_store(spark, data_dir).log_calls(calls)
     return decimals_as_doubles(logged.drop("response", "run_id"))
 
 
@@ -158,21 +161,28 @@ def agent_call_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.call_quality(_priced_calls(spark, data_dir))
 
 
-def propose_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def propose_cleaning_rules(
+    spark: SparkSession, data_dir: str, model: Model | None = None
+) -> DataFrame:
     """The cleaning rules that the data quality agent saves for review, with its quality score."""
-    store, bronze = AgentStore(Warehouse.scratch(spark)), bronze_view(spark, data_dir)
-    advice = advisors.advise_on_cleaning(store, bronze, OfflineModel(), _no_prices(spark))
-    score = responses.judge_responses(advice.call).selectExpr(
-        json_number("answer", "data_quality_score")
-    )
+    store = _new_store(spark, data_dir)
+    load_records(store.warehouse, read_input(spark, data_dir, "raw_tickets"))
+    bronze = store.warehouse.bronze.read()
+    advice = advisors.advise_on_cleaning(store, bronze, model or OfflineModel())
+
+    answer = responses.parse_responses(advice.call)
+    score = answer.select(json_number("answer", "data_quality_score"))
     rules = _described(advice.proposals, "rule_name", "column", "implementation_sql")
     return rules.withColumn("data_quality_score", score.scalar())
 
 
-def propose_gold_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def propose_gold_models(
+    spark: SparkSession, data_dir: str, model: Model | None = None
+) -> DataFrame:
     """The gold tables that the design agent saves for review."""
-    store, silver = AgentStore(Warehouse.scratch(spark)), silver_view(spark, data_dir)
-    advice = advisors.advise_on_gold(store, silver, OfflineModel(), _no_prices(spark))
+    store = _new_store(spark, data_dir)
+    store_silver(store.warehouse, silver_view(spark, data_dir))
+    advice = advisors.advise_on_gold(store, store.warehouse.silver.read(), model or OfflineModel())
     return _described(advice.proposals, "model_name", "description", "sql_create", "sql_populate")
 
 
@@ -186,26 +196,24 @@ def build_approved_gold_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agents_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three agents; the two advisers get their own latest logged response replayed."""
-    warehouse = _store(spark, data_dir).warehouse
-    load_records(warehouse, read_input(spark, data_dir, "raw_tickets"))
-    rebuild_silver(warehouse, read_input(spark, data_dir, "submitter_aliases"))
-
-    recorded = dict.fromkeys([DATA_QUALITY, GOLD_DESIGN], "{}")
-    calls = read_input(spark, data_dir, "model_calls").where(f"agent_name IN ({quoted(*recorded)})")
-    latest = last_per_key(calls, ["agent_name"], ["call_id"]).where("response IS NOT NULL")
-    recorded.update(latest.select("agent_name", "response").collect())
+    store = _store_with_proposals(spark, data_dir)
+    load_records(store.warehouse, read_input(spark, data_dir, "raw_tickets"))
+    rebuild_silver(store.warehouse, cleaner_for(spark, data_dir))
 
     taxonomy = read_taxonomy(read_input(spark, data_dir, "taxonomy_terms"))
-    model = ReplayModel(recorded, fallback=OfflineModel(taxonomy))
-    report = run_agents(warehouse, model, taxonomy, read_input(spark, data_dir, "model_prices"))
+    recorded = _latest_advice(read_input(spark, data_dir, "model_calls"))
+    report = run_agents(store, ReplayModel(recorded, fallback=OfflineModel(taxonomy)), taxonomy)
     for agent in report.costs.collect():
         logger.info("%s: %d calls cost $%s", agent.agent_name, agent.calls, agent.total_cost)
     return report.activity
 
 
-def _store(spark: SparkSession, data_dir: str) -> AgentStore:
-    """A new agent store that starts with the data folder's proposals."""
-    store = AgentStore(Warehouse.scratch(spark))
+def _new_store(spark: SparkSession, data_dir: str) -> AgentStore:
+    return AgentStore(Warehouse.scratch(spark), read_input(spark, data_dir, "model_prices"))
+
+
+def _store_with_proposals(spark: SparkSession, data_dir: str) -> AgentStore:
+    store = _new_store(spark, data_dir)
     store.import_proposals(read_input(spark, data_dir, "agent_proposals"))
     return store
 
@@ -215,11 +223,14 @@ def _priced_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.price_calls(read_input(spark, data_dir, "model_calls"), prices)
 
 
-def _no_prices(spark: SparkSession) -> DataFrame:
-    return empty_table(spark, INPUT_SCHEMAS["model_prices"])
+def _latest_advice(calls: DataFrame) -> dict[str, str]:
+    """Each of the two advisers' latest logged response, or an empty object in its place."""
+    advisers = [DATA_QUALITY, GOLD_DESIGN]
+    latest = last_per_key(calls, ["agent_name"], ["call_id"])
+    answered = latest.where(F.col("agent_name").isin(advisers) & F.isnotnull("response"))
+    return dict.fromkeys(advisers, "{}") | dict(answered.select("agent_name", "response").collect())
 
 
 def _described(proposals: DataFrame, *keys: str) -> DataFrame:
-    return with_parsed_json(proposals, "proposal", "parsed").selectExpr(
-        "position", "status", *(f"{json_string('parsed', key)} AS `{key}`" for key in keys)
-    )
+    texts = (json_string("parsed", key).alias(key) for key in keys)
+    return with_parsed_json(proposals, "proposal", "parsed").select("proposal_id", "status", *texts)

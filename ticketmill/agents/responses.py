@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill.agents.models import CLASSIFIER, DATA_QUALITY, GOLD_DESIGN
+from ticketmill.functions.columns import or_zero
 from ticketmill.functions.variants import json_list, json_number, json_string, with_parsed_json
 
 MIN_CONFIDENCE = 0.5
@@ -27,38 +30,49 @@ ANSWER_SHAPES = {
 }
 
 
-def by_agent(sql_per_agent: dict[str, str]) -> str:
-    """SQL that chooses an expression by the row's ``agent_name``; null for other agents."""
-    cases = " ".join(f"WHEN '{agent}' THEN {sql}" for agent, sql in sql_per_agent.items())
-    return f"CASE agent_name {cases} END"
+def by_answer_shape(read: Callable[[AnswerShape], Column]) -> Column:
+    """What ``read`` gives for the shape of the row's ``agent_name``; null for other agents."""
+    agent_name = F.col("agent_name")
+    cases = (F.when(agent_name == agent, read(shape)) for agent, shape in ANSWER_SHAPES.items())
+    return F.coalesce(*cases)
 
 
-def judge_responses(calls: DataFrame) -> DataFrame:
+def parse_responses(calls: DataFrame) -> DataFrame:
     """Add each call's parsed ``answer``, the ``items`` that its agent expects, and an ``outcome``.
 
     The outcome is ``missing``, ``invalid``, ``no_items`` or ``items``.
     """
-    lists = {agent: json_list("answer", shape.list_key) for agent, shape in ANSWER_SHAPES.items()}
-    outcome = """CASE WHEN response IS NULL THEN 'missing' WHEN answer IS NULL THEN 'invalid'
-        WHEN size(items) > 0 THEN 'items' ELSE 'no_items' END"""
+    outcome = (
+        F.when(F.isnull("response"), "missing")
+        .when(F.isnull("answer"), "invalid")
+        .when(F.size("items") > 0, "items")
+        .otherwise("no_items")
+    )
     return (
         with_parsed_json(calls, "response", "answer")
-        .selectExpr("*", f"{by_agent(lists)} AS items")
-        .selectExpr("*", f"{outcome} AS outcome")
+        .withColumn("items", by_answer_shape(lambda shape: json_list("answer", shape.list_key)))
+        .withColumn("outcome", outcome)
     )
 
 
 def response_items(calls: DataFrame) -> DataFrame:
-    """One row per ``item``, with its ``position`` and ``item_name``; position 0 if there is none."""
-    names = {agent: json_string("item", shape.name_key) for agent, shape in ANSWER_SHAPES.items()}
+    """One row per ``item``, with its ``position``, ``item_name`` and ``item_json``.
+
+    A call without items gives one row, at position 0.
+    """
+    # An item that is JSON's null comes out of the list as SQL's.
+    item_json = F.when(F.isnotnull("index"), F.coalesce(F.to_json("item"), F.lit("null")))
     return (
-        judge_responses(calls)
-        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (index, item)")
-        .selectExpr(
-            "* EXCEPT (index)",
-            "coalesce(index + 1, 0) AS position",
-            f"{by_agent(names)} AS item_name",
+        parse_responses(calls)
+        .select("*", F.posexplode_outer("items").alias("index", "item"))
+        .withColumns(
+            {
+                "position": or_zero(F.col("index") + 1),
+                "item_name": by_answer_shape(lambda shape: json_string("item", shape.name_key)),
+                "item_json": item_json,
+            }
         )
+        .drop("answer", "items", "index")
     )
 
 
@@ -67,15 +81,17 @@ def gated_answers(calls: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> D
 
     The calls' other columns are kept.
     """
-    accepted = f"proposed <> '' AND confidence >= {min_confidence}"
+    proposed = F.col("proposed")
+    is_accepted = (proposed != "") & (F.col("confidence") >= min_confidence)
     return (
-        response_items(calls.where(f"agent_name = '{CLASSIFIER}'"))
-        .where("position > 0")
-        .selectExpr(
-            "* EXCEPT (response, answer, outcome, item, item_name)",
-            "coalesce(item_name, '') AS raw",
-            f"{json_string('item', 'canonical')} AS proposed",
-            f"coalesce({json_number('item', 'confidence')}, 0) AS confidence",
+        response_items(calls.where(F.col("agent_name") == CLASSIFIER))
+        .where(F.col("position") > 0)
+        .select(
+            *calls.drop("response").columns,
+            "position",
+            F.coalesce("item_name", F.lit("")).alias("raw"),
+            json_string("item", "canonical").alias("proposed"),
+            or_zero(json_number("item", "confidence")).alias("confidence"),
         )
-        .selectExpr("*", f"if({accepted}, proposed, NULL) AS canonical")
+        .withColumn("canonical", F.when(is_accepted, proposed))
     )

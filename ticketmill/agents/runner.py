@@ -6,14 +6,14 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill.agents.advisors import advise_on_cleaning, advise_on_gold
-from ticketmill.agents.classifier import classify_categories
+from ticketmill.agents.classifier import DEFAULT_TAXONOMY, Taxonomy, classify_categories
 from ticketmill.agents.costs import cost_by_agent
 from ticketmill.agents.models import CLASSIFIER, DATA_QUALITY, GOLD_DESIGN, Model
 from ticketmill.agents.store import AgentStore
-from ticketmill.functions.columns import named
-from ticketmill.sources.warehouse import Warehouse
+from ticketmill.functions.columns import or_zero
 
 logger = logging.getLogger(__name__)
 
@@ -28,42 +28,45 @@ class AgentReport(NamedTuple):
 
 
 def run_agents(
-    warehouse: Warehouse,
+    store: AgentStore,
     model: Model | None,
-    taxonomy: list[tuple[str, str]],
-    prices: DataFrame,
+    taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     agent: str | None = None,
 ) -> AgentReport:
-    """Run all ``AGENTS``, or one alone, over the warehouse's stored bronze and silver.
+    """Run all ``AGENTS``, or one alone, over the stored bronze and silver of the store's warehouse.
 
-    Without a model nothing is asked or saved, and the report is empty.
+    Without a model nothing is asked or saved.
     """
     if agent not in (None, *AGENTS):
         raise ValueError(f"Unknown agent {agent!r}; choose from {', '.join(AGENTS)}")
-    store = AgentStore(warehouse)
-    these_runs = f"run_id > {warehouse.log.last_run_id()}"
-
+    warehouse = store.warehouse
+    earlier_runs = warehouse.log.last_run_id()
     if model is None:
         logger.warning("No model is set, so the agents have nothing to ask")
-    else:
-        if agent in (None, DATA_QUALITY):
-            advise_on_cleaning(store, warehouse.bronze.read(), model, prices)
-        if agent in (None, CLASSIFIER):
-            classify_categories(store, warehouse.bronze.read(), model, taxonomy, prices)
-        if agent in (None, GOLD_DESIGN):
-            advise_on_gold(store, warehouse.silver.read(), model, prices)
+        return _report(store, earlier_runs)
+
+    if agent in (None, DATA_QUALITY):
+        advise_on_cleaning(store, warehouse.bronze.read(), model)
+    if agent in (None, CLASSIFIER):
+        classify_categories(store, warehouse.bronze.read(), model, taxonomy)
+    if agent in (None, GOLD_DESIGN):
+        advise_on_gold(store, warehouse.silver.read(), model)
+    return _report(store, earlier_runs)
+
 
-    calls, proposals = store.calls.read().where(these_runs), store.proposals.read().where(these_runs)
+def _report(store: AgentStore, earlier_runs: int) -> AgentReport:
+    is_new = F.col("run_id") > earlier_runs
+    calls, proposals = store.calls.read().where(is_new), store.proposals.read().where(is_new)
     activity = (
-        warehouse.log.runs()
-        .where(these_runs)
-        .join(calls.groupBy("run_id").agg(*named(calls="count(*)")), "run_id", "left")
-        .join(proposals.groupBy("run_id").agg(*named(proposals="count(*)")), "run_id", "left")
-        .selectExpr(
-            "stage AS agent_name",
-            "rows_in AS rows_examined",
-            "coalesce(calls, 0) AS calls_logged",
-            "coalesce(proposals, 0) AS proposals_saved",
+        store.warehouse.log.runs()
+        .where(is_new)
+        .join(calls.groupBy("run_id").agg(F.count("*").alias("calls")), "run_id", "left")
+        .join(proposals.groupBy("run_id").agg(F.count("*").alias("proposals")), "run_id", "left")
+        .select(
+            F.col("stage").alias("agent_name"),
+            F.col("rows_in").alias("rows_examined"),
+            or_zero("calls").alias("calls_logged"),
+            or_zero("proposals").alias("proposals_saved"),
         )
     )
     return AgentReport(activity, cost_by_agent(calls))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ticketmill.agents.costs import UNNAMED_MODEL
 from ticketmill.agents.responses import gated_answers
 from ticketmill.cleaning.rules import normalize
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import most_frequent, sum_if
+from ticketmill.functions.numbers import ratio
 from ticketmill.operators.dedup import last_per_key
 
+NO_CATEGORY = "None"
+
 
 def latest_labels(labels: DataFrame) -> DataFrame:
     """The newest hand-made label of each raw value, which settles disagreements."""
@@ -18,25 +22,22 @@ def latest_labels(labels: DataFrame) -> DataFrame:
 
 def score_models(calls: DataFrame, labels: DataFrame) -> DataFrame:
     """How often each model's logged answers are right, wrong or withheld. Junk is rightly null."""
-    answers = (
-        gated_answers(calls.fillna({"model": UNNAMED_MODEL}))
-        .groupBy("model", "canonical", *named(raw_value="raw"))
-        .agg(*named(times="count(*)"))
-    )
-    verdict = """CASE WHEN label_id IS NULL THEN 'unscored'
-        WHEN canonical <=> true_category THEN 'correct'
-        WHEN canonical IS NULL THEN 'abstained' ELSE 'wrong' END"""
-    verdicts = {
-        name: f"sum(if(verdict = '{name}', times, 0))" for name in ("correct", "abstained", "wrong")
-    }
+    answers = gated_answers(calls.fillna({"model": UNNAMED_MODEL}))
+    is_scored, is_withheld = F.isnotnull("label_id"), F.isnull("canonical")
+    is_right = F.col("canonical").eqNullSafe(F.col("true_category"))
     return (
-        answers.join(latest_labels(labels), "raw_value", "left")
-        .selectExpr("model", "times", f"{verdict} AS verdict")
+        answers.groupBy("model", "canonical", F.col("raw").alias("raw_value"))
+        .count()
+        .join(latest_labels(labels), "raw_value", "left")
         .groupBy("model")
         .agg(
-            *named(answers="sum(times)", scored="sum(if(verdict = 'unscored', 0, times))", **verdicts)
+            F.sum("count").alias("answers"),
+            sum_if(is_scored, "count").alias("scored"),
+            sum_if(is_scored & is_right, "count").alias("correct"),
+            sum_if(is_scored & ~is_right & is_withheld, "count").alias("abstained"),
+            sum_if(is_scored & ~is_right & ~is_withheld, "count").alias("wrong"),
         )
-        .selectExpr("*", "try_divide(correct, scored) AS accuracy")
+        .withColumn("accuracy", ratio(F.col("correct"), F.col("scored")))
     )
 
 
@@ -45,17 +46,17 @@ def rule_confusion(labels: DataFrame) -> DataFrame:
 
     Where the two agree, ``share_of_true`` is the recall and ``share_of_rule`` the precision.
     """
-    values = labels.groupBy(
-        "raw_value", *named(true_category="coalesce(true_category, 'None')")
-    ).agg(*named(times="count(*)"))
-    return (
-        normalize(values.selectExpr("*", "raw_value AS category"))
-        .groupBy("true_category", *named(rule_category="coalesce(category, 'None')"))
-        .agg(*named(labels="sum(times)", example="min(struct(-times, raw_value)).raw_value"))
-        .selectExpr(
-            "* EXCEPT (example)",
-            "labels / sum(labels) OVER (PARTITION BY true_category) AS share_of_true",
-            "labels / sum(labels) OVER (PARTITION BY rule_category) AS share_of_rule",
-            "example",
+    values = labels.fillna({"true_category": NO_CATEGORY}).groupBy("raw_value", "true_category")
+    pairs = (
+        normalize(values.count().withColumn("category", F.col("raw_value")))
+        .groupBy("true_category", F.coalesce("category", F.lit(NO_CATEGORY)).alias("rule_category"))
+        .agg(
+            F.sum("count").alias("labels"),
+            most_frequent(F.col("raw_value"), F.col("count")).alias("example"),
         )
     )
+    shares = (
+        (F.col("labels") / F.sum("labels").over(Window.partitionBy(side))).alias(share)
+        for share, side in (("share_of_true", "true_category"), ("share_of_rule", "rule_category"))
+    )
+    return pairs.select("true_category", "rule_category", "labels", *shares, "example")

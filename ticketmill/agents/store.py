@@ -2,195 +2,164 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.agents import mappings
 from ticketmill.agents.costs import price_calls
-from ticketmill.agents.mappings import CACHEABLE, MAPPING_PROPOSAL, merge_answers, newest_mapping
 from ticketmill.agents.models import CLASSIFIER
-from ticketmill.agents.responses import ANSWER_SHAPES, by_agent, gated_answers, response_items
-from ticketmill.functions.columns import named, quoted, zoneless
-from ticketmill.operators.dedup import last_per_key
-from ticketmill.schemas import MODEL_CALL, PROPOSAL
+from ticketmill.agents.proposals import json_object, mapping_list, proposals_in, weigh_reviews
+from ticketmill.agents.responses import gated_answers
+from ticketmill.functions.columns import or_zero, zoneless
+from ticketmill.operators.sequences import number_rows
+from ticketmill.schemas import MODEL_CALL, PROPOSAL, Schema, pad
+from ticketmill.scratch import materialize_measured
 from ticketmill.session import utc_now
-from ticketmill.sources.datasets import INPUT_SCHEMAS
+from ticketmill.sources.datasets import INPUT_SCHEMAS, empty_table
+from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import Table
 from ticketmill.sources.warehouse import Warehouse
 
-DECISIONS = ("APPROVED", "REJECTED")
-
-_PRICED_CALL = MODEL_CALL | {
+_PRICED_CALL: Schema = MODEL_CALL | {
     "cost_usd": "decimal(28,6)",
     "default_priced": "boolean",
     "run_id": "bigint",
 }
-_TRACED_PROPOSAL = PROPOSAL | {
+_TRACED_PROPOSAL: Schema = PROPOSAL | {
     "run_id": "bigint",
     "call_id": "bigint",
     "position": "int",
     "item_count": "int",
     "applied_review_id": "bigint",
 }
-_MAPPING_ENTRY = {"raw": "string", "canonical": "string", "proposal_id": "bigint"}
-_OVERFLOW_TABLE = "lineage.mapping_entries"
-_AS_JSON = "to_json({}, map('ignoreNullFields', 'false'))"
-_MAPPING_LIST = "sort_array(collect_list(struct(raw, canonical)))"
+_UNUSABLE_REVIEW: Schema = INPUT_SCHEMAS["proposal_reviews"] | {"reason": "string"}
+_MAPPING_ENTRY: Schema = {"run_id": "bigint", "raw": "string", "canonical": "string"}
+_LARGE_MAPPINGS = "lineage.mapping_entries"
 
 
 class AgentStore:
     """What the agents asked and proposed. Proposed code is kept as text, and never run here.
 
-    A mapping is listed inside its proposal while its text is within ``max_listed_bytes``. The
-    entries of a larger one go to a table of their own, so that no task gathers them in one row.
+    Args:
+        warehouse: Where the tables are kept.
+        prices: The price list for logged calls; without one, all get the default price.
+        max_listed_bytes: Up to this size, a mapping is listed inside its proposal. The entries of a
+            larger one go to a table of their own, so that no task gathers them in one row.
     """
 
-    def __init__(self, warehouse: Warehouse, max_listed_bytes: int = 4 * 2**20):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        prices: DataFrame | None = None,
+        max_listed_bytes: int = 4 * 2**20,
+    ):
         self.warehouse = warehouse
         self.calls = warehouse.table("lineage.model_calls", _PRICED_CALL)
         self.proposals = warehouse.keyed_table(
             "lineage.agent_proposals", _TRACED_PROPOSAL, ["proposal_id"]
         )
         self.unusable_reviews = warehouse.keyed_table(
-            "lineage.unusable_reviews",
-            INPUT_SCHEMAS["proposal_reviews"] | {"reason": "string"},
-            ["review_id"],
+            "lineage.unusable_reviews", _UNUSABLE_REVIEW, ["review_id"]
         )
-        self._overflow = warehouse.keyed_table(_OVERFLOW_TABLE, _MAPPING_ENTRY, ["proposal_id"])
+        self._large_mappings = warehouse.table(_LARGE_MAPPINGS, _MAPPING_ENTRY)
         self._max_listed_bytes = max_listed_bytes
+        if prices is None:
+            prices = empty_table(warehouse.spark, INPUT_SCHEMAS["model_prices"])
+        self._prices = prices
 
-    def log_calls(self, calls: DataFrame, prices: DataFrame) -> DataFrame:
+    def log_calls(self, calls: DataFrame) -> DataFrame:
         """Price calls, append them to the log, and return the stored rows."""
-        self.calls.append(_padded(price_calls(calls, prices), self.calls))
-        return self.calls.read_last_write()
+        return _append(self.calls, price_calls(calls, self._prices), "call_id")
 
-    def log_new_calls(self, calls: DataFrame, prices: DataFrame, run_id: int) -> DataFrame:
-        """:meth:`log_calls` for calls that a run has just made, which have no id or time yet."""
+    def log_new_calls(self, calls: DataFrame, call_no: Column, run: Run) -> DataFrame:
+        """:meth:`log_calls` for the calls of a run, which ``call_no`` numbers from 1."""
         identity = {
-            "call_id": _new_ids(self.calls, "call_id"),
-            "run_id": F.lit(run_id),
-            "created_at": F.expr(zoneless(utc_now())),
+            "call_id": call_no.cast("bigint") + _last_id(self.calls),
+            "run_id": F.lit(run.run_id),
+            "created_at": zoneless(utc_now()),
         }
-        return self.log_calls(calls.withColumns(identity), prices)
+        return self.log_calls(calls.withColumns(identity))
 
-    def import_proposals(self, proposals: DataFrame) -> int:
+    def import_proposals(self, proposals: DataFrame) -> None:
         """Start the proposal table from existing rows."""
-        return self.proposals.replace(_padded(proposals, self.proposals))
+        self.proposals.replace(
+            pad(proposals, _TRACED_PROPOSAL),
+            last_id=or_zero(F.max("proposal_id")),
+            newest_import=F.max("created_at").cast("string"),
+        )
 
     def propose_from(self, calls: DataFrame) -> DataFrame:
-        """Append what the calls' responses propose as pending proposals, and return those rows.
-
-        Each rule or gold model is a proposal of its own, and a call's mappings together are one.
-        """
-        calls = _padded(calls, self.calls)
-        call = ("call_id", "run_id", "agent_name", "created_at")
-        types = {agent: quoted(shape.proposal_type) for agent, shape in ANSWER_SHAPES.items()}
-        items = (
-            response_items(calls.where(f"agent_name <> '{CLASSIFIER}'"))
-            .where("position > 0")
-            .selectExpr(*call, "position", "1 AS item_count", "to_json(item) AS proposal")
-        )
-        # One response's entries fit in one row, since they came from one.
-        mappings = (
-            last_per_key(gated_answers(calls), ["call_id", "raw"], ["position"])
-            .groupBy(*call)
-            .agg(
-                *named(
-                    position="0",
-                    item_count="int(count(*))",
-                    proposal=_AS_JSON.format(f"named_struct('mappings', {_MAPPING_LIST})"),
-                )
-            )
-        )
-        pending = items.unionByName(mappings).withColumns(
-            {
-                "proposal_id": _new_ids(self.proposals, "proposal_id"),
-                "proposal_type": F.expr(by_agent(types)),
-                "status": F.lit("PENDING"),
-            }
-        )
-        self.proposals.append(_padded(pending, self.proposals))
-        return self.proposals.read_last_write()
-
-    def propose_mapping(self, mapping: DataFrame, counts: dict[str, int], run_id: int) -> int:
-        """Save a whole mapping and its counts as one pending proposal, and return its id."""
-        proposal_id = _last_id(self.proposals, "proposal_id") + 1
-        entries, size = mapping.selectExpr(
-            "count(*)", f"coalesce(sum(octet_length({_AS_JSON.format('struct(raw, canonical)')})), 0)"
-        ).first()
+        """Append what the calls' responses propose, and return the stored rows."""
+        pending = proposals_in(pad(calls, _PRICED_CALL))
+        order, after = ["call_id", "position"], _last_id(self.proposals)
+        return _append(self.proposals, number_rows(pending, order, "proposal_id", after))
+
+    def propose_mapping(self, mapping: DataFrame, run: Run) -> None:
+        """Save a whole mapping as one pending proposal, together with the run's details."""
+        entries = mapping.select("raw", "canonical")
+        (size,) = entries.agg(or_zero(F.sum(F.octet_length(json_object("*"))))).first()
         if size <= self._max_listed_bytes:
-            body = mapping.selectExpr(f"{_MAPPING_LIST} AS mappings")
+            content = mapping_list()
         else:
-            self._overflow.upsert(mapping.withColumn("proposal_id", F.lit(proposal_id)))
-            body = mapping.sparkSession.sql(f"SELECT '{_OVERFLOW_TABLE}' AS mappings_table")
-        figures = ", ".join(f"{count}L AS {name}" for name, count in counts.items())
-        proposal = body.selectExpr(
-            f"{proposal_id}L AS proposal_id",
-            f"'{CLASSIFIER}' AS agent_name",
-            f"'{MAPPING_PROPOSAL}' AS proposal_type",
-            f"{_AS_JSON.format(f'struct({figures}, *)')} AS proposal",
-            "'PENDING' AS status",
-            f"{zoneless(utc_now())} AS created_at",
-            f"{run_id} AS run_id",
-            f"{entries} AS item_count",
+            self._large_mappings.append(entries.withColumn("run_id", F.lit(run.run_id)))
+            content = F.lit(_LARGE_MAPPINGS).alias("mappings_table")
+
+        details = (F.lit(value).alias(name) for name, value in run.details.items())
+        # The newest mapping is the cache, even if an imported one came from a clock running fast.
+        now = F.greatest(zoneless(utc_now()), zoneless(self.proposals.facts.get("newest_import")))
+        proposal = entries.agg(
+            F.lit(_last_id(self.proposals) + 1).alias("proposal_id"),
+            F.lit(CLASSIFIER).alias("agent_name"),
+            F.lit(mappings.MAPPING_PROPOSAL).alias("proposal_type"),
+            json_object(*details, content).alias("proposal"),
+            F.lit("PENDING").alias("status"),
+            now.alias("created_at"),
+            F.lit(run.run_id).alias("run_id"),
+            F.count("*").try_cast("int").alias("item_count"),
         )
-        self.proposals.append(_padded(proposal, self.proposals))
-        return proposal_id
+        _append(self.proposals, proposal)
+
+    def mapping(self, statuses: Sequence[str] = mappings.CACHEABLE) -> DataFrame:
+        """The ``raw`` and ``canonical`` labels of the newest mapping with one of ``statuses``."""
+        proposal = mappings.newest_mapping_proposal(self.proposals.read(), statuses)
+        its_run = proposal.select("run_id").scalar()
+        unlisted = self._large_mappings.read().where(F.col("run_id") == its_run).drop("run_id")
+        return mappings.listed_entries(proposal).drop("proposal_id").unionByName(unlisted)
 
-    def mapping(self, statuses: tuple[str, ...] = CACHEABLE) -> DataFrame:
-        """The entries of the newest stored mapping with one of ``statuses``."""
-        return newest_mapping(self.proposals.read(), statuses, self._overflow.read())
+    def approved_mapping(self) -> DataFrame:
+        """The newest approved mapping, ready to be a cleaner's ``category_mapping``."""
+        return mappings.usable_in_silver(self.mapping(mappings.APPLICABLE))
 
     def merge_into_cache(self, calls: DataFrame) -> DataFrame:
-        """Upsert the calls' gated answers into the cached mapping, and save the result as the next."""
+        """Upsert the calls' gated answers into the cached mapping, and save it as the next one."""
         with self.warehouse.log.run("mapping_merge") as run:
             merged, run.details = materialize_measured(
-                merge_answers(self.mapping(), gated_answers(calls)),
-                total_unique_values="count(*)",
-                newly_classified="count_if(origin <> 'cache')",
-                from_cache="count_if(origin <> 'new')",
+                mappings.merge_answers(self.mapping(), gated_answers(calls)),
+                total_unique_values=F.count("*"),
+                newly_classified=F.count_if(F.col("origin") != "cache"),
+                from_cache=F.count_if(F.col("origin") != "new"),
             )
-            self.propose_mapping(merged, run.details, run.run_id)
+            self.propose_mapping(merged, run)
         return merged
 
     def apply_reviews(self, reviews: DataFrame) -> int:
         """Merge decisions into the proposals, and return how many proposals changed.
 
-        A proposal's latest review applies unless the proposal was reviewed as late already. Reviews
-        with an unknown decision or proposal are set aside in ``unusable_reviews``.
+        Reviews with an unknown decision or proposal are set aside in ``unusable_reviews``.
         """
-        proposals = self.proposals.read()
-        decided = f"coalesce(decision IN ({quoted(*DECISIONS)}), false)"
-        undecided = reviews.where(f"NOT {decided}").selectExpr("*", "'unknown decision' AS reason")
-        orphans = reviews.where(decided).join(proposals, "proposal_id", "left_anti")
-        self.unusable_reviews.upsert(
-            undecided.unionByName(orphans.selectExpr("*", "'unknown proposal' AS reason")).distinct()
-        )
-
-        latest = last_per_key(reviews.where(decided), ["proposal_id"], ["reviewed_at", "review_id"])
-        reviewed = (
-            proposals.join(latest.selectExpr("proposal_id", "struct(*) AS review"), "proposal_id")
-            .where("reviewed_at IS NULL OR reviewed_at < review.reviewed_at")
-            .selectExpr(
-                "* EXCEPT (status, reviewed_at, reviewer_notes, applied_review_id)",
-                "review.decision AS status",
-                "review.reviewed_at",
-                "review.reviewer_notes",
-                "review.review_id AS applied_review_id",
-            )
-        )
-        return self.proposals.upsert(reviewed)
-
-
-def _last_id(table: Table, column: str) -> int:
-    return table.read().selectExpr(f"coalesce(max({column}), 0)").first()[0]
+        outcome = weigh_reviews(self.proposals.read(), reviews)
+        self.unusable_reviews.upsert(outcome.unusable)
+        return self.proposals.upsert(outcome.decided).rows_written
 
 
-def _new_ids(table: Table, column: str) -> Column:
-    """Distinct ids above all stored ones. They have gaps, which spares a global numbering."""
-    return F.monotonically_increasing_id() + (_last_id(table, column) + 1)
+def _last_id(table: Table) -> int:
+    return table.facts.get("last_id", 0)
 
 
-def _padded(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows with nulls for the table's columns that they lack."""
-    present = set(rows.columns)
-    return rows.selectExpr("*", *(f"NULL AS {name}" for name in table.schema if name not in present))
+def _append(table: Table, rows: DataFrame, id_column: str = "proposal_id") -> DataFrame:
+    """Append rows, remembering the highest id so that the next ones need no scan."""
+    last_id = F.greatest(F.max(id_column), F.lit(_last_id(table)))
+    table.append(pad(rows, table.schema), last_id=last_id)
+    return table.read_last_write()

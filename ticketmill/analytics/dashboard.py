@@ -1,46 +1,43 @@
 """The figures behind the dashboard's charts, over leniently cleaned tickets.
 
-Breach rates here count only the tickets that can be judged: those with an SLA and a duration.
+Breach rates here count only the tickets with a known outcome: those with an SLA and a duration.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
-from ticketmill.functions.numbers import exact_mean
+from ticketmill.functions.columns import or_zero
+from ticketmill.functions.numbers import exact_mean, ratio
 from ticketmill.functions.times import month_label
 
-_BREACH_RATE = "try_divide(100 * count_if(is_sla_breached), count(is_sla_breached))"
-
 
 def label_counts(
     tickets: DataFrame, columns: Sequence[str] = ("category", "priority")
 ) -> DataFrame:
     """Tickets per value of columns with few labels, each column's values numbered by size."""
-    position = "row_number() OVER (PARTITION BY column_name ORDER BY tickets DESC, value)"
+    largest_first = Window.partitionBy("column_name").orderBy(F.desc("tickets"), "value")
     return (
         tickets.unpivot([], list(columns), "column_name", "value")
+        .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
-        .agg(*named(tickets="count(value)"))
-        .where("tickets > 0")
-        .selectExpr("*", f"{position} AS position")
+        .agg(F.count("*").alias("tickets"))
+        .withColumn("position", F.row_number().over(largest_first))
     )
 
 
 def breach_rates(tickets: DataFrame) -> DataFrame:
     """The breach rate of each category and priority."""
     return (
-        tickets.where("category IS NOT NULL AND priority IS NOT NULL")
+        tickets.dropna(subset=["category", "priority"])
         .groupBy("category", "priority")
         .agg(
-            *named(
-                total_tickets="count(is_sla_breached)",
-                sla_breaches="count_if(is_sla_breached)",
-                breach_rate=_BREACH_RATE,
-            )
+            F.count("is_sla_breached").alias("total_tickets"),
+            F.count_if("is_sla_breached").alias("sla_breaches"),
+            _breach_percent().alias("breach_rate"),
         )
     )
 
@@ -48,15 +45,13 @@ def breach_rates(tickets: DataFrame) -> DataFrame:
 def vendor_averages(tickets: DataFrame) -> DataFrame:
     """Each vendor's ticket count, mean hours, mean cost and breach rate."""
     return (
-        tickets.where("assigned_to IS NOT NULL")
+        tickets.where(F.isnotnull("assigned_to"))
         .groupBy("assigned_to")
         .agg(
-            *named(
-                assigned_tickets="count(*)",
-                avg_resolution_hours=exact_mean("resolution_hours"),
-                avg_cost=exact_mean("cost_cleaned"),
-                sla_breach_rate=_BREACH_RATE,
-            )
+            F.count("*").alias("assigned_tickets"),
+            exact_mean("resolution_hours").alias("avg_resolution_hours"),
+            exact_mean("cost_cleaned").alias("avg_cost"),
+            _breach_percent().alias("sla_breach_rate"),
         )
     )
 
@@ -64,9 +59,14 @@ def vendor_averages(tickets: DataFrame) -> DataFrame:
 def monthly_totals(tickets: DataFrame) -> DataFrame:
     """The tickets created in each calendar month, and what they cost."""
     return (
-        tickets.where("created_at IS NOT NULL")
-        .groupBy(*named(created_month=month_label("created_at")))
+        tickets.where(F.isnotnull("created_at"))
+        .groupBy(month_label(F.col("created_at")).alias("created_month"))
         .agg(
-            *named(monthly_volume="count(*)", monthly_cost="double(coalesce(sum(cost_cleaned), 0))")
+            F.count("*").alias("monthly_volume"),
+            or_zero(F.sum("cost_cleaned")).cast("double").alias("monthly_cost"),
         )
     )
+
+
+def _breach_percent() -> Column:
+    return ratio(100 * F.count_if("is_sla_breached"), F.count("is_sla_breached"))

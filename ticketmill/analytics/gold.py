@@ -5,25 +5,20 @@ Keeping these apart lets one definition serve a full rebuild and a refresh of on
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import most_frequent
 from ticketmill.functions.numbers import rounded_mean, rounded_percent, rounded_ratio
 from ticketmill.functions.times import FIRST_WEEKDAY, week_start
-from ticketmill.operators.quantiles import medians, value_frequencies
+from ticketmill.operators.quantiles import count_frequencies, median, rank_values
 from ticketmill.schemas import Schema, conform
 from ticketmill.vocabulary import UNKNOWN
 
 
-def or_unknown(column: str) -> str:
-    """SQL for a grouping key that reports a missing value under its own label."""
-    return f"coalesce({column}, '{UNKNOWN}')"
-
-
 @dataclass(frozen=True)
 class GoldModel:
     """An aggregate of silver.
@@ -33,94 +28,102 @@ class GoldModel:
         rule: The name under which a refresh appears in the rule log.
         description: What the table is for.
         requires: The silver column without which a ticket belongs to no group.
-        keys: The grouping columns, each as SQL over silver.
+        keys: The grouping columns: text columns of silver, or the ``week_start`` of creation.
         measure: Aggregates tickets by the key columns.
         schema: The resulting columns.
+        first_weekday: The day on which a week starts.
     """
 
     table: str
     rule: str
     description: str
     requires: str
-    keys: dict[str, str]
-    measure: Callable[[DataFrame, list[str]], DataFrame]
+    keys: Sequence[str]
+    measure: Callable[[DataFrame, Sequence[str]], DataFrame]
     schema: Schema
+    first_weekday: str = FIRST_WEEKDAY
 
     def members(self, silver: DataFrame) -> DataFrame:
-        """The tickets that belong to a group, with its key columns."""
-        keys = {name: F.expr(sql) for name, sql in self.keys.items()}
-        return silver.where(f"{self.requires} IS NOT NULL").withColumns(keys)
+        """The tickets that belong to a group, with its key columns, none of them null."""
+        if "week_start" in self.keys:
+            week = week_start(F.col("created_at"), self.first_weekday)
+            silver = silver.withColumn("week_start", week)
+        return silver.where(F.isnotnull(self.requires)).fillna(UNKNOWN, list(self.keys))
 
     def groups(self, silver: DataFrame) -> DataFrame:
         """The distinct groups that the tickets belong to."""
-        return self.members(silver).selectExpr(*self.keys).distinct()
+        return self.members(silver).select(*self.keys).distinct()
 
     def build(self, silver: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, for all groups or ``only`` some."""
         members = self.members(silver)
         if only is not None:
             members = members.join(only, list(self.keys), "left_semi")
-        return conform(self.measure(members, list(self.keys)), self.schema)
-
+        return conform(self.measure(members, self.keys), self.schema)
 
-def sla_counts(tickets: DataFrame, keys: list[str]) -> DataFrame:
-    """SLA outcomes and mean hours per group. A ticket without a duration counts as met."""
-    return tickets.groupBy(*keys).agg(
-        *named(
-            total_tickets="count(*)",
-            resolved_tickets="count_if(is_resolved)",
-            sla_breached="count_if(is_sla_breached)",
-            sla_met="count(*) - count_if(is_sla_breached)",
-            breach_rate_pct=rounded_percent("count_if(is_sla_breached)", "count(*)"),
-            avg_resolution_hrs=rounded_mean("resolution_hours"),
-        )
-    )
 
+def _measure_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All measures come from counts per hundredth of an hour, which a huge group has few of.
 
-def _measure_sla(tickets: DataFrame, keys: list[str]) -> DataFrame:
-    middles = medians(value_frequencies(tickets, keys, "resolution_hours"), keys)
-    return sla_counts(tickets, keys).join(
-        middles.selectExpr(*keys, "bround(median, 2) AS median_resolution_hrs"), keys, "left"
+    A ticket without a duration counts as having met its SLA.
+    """
+    hours = "resolution_hours"
+    by_duration = count_frequencies(
+        tickets,
+        keys,
+        hours,
+        F.count("*").alias("tickets"),
+        F.count_if("is_resolved").alias("resolved"),
+        F.count_if("is_sla_breached").alias("breached"),
+    )
+    total, breached = F.sum("tickets"), F.sum("breached")
+    total_hours = F.sum(F.col(hours) * F.col("frequency"))
+    return (
+        rank_values(by_duration, keys, hours)
+        .groupBy(*keys)
+        .agg(
+            total.alias("total_tickets"),
+            F.sum("resolved").alias("resolved_tickets"),
+            breached.alias("sla_breached"),
+            (total - breached).alias("sla_met"),
+            rounded_percent(breached, total).alias("breach_rate_pct"),
+            rounded_ratio(total_hours, F.sum("frequency")).alias("avg_resolution_hrs"),
+            F.bround(median(hours), 2).alias("median_resolution_hrs"),
+        )
     )
 
 
-def _measure_vendors(tickets: DataFrame, keys: list[str]) -> DataFrame:
+def _measure_vendors(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sums per vendor and category give both the vendor's totals and its top category."""
     by_category = tickets.groupBy(*keys, "category").agg(
-        *named(
-            tickets="count(*)",
-            resolved="count_if(is_resolved)",
-            hours="sum(resolution_hours)",
-            timed="count(resolution_hours)",
-            cost="sum(cost)",
-            costed="count(cost)",
-            breached="count_if(is_sla_breached)",
-            judged="count(is_sla_breached)",
-        )
+        F.count("*").alias("tickets"),
+        F.count_if("is_resolved").alias("resolved"),
+        F.sum("resolution_hours").alias("hours"),
+        F.count("resolution_hours").alias("with_hours"),
+        F.sum("cost").alias("cost"),
+        F.count("cost").alias("with_cost"),
+        F.count_if("is_sla_breached").alias("breached"),
+        F.count("is_sla_breached").alias("with_outcome"),
     )
-    most_frequent = "min(struct(-tickets, category)) FILTER (WHERE category IS NOT NULL)"
     return by_category.groupBy(*keys).agg(
-        *named(
-            total_tickets="sum(tickets)",
-            resolved_tickets="sum(resolved)",
-            avg_resolution_hrs=rounded_ratio("sum(hours)", "sum(timed)"),
-            avg_cost=rounded_ratio("sum(cost)", "sum(costed)"),
-            total_cost="sum(cost)",
-            sla_breach_rate_pct=rounded_percent("sum(breached)", "sum(judged)"),
-            top_category=f"({most_frequent}).category",
-        )
+        F.sum("tickets").alias("total_tickets"),
+        F.sum("resolved").alias("resolved_tickets"),
+        rounded_ratio(F.sum("hours"), F.sum("with_hours")).alias("avg_resolution_hrs"),
+        rounded_ratio(F.sum("cost"), F.sum("with_cost")).alias("avg_cost"),
+        F.sum("cost").alias("total_cost"),
+        rounded_percent(F.sum("breached"), F.sum("with_outcome")).alias("sla_breach_rate_pct"),
+        most_frequent(F.col("category"), F.col("tickets")).alias("top_category"),
     )
 
 
-def _measure_volume(tickets: DataFrame, keys: list[str]) -> DataFrame:
+def _measure_volume(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    opened, resolved = F.count("*"), F.count_if("is_resolved")
     return tickets.groupBy(*keys).agg(
-        *named(
-            tickets_opened="count(*)",
-            tickets_resolved="count_if(is_resolved)",
-            resolution_rate_pct=rounded_percent("count_if(is_resolved)", "count(*)"),
-            avg_cost=rounded_mean("cost"),
-            avg_resolution_hrs=rounded_mean("resolution_hours"),
-        )
+        opened.alias("tickets_opened"),
+        resolved.alias("tickets_resolved"),
+        rounded_percent(resolved, opened).alias("resolution_rate_pct"),
+        rounded_mean("cost").alias("avg_cost"),
+        rounded_mean("resolution_hours").alias("avg_resolution_hrs"),
     )
 
 
@@ -129,7 +132,7 @@ SLA_PERFORMANCE = GoldModel(
     rule="sla_aggregation",
     description="Where SLAs are missed, by category, building and priority",
     requires="sla_hours",
-    keys={key: or_unknown(key) for key in ("category", "building", "priority")},
+    keys=("category", "building", "priority"),
     measure=_measure_sla,
     schema={
         "category": "string",
@@ -150,7 +153,7 @@ VENDOR_PERFORMANCE = GoldModel(
     rule="vendor_aggregation",
     description="Each vendor's workload, speed, cost and reliability",
     requires="assigned_to",
-    keys={"assigned_to": "assigned_to"},
+    keys=("assigned_to",),
     measure=_measure_vendors,
     schema={
         "assigned_to": "string",
@@ -164,32 +167,23 @@ VENDOR_PERFORMANCE = GoldModel(
     },
 )
 
+VOLUME_TRENDS = GoldModel(
+    table="gold.ticket_volume_trends",
+    rule="volume_trend_aggregation",
+    description="Tickets opened each week, by category and building",
+    requires="created_at",
+    keys=("week_start", "category", "building"),
+    measure=_measure_volume,
+    schema={
+        "week_start": "date",
+        "category": "string",
+        "building": "string",
+        "tickets_opened": "bigint",
+        "tickets_resolved": "bigint",
+        "resolution_rate_pct": "decimal(5,2)",
+        "avg_cost": "decimal(12,2)",
+        "avg_resolution_hrs": "decimal(10,2)",
+    },
+)
 
-def volume_trends(first_weekday: str = FIRST_WEEKDAY) -> GoldModel:
-    """The weekly trend table, for weeks that begin on the given day."""
-    return GoldModel(
-        table="gold.ticket_volume_trends",
-        rule="volume_trend_aggregation",
-        description="Tickets opened each week, by category and building",
-        requires="created_at",
-        keys={
-            "week_start": week_start("created_at", first_weekday),
-            "category": or_unknown("category"),
-            "building": or_unknown("building"),
-        },
-        measure=_measure_volume,
-        schema={
-            "week_start": "date",
-            "category": "string",
-            "building": "string",
-            "tickets_opened": "bigint",
-            "tickets_resolved": "bigint",
-            "resolution_rate_pct": "decimal(5,2)",
-            "avg_cost": "decimal(12,2)",
-            "avg_resolution_hrs": "decimal(10,2)",
-        },
-    )
-
-
-VOLUME_TRENDS = volume_trends()
 GOLD_MODELS = (SLA_PERFORMANCE, VENDOR_PERFORMANCE, VOLUME_TRENDS)

@@ -3,55 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.cleaning.changes import CHANGE_ORDER, unpack_changes
+from ticketmill.cleaning.changes import CHANGE_ORDER, DELETE, unpack_changes
 from ticketmill.cleaning.rules import normalize
-from ticketmill.functions.columns import named
 from ticketmill.functions.times import seconds_between
-from ticketmill.operators.sequences import in_blocks, look_back
+from ticketmill.operators.sequences import add_previous, add_running_totals, cut_into_blocks
+
+_TICKET = ("ticket_id",)
 
 
 def status_spells(changes: DataFrame) -> DataFrame:
     """One row per spell: a run of a ticket's changes that keep its status and vendor.
 
     A spell lasts until the next change, and a delete ends one without starting another. A ticket
-    with very many changes is spread over tasks, like any other range of the feed.
+    with very many changes is spread over tasks.
     """
-    states = normalize(unpack_changes(changes, ["status", "assigned_to"])).selectExpr(
-        "ticket_id",
-        *CHANGE_ORDER,
-        "if(op = 'D', NULL, struct(lower(status) AS status, assigned_to)) AS state",
-    )
-    blocks = in_blocks(states.distinct(), ["ticket_id"], CHANGE_ORDER)
-    compared = look_back(blocks, ["ticket_id"], CHANGE_ORDER, previous={"state_before": "state"})
-    marked = compared.selectExpr(
-        "*",
-        "state IS NOT NULL AND NOT state <=> state_before AS starts",
-        "state_before IS NOT NULL AND NOT state <=> state_before AS ends",
-    )
-    counted = look_back(marked, ["ticket_id"], CHANGE_ORDER, totals={"spells": "int(starts)"})
-
-    # A change can be a member of one spell and the end of the spell before.
-    roles = "stack(2, if(state IS NULL, NULL, spells + int(starts)), true, if(ends, spells, NULL), false)"
+    changed_at, is_member = F.col("changed_at"), F.isnotnull("state")
+    seconds = seconds_between(F.col("valid_from"), F.col("valid_to")).cast("double")
     return (
-        counted.selectExpr("ticket_id", "changed_at", "state", f"{roles} AS (spell_no, is_member)")
-        .where("spell_no IS NOT NULL")
-        .groupBy("ticket_id", *named(spell_no="int(spell_no)"))
+        _parts_in_spells(_states(changes))
+        .groupBy("ticket_id", F.col("spell_no").cast("int"))
         .agg(
-            *named(
-                state="first(state) FILTER (WHERE is_member)",
-                valid_from="min(changed_at) FILTER (WHERE is_member)",
-                valid_to="min(changed_at) FILTER (WHERE NOT is_member)",
-                changes="count_if(is_member)",
-            )
-        )
-        .selectExpr(
-            "ticket_id",
-            "spell_no",
-            "state.*",
-            "valid_from",
-            "valid_to",
-            f"double({seconds_between('valid_from', 'valid_to')}) / 3600 AS hours",
-            "changes",
+            F.first("state", ignorenulls=True).alias("state"),
+            F.min(F.when(is_member, changed_at)).alias("valid_from"),
+            F.min(F.when(~is_member, changed_at)).alias("valid_to"),
+            F.count_if(is_member).alias("changes"),
         )
+        .withColumn("hours", seconds / 3600)
+        .select("ticket_id", "spell_no", "state.*", "valid_from", "valid_to", "hours", "changes")
     )
+
+
+def _states(changes: DataFrame) -> DataFrame:
+    """The distinct changes with the ``state`` that each leads to, which is null after a delete."""
+    images = normalize(unpack_changes(changes, ["status", "assigned_to"]))
+    state = F.struct(F.lower("status").alias("status"), "assigned_to")
+    unless_deleted = F.when(F.col("op") != DELETE, state)
+    return images.select("ticket_id", *CHANGE_ORDER, unless_deleted.alias("state")).distinct()
+
+
+def _parts_in_spells(states: DataFrame) -> DataFrame:
+    """Each change as a member of its own spell, and without its state in the spell that it ends."""
+    state, spell_no = F.col("state"), F.col("spells_begun")
+    differs = ~state.eqNullSafe(F.col("state_before"))
+    begins = (differs & state.isNotNull()).cast("int")
+    ends = differs & F.isnotnull("state_before")
+
+    blocked = cut_into_blocks(states, _TICKET, CHANGE_ORDER)
+    compared = add_previous(blocked, _TICKET, CHANGE_ORDER, state_before=state)
+    counted = add_running_totals(compared, _TICKET, CHANGE_ORDER, spells_begun=begins)
+    as_member = (F.when(state.isNotNull(), spell_no), state)
+    as_end = (F.when(ends, spell_no - begins), F.lit(None))
+    parts = F.stack(F.lit(2), *as_member, *as_end).alias("spell_no", "state")
+    return counted.select("ticket_id", "changed_at", parts).where(F.isnotnull("spell_no"))

@@ -4,77 +4,71 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.analytics.gold import or_unknown
-from ticketmill.functions.columns import decimals_as_doubles, named
-from ticketmill.functions.times import month_label
-from ticketmill.operators.quantiles import percentile_position, value_frequencies, values_at
-from ticketmill.session import materialize
-
-# The measures on which vendors are compared: the sum, and the number of values in it.
-_VENDOR_MEASURES = {
-    "avg_cost": ("sum(cost)", "count(cost)"),
-    "avg_hours": ("sum(resolution_hours)", "count(resolution_hours)"),
-    "breach_rate": ("count_if(is_sla_breached)", "count(is_sla_breached)"),
-}
+from ticketmill.functions.columns import aliased, or_zero
+from ticketmill.functions.labels import or_unknown
+from ticketmill.functions.numbers import ratio
+from ticketmill.functions.times import month_label, weeks_since
+from ticketmill.operators.projections import decimals_as_doubles
+from ticketmill.operators.quantiles import count_frequencies, percentile, rank_values_in_bins
+from ticketmill.scratch import materialize
+from ticketmill.vocabulary import ALL
 
 
 def find_cost_outliers(silver: DataFrame, spreads: int = 3) -> DataFrame:
-    """Tickets costing over ``spreads`` interquartile ranges above their category's third quartile."""
+    """Tickets that cost over ``spreads`` interquartile ranges above their category's third
+    quartile."""
     costs = materialize(
-        silver.where("cost IS NOT NULL").selectExpr(
-            "_bronze_row_hash", "ticket_id", f"{or_unknown('category')} AS category", "cost"
+        silver.where(F.isnotnull("cost")).select(
+            "_bronze_row_hash", "ticket_id", or_unknown("category"), "cost"
         )
     )
-    quartiles = values_at(
-        value_frequencies(costs, ["category"], "cost"),
-        ["category"],
-        {"q1": percentile_position(25), "q3": percentile_position(75)},
+    frequencies = count_frequencies(costs, ["category"], "cost")
+    q1, q3 = percentile("cost", 25), percentile("cost", 75)
+    fences = (
+        rank_values_in_bins(frequencies, ["category"], "cost", bin_width=100)
+        .groupBy("category")
+        .agg(q1.alias("q1"), q3.alias("q3"), (q3 + spreads * (q3 - q1)).alias("fence"))
     )
-    fences = quartiles.selectExpr("*", f"q3 + {spreads} * (q3 - q1) AS fence")
     # Silver has ten categories, so there are at most eleven fences.
-    outliers = costs.join(F.broadcast(fences), "category").where("cost > fence")
-    return decimals_as_doubles(outliers.selectExpr(*costs.columns, "q1", "q3", "fence"))
+    outliers = costs.join(F.broadcast(fences), "category").where(F.col("cost") > F.col("fence"))
+    return decimals_as_doubles(outliers.select(*costs.columns, "q1", "q3", "fence"))
 
 
 def find_breach_streaks(silver: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which a building and category breached more than the estate."""
+    tickets, breaches = F.sum("tickets"), F.sum("breaches")
+    month = F.trunc(F.col("created_at").cast("date"), "month")
     monthly = materialize(
-        silver.groupBy(
-            *named(
-                building=or_unknown("building"),
-                category=or_unknown("category"),
-                month="trunc(date(created_at), 'month')",
-            )
-        )
-        .agg(*named(tickets="count(is_sla_breached)", breaches="count_if(is_sla_breached)"))
-        .where("tickets > 0")
+        silver.dropna(subset=["created_at", "is_sla_breached"])
+        .groupBy(or_unknown("building"), or_unknown("category"), month.alias("month"))
+        .agg(F.count("*").alias("tickets"), F.count_if("is_sla_breached").alias("breaches"))
     )
     estate = monthly.groupBy("month").agg(
-        *named(all_tickets="sum(tickets)", all_breaches="sum(breaches)")
+        tickets.cast("decimal(18,0)").alias("all_tickets"),
+        breaches.cast("decimal(18,0)").alias("all_breaches"),
     )
     # Shares are compared by exact cross-multiplication. The calendar bounds the broadcast.
     bad_months = monthly.join(F.broadcast(estate), "month").where(
-        "CAST(breaches AS DECIMAL(18, 0)) * all_tickets"
-        " > CAST(all_breaches AS DECIMAL(18, 0)) * tickets"
+        F.col("breaches") * F.col("all_tickets") > F.col("all_breaches") * F.col("tickets")
     )
-    nth = "row_number() OVER (PARTITION BY building, category ORDER BY month)"
+
+    # Along a streak, the month's number and the count of bad months rise together.
+    bad_so_far = F.row_number().over(Window.partitionBy("building", "category").orderBy("month"))
     return (
-        bad_months.selectExpr("*", f"12 * year(month) + month(month) - {nth} AS streak")
+        bad_months.withColumn("streak", 12 * F.year("month") + F.month("month") - bad_so_far)
         .groupBy("building", "category", "streak")
         .agg(
-            *named(
-                first_month=month_label("min(month)"),
-                last_month=month_label("max(month)"),
-                months="int(count(*))",
-                tickets="sum(tickets)",
-                breaches="sum(breaches)",
-                breach_rate_pct="100 * sum(breaches) / sum(tickets)",
-            )
+            month_label(F.min("month")).alias("first_month"),
+            month_label(F.max("month")).alias("last_month"),
+            F.count("*").cast("int").alias("months"),
+            tickets.alias("tickets"),
+            breaches.alias("breaches"),
+            ratio(100 * breaches, tickets).alias("breach_rate_pct"),
         )
-        .where(f"months >= {min_months}")
+        .where(F.col("months") >= min_months)
         .drop("streak")
     )
 
@@ -86,36 +80,43 @@ def compare_vendors(silver: DataFrame) -> DataFrame:
     Totals and ranks come from one row per category and ticket count, of which n tickets can make
     only about the square root of 2n.
     """
+    averaged = {
+        "avg_cost": F.col("cost"),
+        "avg_hours": F.col("resolution_hours"),
+        "breach_rate": F.col("is_sla_breached").cast("int"),
+    }
     parts = {}
-    for measure, (total, count) in _VENDOR_MEASURES.items():
-        parts |= {f"{measure}_total": f"coalesce({total}, 0)", f"{measure}_count": count}
+    for measure, value in averaged.items():
+        parts |= {f"{measure}_sum": or_zero(F.sum(value)), f"{measure}_count": F.count(value)}
     own = materialize(
-        silver.where("assigned_to IS NOT NULL")
+        silver.dropna(subset=["assigned_to", "category"])
         .groupBy("assigned_to", "category")
-        .agg(*named(tickets="count(*)", **parts))
-    ).where("category IS NOT NULL")
+        .agg(F.count("*").alias("tickets"), *aliased(parts))
+    )
 
-    busier = "sum(vendors) OVER (PARTITION BY category ORDER BY tickets DESC) - vendors"
-    field = (
+    category = Window.partitionBy("category")
+    busier = F.sum("vendors").over(category.orderBy(F.desc("tickets"))) - F.col("vendors")
+    standings = (
         own.groupBy("category", "tickets")
-        .agg(*named(vendors="count(*)", **{part: f"sum({part})" for part in parts}))
-        .selectExpr(
+        .agg(F.count("*").alias("vendors"), *(F.sum(part).alias(part) for part in parts))
+        .select(
             "category",
             "tickets",
-            f"int({busier} + 1) AS volume_rank",
-            *(f"sum({part}) OVER (PARTITION BY category) AS all_{part}" for part in parts),
+            (busier + 1).cast("int").alias("volume_rank"),
+            *(F.sum(part).over(category).alias(f"all_{part}") for part in parts),
         )
     )
 
-    means = []
-    for measure in _VENDOR_MEASURES:
-        total, count = f"{measure}_total", f"{measure}_count"
-        means += [
-            f"try_divide(double({total}), {count}) AS {measure}",
-            f"try_divide(double(all_{total} - {total}), all_{count} - {count}) AS peer_{measure}",
-        ]
-    return own.join(field, ["category", "tickets"]).selectExpr(
-        "assigned_to", "category", "tickets", "volume_rank", *means
+    def of_peers(part: str) -> Column:
+        return F.col(f"all_{part}") - F.col(part)
+
+    means = {}
+    for measure in averaged:
+        total, count = f"{measure}_sum", f"{measure}_count"
+        means[measure] = ratio(F.col(total), F.col(count))
+        means[f"peer_{measure}"] = ratio(of_peers(total), of_peers(count))
+    return own.join(standings, ["category", "tickets"]).select(
+        "assigned_to", "category", "tickets", "volume_rank", *aliased(means)
     )
 
 
@@ -124,42 +125,45 @@ def track_backlog(silver: DataFrame, first_week: date, weeks: int) -> DataFrame:
 
     A ticket closes at its resolution time, or at once if that lies before its creation.
     """
-
-    def week_no(moment: str) -> str:
-        """SQL for a time's week; all earlier weeks are -1, and all later ones are one week."""
-        exact = f"floor(datediff(date({moment}), DATE '{first_week}') / 7)"
-        return f"int(least(greatest({exact}, -1), {weeks}))"
-
-    closing_week = f"if(resolved_at IS NULL, {weeks}, {week_no('greatest(created_at, resolved_at)')})"
-    movements = (
-        silver.where("created_at IS NOT NULL")
-        .selectExpr(
-            f"{or_unknown('building')} AS building",
-            f"stack(2, {week_no('created_at')}, 1, 0, {closing_week}, 0, 1)"
-            " AS (week_no, opened, closed)",
-        )
-        .groupBy("building", "week_no")
-        .agg(*named(moved="struct(sum(opened) AS opened, sum(closed) AS closed)"))
+    week, shown_week = F.col("week"), F.col("shown_week")
+    by_week = Window.partitionBy("building").orderBy(week)
+    # A week with movements also stands for the quiet ones after it; the first, for those before.
+    covered = F.sequence(
+        F.when(F.lag(week).over(by_week).isNull(), -1).otherwise(week),
+        F.lead(week, default=weeks + 1).over(by_week) - 1,
     )
-    # A building has at most one entry per week, so its entries fit in one row.
-    every_week = (
-        movements.groupBy("building")
-        .agg(*named(by_week="map_from_entries(collect_list(struct(week_no, moved)))"))
-        .selectExpr("*", f"explode(sequence(-1, {weeks - 1})) AS week_no")
-        .selectExpr(
+    backlog = F.sum(F.col("opened") - F.col("closed")).over(by_week)
+    return (
+        _weekly_movements(silver, first_week, weeks)
+        .withColumns({"covered": covered, "backlog": backlog})
+        .withColumn("shown_week", F.explode("covered"))
+        .where(shown_week.between(0, weeks - 1))
+        .select(
             "building",
-            "week_no",
-            "coalesce(by_week[week_no].opened, 0) AS opened",
-            "coalesce(by_week[week_no].closed, 0) AS closed",
+            F.date_add(F.lit(first_week), 7 * shown_week).alias("week_start"),
+            F.when(shown_week == week, F.col("opened")).otherwise(0).alias("opened"),
+            F.when(shown_week == week, F.col("closed")).otherwise(0).alias("closed"),
+            F.when(shown_week >= week, F.col("backlog")).otherwise(0).alias("backlog"),
         )
     )
-    return every_week.selectExpr(
-        "building",
-        f"date_add(DATE '{first_week}', 7 * week_no) AS week_start",
-        "opened",
-        "closed",
-        "sum(opened - closed) OVER (PARTITION BY building ORDER BY week_no) AS backlog",
-    ).where(f"week_start >= DATE '{first_week}'")
+
+
+def _weekly_movements(silver: DataFrame, first_week: date, weeks: int) -> DataFrame:
+    """Tickets opened and closed per ``week``; all earlier weeks are one, as are all later ones."""
+
+    def week_of(moment: Column) -> Column:
+        return F.least(F.greatest(weeks_since(first_week, moment), F.lit(-1)), F.lit(weeks))
+
+    created, resolved = F.col("created_at"), F.col("resolved_at")
+    opening = (week_of(created), F.lit(True), F.lit(False))
+    closing = (week_of(F.greatest(created, resolved)), F.lit(False), resolved.isNotNull())
+    movements = F.stack(F.lit(2), *opening, *closing).alias("week", "opens", "closes")
+    return (
+        silver.where(created.isNotNull())
+        .select(or_unknown("building"), movements)
+        .groupBy("building", "week")
+        .agg(F.count_if("opens").alias("opened"), F.count_if("closes").alias("closed"))
+    )
 
 
 def estimate_resolution_quantiles(silver: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -167,20 +171,19 @@ def estimate_resolution_quantiles(silver: DataFrame, accuracy: int = 2000) -> Da
 
     An estimate's rank is off by at most ``1 / accuracy`` of the tickets.
     """
-    quantiles = f"percentile_approx(hours, array(0.5, 0.9, 0.99), {accuracy})"
+    shares = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
     return (
-        silver.selectExpr(
-            f"{or_unknown('building')} AS building", "double(resolution_hours) AS hours"
-        )
+        silver.where(F.isnotnull("resolution_hours"))
+        .select(or_unknown("building"), F.col("resolution_hours").cast("double").alias("hours"))
         .rollup("building")
-        .agg(*named(is_total="grouping(building) = 1", tickets="count(hours)", at=quantiles))
-        .where("tickets > 0")
-        .selectExpr(
-            "if(is_total, 'ALL', building) AS building",
-            "is_total",
+        .agg(
+            F.count("*").alias("tickets"),
+            F.percentile_approx("hours", list(shares.values()), accuracy).alias("quantiles"),
+        )
+        .select(
+            F.coalesce("building", F.lit(ALL)).alias("building"),
+            F.isnull("building").alias("is_total"),
             "tickets",
-            "at[0] AS p50_hours",
-            "at[1] AS p90_hours",
-            "at[2] AS p99_hours",
+            *(F.col("quantiles")[at].alias(name) for at, name in enumerate(shares)),
         )
     )

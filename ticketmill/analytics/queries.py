@@ -5,29 +5,30 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.analytics import dashboard, operations
-from ticketmill.analytics.gold import SLA_PERFORMANCE, sla_counts
+from ticketmill.analytics.gold import SLA_PERFORMANCE
 from ticketmill.analytics.history import status_spells
-from ticketmill.cleaning.layers import dashboard_view, silver_view
-from ticketmill.functions.columns import decimals_as_doubles
+from ticketmill.cleaning.layers import dashboard_view, silver_facts, silver_view
 from ticketmill.functions.numbers import rounded_percent
+from ticketmill.operators.projections import decimals_as_doubles
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.sources.datasets import read_input
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline row: sizes before and after cleaning, and the breach rate."""
-    breach_rate = rounded_percent("count_if(is_sla_breached)", "count(is_sla_breached)", places=1)
-    return dashboard_view(spark, data_dir, breach_rate_pct=breach_rate).summary.selectExpr(
-        "rows_in AS raw_rows",
-        f"{len(TICKET_FIELDS)} AS raw_columns",
-        "rows_out AS clean_rows",
+    breach_rate = rounded_percent(F.count_if("is_sla_breached"), F.count("is_sla_breached"), 1)
+    return dashboard_view(spark, data_dir, breach_rate_pct=breach_rate).summary.select(
+        F.col("rows_in").alias("raw_rows"),
+        F.lit(len(TICKET_FIELDS)).alias("raw_columns"),
+        F.col("rows_out").alias("clean_rows"),
         "junk_removed",
-        "ticket_id_duplicates AS duplicates_removed",
+        F.col("ticket_id_duplicates").alias("duplicates_removed"),
         "category_swaps_fixed",
         "temporal_anomalies",
-        "double(breach_rate_pct) AS breach_rate_pct",
+        F.col("breach_rate_pct").cast("double"),
     )
 
 
@@ -37,7 +38,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sla_by_category_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breach rate by category and priority, among the tickets that can be judged."""
+    """The breach rate by category and priority, among the tickets whose outcome is known."""
     return dashboard.breach_rates(dashboard_view(spark, data_dir).tickets)
 
 
@@ -53,9 +54,8 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SLA table's counts and breach rate alone, computed without storing any layer."""
-    tickets = SLA_PERFORMANCE.members(silver_view(spark, data_dir))
-    counts = sla_counts(tickets, list(SLA_PERFORMANCE.keys))
-    return decimals_as_doubles(counts.drop("avg_resolution_hrs"))
+    table = SLA_PERFORMANCE.build(silver_facts(spark, data_dir))
+    return decimals_as_doubles(table.drop("avg_resolution_hrs", "median_resolution_hrs"))
 
 
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,24 +65,24 @@ def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronic_sla_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings and categories that miss their SLA more than the rest, month after month."""
-    return operations.find_breach_streaks(silver_view(spark, data_dir))
+    return operations.find_breach_streaks(silver_facts(spark, data_dir))
 
 
 def vendor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor against all others on the same kind of work."""
-    return operations.compare_vendors(silver_view(spark, data_dir))
+    return operations.compare_vendors(silver_facts(spark, data_dir))
 
 
 def weekly_backlog(
     spark: SparkSession, data_dir: str, first_week: date = date(2023, 12, 26), weeks: int = 79
 ) -> DataFrame:
     """Whether each building keeps up: tickets opened, closed and still open, week by week."""
-    return operations.track_backlog(silver_view(spark, data_dir), first_week, weeks)
+    return operations.track_backlog(silver_facts(spark, data_dir), first_week, weeks)
 
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail resolution times, per building and overall."""
-    return operations.estimate_resolution_quantiles(silver_view(spark, data_dir))
+    return operations.estimate_resolution_quantiles(silver_facts(spark, data_dir))
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,28 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import is_true
+from ticketmill.functions.text import empty_as_null
 from ticketmill.operators.dedup import last_per_key
 from ticketmill.schemas import TICKET_FIELDS
 
 # The order in which changes happened at the source, whenever they were received.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+INSERT = "I"
+DELETE = "D"
+
 
 def unpack_changes(changes: DataFrame, fields: Sequence[str] = TICKET_FIELDS[1:]) -> DataFrame:
     """Each change with ``fields`` of its ticket image as columns, empty text as null."""
-    return changes.selectExpr(
-        "ticket_id",
-        *CHANGE_ORDER,
-        "op",
-        *(f"nullif(image.{field}, '') AS {field}" for field in fields),
-    )
+    image = (empty_as_null(F.col(f"image.{name}")).alias(name) for name in fields)
+    return changes.select("ticket_id", *CHANGE_ORDER, "op", *image)
 
 
 def deciding_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each ticket's latest change, unless ``applied`` already holds that one or a later one."""
-    order = ", ".join(CHANGE_ORDER)
-    known = applied.where("change_id IS NOT NULL").selectExpr(
-        "ticket_id AS applied_to", f"struct({order}) AS applied_up_to"
+    """Each ticket's latest change, unless ``applied`` already holds that one or a later one.
+
+    ``_replaced`` is the ticket's row in ``applied``, if a change wrote one.
+    """
+    known = applied.where(F.isnotnull("change_id")).select(
+        "ticket_id", F.struct(*applied.columns).alias("_replaced")
+    )
+    applied_up_to = F.struct(*(f"_replaced.{name}" for name in CHANGE_ORDER))
+    return (
+        last_per_key(changes, ["ticket_id"], CHANGE_ORDER)
+        .join(known, "ticket_id", "left")
+        .where(~is_true(F.struct(*CHANGE_ORDER) <= applied_up_to))
     )
-    outdated = F.expr(f"ticket_id = applied_to AND struct({order}) <= applied_up_to")
-    return last_per_key(changes, ["ticket_id"], CHANGE_ORDER).join(known, outdated, "left_anti")

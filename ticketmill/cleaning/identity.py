@@ -4,90 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named, quoted
+from ticketmill.functions.columns import any_of, is_true
 from ticketmill.functions.text import is_blank
-from ticketmill.operators.dedup import first_per_key
-from ticketmill.operators.sequences import BLOCK, in_blocks, number_rows
+from ticketmill.operators.dedup import first_per_key, first_unseen
+from ticketmill.operators.sequences import number_rows
 from ticketmill.schemas import ARRIVAL_ORDER
-from ticketmill.vocabulary import JUNK_CATEGORIES, JUNK_SUBMITTERS
-
-# The id as delivered, with null and empty ids alike. It survives the renaming of missing ids.
-TICKET_KEY = "_ticket_key"
+from ticketmill.vocabulary import JUNK_CATEGORIES, JUNK_SUBMITTERS, SYNTHETIC_ID_FORMAT
 
 _JUNK_VALUES = {"submitted_by": JUNK_SUBMITTERS, "category": JUNK_CATEGORIES}
 
 
-def is_junk(columns: Collection[str] = tuple(_JUNK_VALUES)) -> str:
-    """SQL for whether a record is a test or system entry, as far as ``columns`` can tell."""
-    tests = [
-        f"lower({column}) IN ({quoted(*values)})"
-        for column, values in _JUNK_VALUES.items()
-        if column in columns
-    ]
-    return f"coalesce({' OR '.join(tests) or 'false'}, false)"
+def is_junk(columns: Collection[str] = tuple(_JUNK_VALUES)) -> Column:
+    """Whether a record is a test or system entry, as far as ``columns`` can tell."""
+    tests = (F.lower(name).isin(*junk) for name, junk in _JUNK_VALUES.items() if name in columns)
+    return is_true(any_of(tests))
 
 
 def drop_junk(records: DataFrame) -> DataFrame:
     """Remove test and system entries. Case is ignored, but padding is not."""
-    return records.where(f"NOT {is_junk(records.columns)}")
+    return records.where(~is_junk(records.columns))
 
 
-def with_ticket_key(records: DataFrame) -> DataFrame:
-    """Add the ``TICKET_KEY`` column."""
-    return records.selectExpr("*", f"coalesce(ticket_id, '') AS {TICKET_KEY}")
+def lacks_id() -> Column:
+    """Whether a record's id is null, empty or only white space."""
+    return is_blank(F.col("ticket_id"))
 
 
-def fill_missing_ids(records: DataFrame, order: Sequence[str], start: int = 1) -> DataFrame:
-    """Give every record with a null or blank id its own synthetic id, numbered in ``order``.
+def first_of_each_id(
+    records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, taken: DataFrame | None = None
+) -> DataFrame:
+    """Keep the first record of each ``ticket_id``, unless that id is already ``taken``.
 
-    ``_synthetic_no`` holds the number, and is null for the other records.
+    Ids are compared exactly, except that a null id becomes the empty one.
     """
-    missing = is_blank("ticket_id")
-    blocks = in_blocks(records.where(missing), [], order)
-    numbered = number_rows(blocks, order, "_synthetic_no", start)
-    return _rename_numbered(records.where(~missing).unionByName(numbered, allowMissingColumns=True))
+    records = records.withColumn("ticket_id", F.coalesce("ticket_id", F.lit("")))
+    if taken is None:
+        return first_per_key(records, ["ticket_id"], order)
+    return first_unseen(records, taken, "ticket_id", order)
 
 
-def first_of_each_ticket(
-    records: DataFrame,
-    order: Sequence[str] = ARRIVAL_ORDER,
-    taken: DataFrame | None = None,
-    start: int = 1,
+def number_blank_ids(
+    tickets: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, after: int = 0
 ) -> DataFrame:
-    """Keep the first record of each id, then give the kept null and blank ids synthetic ones.
+    """Each blank ``ticket_id`` that :func:`first_of_each_id` kept, with its ``_synthetic_no``."""
+    blanks = tickets.where(lacks_id()).select("ticket_id", *order)
+    return number_rows(blanks, order, "_synthetic_no", after).drop(*order)
 
-    Args:
-        records: Records without junk.
-        order: The columns that give the arrival order, most significant first.
-        taken: Tickets kept by earlier runs, whose ``TICKET_KEY`` no record here may claim again.
-        start: The first synthetic number.
-    """
-    kept = first_per_key(with_ticket_key(records), [TICKET_KEY], order)
-    if taken is not None:
-        kept = kept.join(taken.select(TICKET_KEY), TICKET_KEY, "left_anti")
-
-    # Only one row per spelling of "blank" is left to number, so a day's rows make a small block.
-    missing = kept.where(is_blank(TICKET_KEY)).select(TICKET_KEY, *order)
-    if dict(missing.dtypes)[order[0]].startswith("timestamp"):
-        blocks = missing.selectExpr("*", f"unix_date(date({order[0]})) AS {BLOCK}")
-    else:
-        blocks = in_blocks(missing, [], order)
-
-    # The join reuses the shuffle on the key. Grouping tells Spark that the join adds no rows, so it
-    # drops the whole numbering from queries that do not read the id.
-    numbers = (
-        number_rows(blocks, order, "_synthetic_no", start)
-        .groupBy(TICKET_KEY)
-        .agg(*named(_synthetic_no="min(_synthetic_no)"))
-    )
-    return _rename_numbered(kept.join(numbers, TICKET_KEY, "left"))
+
+def rename_blank_ids(tickets: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Replace the ids that :func:`number_blank_ids` numbered by synthetic ones."""
+    return _rename_numbered(tickets.join(numbers, "ticket_id", "left"))
+
+
+def fill_missing_ids(records: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
+    """Give every record that lacks an id its own synthetic one, numbered in ``order``."""
+    numbered = number_rows(records.where(lacks_id()), order, "_synthetic_no", after)
+    named = records.where(~lacks_id())
+    return _rename_numbered(named.unionByName(numbered, allowMissingColumns=True))
+
+
+def delivered_ids(tickets: DataFrame) -> DataFrame:
+    """Each ticket's ``ticket_id`` as it was before any renaming."""
+    return tickets.select(F.coalesce("_blank_id", "ticket_id").alias("ticket_id"))
 
 
 def _rename_numbered(records: DataFrame) -> DataFrame:
-    synthetic_id = "format_string('TKT-SYNTH-%04d', _synthetic_no)"
-    return records.withColumn(
-        "ticket_id", F.expr(f"if(_synthetic_no IS NULL, ticket_id, {synthetic_id})")
+    is_numbered, delivered_id = F.isnotnull("_synthetic_no"), F.col("ticket_id")
+    synthetic_id = F.format_string(SYNTHETIC_ID_FORMAT, "_synthetic_no")
+    return records.withColumns(
+        {
+            "ticket_id": F.when(is_numbered, synthetic_id).otherwise(delivered_id),
+            "_blank_id": F.when(is_numbered, delivered_id),
+        }
     )

@@ -1,30 +1,63 @@
-"""The layers of a data folder as lazy views, for reports that need no stored tables.
+"""The layers of a data folder as views, for reports that need no stored tables.
 
 Spark prunes a view to the columns that a report reads, so only the rules behind those columns run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketmill.cleaning import identity
 from ticketmill.cleaning.records import to_bronze
-from ticketmill.cleaning.tickets import CleanedTable, clean_leniently, to_silver
+from ticketmill.cleaning.tickets import CleanedTable, Cleaner
+from ticketmill.functions import hashes
+from ticketmill.functions.text import is_blank
 from ticketmill.schemas import DELIVERY_ORDER
 from ticketmill.sources.datasets import read_input
 
 
+def cleaner_for(spark: SparkSession, data_dir: str) -> Cleaner:
+    """The standard rules, with the data folder's submitter aliases."""
+    return Cleaner(read_input(spark, data_dir, "submitter_aliases"))
+
+
 def bronze_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct delivered records, with their lineage."""
     return to_bronze(read_input(spark, data_dir, "raw_tickets"))
 
 
-def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_view(spark: SparkSession, data_dir: str, cleaner: Cleaner | None = None) -> DataFrame:
     """The cleaned tickets."""
-    return to_silver(bronze_view(spark, data_dir), read_input(spark, data_dir, "submitter_aliases"))
+    records = read_input(spark, data_dir, "raw_tickets")
+    numbers = identity.number_blank_ids(_survivors(records.where(_hashes_like_blank_id())))
+    tickets = identity.rename_blank_ids(_survivors(records), numbers)
+    return (cleaner or cleaner_for(spark, data_dir)).clean(tickets)
+
+
+def silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned tickets without their ids, which spares the pass that numbers the blank ones."""
+    tickets = _survivors(read_input(spark, data_dir, "raw_tickets")).drop("ticket_id")
+    return cleaner_for(spark, data_dir).clean(tickets)
 
 
-def dashboard_view(spark: SparkSession, data_dir: str, **measures: str) -> CleanedTable:
-    """The leniently cleaned tickets that the dashboard shows."""
+def dashboard_view(
+    spark: SparkSession, data_dir: str, fill_ids: bool = False, **measures: Column
+) -> CleanedTable:
+    """The leniently cleaned tickets behind the dashboard, whose charts need no ids."""
     records = read_input(spark, data_dir, "raw_tickets")
-    aliases = read_input(spark, data_dir, "submitter_aliases")
-    return clean_leniently(records, aliases, DELIVERY_ORDER, **measures)
+    cleaner = cleaner_for(spark, data_dir)
+    return cleaner.clean_leniently(records, DELIVERY_ORDER, fill_ids, **measures)
+
+
+def _survivors(records: DataFrame) -> DataFrame:
+    return identity.first_of_each_id(identity.drop_junk(to_bronze(records)))
+
+
+def _hashes_like_blank_id() -> Column:
+    """Picks the records without an id, and all that could have the same hash as one of them.
+
+    Only these decide which blank ids survive, so the others need not be deduplicated for that.
+    """
+    start_of_hashed_text = F.substring_index("ticket_id", hashes.SEPARATOR, 1)
+    return is_blank(start_of_hashed_text) | (start_of_hashed_text == hashes.MISSING)

@@ -7,13 +7,15 @@ input to see what the rule did.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.cleaning import identity, rules
 from ticketmill.cleaning.layers import bronze_view, dashboard_view
-from ticketmill.cleaning.tickets import clean_fields, summarize_cleaning, to_silver
-from ticketmill.functions.columns import decimals_as_doubles
-from ticketmill.functions.text import hash_of_columns
+from ticketmill.cleaning.tickets import Cleaner, summarize_cleaning
+from ticketmill.functions.hashes import hash_of_columns
+from ticketmill.functions.text import empty_as_null
 from ticketmill.operators.dedup import first_with_count
+from ticketmill.operators.projections import decimals_as_doubles
 from ticketmill.schemas import DELIVERY_ORDER, TICKET_FIELDS
 from ticketmill.sources.datasets import read_input
 
@@ -21,12 +23,12 @@ _RECORD = ("source_file", "record_no")
 
 
 def _records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return read_input(spark, data_dir, "raw_tickets").selectExpr(*_RECORD, *fields)
+    return read_input(spark, data_dir, "raw_tickets").select(*_RECORD, *fields)
 
 
 def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's fingerprint, which is the same for exact copies in any file."""
-    records = _records(spark, data_dir, *TICKET_FIELDS)
+    records = read_input(spark, data_dir, "raw_tickets")
     return records.select(*_RECORD, hash_of_columns(TICKET_FIELDS).alias("row_hash"))
 
 
@@ -46,9 +48,8 @@ def drop_junk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each ticket id, with the number of records that carry the id."""
-    records = _records(
-        spark, data_dir, "delivered_at", "nullif(ticket_id, '') AS ticket_id", "status", "cost"
-    )
+    records = _records(spark, data_dir, "delivered_at", "ticket_id", "status", "cost")
+    records = records.withColumn("ticket_id", empty_as_null(F.col("ticket_id")))
     first = first_with_count(records, ["ticket_id"], DELIVERY_ORDER, "records")
     return first.select(*_RECORD, "ticket_id", "status", "cost", "records")
 
@@ -56,8 +57,8 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's id, the missing ones replaced by consecutive synthetic ids."""
     records = _records(spark, data_dir, "delivered_at", "ticket_id")
-    return identity.fill_missing_ids(records, DELIVERY_ORDER).selectExpr(
-        *_RECORD, "ticket_id", "_synthetic_no IS NOT NULL AS is_synthetic"
+    return identity.fill_missing_ids(records, DELIVERY_ORDER).select(
+        *_RECORD, "ticket_id", F.isnotnull("_synthetic_no").alias("is_synthetic")
     )
 
 
@@ -106,29 +107,31 @@ def clean_status_building(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's resolution time and SLA breach, and whether it ended before it began."""
     records = _records(spark, data_dir, "created_at", "resolved_at", "sla_hours")
-    return rules.derive_metrics(rules.normalize(records)).selectExpr(
+    return rules.derive_metrics(rules.normalize(records)).select(
         *_RECORD,
-        "_temporal_anomaly AS temporal_anomaly",
-        "double(resolution_hours) AS resolution_hours",
+        F.col("_temporal_anomaly").alias("temporal_anomaly"),
+        F.col("resolution_hours").cast("double"),
         "is_sla_breached",
     )
 
 
 def cleaning_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality problems that remain in each record after cleaning."""
-    cleaned = clean_fields(_records(spark, data_dir, *TICKET_FIELDS))
-    return cleaned.selectExpr(*_RECORD, "array_join(_cleaning_flags, ',') AS cleaning_flags")
+    cleaned = Cleaner().clean(read_input(spark, data_dir, "raw_tickets"))
+    return cleaned.select(*_RECORD, F.array_join("_cleaning_flags", ",").alias("cleaning_flags"))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts what a silver rebuild removes, fills, repairs and flags."""
     bronze = bronze_view(spark, data_dir)
-    return summarize_cleaning(bronze, to_silver(bronze)).selectExpr(
+    tickets = Cleaner().clean(identity.first_of_each_id(identity.drop_junk(bronze)))
+    ids_to_fill = F.count_if(identity.lacks_id())
+    return summarize_cleaning(bronze, tickets, null_ticket_ids_fixed=ids_to_fill).select(
         "rows_in",
         "rows_out",
         "junk_removed",
         # Bronze stores each hash once, so silver never meets an exact copy.
-        "0L AS hash_duplicates",
+        F.lit(0).cast("bigint").alias("hash_duplicates"),
         "ticket_id_duplicates",
         "null_ticket_ids_fixed",
         "category_swaps_fixed",
@@ -138,6 +141,13 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets as the dashboard cleans them, straight from the delivered records."""
-    tickets = dashboard_view(spark, data_dir).tickets
-    rest = f"* EXCEPT ({', '.join(DELIVERY_ORDER)})"
-    return decimals_as_doubles(tickets.selectExpr(*_RECORD, rest))
+    tickets = dashboard_view(spark, data_dir, fill_ids=True).tickets
+    return decimals_as_doubles(tickets).select(
+        *_RECORD,
+        *(name for name in TICKET_FIELDS if name != "sla_hours"),
+        "cost_cleaned",
+        "sla_hours",
+        "resolution_hours",
+        "is_sla_breached",
+        "is_resolved",
+    )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.functions.text import hash_of_columns
+from ticketmill.functions.hashes import hash_of_columns
+from ticketmill.functions.text import empty_as_null
 from ticketmill.operators.dedup import first_per_key
+from ticketmill.operators.projections import rewrite
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS
 
 
@@ -15,22 +18,19 @@ def tag_records(records: DataFrame, row_hash: Column | None = None) -> DataFrame
     ``records`` has the ticket fields, ``source_file``, ``record_no`` and ``delivered_at``. The hash
     covers the ticket fields, unless ``row_hash`` supplies another.
     """
-    row_hash = hash_of_columns(TICKET_FIELDS) if row_hash is None else row_hash
-    return records.withColumn("_row_hash", row_hash).selectExpr(
-        *(f"nullif({field}, '') AS {field}" for field in TICKET_FIELDS),
-        "source_file AS _source_file",
-        "delivered_at AS _ingested_at",
+    if row_hash is None:
+        row_hash = hash_of_columns(TICKET_FIELDS)
+    hashed = records.withColumn("_row_hash", row_hash)
+    return rewrite(hashed, dict.fromkeys(TICKET_FIELDS, [empty_as_null])).select(
+        *TICKET_FIELDS,
+        F.col("source_file").alias("_source_file"),
+        F.col("delivered_at").alias("_ingested_at"),
         "_row_hash",
-        "record_no AS _raw_row_number",
-        "date(delivered_at) AS _ingest_date",
+        F.col("record_no").alias("_raw_row_number"),
+        F.col("delivered_at").cast("date").alias("_ingest_date"),
     )
 
 
-def drop_copies(tagged: DataFrame) -> DataFrame:
-    """Keep the first record to arrive with each hash."""
-    return first_per_key(tagged, ["_row_hash"], ARRIVAL_ORDER)
-
-
 def to_bronze(records: DataFrame) -> DataFrame:
     """The rows that an empty bronze table holds once ``records`` have been loaded."""
-    return drop_copies(tag_records(records))
+    return first_per_key(tag_records(records), ["_row_hash"], ARRIVAL_ORDER)

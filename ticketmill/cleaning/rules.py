@@ -1,70 +1,64 @@
 """The rules that repair, normalize and enrich the fields of one ticket.
 
-None of them shuffles tickets. A rule leaves alone a table that lacks the columns it needs.
+A rule leaves alone a table that lacks the columns it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill import vocabulary
-from ticketmill.functions.columns import named, quoted
-from ticketmill.functions.labels import canonical_category, priority_level, without_placeholder
-from ticketmill.functions.numbers import parse_cost, parse_sla_hours
+from ticketmill.functions.columns import is_true, or_zero
+from ticketmill.functions.labels import (
+    canonical_category,
+    priority_level,
+    regular_submitter,
+    without_placeholder,
+)
+from ticketmill.functions.numbers import (
+    parse_cost,
+    parse_whole_number,
+    without_dollars,
+    without_sla_sentinel,
+)
 from ticketmill.functions.text import fold, repair_punctuation, strip, title_case
 from ticketmill.functions.times import parse_timestamp, seconds_between
+from ticketmill.operators.projections import Step, fence, rewrite
 
-Step = Callable[[Column], Column]
+FieldRules = Mapping[str, Sequence[Step]]
 
 FREE_TEXT_FIELDS = ("description", "resolution_notes", "category")
 
-# What can remain wrong with a cleaned ticket, in reporting order: the column, and its test.
-FLAGS = {
-    "category_null_after_cleaning": ("category", "IS NULL"),
-    "priority_null_after_cleaning": ("priority", "IS NULL"),
-    "cost_cleaned_to_null": ("cost", "IS NULL"),
-    "sla_cleaned_to_null": ("sla_hours", "IS NULL"),
-    "temporal_anomaly": ("_temporal_anomaly", "IS TRUE"),
-}
-
-
-def strip_dollars(text: Column) -> Column:
-    """An amount without its padding and leading dollar signs."""
-    return strip(F.ltrim(strip(text), F.lit("$")))
+# The steps that mend each free-text field.
+TEXT_REPAIRS: FieldRules = dict.fromkeys(FREE_TEXT_FIELDS, (repair_punctuation, strip))
 
-
-# For each field: how its text is prepared, and how the prepared text is read.
-VALUE_RULES: dict[str, tuple[Step, Step]] = {
+# The steps that lead from each field's text to its value.
+VALUE_RULES: FieldRules = {
     "created_at": (fold, parse_timestamp),
     "resolved_at": (fold, parse_timestamp),
     "category": (fold, canonical_category),
     "priority": (fold, priority_level),
     "status": (strip, without_placeholder),
     "building": (strip, without_placeholder),
-    "cost": (strip_dollars, parse_cost),
-    "sla_hours": (strip, parse_sla_hours),
+    "cost": (without_dollars, strip, parse_cost),
+    "sla_hours": (strip, parse_whole_number, without_sla_sentinel),
 }
 
-
-def rewrite(tickets: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
-    """Replace each named column that the table has by the result of its step."""
-    present = [column for column in tickets.columns if column in steps]
-    return tickets.withColumns({column: _applied(steps[column], column) for column in present})
-
-
-@cache
-def _applied(step: Step, column: str) -> Column:
-    """Expressions are immutable and the large ones are slow to build, so each is built once."""
-    return step(F.col(column))
+# The flag that a cleaned ticket gets for each field left without a value, in reporting order.
+MISSING_VALUE_FLAGS = {
+    "category": "category_null_after_cleaning",
+    "priority": "priority_null_after_cleaning",
+    "cost": "cost_cleaned_to_null",
+    "sla_hours": "sla_cleaned_to_null",
+}
 
 
-def repair_encoding(tickets: DataFrame) -> DataFrame:
+def repair_encoding(tickets: DataFrame, repairs: FieldRules = TEXT_REPAIRS) -> DataFrame:
     """Restore the punctuation that a wrong encoding garbled in the free-text fields."""
-    return rewrite(tickets, dict.fromkeys(FREE_TEXT_FIELDS, repair_punctuation))
+    return fence(rewrite(tickets, repairs))
 
 
 def repair_swapped_fields(tickets: DataFrame, always_move: bool = False) -> DataFrame:
@@ -74,38 +68,36 @@ def repair_swapped_fields(tickets: DataFrame, always_move: bool = False) -> Data
     """
     if "category" not in tickets.columns:
         return tickets
-    swapped = f"coalesce(length(category) > {vocabulary.MAX_CATEGORY_LENGTH}, false)"
-    repairs = {"_swapped": swapped, "category": f"if({swapped}, NULL, category)"}
+    category, description = F.col("category"), F.col("description")
+    swapped = is_true(F.length(category) > vocabulary.MAX_CATEGORY_LENGTH)
+    repairs = {"_swapped": swapped, "category": F.when(~swapped, category)}
     if "description" in tickets.columns:
-        says_little = f"coalesce(length(description), 0) < {vocabulary.MIN_DESCRIPTION_LENGTH}"
-        moves = swapped if always_move else f"{swapped} AND {says_little}"
-        repairs["description"] = f"if({moves}, category, description)"
-    return tickets.withColumns({column: F.expr(sql) for column, sql in repairs.items()})
+        says_little = or_zero(F.length(description)) < vocabulary.MIN_DESCRIPTION_LENGTH
+        moves = swapped if always_move else swapped & says_little
+        repairs["description"] = F.when(moves, category).otherwise(description)
+    return tickets.withColumns(repairs)
 
 
-def normalize(tickets: DataFrame) -> DataFrame:
-    """Apply ``VALUE_RULES``: type the times and amounts, and bring labels to their one form.
+def normalize(tickets: DataFrame, rules: FieldRules = VALUE_RULES) -> DataFrame:
+    """Type the times and amounts, and bring the labels to their one form."""
+    return fence(rewrite(tickets, rules))
 
-    Preparing and reading are two projections, so that each text is prepared once however often the
-    reading looks at it.
-    """
-    prepared = rewrite(tickets, {field: prepare for field, (prepare, _) in VALUE_RULES.items()})
-    return rewrite(prepared, {field: read for field, (_, read) in VALUE_RULES.items()})
 
-
-def normalize_submitters(tickets: DataFrame, aliases: DataFrame) -> DataFrame:
+def normalize_submitters(tickets: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Replace a submitter's ``spelling`` by its ``full_name``, and title-case unlisted names."""
     if "submitted_by" not in tickets.columns:
         return tickets
-    names = aliases.groupBy(F.expr("spelling AS _spelling")).agg(*named(_name="min(full_name)"))
-    is_person = F.expr(f"lower(submitted_by) NOT IN ({quoted('', *vocabulary.JUNK_SUBMITTERS)})")
-    full_name = F.coalesce("_name", _applied(title_case, "submitted_by"))
-    return (
-        rewrite(tickets, {"submitted_by": strip})
-        .join(names, F.expr("lower(submitted_by) = _spelling"), "left")
-        .withColumn("submitted_by", F.when(is_person, full_name))
-        .drop("_spelling", "_name")
-    )
+    tickets = rewrite(tickets, {"submitted_by": [strip]})
+    spelling = F.lower("submitted_by")
+    if aliases is None:
+        tickets = tickets.withColumn("_name", regular_submitter(spelling))
+    else:
+        # With one name per spelling the join adds no rows, and Spark can skip it when it is unused.
+        names = aliases.groupBy("spelling").agg(F.min("full_name")).toDF("_spelling", "_name")
+        tickets = tickets.join(names, spelling == F.col("_spelling"), "left")
+    name = F.coalesce("_name", title_case(F.col("submitted_by")))
+    is_person = ~spelling.isin("", *vocabulary.JUNK_SUBMITTERS)
+    return tickets.withColumn("submitted_by", F.when(is_person, name)).drop("_spelling", "_name")
 
 
 def derive_metrics(tickets: DataFrame) -> DataFrame:
@@ -115,30 +107,26 @@ def derive_metrics(tickets: DataFrame) -> DataFrame:
     breach, and a ticket resolved a few seconds before its creation took 0 hours.
     """
     columns = set(tickets.columns)
+    metrics = {}
     if {"created_at", "resolved_at"} <= columns:
-        elapsed = seconds_between("created_at", "resolved_at")
-        tickets = tickets.selectExpr(
-            "*", f"bigint(rint(double({elapsed}) / 3600 * 100)) AS _hundredths"
-        ).selectExpr(
-            "* EXCEPT (_hundredths)",
-            "coalesce(resolved_at < created_at, false) AS _temporal_anomaly",
-            "CAST(if(_hundredths < 0, NULL, _hundredths) * 0.01 AS DECIMAL(10, 2))"
-            " AS resolution_hours",
-        )
+        created, resolved = F.col("created_at"), F.col("resolved_at")
+        elapsed = seconds_between(created, resolved).cast("double")
+        tickets = tickets.withColumn("_hundredths", F.rint(elapsed / 3600 * 100).cast("bigint"))
+        hundredths = F.when(F.col("_hundredths") >= 0, F.col("_hundredths"))
+        hours = (hundredths * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(10,2)")
+        metrics |= {"_temporal_anomaly": is_true(resolved < created), "resolution_hours": hours}
         if "sla_hours" in columns:
-            tickets = tickets.selectExpr("*", "resolution_hours > sla_hours AS is_sla_breached")
+            metrics["is_sla_breached"] = hundredths > F.col("sla_hours").cast("bigint") * 100
     if "status" in columns:
-        tickets = tickets.selectExpr("*", "lower(status) IN ('resolved', 'closed') AS is_resolved")
-    return tickets
+        metrics["is_resolved"] = F.lower("status").isin(*vocabulary.RESOLVED_STATUSES)
+    return tickets.withColumns(metrics).drop("_hundredths")
 
 
 def flag_problems(tickets: DataFrame) -> DataFrame:
-    """Add ``_cleaning_flags``, the list of ``FLAGS`` that apply to a cleaned ticket."""
-    flags = "".join(
-        f", if({column} {test}, '{flag}', NULL)"
-        for flag, (column, test) in FLAGS.items()
-        if column in tickets.columns
-    )
-    # Unlike array_compact, these functions stay inside generated code.
-    listed = f"array_remove(split(concat_ws(','{flags}), ','), '')"
-    return tickets.selectExpr("*", f"{listed} AS _cleaning_flags")
+    """Add ``_cleaning_flags``, the list of what remains wrong with a cleaned ticket."""
+    columns = set(tickets.columns)
+    flags = {flag: F.isnull(name) for name, flag in MISSING_VALUE_FLAGS.items() if name in columns}
+    if "_temporal_anomaly" in columns:
+        flags["temporal_anomaly"] = F.col("_temporal_anomaly")
+    raised = F.array(*(F.when(applies, flag).otherwise("") for flag, applies in flags.items()))
+    return tickets.withColumn("_cleaning_flags", F.array_remove(raised, ""))

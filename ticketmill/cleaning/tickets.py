@@ -1,25 +1,21 @@
-"""The cleaning rules put together: the strict silver cleaner and the dashboard's lenient one."""
+"""The cleaning rules put together: strictly for silver, and leniently for the dashboard."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.cleaning import identity, rules
-from ticketmill.functions.columns import decimals_as_doubles, named
+from ticketmill.functions.columns import aliased, exact_column
 from ticketmill.functions.labels import without_null_token
-from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS
-from ticketmill.session import materialize
-
-# The counts of what cleaning did to the surviving tickets: the mark read, and the aggregate.
-REPAIR_COUNTS = {
-    "null_ticket_ids_fixed": ("_synthetic_no", "count(_synthetic_no)"),
-    "category_swaps_fixed": ("_swapped", "count_if(_swapped)"),
-    "temporal_anomalies": ("_temporal_anomaly", "count_if(_temporal_anomaly)"),
-}
+from ticketmill.operators.projections import decimals_as_doubles, rewrite
+from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS, business_columns
+from ticketmill.scratch import materialize
+from ticketmill.vocabulary import DEFAULT_CATEGORY
 
 
 class CleanedTable(NamedTuple):
@@ -29,83 +25,136 @@ class CleanedTable(NamedTuple):
     summary: DataFrame
 
 
-def clean_fields(tickets: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Apply every field rule in order. Without ``aliases``, submitters stay as they are."""
-    cleaned = rules.normalize(rules.repair_swapped_fields(rules.repair_encoding(tickets)))
-    if aliases is not None:
-        cleaned = rules.normalize_submitters(cleaned, aliases)
-    flagged = rules.flag_problems(rules.derive_metrics(cleaned))
-    return flagged.withColumnRenamed("_row_hash", "_bronze_row_hash")
-
-
-def to_silver(bronze: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """One cleaned row per ticket. Junk goes first, so that it never takes a real ticket's id."""
-    return clean_fields(identity.first_of_each_ticket(identity.drop_junk(bronze)), aliases)
-
+@dataclass(frozen=True)
+class Cleaner:
+    """The cleaning rules, set up for one help desk.
 
-def clean_leniently(
-    table: DataFrame, aliases: DataFrame, order: Sequence[str] = (), **measures: str
-) -> CleanedTable:
-    """Clean any ticket table as it stands, skipping the rules whose columns are absent.
-
-    Unlike in silver, null tokens are missing values, a missing category is the default one, a
-    misplaced description always moves, and the amount goes to ``cost_cleaned`` beside its text.
-
-    Args:
-        table: Any of the ticket fields, in any types. Other columns pass through.
-        aliases: Submitter spellings and full names.
-        order: The columns that say which record of an id came first; by default, as read.
-        **measures: Further SQL aggregates over the cleaned tickets, to add to the summary.
+    Attributes:
+        aliases: Each lower-case ``spelling`` of a submitter, with the ``full_name`` it stands for.
+            It takes the place of ``vocabulary.SUBMITTER_ALIASES``.
+        category_mapping: A ``canonical`` category for some distinct ``raw`` ones, exactly as they
+            were typed. In silver it overrules the category rule.
+        text_repairs: Steps that replace those of ``rules.TEXT_REPAIRS`` for some fields.
+        value_rules: Steps that replace those of ``rules.VALUE_RULES`` for some fields.
     """
-    fields = [column for column in table.columns if column in TICKET_FIELDS]
-    records = rules.rewrite(table, dict.fromkeys(fields, without_null_token))
-
-    tickets = identity.drop_junk(records)
-    if "ticket_id" in fields:
-        if not order:
-            order = ["_read_order"]
-            tickets = materialize(tickets.withColumn(*order, F.monotonically_increasing_id()))
-        tickets = identity.first_of_each_ticket(tickets, order)
-    if "category" in fields:
-        tickets = tickets.fillna({"category": "general"})
-    tickets = rules.repair_swapped_fields(rules.repair_encoding(tickets), always_move=True)
-    if "cost" in fields:
-        tickets = tickets.selectExpr("*", "cost AS _cost_text")
-    tickets = rules.normalize(tickets).withColumnsRenamed(
-        {"cost": "cost_cleaned", "_cost_text": "cost"}
-    )
-    tickets = rules.derive_metrics(rules.normalize_submitters(tickets, aliases))
-
-    added = [name for name in tickets.columns if name not in table.columns and name[0] != "_"]
-    shown = tickets.selectExpr(*(f"`{name}`" for name in [*table.columns, *added]))
-    return CleanedTable(shown, summarize_cleaning(records, tickets, **measures))
-
-
-def intake_counts(records: DataFrame) -> dict[str, str]:
-    """SQL aggregates that count the records before cleaning, and the junk among them."""
-    return {"rows_in": "count(*)", "junk_removed": f"count_if({identity.is_junk(records.columns)})"}
-
-
-def repair_counts(tickets: DataFrame) -> dict[str, str]:
-    """SQL aggregates for ``REPAIR_COUNTS``; 0 for a rule that was skipped."""
-    marks = tickets.columns
-    return {name: sql if mark in marks else "0L" for name, (mark, sql) in REPAIR_COUNTS.items()}
-
 
-def summarize_cleaning(records: DataFrame, tickets: DataFrame, **measures: str) -> DataFrame:
+    aliases: DataFrame | None = None
+    category_mapping: DataFrame | None = None
+    text_repairs: rules.FieldRules = field(default_factory=dict)
+    value_rules: rules.FieldRules = field(default_factory=dict)
+
+    def to_silver(self, bronze: DataFrame) -> DataFrame:
+        """One cleaned row per ticket. Junk goes first, so it never takes a real ticket's id."""
+        tickets = identity.first_of_each_id(identity.drop_junk(bronze))
+        return self.clean(identity.rename_blank_ids(tickets, identity.number_blank_ids(tickets)))
+
+    def clean(self, tickets: DataFrame) -> DataFrame:
+        """Apply silver's field rules in order, keeping every row and its id."""
+        if self.category_mapping is None:
+            cleaned = self._read_values(self._repair_text(tickets))
+        else:
+            cleaned = self._read_with_mapping(tickets)
+        return rules.flag_problems(cleaned).withColumnRenamed("_row_hash", "_bronze_row_hash")
+
+    def clean_leniently(
+        self,
+        table: DataFrame,
+        order: Sequence[str] = (),
+        fill_ids: bool = True,
+        **measures: Column,
+    ) -> CleanedTable:
+        """Clean any ticket table as it stands, skipping the rules whose columns are absent.
+
+        Unlike in silver, null tokens are missing values, a missing category is the default one, a
+        misplaced description always moves, and the amount goes to ``cost_cleaned`` beside its text.
+
+        Args:
+            table: Any of the ticket fields, in any types. Other columns pass through.
+            order: The columns that say which record of an id came first; by default, as read.
+            fill_ids: Whether blank ids become synthetic ones, which takes a pass of its own.
+            **measures: Further aggregates over the cleaned tickets, to add to the summary.
+        """
+        records = rewrite(table, dict.fromkeys(TICKET_FIELDS, [without_null_token]))
+        tickets = identity.drop_junk(records)
+        if "ticket_id" in table.columns:
+            tickets = _one_per_id(tickets, order, fill_ids)
+        if "category" in table.columns:
+            category = F.coalesce("category", F.lit(DEFAULT_CATEGORY))
+            tickets = tickets.withColumn("category", category)
+        if "cost" in table.columns:
+            tickets = tickets.withColumn("_cost_text", F.col("cost"))
+        tickets = self._read_values(self._repair_text(tickets, always_move=True))
+        tickets = tickets.withColumnsRenamed({"cost": "cost_cleaned", "_cost_text": "cost"})
+
+        shown = dict.fromkeys([*table.columns, *business_columns(tickets)])
+        return CleanedTable(
+            tickets.select(*map(exact_column, shown)),
+            summarize_cleaning(records, tickets, **measures),
+        )
+
+    def _repair_text(self, tickets: DataFrame, always_move: bool = False) -> DataFrame:
+        repaired = rules.repair_encoding(tickets, {**rules.TEXT_REPAIRS, **self.text_repairs})
+        return rules.repair_swapped_fields(repaired, always_move)
+
+    def _read_values(self, tickets: DataFrame) -> DataFrame:
+        typed = rules.normalize(tickets, {**rules.VALUE_RULES, **self.value_rules})
+        return rules.derive_metrics(rules.normalize_submitters(typed, self.aliases))
+
+    def _read_with_mapping(self, tickets: DataFrame) -> DataFrame:
+        """Also keeps the ``_raw_category``, its ``_mapped_category`` and its ``_rule_category``."""
+        mapping = self.category_mapping.select("raw", "canonical")
+        mapped = tickets.withColumn("_raw_category", F.col("category")).join(
+            mapping.toDF("_raw_category", "_mapped_category"), "_raw_category", "left"
+        )
+        return self._read_values(self._repair_text(mapped)).withColumns(
+            {
+                "_rule_category": F.col("category"),
+                "category": F.coalesce("_mapped_category", "category"),
+            }
+        )
+
+
+def _one_per_id(records: DataFrame, order: Sequence[str], fill_ids: bool) -> DataFrame:
+    if not order:
+        order = ["_read_order"]
+        records = materialize(records.withColumn("_read_order", F.monotonically_increasing_id()))
+    tickets = identity.first_of_each_id(records, order)
+    if not fill_ids:
+        return tickets
+    return identity.rename_blank_ids(tickets, identity.number_blank_ids(tickets, order))
+
+
+def intake_counts(records: DataFrame) -> dict[str, Column]:
+    """Aggregates that count the records before cleaning, and the junk among them."""
+    return {"rows_in": F.count("*"), "junk_removed": F.count_if(identity.is_junk(records.columns))}
+
+
+def repair_counts(tickets: DataFrame) -> dict[str, Column]:
+    """Aggregates that count what was done to the cleaned tickets; 0 for a skipped rule."""
+    marks = {
+        "null_ticket_ids_fixed": ("_synthetic_no", F.count),
+        "category_swaps_fixed": ("_swapped", F.count_if),
+        "temporal_anomalies": ("_temporal_anomaly", F.count_if),
+    }
+    return {
+        name: count(mark) if mark in tickets.columns else F.lit(0).cast("bigint")
+        for name, (mark, count) in marks.items()
+    }
+
+
+def summarize_cleaning(records: DataFrame, tickets: DataFrame, **measures: Column) -> DataFrame:
     """One row that accounts for every record: kept, junk, or lost to an earlier one with its id."""
     before = intake_counts(records)
-    after = {"rows_out": "count(*)", **repair_counts(tickets), **measures}
-    halves = records.agg(*named(**before)).unionByName(
-        tickets.agg(*named(**after)), allowMissingColumns=True
+    after = {"rows_out": F.count("*"), **repair_counts(tickets), **measures}
+    halves = records.agg(*aliased(before)).unionByName(
+        tickets.agg(*aliased(after)), allowMissingColumns=True
     )
-    return halves.selectExpr(*(f"max({name}) AS {name}" for name in before | after)).selectExpr(
-        "*", "rows_in - junk_removed - rows_out AS ticket_id_duplicates"
+    return halves.agg(*(F.max(name).alias(name) for name in halves.columns)).withColumn(
+        "ticket_id_duplicates", F.col("rows_in") - F.col("junk_removed") - F.col("rows_out")
     )
 
 
-def ticket_report(silver: DataFrame, *extra_columns: str) -> DataFrame:
+def ticket_report(silver: DataFrame, *extra_columns: Column | str) -> DataFrame:
     """Silver rows in flat types for export: amounts as doubles, and the flags as one text."""
-    columns = {name: name for name in (*CLEAN_TICKET, *extra_columns)}
-    columns["_cleaning_flags"] = "array_join(_cleaning_flags, ',') AS _cleaning_flags"
-    return decimals_as_doubles(silver.selectExpr(*columns.values()))
+    report = decimals_as_doubles(silver.select(*CLEAN_TICKET, *extra_columns))
+    return report.withColumn("_cleaning_flags", F.array_join("_cleaning_flags", ","))

@@ -1,7 +1,8 @@
 """The DuckDB SQL that states what a query should return, for tests to compare it with.
 
-A query's SQL is in the ``sql`` folder beside its module, under the query's name. A line such as
-``-- uses: silver`` makes the result of another file, here ``silver.sql``, available as a table.
+A query's SQL is in the ``sql`` folder beside its module, under the query's name, and reads the
+input tables by name. In it, ``${silver}`` stands for the text of ``silver.sql`` in parentheses, and
+``${stripped(status)}`` for that of ``stripped.sql`` with ``status`` in place of ``$1``.
 """
 
 from __future__ import annotations
@@ -11,29 +12,23 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_INCLUSION = re.compile(r"\$\{(?P<name>\w+)(?:\((?P<arguments>[\w., ]+)\))?\}")
 
 
 def expected_sql(query: Callable) -> str | None:
     """One self-contained statement for the query, or None if SQL cannot state its result."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return with_used_tables(file.read_text(encoding="utf-8")) if file.exists() else None
-
-
-def with_used_tables(sql: str) -> str:
-    """The statement, preceded by all tables that it uses, directly or through others."""
-    tables = _used_tables(sql)
-    if not tables:
-        return sql
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in tables.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)"
-
-
-def _used_tables(sql: str) -> dict[str, str]:
-    tables: dict[str, str] = {}
-    for names in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
-        for name in names.split(", "):
-            (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-            body = file.read_text(encoding="utf-8")
-            tables |= _used_tables(body) | {name: body}
-    return tables
+    return expand(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def expand(sql: str) -> str:
+    """The SQL with the files that it includes written out."""
+    return _INCLUSION.sub(_included, sql)
+
+
+def _included(inclusion: re.Match[str]) -> str:
+    (file,) = Path(__file__).parent.glob(f"*/sql/**/{inclusion['name']}.sql")
+    text = file.read_text(encoding="utf-8")
+    for number, argument in enumerate((inclusion["arguments"] or "").split(", "), start=1):
+        text = text.replace(f"${number}", argument)
+    return f"(\n{expand(text)})"

@@ -1,42 +1,62 @@
-"""Shorthands for naming expressions and writing constants."""
+"""Constants, lookups and aggregates that many jobs share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns named after their keywords, for ``agg`` and ``select``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names, for ``agg`` and ``select``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def quoted(*texts: str) -> str:
-    """The texts as comma-separated SQL string literals."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+def exact_column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def label_of(key: Column, spellings: Mapping[str, Iterable[str]]) -> Column:
-    """The label that lists ``key`` among its spellings, or null."""
-    pairs = [quoted(spelling, label) for label, listed in spellings.items() for spelling in listed]
-    return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), key)
+def zoneless(moment: date | str | None) -> Column:
+    """A timestamp constant that no time zone setting can shift."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
-def zoneless(moment: date | str) -> str:
-    """SQL for a timestamp constant that no time zone setting can shift."""
-    return f"TIMESTAMP_NTZ {quoted(str(moment))}"
+def lookup(key: Column, table: Mapping[str, object]) -> Column:
+    """The value that a small, fixed table has for ``key``, or null."""
+    constant = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.try_element_at(constant, key)
 
 
-def decimals_as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn the exact decimals that jobs compute with into the doubles that reports show."""
-    return rows.withColumns(
-        {
-            field.name: F.expr(f"double(`{field.name}`)")
-            for field in rows.schema
-            if isinstance(field.dataType, DecimalType)
-        }
-    )
+def is_true(condition: Column | str) -> Column:
+    """The condition, with null counting as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def or_zero(amount: Column | str) -> Column:
+    """The amount, with null counting as 0."""
+    return F.coalesce(amount, F.lit(0))
+
+
+def sum_if(condition: Column, amount: str) -> Column:
+    """The sum of a column over the rows that meet the condition; 0 if none does."""
+    return or_zero(F.sum(F.when(condition, F.col(amount))))
+
+
+def most_frequent(value: Column, frequency: Column) -> Column:
+    """From one row per value, the most frequent non-null one. Ties go to the lowest."""
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(-frequency, value)))

@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketmill import vocabulary
-from ticketmill.functions.columns import label_of
+from ticketmill.functions.columns import lookup
+
+Aliases = Mapping[str, Sequence[str]]
 
 
 def canonical_category(
-    folded: Column,
-    aliases: Mapping[str, Sequence[str]] = vocabulary.CATEGORY_ALIASES,
-    partial_matches: bool = True,
+    folded: Column, aliases: Aliases = vocabulary.CATEGORY_ALIASES, partial_matches: bool = True
 ) -> Column:
     """The category for a stripped, lower-cased label.
 
-    An equal alias decides. Otherwise the first category wins that has an alias within the label,
-    or the label within an alias, even mid-word. Placeholders, junk and sentences have no category,
-    and everything else gets the default one.
+    An equal alias decides. Otherwise the first alias does that lies within the label or holds it,
+    even mid-word. Placeholders, junk and sentences have no category, and everything else gets the
+    default one.
     """
-    candidates = [label_of(folded, aliases)]
+    categories = by_spelling(aliases)
+    matches = [lookup(folded, categories)]
     if partial_matches:
-        single_line = ~folded.contains("\n")
-        for category, spellings in aliases.items():
-            holds_alias = folded.rlike("|".join(map(re.escape, spellings)))
-            within_alias = F.lit("\n".join(spellings)).contains(folded) & single_line
-            candidates.append(F.when(holds_alias | within_alias, category))
+        overlapping = F.filter(
+            F.lit(list(categories)), lambda alias: folded.contains(alias) | alias.contains(folded)
+        )
+        matches.append(lookup(F.get(overlapping, 0), categories))
 
-    meaningless = folded.isin(*vocabulary.PLACEHOLDERS, *vocabulary.JUNK_CATEGORIES)
-    is_label = ~meaningless & (F.length(folded) <= vocabulary.MAX_CATEGORY_LENGTH)
-    return F.when(is_label, F.coalesce(*candidates, F.lit(vocabulary.DEFAULT_CATEGORY)))
+    says_nothing = folded.isin(*vocabulary.PLACEHOLDERS, *vocabulary.JUNK_CATEGORIES)
+    is_label = ~says_nothing & (F.length(folded) <= vocabulary.MAX_CATEGORY_LENGTH)
+    return F.when(is_label, F.coalesce(*matches, F.lit(vocabulary.DEFAULT_CATEGORY)))
 
 
-def priority_level(folded: Column) -> Column:
+def priority_level(folded: Column, aliases: Aliases = vocabulary.PRIORITY_ALIASES) -> Column:
     """The level for a stripped, lower-cased priority; null for an unlisted spelling."""
-    return label_of(folded, vocabulary.PRIORITY_ALIASES)
+    return lookup(folded, by_spelling(aliases))
+
+
+def regular_submitter(folded: Column) -> Column:
+    """The full name for a stripped, lower-cased spelling of a regular submitter, or null."""
+    return lookup(folded, by_spelling(vocabulary.SUBMITTER_ALIASES))
 
 
 def without_placeholder(stripped: Column) -> Column:
@@ -50,3 +54,13 @@ def without_null_token(value: Column) -> Column:
     """The value as text, or null if that is one of the usual ways to write a missing value."""
     text = value.cast("string")
     return F.when(~text.isin(*vocabulary.NULL_TOKENS), text)
+
+
+def or_unknown(name: str) -> Column:
+    """A grouping column in which a missing value has a label of its own."""
+    return F.coalesce(name, F.lit(vocabulary.UNKNOWN)).alias(name)
+
+
+def by_spelling(aliases: Aliases) -> dict[str, str]:
+    """Each spelling with its label, in the order in which they are listed."""
+    return {spelling: label for label, spellings in aliases.items() for spelling in spellings}

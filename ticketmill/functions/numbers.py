@@ -1,18 +1,23 @@
-"""Reading amounts from text, and rounding results without floating-point noise."""
+"""Reading amounts from text, and dividing them without floating-point noise."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketmill.functions.text import strip
 from ticketmill.vocabulary import NO_SLA
 
 # A plain or exponent numeral. Spark's casts would also accept "inf", "1d" and hexadecimal text.
 _MAGNITUDE = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 NUMERAL = rf"[+-]?{_MAGNITUDE}"
 _NOT_NEGATIVE = rf"^(?:\+|-(?![0.]*+[1-9]))?{_MAGNITUDE}\z"
+_WITHOUT_EXPONENT = r"^\+?\d++(?:\.\d*+)?\z"
 
-_MAX_INT = 2**31 - 1
+
+def without_dollars(text: Column) -> Column:
+    """An amount without its outer padding and its leading dollar signs."""
+    return F.ltrim(strip(text), F.lit("$"))
 
 
 def parse_cost(numeral: Column) -> Column:
@@ -23,34 +28,39 @@ def parse_cost(numeral: Column) -> Column:
     return F.when(numeral.rlike(_NOT_NEGATIVE), amount)
 
 
-def parse_sla_hours(numeral: Column) -> Column:
-    """A stripped numeral as whole hours; null if it is none, below 1 or the "no SLA" value."""
-    digits = numeral.rlike(r"^\+?\d++(?:\.\d*+)?\z")
-    scaled = numeral.rlike(_NOT_NEGATIVE) & numeral.try_cast("double").between(1, _MAX_INT + 1)
+def parse_whole_number(numeral: Column) -> Column:
+    """A stripped numeral without its fraction; null if it is none, negative or too large."""
+    is_in_range = numeral.rlike(_NOT_NEGATIVE) & numeral.try_cast("double").between(1, 2**31)
+    return F.when(
+        numeral.rlike(_WITHOUT_EXPONENT), F.substring_index(numeral, ".", 1).try_cast("int")
+    ).when(is_in_range, numeral.try_cast("decimal(38,28)").try_cast("int"))
+
+
+def without_sla_sentinel(hours: Column) -> Column:
+    """The hours allowed, or null where they stand for "no SLA"."""
+    return F.when((hours >= 1) & (hours != NO_SLA), hours)
 
-    def checked(hours: Column) -> Column:
-        return F.when((hours >= 1) & (hours != NO_SLA), hours)
 
-    return F.when(digits, checked(F.substring_index(numeral, ".", 1).try_cast("int"))).when(
-        scaled, checked(numeral.try_cast("decimal(38,28)").try_cast("int"))
-    )
+def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
+    """An exact total divided by a count, ties going to the even digit; null for a count of 0."""
+    return F.bround(F.try_divide(total.cast("decimal(22,2)"), count), places)
 
 
-def rounded_ratio(total: str, count: str, places: int = 2) -> str:
-    """SQL for an exact total divided by a count, ties going to the even digit; null for 0."""
-    return f"bround(try_divide(CAST({total} AS DECIMAL(22, 2)), {count}), {places})"
+def rounded_percent(part: Column, whole: Column, places: int = 2) -> Column:
+    """One count as a rounded percentage of another."""
+    return rounded_ratio(100 * part, whole, places)
 
 
-def rounded_mean(column: str) -> str:
-    """SQL for the mean of a decimal column to two places."""
-    return rounded_ratio(f"sum({column})", f"count({column})")
+def rounded_mean(name: str) -> Column:
+    """The mean of a decimal column, to two places."""
+    return rounded_ratio(F.sum(name), F.count(name))
 
 
-def rounded_percent(part: str, whole: str, places: int = 2) -> str:
-    """SQL for one count as a rounded percentage of another."""
-    return rounded_ratio(f"100 * {part}", whole, places)
+def ratio(total: Column, count: Column) -> Column:
+    """An exact total divided by a count, as a double; null for a count of 0."""
+    return F.try_divide(total.cast("double"), count)
 
 
-def exact_mean(column: str) -> str:
-    """SQL for the unrounded mean of a decimal column, which ``avg`` would cut to six places."""
-    return f"try_divide(double(sum({column})), count({column}))"
+def exact_mean(name: str) -> Column:
+    """The unrounded mean of a decimal column, which ``avg`` would cut to six places."""
+    return ratio(F.sum(name), F.count(name))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import any_of
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -24,32 +26,43 @@ GARBLED_PUNCTUATION = {
     "\xe2\x80\x9d": "\N{RIGHT DOUBLE QUOTATION MARK}",
 }
 
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_HASHED_FIELD = "if({0} <> '', {0}, 'None')"
+_UNCASED_BUT_SPACE = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ]"
+_WORD_BREAK = "\0 "
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters is slow, and most texts have visible ASCII at both ends.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def fold(text: Column | str) -> Column:
+def fold(text: Column) -> Column:
     """The stripped, lower-cased form under which spellings are compared."""
     return F.lower(strip(text))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return text.isNull() | (strip(text) == "")
+
+
+def empty_as_null(text: Column) -> Column:
+    """The text, unless it has no characters at all."""
+    return F.when(text != "", text)
 
 
-def title_case(text: Column | str) -> Column:
-    """Capitalize each run of letters, also after the apostrophes that ``initcap`` overlooks."""
-    runs = F.split(text, f"(?<!{_CASED})(?={_CASED})")
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+def title_case(text: Column) -> Column:
+    """Capitalize each run of letters, also after an apostrophe, a hyphen or a digit.
+
+    ``initcap`` starts a word only after a space, so each such character is lent one.
+    """
+    broken_up = F.regexp_replace(text, _UNCASED_BUT_SPACE, "$0" + _WORD_BREAK)
+    return F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
 
 
-def words(text: Column | str) -> Column:
+def words(text: Column) -> Column:
     """The runs of letters and decimal digits in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
@@ -57,28 +70,15 @@ def words(text: Column | str) -> Column:
 def repair_punctuation(
     text: Column, replacements: Mapping[str, str] = GARBLED_PUNCTUATION
 ) -> Column:
-    """Restore garbled punctuation, remove NUL characters and strip the text.
+    """Restore garbled punctuation and remove NUL characters.
 
     A garbled mark that is not among ``replacements`` becomes an em dash.
     """
     repaired = text
-    for garbled, mark in {**replacements, "\0": ""}.items():
+    for garbled, mark in replacements.items():
         repaired = F.replace(repaired, F.lit(garbled), F.lit(mark))
-    repaired = F.regexp_replace(repaired, GARBLED_PREFIX + r"[^\n]", "\N{EM DASH}")
-
-    damaged = text.contains("\0")
-    for first_character in sorted({garbled[0] for garbled in (GARBLED_PREFIX, *replacements)}):
-        damaged |= text.contains(first_character)
-    return strip(F.when(damaged, repaired).otherwise(text))
-
-
-def hash_of_columns(columns: Iterable[str]) -> Column:
-    """A record's fingerprint: SHA-256 of its fields joined by ``|``, missing ones as ``None``."""
-    fields = ", ".join(_HASHED_FIELD.format(f"`{name}`") for name in columns)
-    return F.expr(f"sha2(concat_ws('|', {fields}), 256)")
-
-
-def hash_of_array(column: str) -> Column:
-    """The fingerprint of :func:`hash_of_columns`, for a record held in one array."""
-    fields = f"transform(`{column}`, field -> {_HASHED_FIELD.format('field')})"
-    return F.expr(f"sha2(concat_ws('|', {fields}), 256)")
+    repaired = F.regexp_replace(
+        F.replace(repaired, F.lit("\0")), GARBLED_PREFIX + r"[^\n]", "\N{EM DASH}"
+    )
+    telltales = sorted({garbled[0] for garbled in ("\0", GARBLED_PREFIX, *replacements)})
+    return F.when(any_of(map(text.contains, telltales)), repaired).otherwise(text)

@@ -2,72 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import lookup
+
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
 
 # Reporting weeks end on Monday night.
 FIRST_WEEKDAY = "TUE"
 
-_YEAR = r"(?!0000)\d{4}"
-_MINUTES = r":\d\d(?::\d\d)?"
-_CLOCK = rf"(?: \d\d?{_MINUTES}| (?:0?[1-9]|1[0-2]){_MINUTES} [ap]m)?\z"
-
-_EPOCH = r"^\d{10}\z"
-_YEAR_FIRST = rf"^{_YEAR}-\d\d-\d\d{_CLOCK}"
-_ISO_8601 = rf"^({_YEAR}-\d\d-\d\d)t(\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:z|[+-]\d\d:\d\d)?\z"
-_MONTH_FIRST = rf"^(0?\d|1[0-2])/(\d\d?)/({_YEAR})(?={_CLOCK})"
-_DAY_FIRST = rf"^(\d\d)/(\d\d?)/({_YEAR})(?={_CLOCK})"
-_NAMED_MONTH = rf"^(\d\d?)-[a-z]{{3}}-({_YEAR})(?={_CLOCK})"
-
+EPOCH = "1970-01-01"
+_EPOCH_SECONDS = r"^\d{10}\z"
 
-def parse_timestamp(folded: Column) -> Column:
+# The ways to write a date, the preferred one first, and the ways to write a time after it.
+_YEAR = r"(?!0000)\d{4}"
+_DATES = (
+    rf"(?<y1>{_YEAR})-(?<m1>\d\d)-(?<d1>\d\d)",
+    rf"(?<m2>0?\d|1[0-2])/(?<d2>\d\d?)/(?<y2>{_YEAR})",
+    rf"(?<d3>\d\d)/(?<m3>\d\d?)/(?<y3>{_YEAR})",
+    rf"(?<d4>\d\d?)-(?:{'|'.join(MONTHS)})-(?<y4>{_YEAR})",
+)
+_TIMES = (
+    r" (?<t1>\d\d?:\d\d(?::\d\d)?)",
+    r" (?<t2>(?:0?[1-9]|1[0-2]):\d\d(?::\d\d)?) [ap]m",
+    r"(?<=-\d\d)t(?<t3>\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:z|[+-]\d\d:\d\d)?",
+)
+_WRITTEN_OUT = rf"^(?:{'|'.join(_DATES)})(?:{'|'.join(_TIMES)})?\z"
+
+
+def parse_timestamp(folded: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Read stripped, lower-cased text as a zoneless timestamp; null if it is none.
 
     Understood are ten-digit epoch seconds, ISO 8601 (whose offset is dropped, not applied), and
     ``yyyy-MM-dd``, ``M/d/yyyy`` or ``d-MMM-yyyy`` with an optional 12-hour or 24-hour time. A date
     with slashes is read day-first only when its first number cannot be a month.
 
-    Each shape is recognized by a pattern and rewritten year-first for one cast. Trying formats in
-    turn would raise and catch an exception for every miss.
+    One pattern rewrites all these shapes for a single cast. Trying Spark's datetime formats in turn
+    costs an exception for every miss, so only ``extra_formats`` are read that way.
     """
-    month_name = F.split_part(folded, F.lit("-"), F.lit(2))
-    month_no = F.find_in_set(month_name, F.lit(",".join(MONTHS))).cast("string")
-    rewrites = {
-        _ISO_8601: F.lit("$1 $2"),
-        _MONTH_FIRST: F.lit("$3-$1-$2"),
-        _NAMED_MONTH: F.concat(F.lit("$2-"), month_no, F.lit("-$1")),
-        _DAY_FIRST: F.lit("$3-$2-$1"),
-    }
-    year_first = F.when(folded.rlike(_YEAR_FIRST), folded)
-    for shape, rewrite in rewrites.items():
-        year_first = year_first.when(folded.rlike(shape), F.regexp_replace(folded, shape, rewrite))
-    as_written = F.substring_index(year_first, " ", 2).try_cast("timestamp_ntz")
-
-    at_twelve = folded.contains(" 12:")
-    half_days = (
-        F.when(folded.endswith("pm") & ~at_twelve, 1)
-        .when(folded.endswith("am") & at_twelve, -1)
+    is_epoch = folded.rlike(_EPOCH_SECONDS)
+    start = F.when(is_epoch, EPOCH).when(folded.rlike(_WRITTEN_OUT), _year_first(folded))
+    half_days = folded.endswith("pm").cast("int") - folded.contains(" 12:").cast("int")
+    seconds_later = (
+        F.when(is_epoch, folded.try_cast("bigint"))
+        .when(folded.endswith("m"), half_days * (12 * 3600))
         .otherwise(0)
     )
-    since_1970 = F.expr("INTERVAL 1 SECOND") * folded.try_cast("bigint")
-    return F.when(
-        folded.rlike(_EPOCH), F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970
-    ).otherwise(as_written + F.expr("INTERVAL 12 HOURS") * half_days)
+    others = (F.try_to_timestamp(folded, F.lit(pattern)) for pattern in extra_formats)
+    return F.coalesce(
+        add_seconds(start.try_cast("timestamp_ntz"), seconds_later),
+        *(other.cast("timestamp_ntz") for other in others),
+    )
 
 
-def seconds_between(start: str, end: str) -> str:
-    """SQL for the exact wall-clock seconds from one zoneless timestamp to another."""
-    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
+def _year_first(written_out: Column) -> Column:
+    """The text as ``yyyy-M-d H:mm:ss``. The groups of the shapes that do not match are empty."""
+    month_name = F.substring(F.substring_index(written_out, "-", 2), -3, 3)
+    month_no = lookup(month_name, {name: str(number) for number, name in enumerate(MONTHS, 1)})
+    template = F.concat_ws(
+        "",
+        F.lit("${y1}${y2}${y3}${y4}-${m1}${m2}${m3}"),
+        month_no,
+        F.lit("-${d1}${d2}${d3}${d4} ${t1}${t2}${t3}"),
+    )
+    return F.regexp_replace(written_out, _WRITTEN_OUT, template)
 
 
-def week_start(moment: str, first_weekday: str = FIRST_WEEKDAY) -> str:
-    """SQL for the first day of the reporting week that holds a timestamp."""
-    return f"date_sub(next_day(date({moment}), '{first_weekday}'), 7)"
+def add_seconds(moment: Column, seconds: Column) -> Column:
+    """A zoneless timestamp moved by whole wall-clock seconds."""
+    return moment + F.expr("INTERVAL 1 SECOND") * seconds
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """The wall-clock seconds from one zoneless timestamp to another, as an exact decimal."""
+    return (end - start).cast("decimal(18,6)")
+
+
+def week_start(moment: Column, first_weekday: str = FIRST_WEEKDAY) -> Column:
+    """The first day of the reporting week that holds a timestamp."""
+    return F.date_sub(F.next_day(moment.cast("date"), first_weekday), 7)
 
 
 def week_start_of(day: date, first_weekday: str = FIRST_WEEKDAY) -> date:
@@ -75,6 +93,11 @@ def week_start_of(day: date, first_weekday: str = FIRST_WEEKDAY) -> date:
     return day - timedelta(days=(day.weekday() - WEEKDAYS.index(first_weekday)) % 7)
 
 
-def month_label(moment: str) -> str:
-    """SQL for the ``yyyy-MM`` of a date or timestamp."""
-    return f"left(string(date({moment})), 7)"
+def weeks_since(first_week: date, moment: Column) -> Column:
+    """The number of a timestamp's week, where week 0 starts on ``first_week``."""
+    return F.floor(F.datediff(moment.cast("date"), F.lit(first_week)) / 7).cast("int")
+
+
+def month_label(moment: Column) -> Column:
+    """The ``yyyy-MM`` of a date or timestamp."""
+    return F.substring(moment.cast("date").cast("string"), 1, 7)

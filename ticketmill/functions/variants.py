@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,26 +14,27 @@ def with_parsed_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     Repeated keys are valid JSON, so the session is set to accept them; the last one wins.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-    intact = f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})"
-    return rows.withColumn(parsed, F.expr(sealed)).withColumn(
-        parsed, F.expr(f"if({intact}, variant_get({parsed}, '$[0]'), NULL)")
+    seal = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+    return rows.withColumn(parsed, F.try_parse_json(pair)).withColumn(
+        parsed, F.when(is_intact, F.variant_get(parsed, "$[0]", "variant"))
     )
 
 
-def json_list(variant: str, key: str) -> str:
-    """SQL for the elements under ``key``; null unless the variant has a list there."""
-    return f"try_variant_get({variant}, '$.{key}', 'array<variant>')"
+def json_list(variant: Column | str, key: str) -> Column:
+    """The elements under ``key``; null unless the variant has a list there."""
+    return F.try_variant_get(variant, f"$.{key}", "array<variant>")
 
 
-def json_string(variant: str, key: str) -> str:
-    """SQL for the text under ``key``; null unless the variant has a string there."""
-    value = f"variant_get({variant}, '$.{key}')"
-    return f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+def json_string(variant: Column | str, key: str) -> Column:
+    """The text under ``key``; null unless the variant has a string there."""
+    value = F.variant_get(variant, f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_number(variant: str, key: str) -> str:
-    """SQL for the double under ``key``; null unless the variant has a number there."""
-    value = f"variant_get({variant}, '$.{key}')"
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"if({is_number}, try_cast({value} AS DOUBLE), NULL)"
+def json_number(variant: Column | str, key: str) -> Column:
+    """The double under ``key``; null unless the variant has a number there."""
+    value = F.variant_get(variant, f"$.{key}", "variant")
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast("double"))

@@ -4,30 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named, zoneless
+from ticketmill.functions.columns import zoneless
+from ticketmill.functions.numbers import ratio
 from ticketmill.learning.registry import save_and_reload
-from ticketmill.session import materialize, materialize_measured
+from ticketmill.scratch import materialize, materialize_measured
 from ticketmill.sources.warehouse import Warehouse
 
-# Every input is a label. SLAs fall into bands, so that an unusual one shares a common one's weight.
-_INPUTS = {
-    "category": "category",
-    "priority": "priority",
-    "building": "building",
-    "vendor": "assigned_to",
-    "sla_band": "round(2 * log2(sla_hours))",
-    "weekday": "weekday(date(created_at))",
-    "shift": "hour(created_at) DIV 6",
-}
 _FEATURES = 2**16
 _RISK_STEPS = 10_000
 
+# The strength of the prior that pulls each weight to 0, in training rows. Only rare labels feel it.
+_PRIOR_ROWS = 10
+
 
 def score_breach_risk(warehouse: Warehouse, silver: DataFrame, since: date) -> DataFrame:
     """Learn from the tickets created before ``since``, and give each later one its ``risk``.
@@ -35,60 +30,71 @@ def score_breach_risk(warehouse: Warehouse, silver: DataFrame, since: date) -> D
     The model is a logistic regression on hashed labels, so missing and unseen ones can be scored.
     How well it ranks the later tickets whose outcome is known goes to the run log.
     """
-    labels = ", ".join(f"concat_ws('=', '{name}', string({sql}))" for name, sql in _INPUTS.items())
-    is_example = "NOT is_later AND is_sla_breached IS NOT NULL"
+    shown = ("_bronze_row_hash", "ticket_id", "is_sla_breached")
+    is_later = F.col("created_at") >= zoneless(since)
+    is_example = ~is_later & F.isnotnull("is_sla_breached")
     with warehouse.log.run("breach_model") as run:
+        timed = silver.dropna(subset=["created_at", "sla_hours"])
         tickets, counts = materialize_measured(
-            silver.where("created_at IS NOT NULL AND sla_hours IS NOT NULL").selectExpr(
-                "_bronze_row_hash",
-                "ticket_id",
-                "is_sla_breached",
-                f"created_at >= {zoneless(since)} AS is_later",
-                f"array({labels}) AS inputs",
-            ),
-            examples=f"count_if({is_example})",
-            later="count_if(is_later)",
+            timed.select(*shown, "created_at", risk_inputs().alias("inputs")),
+            examples=F.count_if(is_example),
+            later=F.count_if(is_later),
         )
         run.rows_in, run.rows_out = counts["examples"], counts["later"]
-        hasher = HashingTF(inputCol="inputs", outputCol="features", numFeatures=_FEATURES)
-        tickets = hasher.transform(tickets)
 
-        later, risk = tickets.where("is_later"), F.lit(None).cast("double")
+        later, risk = tickets.where(is_later), F.lit(None).cast("double")
         if run.rows_in:
-            # The penalty is a fixed prior on each weight, so it matters only for rare labels.
-            regression = LogisticRegression(
-                regParam=10 / run.rows_in, standardization=False, maxIter=30, tol=1e-4
-            )
-            examples = tickets.where(is_example).selectExpr("*", "double(is_sla_breached) AS label")
-            later = save_and_reload(warehouse, run, regression.fit(examples)).transform(later)
+            label = F.col("is_sla_breached").cast("double").alias("label")
+            model = _regression(run.rows_in).fit(tickets.where(is_example).select("inputs", label))
+            later = save_and_reload(warehouse, run, model).transform(later)
             risk = vector_to_array("probability")[1]
 
-        scored = materialize(
-            later.select("_bronze_row_hash", "ticket_id", "is_sla_breached", risk.alias("risk"))
-        )
+        scored = materialize(later.select(*shown, risk.alias("risk")))
         run.details |= ranking_quality(scored).first().asDict()
     return scored
 
 
+def risk_inputs() -> Column:
+    """The model's ``inputs`` for a silver row: a list of labels such as ``priority=High``.
+
+    SLAs fall into bands, so that an unusual one shares the weight of a common one.
+    """
+    inputs = {name: F.col(name) for name in ("category", "priority", "building", "assigned_to")}
+    inputs["sla_band"] = F.round(2 * F.log2("sla_hours"))
+    inputs["weekday"] = F.weekday(F.col("created_at").cast("date"))
+    inputs["shift"] = F.floor(F.hour("created_at") / 6)
+    return F.array(
+        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in inputs.items())
+    )
+
+
+def _regression(example_count: int) -> Pipeline:
+    hasher = HashingTF(inputCol="inputs", outputCol="features", numFeatures=_FEATURES)
+    regression = LogisticRegression(
+        regParam=_PRIOR_ROWS / example_count, standardization=False, maxIter=30, tol=1e-4
+    )
+    return Pipeline(stages=[hasher, regression])
+
+
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, the mean risk and the share actually breached.
 
     Risks are counted in small steps, which bounds the rows that have to be put in order.
     """
+    breached, met = F.col("breached"), F.col("met")
     steps = (
-        scored.where("is_sla_breached IS NOT NULL AND risk IS NOT NULL")
-        .groupBy(*named(step=f"floor(risk * {_RISK_STEPS})"))
+        scored.dropna(subset=["is_sla_breached", "risk"])
+        .groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step"))
         .agg(
-            *named(
-                breached="double(count_if(is_sla_breached))",
-                met="double(count_if(NOT is_sla_breached))",
-                risk="sum(risk)",
-            )
+            F.count_if("is_sla_breached").cast("double").alias("breached"),
+            F.count_if(~F.col("is_sla_breached")).cast("double").alias("met"),
+            F.sum("risk").alias("risk"),
         )
-        .selectExpr("*", "sum(met) OVER (ORDER BY step) - met / 2 AS met_below")
+        .withColumn("met_below", F.sum(met).over(Window.orderBy("step")) - met / 2)
     )
-    return steps.selectExpr(
-        "try_divide(sum(breached * met_below), sum(breached) * sum(met)) AS area_under_roc",
-        "sum(risk) / sum(breached + met) AS mean_risk",
-        "sum(breached) / sum(breached + met) AS share_breached",
+    pairs_in_order = F.sum(breached * F.col("met_below"))
+    return steps.agg(
+        ratio(pairs_in_order, F.sum(breached) * F.sum(met)).alias("area_under_roc"),
+        ratio(F.sum("risk"), F.sum(breached + met)).alias("mean_risk"),
+        ratio(F.sum(breached), F.sum(breached + met)).alias("share_breached"),
     )

@@ -10,26 +10,20 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.agents.scoring import latest_labels
-from ticketmill.functions.columns import named, quoted
+from ticketmill.functions.columns import most_frequent
 from ticketmill.functions.text import words
 from ticketmill.learning.registry import save_and_reload
-from ticketmill.session import materialize, materialize_measured
+from ticketmill.scratch import materialize_measured
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.warehouse import Warehouse
 
 JUNK = "Junk"
 
 _FEATURES = 2**16
-_SMOOTHING = 0.03
-
-
-def is_held_out(hex_hash: str) -> str:
-    """SQL that sets three sixteenths of the rows aside for testing, by a hash of their content."""
-    return f"left({hex_hash}, 1) IN ('0', '1', '2')"
 
 
 def learn_label_mapping(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
@@ -39,17 +33,21 @@ def learn_label_mapping(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     words, which makes the model tolerate misspellings. The accuracy goes to the run log.
     """
     labelled = labels.fillna({"true_category": JUNK})
-    held_out = is_held_out("sha2(raw_value, 256)")
+    is_held_out = _is_held_out(F.sha2("raw_value", 256))
     # Each value counts once with its usual label, so that common values do not drown rare ones.
     training = (
-        labelled.where(f"NOT {held_out}")
+        labelled.where(~is_held_out)
+        .groupBy("raw_value", "true_category")
+        .count()
         .groupBy("raw_value")
-        .agg(*named(true_category="mode(true_category, true)"))
+        .agg(most_frequent(F.col("true_category"), F.col("count")).alias("true_category"))
     )
-    testing = latest_labels(labelled.where(held_out)).select("raw_value", "true_category")
+    testing = latest_labels(labelled.where(is_held_out)).select(*training.columns)
+    examples = training.union(testing).withColumn("tokens", _fragments(F.col("raw_value")))
+    # A fragment is rare even in its own class, so one sighting has to count for much.
+    learner = _text_classifier(NaiveBayes(smoothing=0.03), count_repeats=False)
     with warehouse.log.run("label_model") as run:
-        examples = materialize(_with_fragments(training.unionByName(testing), "raw_value"))
-        return _train_and_predict(warehouse, run, examples, held_out, "true_category")
+        return _train_and_predict(warehouse, run, learner, examples, is_held_out, "true_category")
 
 
 def suggest_categories(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -57,49 +55,53 @@ def suggest_categories(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
     Held-out ``test`` tickets are predicted as well, and their accuracy goes to the run log.
     """
-    role = f"""CASE WHEN category IS NULL THEN 'unlabelled'
-        WHEN {is_held_out("_bronze_row_hash")} THEN 'test' ELSE 'training' END"""
-    with warehouse.log.run("category_model") as run:
-        examples = materialize(
-            silver.where("description <> ''").select(
-                "_bronze_row_hash",
-                "ticket_id",
-                *named(role=role),
-                "category",
-                words(F.concat_ws(" ", "description", "resolution_notes")).alias("tokens"),
-            )
-        )
-        return _train_and_predict(warehouse, run, examples, "role <> 'training'", "category")
-
-
-def _with_fragments(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``tokens``: the text's words, and the runs of three and four characters in them."""
-    runs = """flatten(transform(padded, word -> flatten(transform(
-        sequence(1, length(word) - 2), at -> array(substr(word, at, 3), substr(word, at, 4))))))"""
-    padded = F.transform(words(text), lambda word: F.concat(F.lit("<"), word, F.lit(">")))
-    return rows.withColumn("padded", padded).selectExpr(
-        *rows.columns, f"concat(padded, {runs}) AS tokens"
+    role = (
+        F.when(F.isnull("category"), "unlabelled")
+        .when(_is_held_out(F.col("_bronze_row_hash")), "test")
+        .otherwise("training")
     )
+    tokens = words(F.concat_ws(" ", "description", "resolution_notes"))
+    examples = silver.where(F.col("description") != "").select(
+        "_bronze_row_hash", "ticket_id", role.alias("role"), "category", tokens.alias("tokens")
+    )
+    # The complement variant does not lean towards large classes (Rennie et al., 2003).
+    learner = _text_classifier(NaiveBayes(modelType="complement"), count_repeats=True)
+    to_predict = F.col("role") != "training"
+    with warehouse.log.run("category_model") as run:
+        return _train_and_predict(warehouse, run, learner, examples, to_predict, "category")
+
+
+def _is_held_out(hex_hash: Column) -> Column:
+    """Sets three sixteenths of the rows aside for testing, by a hash of their content."""
+    return F.substring(hex_hash, 1, 1).isin("0", "1", "2")
+
+
+def _fragments(text: Column) -> Column:
+    """The text's words, each in angle brackets, and their runs of three and four characters."""
+    marked = F.concat(F.lit("<"), F.array_join(words(text), "> <"), F.lit(">"))
+    # A look-ahead consumes nothing, so it finds runs that overlap.
+    patterns = (r"(\S+)", r"(?=(\S{3}))", r"(?=(\S{4}))")
+    return F.concat(*(F.regexp_extract_all(marked, F.lit(pattern), 1) for pattern in patterns))
 
 
 def _train_and_predict(
-    warehouse: Warehouse, run: Run, examples: DataFrame, to_predict: str, truth: str
+    warehouse: Warehouse,
+    run: Run,
+    learner: Pipeline,
+    examples: DataFrame,
+    to_predict: Column,
+    truth: str,
 ) -> DataFrame:
-    """Learn ``truth`` from the ``tokens`` of all other rows, and predict the rows ``to_predict``."""
-    training, wanted = examples.where(f"NOT {to_predict}"), examples.where(to_predict)
-    if training.isEmpty():
-        category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    else:
-        stages = [
-            StringIndexer(inputCol=truth, outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True),
-            NaiveBayes(smoothing=_SMOOTHING),
-        ]
-        model = save_and_reload(warehouse, run, Pipeline(stages=stages).fit(training))
-        # Hidden from the model, the truth cannot influence a prediction or be an unseen class.
-        wanted = model.transform(wanted.withColumnRenamed(truth, "hidden"))
-        wanted = wanted.withColumnRenamed("hidden", truth)
-        category = F.expr(f"array({quoted(*model.stages[0].labels)})[int(prediction)]")
+    """Predict ``truth`` for the rows ``to_predict``, learning from all other rows' ``tokens``."""
+    examples, counts = materialize_measured(examples, training_rows=F.count_if(~to_predict))
+    run.rows_in = counts["training_rows"]
+    wanted = examples.where(to_predict)
+    category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    if run.rows_in:
+        training = examples.where(~to_predict).withColumnRenamed(truth, "class_name")
+        model = save_and_reload(warehouse, run, learner.fit(training))
+        wanted = model.transform(wanted)
+        category = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
 
     predictions, scores = materialize_measured(
@@ -108,10 +110,19 @@ def _train_and_predict(
             category.alias("predicted_category"),
             confidence.alias("confidence"),
         ),
-        predicted="count(*)",
-        tested=f"count({truth})",
-        accuracy=f"avg(int(predicted_category = {truth}))",
+        predicted=F.count("*"),
+        tested=F.count(truth),
+        accuracy=F.avg((F.col("predicted_category") == F.col(truth)).cast("int")),
     )
     run.rows_out = scores.pop("predicted")
     run.details |= scores
     return predictions
+
+
+def _text_classifier(bayes: NaiveBayes, count_repeats: bool) -> Pipeline:
+    """Learns ``class_name`` from ``tokens``. Rows to predict need not have a class."""
+    indexer = StringIndexer(inputCol="class_name", outputCol="label", stringOrderType="alphabetAsc")
+    hasher = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=not count_repeats
+    )
+    return Pipeline(stages=[indexer, hasher, bayes])

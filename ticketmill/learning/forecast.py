@@ -10,10 +10,13 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.analytics.gold import or_unknown
-from ticketmill.functions.columns import named, quoted
-from ticketmill.session import materialize
+from ticketmill.functions.columns import or_zero, sum_if
+from ticketmill.functions.labels import or_unknown
+from ticketmill.functions.times import weeks_since
+from ticketmill.scratch import materialize, materialize_counted
+from ticketmill.sources.datasets import small_table
 from ticketmill.sources.warehouse import Warehouse
 
 WEEKS_PER_YEAR = 365.25 / 7
@@ -28,54 +31,49 @@ def forecast_volume(
     Each row also has the ``actual_tickets`` known so far. The errors of the forecast, and of the
     recent mean as a baseline, go to the run log.
     """
+    week, recent = F.col("week"), min(BASELINE_WEEKS, history)
     with warehouse.log.run("volume_forecast") as run:
         counts = materialize(
-            silver.groupBy(
-                *named(
-                    building=or_unknown("building"),
-                    category=or_unknown("category"),
-                    week_no=f"int(floor(datediff(date(created_at), DATE '{first_week}') / 7))",
-                )
-            ).agg(*named(tickets="count(*)"))
+            silver.withColumn("week", weeks_since(first_week, F.col("created_at")))
+            .where(week.between(0, history + horizon - 1))
+            .groupBy(or_unknown("building"), or_unknown("category"), "week")
+            .count()
         )
-        past = counts.where(f"week_no >= 0 AND week_no < {history}")
-        recent = min(BASELINE_WEEKS, history)
+        past = counts.where(week < history)
         series = past.groupBy("building", "category").agg(
-            *named(
-                past_tickets="sum(tickets)",
-                baseline=f"sum(if(week_no >= {history - recent}, tickets, 0)) / {recent}",
-            )
+            F.sum("count").alias("past_tickets"),
+            (sum_if(week >= history - recent, "count") / recent).alias("baseline_tickets"),
         )
-        forecast = materialize(
-            series.selectExpr("*", f"posexplode({_weekly_rates(past, history, horizon)}) AS (ahead, rate)")
-            .selectExpr("*", f"{history} + ahead AS week_no")
-            .join(counts, ["building", "category", "week_no"], "left")
-            .selectExpr(
+        forecast, run.rows_out = materialize_counted(
+            series.join(F.broadcast(_coming_weeks(past, history, horizon)), "category")
+            .join(counts, ["building", "category", "week"], "left")
+            .select(
                 "building",
                 "category",
-                f"date_add(DATE '{first_week}', 7 * week_no) AS week_start",
-                "coalesce(tickets, 0) AS actual_tickets",
-                "past_tickets * rate AS forecast_tickets",
-                "baseline",
+                F.date_add(F.lit(first_week), 7 * week).alias("week_start"),
+                or_zero("count").alias("actual_tickets"),
+                (F.col("past_tickets") * F.col("share_of_past")).alias("forecast_tickets"),
+                "baseline_tickets",
             )
         )
         run.details = forecast_errors(forecast).first().asDict()
-    return forecast.drop("baseline")
+    return forecast.drop("baseline_tickets")
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """One row of total absolute errors of the weekly sums per building, and per category."""
-    levels, methods = ("building", "category"), {"forecast": "forecast_tickets", "baseline": "baseline"}
-    misses = forecast.groupingSets(
-        [(level, "week_start") for level in levels], *levels, "week_start"
-    ).agg(*named(**{name: f"abs(sum({sql} - actual_tickets))" for name, sql in methods.items()}))
-    return misses.selectExpr(
-        *(
-            f"sum({method}) FILTER (WHERE {level} IS NOT NULL) AS {method}_error_by_{level}"
-            for level in levels
-            for method in methods
-        )
+    levels, methods = ("building", "category"), ("forecast", "baseline")
+    misses = (
+        F.abs(F.sum(F.col(f"{method}_tickets") - F.col("actual_tickets"))).alias(method)
+        for method in methods
+    )
+    totals = (
+        sum_if(F.isnotnull(level), method).alias(f"{method}_error_by_{level}")
+        for level in levels
+        for method in methods
     )
+    weekly = [(level, "week_start") for level in levels]
+    return forecast.groupingSets(weekly, *levels, "week_start").agg(*misses).agg(*totals)
 
 
 def project_seasons(weekly: np.ndarray, horizon: int) -> np.ndarray:
@@ -89,8 +87,8 @@ def project_seasons(weekly: np.ndarray, horizon: int) -> np.ndarray:
     # Under a year of history cannot tell a season from a trend.
     wave = np.column_stack([np.sin(angle), np.cos(angle)]) * (history >= WEEKS_PER_YEAR)
 
-    total = np.column_stack([np.ones_like(weeks), weeks, wave])
-    level, slope = np.linalg.lstsq(total[:history], weekly.sum(axis=0))[0][:2]
+    estate = np.column_stack([np.ones_like(weeks), weeks, wave])
+    level, slope = np.linalg.lstsq(estate[:history], weekly.sum(axis=0))[0][:2]
     trend = np.maximum(level + slope * weeks, 0)[:, None]
 
     def fit(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,18 +102,19 @@ def project_seasons(weekly: np.ndarray, horizon: int) -> np.ndarray:
     return np.maximum(flat + trust * (seasonal - flat), 0)
 
 
-def _weekly_rates(past: DataFrame, history: int, horizon: int) -> str:
-    """SQL for a category's coming weeks, each as a share of all its past tickets."""
-    # Silver has eleven category labels, so this is at most eleven rows per week.
-    totals = past.groupBy("category", "week_no").sum("tickets").collect()
+def _coming_weeks(past: DataFrame, history: int, horizon: int) -> DataFrame:
+    """Each category's forecast for each coming ``week``, as a share of all its past tickets."""
+    # Silver has eleven category labels, so these tables have at most eleven rows per week.
+    totals = past.groupBy("category", "week").sum("count").collect()
     categories = sorted({category for category, _, _ in totals})
     weekly = np.zeros((len(categories), history))
-    for category, week_no, tickets in totals:
-        weekly[categories.index(category), week_no] = tickets
-
-    rates = project_seasons(weekly, horizon) / weekly.sum(axis=1, keepdims=True)
-    entries = (
-        f"{quoted(category)}, array({', '.join(f'{rate:.17e}' for rate in row)})"
-        for category, row in zip(categories, rates, strict=True)
-    )
-    return f"CAST(map({', '.join(entries)}) AS MAP<STRING, ARRAY<DOUBLE>>)[category]"
+    for category, week, tickets in totals:
+        weekly[categories.index(category), week] = tickets
+
+    shares = project_seasons(weekly, horizon) / weekly.sum(axis=1, keepdims=True)
+    rows = [
+        {"category": categories[at], "week": history + ahead, "share_of_past": float(share)}
+        for (at, ahead), share in np.ndenumerate(shares)
+    ]
+    schema = {"category": "string", "week": "int", "share_of_past": "double"}
+    return small_table(past.sparkSession, rows, schema)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from ticketmill.cleaning.rules import normalize, rewrite
-from ticketmill.functions.columns import named
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketmill.cleaning.rules import normalize
+from ticketmill.functions.columns import all_of, is_true
 from ticketmill.functions.text import fold
 from ticketmill.operators.graphs import connected_components
 from ticketmill.operators.joins import attach_group_facts
-from ticketmill.session import materialize
+from ticketmill.operators.projections import rewrite
+from ticketmill.scratch import materialize
 
 # Records that agree in these fields tell the same story.
 _STORY = ("building", "submitted_by", "description")
@@ -28,41 +32,36 @@ def group_incidents(records: DataFrame) -> DataFrame:
     # Most records are alone, and need no part in the joins.
     members = materialize(
         rows.groupBy("node")
-        .agg(*named(records="count(*)", lowest_hash="min(_row_hash)"))
+        .agg(F.count("*").alias("records"), F.min("_row_hash").alias("lowest_hash"))
         .join(components, "node", "left")
-        .where("records > 1 OR component IS NOT NULL")
-        .selectExpr("node", "records", "lowest_hash", "coalesce(component, node) AS incident")
+        .where((F.col("records") > 1) | F.isnotnull("component"))
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    incidents = members.groupBy("incident").agg(
-        *named(group_hash="min(lowest_hash)", group_size="sum(records)")
+    incidents = members.groupBy("component").agg(
+        F.min("lowest_hash").alias("group_hash"), F.sum("records").alias("group_size")
     )
-    grouped = materialize(attach_group_facts(members, incidents, ["incident"], "group_size"))
-    return attach_group_facts(
-        rows.select("_row_hash", "ticket_id", "node"),
-        grouped.select("node", "records", "group_hash", "group_size"),
-        ["node"],
-        "records",
-    ).selectExpr(
+    placed = materialize(attach_group_facts(members, incidents, ["component"], "group_size"))
+    names = rows.select("_row_hash", "ticket_id", "node")
+    return attach_group_facts(names, placed, ["node"], "records").select(
         "_row_hash",
         "ticket_id",
-        "coalesce(group_hash, _row_hash) AS group_hash",
-        "coalesce(group_size, 1) AS group_size",
+        F.coalesce("group_hash", "_row_hash").alias("group_hash"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
 def _nodes_and_stories(records: DataFrame) -> DataFrame:
     """Each record's ``node``, and a digest of its ``story`` if it has a complete, dated one."""
-    parts = {f"story_{field}": field for field in _STORY}
-    texts = records.select("_row_hash", "ticket_id", "created_at", *named(id="ticket_id", **parts))
-    complete = " AND ".join(["created_at IS NOT NULL", *(f"{part} <> ''" for part in parts)])
-    return normalize(rewrite(texts, dict.fromkeys(["id", *parts], fold))).selectExpr(
-        "_row_hash",
-        "ticket_id",
-        "if(id <> '', 'id:' || id, 'row:' || _row_hash) AS node",
-        f"if({complete}, unhex(sha2(to_json(array({', '.join(parts)})), 256)), NULL) AS story",
-        "created_at",
-        "date(created_at) AS day",
+    texts = records.withColumn("id", F.col("ticket_id"))
+    folded = rewrite(texts, dict.fromkeys(["id", *_STORY], [fold]))
+    node = F.when(F.col("id") != "", F.concat(F.lit("#"), "id")).otherwise(F.col("_row_hash"))
+    story = F.when(
+        all_of(F.col(part) != "" for part in _STORY),
+        F.unhex(F.sha2(F.to_json(F.array(*_STORY)), 256)),
     )
+    kept = ("_row_hash", "ticket_id", "created_at")
+    timed = normalize(folded.select(*kept, node.alias("node"), story.alias("story")))
+    return timed.withColumn("day", F.col("created_at").cast("date"))
 
 
 def _episode_links(rows: DataFrame) -> DataFrame:
@@ -71,23 +70,22 @@ def _episode_links(rows: DataFrame) -> DataFrame:
     A story's records of one day are all within 24 hours, so they are summarized first. The window
     that joins days into episodes then sees one row per day, however often the story is told.
     """
-    told = rows.where("story IS NOT NULL")
+    told = rows.dropna(subset=["story", "day"])
     days = told.groupBy("story", "day").agg(
-        *named(
-            earliest="min(created_at)",
-            latest="max(created_at)",
-            first_node="min(node)",
-            last_node="max(node)",
-            records="count(*)",
-        )
+        F.min("created_at").alias("earliest"),
+        F.max("created_at").alias("latest"),
+        F.min("node").alias("first_node"),
+        F.max("node").alias("last_node"),
+        F.count("*").alias("records"),
     )
-    by_day = "OVER (PARTITION BY story ORDER BY day)"
+    by_day, anchor = Window.partitionBy("story").orderBy("day"), F.col("anchor")
+    continues = is_true(F.col("earliest") - F.lag("latest").over(by_day) <= timedelta(hours=24))
     anchors = materialize(
-        days.selectExpr("*", f"earliest - lag(latest) {by_day} <= INTERVAL 24 HOURS AS continues")
-        .selectExpr("*", f"last(if(continues, NULL, first_node), true) {by_day} AS anchor")
-        .where("first_node <> anchor OR last_node <> anchor")
+        days.withColumn("anchor", F.when(~continues, F.col("first_node")))
+        .withColumn("anchor", F.last(anchor, ignorenulls=True).over(by_day))
+        .where((anchor != F.col("first_node")) | (anchor != F.col("last_node")))
         .select("story", "day", "records", "anchor")
     )
     tellers = told.select("story", "day", "node", "_row_hash")
     linked = attach_group_facts(tellers, anchors, ["story", "day"], "records")
-    return linked.selectExpr("node AS a", "anchor AS b")
+    return linked.select("node", "anchor").toDF("a", "b")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.cleaning.identity import drop_junk
 from ticketmill.cleaning.layers import bronze_view
 from ticketmill.cleaning.records import tag_records
-from ticketmill.functions.text import hash_of_columns
+from ticketmill.functions.hashes import hash_of_columns
 from ticketmill.matching.incidents import group_incidents
 from ticketmill.matching.screening import HashSummary
 from ticketmill.matching.spellings import label_families, propose_aliases
-from ticketmill.operators import dedup
+from ticketmill.operators.dedup import first_unseen
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.sources.datasets import read_input
 from ticketmill.sources.uploads import ticket_records
@@ -38,7 +38,7 @@ def unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first upload of each record that the help desk's exports have never delivered."""
     stored = _delivered(spark, data_dir).withColumnRenamed("_row_hash", "row_hash")
     order = ("ingested_at", "file_name", "record_no")
-    unseen = dedup.unseen_rows(_uploaded(spark, data_dir), stored, "row_hash", order)
+    unseen = first_unseen(_uploaded(spark, data_dir), stored, "row_hash", order)
     return unseen.select("file_name", "record_no", "row_hash")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill.operators import bloom
 from ticketmill.sources.warehouse import Warehouse
@@ -12,18 +13,22 @@ class HashSummary:
     """A stored Bloom filter over ``_row_hash``."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.table("bronze.hash_summary", bloom.FILTER_SCHEMA)
+        self.table = warehouse.table("bronze.hash_summary", bloom.FILTER_SCHEMA)
 
     def rebuild(self, stored: DataFrame) -> None:
         """Summarize the hashes of these rows, in which a hash may repeat."""
-        hashes = stored.selectExpr("approx_count_distinct(_row_hash)").first()[0]
-        word_count = bloom.words_for(hashes)
-        self._table.replace(
-            bloom.build_filter(stored, "_row_hash", word_count), word_count=word_count
-        )
+        (hash_count,) = stored.agg(F.approx_count_distinct("_row_hash")).first()
+        word_count = bloom.words_for(hash_count)
+        words = bloom.build_filter(stored, "_row_hash", word_count)
+        self.table.replace(words, word_count=word_count)
+
+    def add(self, loaded: DataFrame) -> None:
+        """Take in a later load. The summary keeps its size, so rebuild it as bronze outgrows it."""
+        word_count = self.table.facts["word_count"]
+        self.table.replace(bloom.build_filter(loaded, "_row_hash", word_count, self.table.read()))
 
     def screen(self, incoming: DataFrame, hash_column: str) -> DataFrame:
         """Add ``maybe_seen``: true for every summarized hash, and for about 1% of the others."""
-        version = self._table.version()
-        words, word_count = self._table.read(version), version.progress["word_count"]
+        version = self.table.version()
+        words, word_count = self.table.read(version), version.facts["word_count"]
         return bloom.probe_filter(incoming, hash_column, words, word_count, "maybe_seen")

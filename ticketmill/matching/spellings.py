@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import most_frequent, sum_if
 from ticketmill.functions.text import fold
 from ticketmill.operators.graphs import connected_components
 from ticketmill.operators.joins import attach_group_facts
-from ticketmill.session import materialize
+from ticketmill.operators.projections import fence
+from ticketmill.scratch import materialize
 from ticketmill.vocabulary import MAX_CATEGORY_LENGTH
 
 
@@ -18,71 +20,65 @@ def label_families(bronze: DataFrame, min_length: int = 4) -> DataFrame:
     A family is named after its most used label. Labels under ``min_length`` are left out, since one
     edit turns any short word into another.
     """
-    labels = materialize(
-        bronze.groupBy(fold("category").alias("label"))
-        .agg(*named(records="count(*)"))
-        .where(f"length(label) BETWEEN {min_length} AND {MAX_CATEGORY_LENGTH}")
-    )
+    spellings = _count_spellings(bronze, "category").toDF("label", "records")
+    is_label = F.length("label").between(min_length, MAX_CATEGORY_LENGTH)
+    labels = materialize(spellings.where(is_label))
     components = connected_components(_one_edit_links(labels)).withColumnRenamed("node", "label")
     members = materialize(
-        labels.join(components, "label", "left").selectExpr(
-            "label", "records", "coalesce(component, label) AS component"
+        labels.join(components, "label", "left").withColumn(
+            "component", F.coalesce("component", "label")
         )
     )
     families = members.groupBy("component").agg(
-        *named(
-            family="min(struct(-records, label)).label",
-            family_labels="count(*)",
-            family_records="sum(records)",
-        )
+        most_frequent(F.col("label"), F.col("records")).alias("family"),
+        F.count("*").alias("family_labels"),
+        F.sum("records").alias("family_records"),
     )
     return attach_group_facts(members, families, ["component"], "family_labels").drop("component")
 
 
-def _one_edit_links(labels: DataFrame) -> DataFrame:
-    """Enough edges to connect all labels that are one edit apart, without comparing any pair.
-
-    Put a wildcard over each character of a label, and into each gap. Two labels are one edit apart
-    exactly if they share such a pattern, so each needs only a link to the pattern's first label.
-    A pattern has at most one label per character of the alphabet, plus one.
-    """
-    patterns = (
-        labels.selectExpr("label", "explode(sequence(0, length(label))) AS kept")
-        .selectExpr("*", "explode(if(kept < length(label), array(0, 1), array(0))) AS covered")
-        .selectExpr("label", "kept", "overlay(label, '', kept + 1, covered) AS rest")
-    )
-    return patterns.selectExpr("label AS a", "min(label) OVER (PARTITION BY kept, rest) AS b")
-
-
 def propose_aliases(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each name written with an initial that is no alias yet, its most likely full name.
 
     A short name and its candidates share the initial and the rest of the name, so one aggregation
     on those two finds them.
     """
-    names = (
-        bronze.groupBy(fold("submitted_by").alias("name"))
-        .agg(*named(rows="count(*)"))
-        .where("contains(name, ' ')")
-        .selectExpr("*", r"name RLIKE r'^\p{L}\. ' AS is_short")
-    )
+    name, records = F.col("spelling"), F.col("count")
+    is_short = name.rlike(r"^\p{L}\. ")
+    shortened = F.concat(F.substring(name, 1, 1), F.lit("."), F.substr(name, F.instr(name, " ")))
+    candidate_records = F.when(~is_short, records)
     return (
-        names.groupBy(*named(initial="left(name, 1)", rest="substr(name, instr(name, ' ') + 1)"))
+        _count_spellings(bronze, "submitted_by")
+        .where(name.contains(" "))
+        .groupBy(shortened.alias("short_name"))
         .agg(
-            *named(
-                records="sum(rows) FILTER (WHERE is_short)",
-                candidates="count_if(NOT is_short)",
-                candidate_rows="sum(rows) FILTER (WHERE NOT is_short)",
-                best="min(struct(-rows, name, rows)) FILTER (WHERE NOT is_short)",
-            )
+            sum_if(is_short, "count").alias("records"),
+            F.count(candidate_records).alias("candidates"),
+            most_frequent(F.when(~is_short, name), records).alias("best_match"),
+            (F.max(candidate_records) / F.sum(candidate_records)).alias("match_share"),
         )
-        .where("records > 0")
-        .selectExpr(
-            "initial || '. ' || rest AS short_name",
-            "records",
-            "candidates",
-            "best.name AS best_match",
-            "best.rows / candidate_rows AS match_share",
-        )
-        .join(aliases.selectExpr("spelling AS short_name"), "short_name", "left_anti")
+        .where(F.col("records") > 0)
+        .join(aliases.select(F.col("spelling").alias("short_name")), "short_name", "left_anti")
+    )
+
+
+def _count_spellings(bronze: DataFrame, field: str) -> DataFrame:
+    return fence(bronze.groupBy(fold(F.col(field)).alias("spelling")).count())
+
+
+def _one_edit_links(labels: DataFrame) -> DataFrame:
+    """Enough edges to connect all labels that are one edit apart, without comparing any pair.
+
+    Put a wildcard over each character of a label, and into each gap. Two labels are one edit apart
+    exactly if they share such a pattern, so each needs only a link to the pattern's first label.
+    A pattern has at most one label per character of the alphabet, plus one.
+    """
+    place, width, length = F.col("place"), F.col("width"), F.length("label")
+    patterns = (
+        labels.select("label", F.explode(F.sequence(F.lit(1), length + 1)).alias("place"))
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .where(place + width <= length + 1)
+        .withColumn("rest", F.overlay("label", F.lit(""), place, width))
     )
+    first_label = F.min("label").over(Window.partitionBy("rest", "place"))
+    return patterns.select("label", first_label).toDF("a", "b")

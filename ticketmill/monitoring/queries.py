@@ -7,32 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.cleaning.layers import bronze_view, silver_view
 from ticketmill.cleaning.records import tag_records
 from ticketmill.monitoring import records, runs
-from ticketmill.operators.constraints import (
-    ForeignKey,
-    count_violations,
-    max_length,
-    not_null,
-    precision,
-    unique,
-)
+from ticketmill.operators.constraints import Constraints, count_violations
 from ticketmill.operators.graphs import shortest_paths
+from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import read_input
 
-TICKET_KEY_CONSTRAINTS = (unique("ticket_id"), not_null("ticket_id"))
+RECORD_CONSTRAINTS = Constraints(unique=["ticket_id"], not_null=["ticket_id"])
 
 # The limits that systems downstream of silver rely on.
-SILVER_CONSTRAINTS = (
-    *TICKET_KEY_CONSTRAINTS,
-    not_null("_bronze_row_hash"),
-    max_length("ticket_id", 30),
-    max_length("category", 30),
-    max_length("priority", 10),
-    max_length("status", 20),
-    max_length("building", 50),
-    max_length("submitted_by", 50),
-    max_length("assigned_to", 50),
-    precision("cost", 10),
-    precision("resolution_hours", 8),
+SILVER_CONSTRAINTS = Constraints(
+    unique=["ticket_id"],
+    not_null=["ticket_id", "_bronze_row_hash"],
+    max_length={
+        "ticket_id": 30,
+        "category": 30,
+        "priority": 10,
+        "status": 20,
+        "building": 50,
+        "submitted_by": 50,
+        "assigned_to": 50,
+    },
+    precision={"cost": 10, "resolution_hours": 8},
 )
 
 
@@ -60,9 +55,8 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_lineage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impact analysis: everything downstream of each file and table, and how many steps away."""
     rule_log = read_input(spark, data_dir, "rule_log")
-    return shortest_paths(
-        rule_log.selectExpr("source_table AS upstream", "target_table AS downstream")
-    )
+    links = rule_log.select("source_table", "target_table").toDF("upstream", "downstream")
+    return shortest_paths(links)
 
 
 def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +72,12 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of silver, the delivered records and the rule log that break each constraint."""
     raw_tickets = read_input(spark, data_dir, "raw_tickets")
-    hashes = ForeignKey("_bronze_row_hash", tag_records(raw_tickets).select("_row_hash"))
-    run_ids = ForeignKey("run_id", read_input(spark, data_dir, "stage_runs").select("run_id"))
     rule_log = read_input(spark, data_dir, "rule_log")
+    silver = materialize(silver_view(spark, data_dir).select(*SILVER_CONSTRAINTS.columns))
+    hashes = {"_bronze_row_hash": tag_records(raw_tickets).select("_row_hash")}
+    run_ids = {"run_id": read_input(spark, data_dir, "stage_runs").select("run_id")}
     return (
-        count_violations(silver_view(spark, data_dir), "silver", SILVER_CONSTRAINTS, [hashes])
-        .union(count_violations(raw_tickets, "raw_tickets", TICKET_KEY_CONSTRAINTS))
-        .union(count_violations(rule_log, "rule_log", foreign_keys=[run_ids]))
+        count_violations(silver, "silver", SILVER_CONSTRAINTS, foreign_keys=hashes)
+        .union(count_violations(raw_tickets, "raw_tickets", RECORD_CONSTRAINTS))
+        .union(count_violations(rule_log, "rule_log", foreign_keys=run_ids))
     )

@@ -3,82 +3,97 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.cleaning.identity import TICKET_KEY, first_of_each_ticket, is_junk
+from ticketmill.cleaning import identity
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.rules import normalize
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import is_true, sum_if
 from ticketmill.operators.dedup import first_with_count
 from ticketmill.operators.joins import attach_group_facts
-from ticketmill.operators.quantiles import medians
+from ticketmill.operators.quantiles import count_frequencies, median, rank_values
 from ticketmill.schemas import ARRIVAL_ORDER
-from ticketmill.session import materialize
+from ticketmill.scratch import materialize
 
 
 def trace_records(records: DataFrame) -> DataFrame:
     """Each delivered record's ``fate``, and the silver ticket that stands for it.
 
-    A record is a ``copy`` of an earlier one, ``junk``, a ``duplicate_id`` or ``kept``.
+    A record is a ``copy`` of an earlier one, ``junk``, a ``duplicate_id`` or ``kept``. Most records
+    stand for themselves, so only the repeated hashes and the contested ids are joined back.
     """
-    delivered = materialize(
-        tag_records(records).selectExpr(
-            *ARRIVAL_ORDER, "_row_hash", "ticket_id", f"{is_junk()} AS is_junk"
-        )
+    claims = _claims(records)
+    traced = attach_group_facts(claims, _contested_ids(claims), ["claimed_id"], "claimants")
+    is_junk, winner = F.isnull("claimed_id"), F.coalesce("winning_hash", "_row_hash")
+    fate = (
+        F.when(F.col("is_copy"), "copy")
+        .when(is_junk, "junk")
+        .when(winner == F.col("_row_hash"), "kept")
+        .otherwise("duplicate_id")
+    )
+    return traced.select(
+        F.col("_source_file").alias("source_file"),
+        F.col("_raw_row_number").alias("record_no"),
+        F.col("_row_hash").alias("row_hash"),
+        fate.alias("fate"),
+        F.when(~is_junk, winner).alias("silver_row_hash"),
+        F.coalesce("winning_id", "claimed_id").alias("silver_ticket_id"),
     )
-    originals = materialize(
-        first_with_count(delivered, ["_row_hash"], ARRIVAL_ORDER, "deliveries")
-    ).selectExpr("*", f"if(is_junk, NULL, coalesce(ticket_id, '')) AS {TICKET_KEY}")
 
-    real = originals.where("NOT is_junk")
-    tickets = materialize(
-        first_of_each_ticket(real.drop(TICKET_KEY))
-        .selectExpr(TICKET_KEY, "_row_hash AS silver_row_hash", "ticket_id AS silver_ticket_id")
-        .join(real.groupBy(TICKET_KEY).agg(*named(claims="count(*)")), TICKET_KEY)
+
+def _claims(records: DataFrame) -> DataFrame:
+    """Whether each record ``is_copy``, and its original's ``claimed_id``, which junk lacks."""
+    claimed_id = F.when(~identity.is_junk(), F.coalesce("ticket_id", F.lit("")))
+    delivered = materialize(
+        tag_records(records).select(*ARRIVAL_ORDER, "_row_hash", claimed_id.alias("claimed_id"))
     )
-    fates = materialize(
-        attach_group_facts(originals, tickets, [TICKET_KEY], "claims").selectExpr(
-            "_row_hash",
-            "deliveries",
-            "struct(_source_file, _raw_row_number) AS original",
-            """CASE WHEN is_junk THEN 'junk' WHEN _row_hash = silver_row_hash THEN 'kept'
-                ELSE 'duplicate_id' END AS fate""",
-            "silver_row_hash",
-            "silver_ticket_id",
-        )
+    own = F.struct(*ARRIVAL_ORDER, "claimed_id")
+    repeated = materialize(
+        delivered.groupBy("_row_hash")
+        .agg(F.min(own).alias("original"), F.count("*").alias("deliveries"))
+        .where(F.col("deliveries") > 1)
     )
-    names = delivered.select("_source_file", "_raw_row_number", "_row_hash")
-    return attach_group_facts(names, fates, ["_row_hash"], "deliveries").selectExpr(
-        "_source_file AS source_file",
-        "_raw_row_number AS record_no",
-        "_row_hash AS row_hash",
-        "if(original = struct(_source_file, _raw_row_number), fate, 'copy') AS fate",
-        "silver_row_hash",
-        "silver_ticket_id",
+    return attach_group_facts(delivered, repeated, ["_row_hash"], "deliveries").select(
+        *ARRIVAL_ORDER,
+        "_row_hash",
+        is_true(F.col("original") != own).alias("is_copy"),
+        F.coalesce("original", own)["claimed_id"].alias("claimed_id"),
+    )
+
+
+def _contested_ids(claims: DataFrame) -> DataFrame:
+    """The winner of each id that several bronze rows claim, or that silver renames."""
+    originals = claims.where(~F.col("is_copy") & F.isnotnull("claimed_id")).drop("is_copy")
+    winners = materialize(
+        first_with_count(originals, ["claimed_id"], ARRIVAL_ORDER, "claimants")
+        .withColumn("ticket_id", F.col("claimed_id"))
+        .where((F.col("claimants") > 1) | identity.lacks_id())
+    )
+    return identity.fill_missing_ids(winners, ARRIVAL_ORDER).select(
+        "claimed_id",
+        "claimants",
+        F.col("_row_hash").alias("winning_hash"),
+        F.col("ticket_id").alias("winning_id"),
     )
 
 
 def lag_by_load_day(bronze: DataFrame, replay_days: int = 7) -> DataFrame:
     """Per load day, the days from creation to load, and how many records miss the replay window."""
-    lags = materialize(
-        normalize(bronze.select("_ingested_at", "created_at"))
-        .groupBy(
-            *named(
-                load_date="date(_ingested_at)",
-                value="datediff(date(_ingested_at), date(created_at))",
-            )
-        )
-        .agg(*named(frequency="count(*)"))
+    lags = normalize(bronze.select("_ingest_date", "created_at")).select(
+        F.col("_ingest_date").alias("load_date"),
+        F.datediff("_ingest_date", F.col("created_at").cast("date")).alias("lag"),
     )
-    days = lags.groupBy("load_date").agg(
-        *named(
-            records="sum(frequency)",
-            undated="sum(if(value IS NULL, frequency, 0))",
-            future_dated="sum(if(value < 0, frequency, 0))",
-            late=f"sum(if(value > {replay_days}, frequency, 0))",
-            max_lag_days="max(value)",
+    frequencies = count_frequencies(lags, ["load_date"], "lag", F.count("*").alias("records"))
+    lag = F.col("lag")
+    return (
+        rank_values(frequencies, ["load_date"], "lag")
+        .groupBy("load_date")
+        .agg(
+            F.sum("records").alias("records"),
+            sum_if(lag.isNull(), "records").alias("undated"),
+            sum_if(lag < 0, "records").alias("future_dated"),
+            sum_if(lag > replay_days, "records").alias("late"),
+            median("lag").alias("median_lag_days"),
+            F.max(lag).alias("max_lag_days"),
         )
     )
-    middles = medians(lags.where("value IS NOT NULL"), ["load_date"])
-    return days.join(middles, "load_date", "left").selectExpr(
-        "* EXCEPT (median, max_lag_days)", "median AS median_lag_days", "max_lag_days"
-    )

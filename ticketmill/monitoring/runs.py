@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.analytics.gold import GOLD_MODELS
-from ticketmill.functions.columns import named, quoted
-from ticketmill.functions.times import seconds_between
-from ticketmill.operators.sequences import in_blocks, look_back
+from ticketmill.functions.columns import aliased, is_true, or_zero, zoneless
+from ticketmill.functions.numbers import ratio
+from ticketmill.functions.times import EPOCH, seconds_between
+from ticketmill.operators.sequences import add_previous, add_running_totals, cut_into_blocks
 from ticketmill.plans.bronze import BRONZE_RULES
 from ticketmill.plans.silver import SILVER_RULES
 
@@ -21,47 +22,47 @@ EXPECTED_RULES = {
 
 _SERIES = ("site", "stage")
 _RUN_ORDER = ("started_at", "run_id")
-_DURATION = seconds_between("started_at", "finished_at")
 
 
 def latest_runs(runs: DataFrame, count: int = 10) -> DataFrame:
     """The newest runs with their status, counts and duration."""
+    newest_first = F.desc("run_id")
     return (
-        runs.orderBy(F.desc("run_id"))
+        runs.orderBy(newest_first)
         .limit(count)
-        .selectExpr(
+        .select(
             "run_id",
-            "row_number() OVER (ORDER BY run_id DESC) AS position",
+            F.row_number().over(Window.orderBy(newest_first)).alias("position"),
             *_SERIES,
             "status",
             "rows_in",
             "rows_out",
             "rows_dropped",
             "rows_deduped",
-            f"double({_DURATION}) AS duration_seconds",
+            _duration().cast("double").alias("duration_seconds"),
         )
     )
 
 
 def volume_jumps(runs: DataFrame, tolerance_pct: int = 20) -> DataFrame:
     """Successful runs that read many more or fewer rows than their site's run before."""
-    counted = runs.where("status = 'SUCCESS' AND rows_in IS NOT NULL").selectExpr(
-        *_SERIES, *_RUN_ORDER, "rows_in"
-    )
-    paired = look_back(
-        in_blocks(counted, _SERIES, _RUN_ORDER),
+    counted = runs.where(_has_status("SUCCESS") & F.isnotnull("rows_in"))
+    paired = add_previous(
+        cut_into_blocks(counted.select(*_SERIES, *_RUN_ORDER, "rows_in"), _SERIES, _RUN_ORDER),
         _SERIES,
         _RUN_ORDER,
-        previous={"before": "struct(run_id, rows_in)"},
+        previous_run_id=F.col("run_id"),
+        previous_rows_in=F.col("rows_in"),
     )
-    now, before = "CAST(rows_in AS DECIMAL(20, 0))", "CAST(before.rows_in AS DECIMAL(20, 0))"
-    return paired.where(f"100 * abs({now} - {before}) > {tolerance_pct} * abs({before})").selectExpr(
+    before = F.col("previous_rows_in").cast("decimal(20,0)")
+    change = F.col("rows_in") - before
+    return paired.where(100 * F.abs(change) > tolerance_pct * F.abs(before)).select(
         "run_id",
         *_SERIES,
         "rows_in",
-        "before.run_id AS previous_run_id",
-        "before.rows_in AS previous_rows_in",
-        f"try_divide(double(100 * ({now} - {before})), before.rows_in) AS change_pct",
+        "previous_run_id",
+        "previous_rows_in",
+        ratio(100 * change, before).alias("change_pct"),
     )
 
 
@@ -71,79 +72,82 @@ def health_by_stage(runs: DataFrame, time_limit_minutes: int = 30) -> DataFrame:
     Two running counts place every run. Failures with as many other runs before them are one streak,
     and those with as many successes before them are one outage, which the next success ends.
     """
-    since_1970 = seconds_between("TIMESTAMP_NTZ '1970-01-01'", "started_at")
-    outcomes = runs.selectExpr(
-        *_SERIES,
-        *_RUN_ORDER,
-        "status <=> 'SUCCESS' AS is_success",
-        "status <=> 'FAILED' AS is_failure",
-        f"{_DURATION} > {60 * time_limit_minutes} AS is_slow",
-    )
-    placed = look_back(
-        in_blocks(outcomes, _SERIES, _RUN_ORDER),
+    is_success, is_failure = _has_status("SUCCESS"), _has_status("FAILED")
+    outcomes = runs.select(*_SERIES, *_RUN_ORDER, "finished_at", "status")
+    placed = add_running_totals(
+        cut_into_blocks(outcomes, _SERIES, _RUN_ORDER),
         _SERIES,
         _RUN_ORDER,
-        totals={"outage": "int(is_success)", "streak": "int(NOT is_failure)"},
-    )
+        successes=is_success.cast("int"),
+        streak=(~is_failure).cast("int"),
+    ).withColumn("outage", F.col("successes") - is_success.cast("int"))
+
     counts = {
-        "runs": "count(*)",
-        "succeeded": "count_if(is_success)",
-        "failed": "count_if(is_failure)",
-        "unfinished": "count_if(NOT is_success AND NOT is_failure)",
-        "slow_runs": "count_if(is_slow)",
+        "runs": F.count("*"),
+        "succeeded": F.count_if(is_success),
+        "failed": F.count_if(is_failure),
+        "unfinished": F.count_if(~is_success & ~is_failure),
+        "slow_runs": F.count_if(_duration() > 60 * time_limit_minutes),
     }
-    sums = {name: f"sum({name})" for name in counts}
+    summed_counts = [F.sum(name).alias(name) for name in counts]
+    start = seconds_between(zoneless(EPOCH), F.col("started_at"))
     streaks = placed.groupBy(*_SERIES, "outage", "streak").agg(
-        *named(
-            **counts,
-            failure_starts=f"sum(if(is_failure, {since_1970}, NULL))",
-            recovered_at=f"max(if(is_success, {since_1970}, NULL))",
-        )
+        *aliased(counts),
+        F.sum(F.when(is_failure, start)).alias("failure_starts"),
+        F.max(F.when(is_success, start)).alias("recovery_start"),
     )
     outages = streaks.groupBy(*_SERIES, "outage").agg(
-        *named(
-            **sums,
-            longest="max(failed)",
-            waited="max(recovered_at) * sum(failed) - sum(failure_starts)",
-        )
+        *summed_counts,
+        F.max("failed").alias("longest_streak"),
+        (F.max("recovery_start") * F.sum("failed") - F.sum("failure_starts")).alias("waited"),
     )
+    recovered_failures = F.sum(F.when(F.isnotnull("waited"), F.col("failed")))
     return outages.groupBy(*_SERIES).agg(
-        *named(
-            **sums,
-            longest_failure_streak="max(longest)",
-            avg_recovery_minutes="try_divide(double(sum(waited)) / 60, sum(succeeded * failed))",
-        )
+        *summed_counts,
+        F.max("longest_streak").alias("longest_failure_streak"),
+        ratio(F.sum("waited"), 60 * recovered_failures).alias("avg_recovery_minutes"),
     )
 
 
 def reconcile(runs: DataFrame, rule_log: DataFrame) -> DataFrame:
     """Whether each successful layer run's counts balance, and it logged each of its rules once."""
-    tallies = {"log_entries": "count(*)"}
-    for stage, rules in EXPECTED_RULES.items():
-        entries = ", ".join(f"count_if(rule_name = {quoted(rule)})" for rule in rules)
-        tallies[f"{stage}_entries"] = f"array({entries})"
-    logged = rule_log.groupBy("run_id").agg(*named(**tallies))
-
-    own_entries = " ".join(
-        f"WHEN '{stage}' THEN coalesce({stage}_entries, array_repeat(0L, {len(rules)}))"
-        for stage, rules in EXPECTED_RULES.items()
+    entries_per_rule = (
+        F.array(*(F.count_if(F.col("rule_name") == rule) for rule in rules))
+        for rules in EXPECTED_RULES.values()
     )
-    balance = "rows_in - rows_out - coalesce(rows_dropped, 0) - coalesce(rows_deduped, 0)"
+    by_stage = F.map_from_arrays(F.lit(list(EXPECTED_RULES)), F.array(*entries_per_rule))
+    own_entries = F.try_element_at("entries_by_stage", "stage")
+
+    # A run is counted together with its entries, so one without entries gets counts of 0.
+    successful = runs.where(_has_status("SUCCESS") & F.col("stage").isin(*EXPECTED_RULES))
+    logged = (
+        rule_log.select("run_id", "rule_name", F.lit(True).alias("is_entry"))
+        .unionByName(successful.select("run_id"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(F.count("is_entry").alias("log_entries"), by_stage.alias("entries_by_stage"))
+    )
+
+    is_gold = F.col("stage") == "gold"
+    accounted_for = F.col("rows_out") + or_zero("rows_dropped") + or_zero("rows_deduped")
+    rules_are_complete = F.col("missing_rules") + F.col("repeated_rules") == 0
+    rows_balance = is_gold | is_true(F.col("unaccounted_rows") == 0)
     return (
-        runs.where(f"status = 'SUCCESS' AND stage IN ({quoted(*EXPECTED_RULES)})")
-        .join(logged, "run_id", "left")
-        .selectExpr("*", f"CASE stage {own_entries} END AS per_rule")
-        .selectExpr(
+        successful.join(logged, "run_id")
+        .select(
             "run_id",
             *_SERIES,
-            f"if(stage = 'gold', NULL, {balance}) AS unaccounted_rows",
-            "coalesce(log_entries, 0) AS log_entries",
-            "size(filter(per_rule, entries -> entries = 0)) AS missing_rules",
-            "size(filter(per_rule, entries -> entries > 1)) AS repeated_rules",
-        )
-        .selectExpr(
-            "*",
-            "missing_rules + repeated_rules = 0 AND (stage = 'gold' OR unaccounted_rows <=> 0)"
-            " AS is_consistent",
+            F.when(~is_gold, F.col("rows_in") - accounted_for).alias("unaccounted_rows"),
+            "log_entries",
+            F.size(F.filter(own_entries, lambda entries: entries == 0)).alias("missing_rules"),
+            F.size(F.filter(own_entries, lambda entries: entries > 1)).alias("repeated_rules"),
         )
+        .withColumn("is_consistent", rules_are_complete & rows_balance)
     )
+
+
+def _has_status(status: str) -> Column:
+    return F.col("status").eqNullSafe(status)
+
+
+def _duration() -> Column:
+    return seconds_between(F.col("started_at"), F.col("finished_at"))

@@ -1,16 +1,17 @@
 """A Bloom filter kept as a table of 64-bit words, so that no machine has to hold all of it.
 
 All bits of a key lie in one word (a blocked filter; Putze, Sanders and Singler, 2007). Building is
-one aggregation and probing is one join. At five keys per word, a row of the table costs at most
-3.2 bytes per key, and about 1% of the absent keys are reported as present.
+one aggregation and probing is one join. At five keys per word, the table costs 3.2 bytes per key,
+and about 1% of the absent keys are reported as present.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
 from ticketmill.schemas import Schema
 
 FILTER_SCHEMA: Schema = {"word_no": "bigint", "bits": "bigint"}
@@ -25,28 +26,36 @@ def words_for(key_count: int) -> int:
     return key_count // _KEYS_PER_WORD + _SPARE_WORDS
 
 
-def build_filter(rows: DataFrame, key: str, word_count: int) -> DataFrame:
-    """The non-empty words of a filter over the key column."""
-    slots = rows.selectExpr(*_slot(key, word_count))
-    return slots.groupBy("word_no").agg(*named(bits="bit_or(_mask)"))
+def build_filter(
+    rows: DataFrame, key: str, word_count: int, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The non-empty words of a filter over the key column, and over an ``earlier`` filter."""
+    words = rows.select(_word_no(key, word_count).alias("word_no"), _mask(key).alias("bits"))
+    if earlier is not None:
+        words = words.unionByName(earlier)
+    return words.groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
 
 
 def probe_filter(
     rows: DataFrame, key: str, words: DataFrame, word_count: int, answer: str
 ) -> DataFrame:
     """Add column ``answer``: false if the row's key is surely not in the filter, else true."""
+    mask = _mask(key)
     return (
-        rows.selectExpr("*", *_slot(key, word_count))
+        rows.withColumn("word_no", _word_no(key, word_count))
         .join(words, "word_no", "left")
-        .withColumn(answer, F.expr("(bits & _mask) <=> _mask"))
-        .drop("word_no", "bits", "_mask")
+        .withColumn(answer, F.col("bits").bitwiseAND(mask).eqNullSafe(mask))
+        .drop(*FILTER_SCHEMA)
     )
 
 
-def _slot(key: str, word_count: int) -> list[str]:
-    """SQL for a key's word, and for its bits there, each chosen by six bits of a second hash."""
-    bits = (
-        f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * index}) & 63))"
-        for index in range(_BITS_PER_KEY)
-    )
-    return [f"pmod(xxhash64({key}), {word_count}) AS word_no", f"{' | '.join(bits)} AS _mask"]
+def _word_no(key: str, word_count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(word_count))
+
+
+def _mask(key: str) -> Column:
+    """A key's bits within its word, each chosen by six bits of a second hash."""
+    choices, one = F.xxhash64(F.lit(1), key), F.lit(1).cast("bigint")
+    places = (F.shiftright(choices, 6 * index).bitwiseAND(63) for index in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

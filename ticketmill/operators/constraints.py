@@ -2,81 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import quoted
+from ticketmill.functions.columns import or_zero
 
 
 @dataclass(frozen=True)
-class Constraint:
-    """A rule on one column, with the SQL aggregate that counts the rows breaking it."""
-
-    rule: str
-    column: str
-    violations: str
-
-
-@dataclass(frozen=True)
-class ForeignKey:
-    """Every non-null value of ``column`` must be in the one-column table ``parents``."""
-
-    column: str
-    parents: DataFrame
-
-
-def not_null(column: str) -> Constraint:
-    """The column must have a value. Nulls break no other constraint."""
-    return Constraint("not_null", column, f"count_if(`{column}` IS NULL)")
-
-
-def unique(column: str) -> Constraint:
-    """No value may repeat; each row beyond a value's first is a violation."""
-    return Constraint("unique", column, f"count(`{column}`) - count(DISTINCT `{column}`)")
-
-
-def max_length(column: str, limit: int) -> Constraint:
-    """The text may have at most ``limit`` code points."""
-    return Constraint("max_length", column, f"count_if(length(`{column}`) > {limit})")
+class Constraints:
+    """What a table's columns must satisfy. A null breaks only ``not_null``.
+
+    Attributes:
+        unique: Columns in which each row beyond a value's first is a violation.
+        not_null: Columns that must have a value.
+        max_length: The most code points that a text column may have.
+        precision: The most digits that a number column may have before the point.
+    """
 
+    unique: Sequence[str] = ()
+    not_null: Sequence[str] = ()
+    max_length: Mapping[str, int] = field(default_factory=dict)
+    precision: Mapping[str, int] = field(default_factory=dict)
 
-def precision(column: str, whole_digits: int) -> Constraint:
-    """The number may have at most ``whole_digits`` digits before the point."""
-    return Constraint("precision", column, f"count_if(abs(`{column}`) >= 1e{whole_digits})")
+    @property
+    def columns(self) -> list[str]:
+        """The columns that have a constraint."""
+        return sorted({*self.unique, *self.not_null, *self.max_length, *self.precision})
 
 
 def count_violations(
     rows: DataFrame,
     table_name: str,
-    constraints: Sequence[Constraint] = (),
-    foreign_keys: Sequence[ForeignKey] = (),
+    constraints: Constraints | None = None,
+    foreign_keys: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per constraint: ``table_name``, ``rule``, ``column_name`` and ``violations``.
 
-    All ``constraints`` share one pass. A foreign key joins only the column's distinct values.
+    All ``constraints`` share one pass. ``foreign_keys`` gives a column the one-column table that
+    must hold each of its values; only the distinct values of the two are joined.
     """
-    reports = [_count_orphans(rows, foreign_key) for foreign_key in foreign_keys]
+    reports = [_count_orphans(rows, *key) for key in (foreign_keys or {}).items()]
     if constraints:
-        counts = ", ".join(
-            f"struct({quoted(each.rule)} AS rule, {quoted(each.column)} AS column_name, "
-            f"{each.violations} AS violations)"
-            for each in constraints
-        )
-        reports.append(rows.selectExpr(f"array({counts}) AS counts").select(F.inline("counts")))
-    return reduce(DataFrame.unionByName, reports).selectExpr(
-        f"{quoted(table_name)} AS table_name", "*"
-    )
-
-
-def _count_orphans(rows: DataFrame, foreign_key: ForeignKey) -> DataFrame:
-    column = foreign_key.column
-    values = rows.where(f"`{column}` IS NOT NULL").groupBy(column).count()
-    return values.join(foreign_key.parents.toDF(column), column, "left_anti").selectExpr(
-        "'foreign_key' AS rule",
-        f"{quoted(column)} AS column_name",
-        "coalesce(sum(count), 0) AS violations",
-    )
+        findings = F.array(*(F.struct(*finding) for finding in _findings(constraints)))
+        reports.append(rows.agg(findings.alias("findings")).select(F.inline("findings")))
+    return reduce(DataFrame.unionByName, reports).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def _findings(constraints: Constraints) -> Iterator[list[Column]]:
+    for name in constraints.unique:
+        yield _finding("unique", name, F.count(name) - F.count_distinct(name))
+    for name in constraints.not_null:
+        yield _finding("not_null", name, F.count_if(F.isnull(name)))
+    for name, limit in constraints.max_length.items():
+        yield _finding("max_length", name, F.count_if(F.length(name) > limit))
+    for name, digits in constraints.precision.items():
+        yield _finding("precision", name, F.count_if(F.abs(name) >= 10**digits))
+
+
+def _count_orphans(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+    values = rows.where(F.isnotnull(name)).groupBy(name).count()
+    orphans = values.join(parents.toDF(name).distinct(), name, "left_anti")
+    return orphans.agg(*_finding("foreign_key", name, or_zero(F.sum("count"))))
+
+
+def _finding(rule: str, name: str, violations: Column) -> list[Column]:
+    return [
+        F.lit(rule).alias("rule"),
+        F.lit(name).alias("column_name"),
+        violations.alias("violations"),
+    ]

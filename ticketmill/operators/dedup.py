@@ -1,45 +1,55 @@
-"""Choosing one row per key."""
+"""Choosing one row, or a few, per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, position: str
+) -> DataFrame:
+    """The first ``size`` rows of each key in ``order``, numbered in column ``position``.
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in ``order``. Nulls form one key.
-
-    Spark applies the limit of one row before the shuffle as well as after it, so a hot key sends
-    one row per input partition.
+    Spark applies such a limit (up to 1000) before the shuffle as well as after it, so a hot key
+    sends only ``size`` rows per input partition. Nulls form one key.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    placed = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place")
-    return placed.where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(position, place).where(F.col(position) <= size)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key in ``order``."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``."""
-    return first_per_key(rows, keys, [f"{column} DESC" for column in order])
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def first_with_count(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_column: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str
 ) -> DataFrame:
-    """The first row of each key with the key's row count, from one partial aggregation."""
-    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    first = f"min_by(struct({others}), struct({', '.join(order)}))"
-    grouped = rows.groupBy(*keys).agg(*named(_first=first, **{count_column: "count(*)"}))
-    return grouped.selectExpr(*keys, "_first.*", count_column)
+    """The first row of each key, with the key's number of rows in column ``count``."""
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return (
+        rows.groupBy(*keys)
+        .agg(F.min_by(others, F.struct(*order)).alias("_first"), F.count("*").alias(count))
+        .select(*keys, "_first.*", count)
+    )
 
 
-def unseen_rows(
+def first_unseen(
     incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
     """The first incoming row of each key that ``stored`` lacks.
 
-    Deduplicating first leaves no hot key for the join, which reuses the same shuffle.
+    Deduplicating first leaves no hot key for the join, which reuses the same shuffle. It is an
+    outer join because Spark would move an anti-join back before the deduplication.
     """
-    return first_per_key(incoming, [key], order).join(stored.select(key), key, "left_anti")
+    seen = stored.select(key, F.lit(True).alias("_seen"))
+    compared = first_per_key(incoming, [key], order).join(seen, key, "left")
+    return compared.where(F.isnull("_seen")).drop("_seen")

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
-from ticketmill.session import materialize, materialize_measured
+from ticketmill.operators.joins import attach_group_facts
+from ticketmill.scratch import materialize, materialize_counted, materialize_measured
+from ticketmill.session import one_task_rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every linked ``node`` the ``component`` it belongs to, named after one of its nodes.
 
     ``edges`` has the columns ``a`` and ``b``. Each pass merges nodes with a neighbour and keeps
-    only the edges between merged nodes, so the graph shrinks geometrically until no edge is left
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    only the edges between merged nodes, so the graph shrinks geometrically (randomised
+    contraction; Bögeholz, Brand and Todor, 2020). The last few edges are counted, and then solved
+    by one task.
     """
-    merges = []
+    passes = []
     remaining, edge_count = _distinct_edges(edges)
-    while edge_count:
-        merged = materialize(_merge_neighbours(remaining, seed=len(merges)))
-        merges.append(merged)
-        remaining, edge_count = _distinct_edges(
-            remaining.join(merged.selectExpr("node AS a", "component AS merged_a"), "a")
-            .join(merged.selectExpr("node AS b", "component AS merged_b"), "b")
-            .selectExpr("merged_a AS a", "merged_b AS b")
-        )
-    if not merges:
-        return remaining.selectExpr("a AS node", "b AS component")
-
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = merged.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+    while edge_count > one_task_rows(edges.sparkSession):
+        merged = _merge_neighbours(remaining, seed=len(passes))
+        passes.append(merged.select("node", "component"))
+        remaining, edge_count = _distinct_edges(_between_merged(remaining, merged))
+
+    components = remaining.coalesce(1).mapInArrow(_link_to_roots, remaining.schema)
+    components = components.toDF("node", "component")
+    for merged in reversed(passes):
+        components = _follow(merged, components)
     return components
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    stored, measures = materialize_measured(proper.distinct(), edges="count(*)")
-    return stored, measures["edges"]
+    proper = edges.where(F.col("a") != F.col("b"))
+    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize_counted(ordered.distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -49,16 +47,55 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     Nodes are ranked by a hash that changes with the seed, because under a fixed ranking a sorted
     chain would shrink by only two nodes per pass. A star of any size merges in one pass.
     """
-    lowest = (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        .groupBy("node")
-        .agg(*named(pick=f"min(struct(xxhash64({seed}, neighbour) AS rank, neighbour AS node))"))
+    both_ways = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    ranked = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("rank"), "neighbour")
+    lowest = materialize(
+        both_ways.groupBy("node").agg(F.min(ranked).alias("pick"), F.count("*").alias("degree"))
     )
-    return (
-        lowest.selectExpr("node", "pick", "pick.node AS picked")
-        .join(lowest.selectExpr("node AS picked", "pick AS next_pick"), "picked")
-        .selectExpr("node", "least(pick, next_pick).node AS component")
+    picks = attach_group_facts(
+        lowest.withColumn("picked", F.col("pick.neighbour")),
+        lowest.toDF("picked", "next_pick", "next_degree"),
+        ["picked"],
+        "next_degree",
     )
+    component = F.least("pick", "next_pick")["neighbour"]
+    return materialize(picks.select("node", component.alias("component"), "degree"))
+
+
+def _between_merged(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        renames = merged.toDF(end, f"merged_{end}", "degree")
+        edges = attach_group_facts(edges, renames, [end], "degree").drop("degree")
+    return edges.select("merged_a", "merged_b").toDF("a", "b")
+
+
+def _follow(merged: DataFrame, later: DataFrame) -> DataFrame:
+    """Rename the components of one pass to what the later passes merged them into."""
+    sizes = merged.groupBy("component").count()
+    renames = materialize(sizes.join(later.toDF("component", "final"), "component", "left"))
+    return attach_group_facts(merged, renames, ["component"], "count").select(
+        "node", F.coalesce("final", "component").alias("component")
+    )
+
+
+def _link_to_roots(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each node to the root of its component (union-find)."""
+    parents: dict[Hashable, Hashable] = {}
+
+    def root(node: Hashable) -> Hashable:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    schema = None
+    for chunk in chunks:
+        schema = chunk.schema
+        for a, b in zip(chunk["a"].to_pylist(), chunk["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        nodes = list(parents)
+        yield pa.RecordBatch.from_pydict({"a": nodes, "b": list(map(root, nodes))}, schema)
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -67,18 +104,15 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     The known distance doubles in each pass, until no path is that long. Nodes that nothing links
     to can only start a path, so they stay out of the passes and are attached at the end.
     """
-    direct = materialize(
-        links.where("upstream <> downstream")
-        .selectExpr("upstream", "downstream", "1 AS hops")
-        .distinct()
-    )
-    paths = direct.join(
-        direct.selectExpr("downstream AS upstream").distinct(), "upstream", "left_semi"
-    )
-    reach, longest = 1, 1
+    proper = links.where(F.col("upstream") != F.col("downstream"))
+    direct = materialize(proper.select("upstream", "downstream", F.lit(1).alias("hops")).distinct())
+    linked_to = direct.select(F.col("downstream").alias("upstream")).distinct()
+
+    paths = direct.join(linked_to, "upstream", "left_semi")
+    reach = longest = 1
     while longest == reach:
-        extended = _extend(paths, paths.where(f"hops = {reach}"), paths)
-        paths, measures = materialize_measured(extended, longest="max(hops)")
+        extended = _extend(paths, paths.where(F.col("hops") == reach), paths)
+        paths, measures = materialize_measured(extended, longest=F.max("hops"))
         reach, longest = 2 * reach, measures["longest"]
     return _extend(direct, direct, paths)
 
@@ -86,9 +120,10 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 def _extend(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
     """The shortest of the ``known`` paths and of those made of a head and a tail."""
     joined = (
-        heads.selectExpr("upstream", "downstream AS via", "hops AS head_hops")
-        .join(tails.selectExpr("upstream AS via", "downstream", "hops"), "via")
-        .where("upstream <> downstream")
-        .selectExpr("upstream", "downstream", "head_hops + hops AS hops")
+        heads.toDF("upstream", "via", "head_hops")
+        .join(tails.toDF("via", "downstream", "tail_hops"), "via")
+        .where(F.col("upstream") != F.col("downstream"))
+        .select("upstream", "downstream", (F.col("head_hops") + F.col("tail_hops")).alias("hops"))
     )
-    return known.unionByName(joined).groupBy("upstream", "downstream").agg(*named(hops="min(hops)"))
+    both = known.unionByName(joined)
+    return both.groupBy("upstream", "downstream").agg(F.min("hops").alias("hops"))

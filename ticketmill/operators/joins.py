@@ -7,27 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import any_of
+
 
 def attach_group_facts(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, hot_groups: int = 1000
 ) -> DataFrame:
-    """Left-join ``groups``, which has one row per key, to ``rows``.
+    """Left-join ``groups``, which has one row per key, to distinct ``rows``.
 
     The largest groups by column ``size`` are broadcast, at most ``hot_groups`` of them. Their rows,
-    and rows with a null key, are then salted so that they pass evenly through the shuffle join that
-    serves all other groups. No group left to that join has over ``1 / hot_groups`` of the rows.
+    and rows with a null key, are then salted so that they pass evenly through the join that serves
+    all other groups. No group left to that join has over ``1 / hot_groups`` of the rows.
+
+    ``groups`` is read twice, so it should be a stored table.
     """
-    facts = [name for name in groups.columns if name not in keys]
-    hot = (
-        groups.orderBy(F.desc(size), *keys)
-        .limit(hot_groups)
-        .selectExpr(*keys, f"struct({', '.join(facts)}) AS _hot")
-    )
-    settled = " OR ".join(["_hot IS NOT NULL", *(f"{key} IS NULL" for key in keys)])
-    salt = f"if({settled}, xxhash64({', '.join(rows.columns)}), 0L) AS _salt"
+    facts = F.struct(*(name for name in groups.columns if name not in keys))
+    hot = groups.orderBy(F.desc(size), *keys).limit(hot_groups).select(*keys, facts.alias("_hot"))
+    others = groups.select(*keys, F.lit(0).cast("bigint").alias("_salt"), facts.alias("_other"))
+    is_settled = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
-        .selectExpr("*", salt)
-        .join(groups.selectExpr("*", "0L AS _salt"), [*keys, "_salt"], "left")
-        .selectExpr(*rows.columns, *(f"coalesce(_hot.{name}, {name}) AS {name}" for name in facts))
+        .withColumn("_salt", F.when(is_settled, F.xxhash64(*rows.columns)).otherwise(0))
+        .join(others, [*keys, "_salt"], "left")
+        .withColumn("_facts", F.coalesce("_hot", "_other"))
+        .select(*rows.columns, "_facts.*")
     )

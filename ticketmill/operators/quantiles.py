@@ -1,66 +1,62 @@
-"""Exact quantiles per group, without holding a group's values in one task."""
+"""Exact quantiles from a frequency table, so that no task holds a group's rows.
+
+A frequency table has one row per group and distinct value, and counts the value's rows in column
+``frequency``. Once it is ranked, :func:`median` and :func:`percentile` are ordinary aggregates.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
 
+def count_frequencies(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
+    """The frequency table of a column, with any ``more`` aggregates. Null has frequency 0."""
+    return rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"), *more)
 
-def value_frequencies(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The keys with each non-null ``value`` of the column and its ``frequency``."""
-    present = rows.where(f"{column} IS NOT NULL").selectExpr(*keys, f"{column} AS value")
-    return present.groupBy(*keys, "value").agg(*named(frequency="count(*)"))
 
+def rank_values(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rank values on a coarse scale, such as days, of which even a huge group has few."""
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = F.sum("frequency")
+    return frequencies.withColumns({"_reached": rows.over(so_far), "_total": rows.over(whole)})
 
-def values_at(
-    frequencies: DataFrame,
-    keys: Sequence[str],
-    positions: Mapping[str, str],
-    bin_width: int = 1000,
-) -> DataFrame:
-    """The values at given positions of each group's sorted values.
 
-    Counts per bin of values show which bins hold the wanted positions, and only those bins are
-    sorted. For integers and decimals, the width bounds the distinct values that a bin can hold.
+def rank_values_in_bins(
+    frequencies: DataFrame, keys: Sequence[str], value: str, bin_width: int
+) -> DataFrame:
+    """Rank values of which one group can have very many. ``keys`` must have no nulls.
 
-    Args:
-        frequencies: The result of :func:`value_frequencies`.
-        keys: The grouping columns, which must have no nulls.
-        positions: Result columns, each a position from 1 as SQL over the group's size ``n``.
-        bin_width: The range of values in one bin.
+    Each range of ``bin_width`` is sorted on its own, and placed by the ranked counts of the ranges.
     """
-    group = ", ".join(keys)
-    binned = frequencies.selectExpr("*", f"floor(double(value) / {bin_width}) AS _bin")
-    bins = (
-        binned.groupBy(*keys, "_bin")
-        .agg(*named(_size="sum(frequency)"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER (PARTITION BY {group} ORDER BY _bin) - _size AS _below",
-            f"sum(_size) OVER (PARTITION BY {group}) AS n",
-        )
-        .where(" OR ".join(f"({at}) - _below BETWEEN 1 AND _size" for at in positions.values()))
+    binned = frequencies.withColumn("_bin", F.floor(F.col(value).cast("double") / bin_width))
+    bin_sizes = binned.groupBy(*keys, "_bin").agg(F.sum("frequency").alias("frequency"))
+    bins = rank_values(bin_sizes, keys, "_bin").select(
+        *keys, "_bin", "_total", (F.col("_reached") - F.col("frequency")).alias("_below")
     )
-    reached = f"_below + sum(frequency) OVER (PARTITION BY {group}, _bin ORDER BY value)"
-    picks = {name: f"min(value) FILTER (WHERE _reached >= {at})" for name, at in positions.items()}
     return (
-        binned.join(bins, [*keys, "_bin"])
-        .withColumn("_reached", F.expr(reached))
-        .groupBy(*keys)
-        .agg(*named(**picks))
+        rank_values(binned, [*keys, "_bin"], value)
+        .drop("_total")
+        .join(bins, [*keys, "_bin"], "left")
+        .withColumn("_reached", F.col("_below") + F.col("_reached"))
+        .drop("_bin", "_below")
     )
 
 
-def percentile_position(percent: int) -> str:
-    """The nearest-rank position of a percentile, in integer arithmetic, for :func:`values_at`."""
-    return f"({percent} * n + 99) DIV 100"
+def percentile(value: str, percent: int) -> Column:
+    """The lowest ranked value that at least ``percent`` of the group's values do not exceed."""
+    return _lowest(value, 100 * F.col("_reached") >= percent * F.col("_total"))
+
+
+def median(value: str) -> Column:
+    """The middle one of the group's ranked values, or the midpoint of the middle two."""
+    upper = _lowest(value, 2 * F.col("_reached") > F.col("_total"))
+    return (percentile(value, 50) + upper) / 2
 
 
-def medians(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's exact ``median``: for an even count, the midpoint of the middle two values."""
-    middle = values_at(frequencies, keys, {"_lower": "(n + 1) DIV 2", "_upper": "n DIV 2 + 1"})
-    return middle.selectExpr(*keys, "(_lower + _upper) / 2 AS median")
+def _lowest(value: str, condition: Column) -> Column:
+    return F.min(F.when(condition, F.col(value)))

@@ -8,20 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
+from ticketmill.operators.dedup import top_per_key
 
 DEFAULT_SEED = 42
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """The first ``size`` rows in ``order``, with their ``position`` from 1. Only they are sorted."""
-    position = f"row_number() OVER (ORDER BY {', '.join(order)}) AS position"
-    return rows.orderBy(*order).limit(size).selectExpr(position, "*")
+    """The first ``size`` rows in ``order``, with their ``position``. Only they are sorted."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(size).select(position.alias("position"), "*")
 
 
-def uniform_sample(
+def draw_uniformly(
     rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED, population: int | None = None
 ) -> DataFrame:
     """Draw ``size`` rows, or all if there are fewer, each with its ``position`` in the draw.
@@ -30,27 +31,28 @@ def uniform_sample(
     dropped in the scan, instead of every partition offering ``size`` rows of its own. The cut
     expects twice the size plus 200 rows, which falls short with a chance below 1e-80.
     """
-    ranked = rows.selectExpr("*", f"{_rank(key, seed)} AS _rank")
+    ranked = rows.withColumn("_rank", _rank(key, seed))
     if population:
-        ranked = ranked.where(f"_rank <= {(2 * size + 200) / population:.17e}")
+        ranked = ranked.where(F.col("_rank") <= (2 * size + 200) / population)
     return first_rows(ranked, ["_rank", key], size).drop("_rank")
 
 
-def stratified_sample(
+def draw_per_stratum(
     rows: DataFrame, key: str, stratum: str, size: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw ``size`` rows from each non-null stratum, or all of a smaller one.
 
     Each row gets ``stratum_rows`` and ``weight``, the number of rows that it stands for.
     """
-    place = f"row_number() OVER (PARTITION BY {stratum} ORDER BY {_rank(key, seed)}, {key})"
-    drawn = rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {size}").drop("_place")
+    drawn = top_per_key(rows, [stratum], [_rank(key, seed), key], size, "_place").drop("_place")
+    stratum_rows = F.count("*")
     strata = rows.groupBy(stratum).agg(
-        *named(stratum_rows="count(*)", weight=f"count(*) / least(count(*), {size})")
+        stratum_rows.alias("stratum_rows"),
+        (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("weight"),
     )
     return drawn.join(strata, stratum)
 
 
-def _rank(key: str, seed: int) -> str:
-    """SQL for a number that is uniform between 0 and 1 and depends only on the key and seed."""
-    return f"shiftrightunsigned(xxhash64({seed}, {key}), 11) / {2**53}"
+def _rank(key: str, seed: int) -> Column:
+    """A number that is uniform between 0 and 1, and depends only on the key and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53

@@ -1,81 +1,102 @@
-"""Running totals, previous values and row numbers, without one task sorting a whole key.
+"""Running totals, previous values and row numbers, without one task sorting a large key.
 
-A plain window sends all rows of a key to one task. Here each key is cut into blocks of consecutive
-rows. Windows run inside the blocks, and a second window over one summary row per block carries
-what came before into each of them.
+A plain window sends all rows of a key to one task. Here a large key is cut into blocks of
+consecutive rows. Windows run inside the blocks, and a second window over one summary row per block
+carries what came before into each of them. Small keys stay whole, with a null ``BLOCK``; if there
+are only such keys, Spark reduces the plan to the plain window.
+
+Throughout, ``keys`` have no nulls, and ``order`` sorts a key's rows without ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
-from ticketmill.session import materialize
+from ticketmill.functions.columns import aliased, or_zero
+from ticketmill.scratch import materialize, materialize_counted
+from ticketmill.session import one_task_rows
 
 BLOCK = "_block"
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``BLOCK`` column, cutting each key that is too large for one task."""
+    sizes = rows.groupBy(*keys).count()
+    too_large = sizes.where(F.col("count") > one_task_rows(rows.sparkSession))
+    large_keys, large_key_count = materialize_counted(too_large)
+    if not large_key_count:
+        return _uncut(rows)
+    cut = _in_ranges(rows.join(large_keys, list(keys), "left_semi"), [*keys, *order])
+    return _uncut(rows.join(large_keys, list(keys), "left_anti")).unionByName(cut)
 
-def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the ``BLOCK`` column as ranges of about equal size, however skewed the rows are.
 
-    Range bounds come from a sample, so the result is stored: all readers must see the same blocks.
-    """
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+def add_previous(
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Add each named value as it was in the row before; null in a key's first row."""
+    current = F.struct(*aliased(values))
+    carried = (
+        _blocks(blocked, keys)
+        .agg(F.max_by(current, F.struct(*order)).alias("_carried"))
+        .withColumn("_carried", F.lag("_carried").over(_across_blocks(keys)))
+    )
+    return (
+        blocked.withColumn("_before", F.lag(current).over(_inside_block(keys, order)))
+        .join(carried, [*keys, BLOCK], "left")
+        .withColumn("_before", F.coalesce("_before", "_carried"))
+        .select(*blocked.columns, "_before.*")
+    )
 
 
-def look_back(
-    blocked: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
+def add_running_totals(
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
-    """Add columns that describe the earlier rows of each row's key.
-
-    Args:
-        blocked: Rows whose ``BLOCK`` column never decreases along ``order`` within a key.
-        keys: Columns without nulls that separate the sequences; none for one global sequence.
-        order: Columns that order a key's rows without ties.
-        totals: New columns, each the sum of an SQL expression over earlier rows; 0 without any.
-        previous: New columns, each an SQL expression's value in the row before; null in the first.
-    """
-    totals, previous = totals or {}, previous or {}
-    ordering = ", ".join(order)
-    inside = f"(PARTITION BY {', '.join([*keys, BLOCK])} ORDER BY {ordering} {_EARLIER_ROWS})"
-    per_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    across = f"({per_key} ORDER BY {BLOCK} {_EARLIER_ROWS})"
-
-    # Previous values travel in a struct, which tells a null value from no earlier row.
-    local, summary, carry, combined = {}, {}, {}, {}
-    for name, value in totals.items():
-        local[name] = f"sum({value}) OVER {inside}"
-        summary[name] = f"sum({value})"
-        carry[f"_carried_{name}"] = f"sum({name}) OVER {across}"
-        combined[name] = F.expr(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0)")
-    for name, value in previous.items():
-        local[name] = f"last(named_struct('value', {value})) OVER {inside}"
-        summary[name] = f"max_by(named_struct('value', {value}), struct({ordering}))"
-        carry[f"_carried_{name}"] = f"last({name}) OVER {across}"
-        combined[name] = F.expr(f"coalesce({name}, _carried_{name}).value")
-
+    """Add the sum of each named amount over the key's rows so far, the row itself included."""
+    so_far = _inside_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_blocks = _across_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier_blocks).alias(name) for name in amounts))
     carried = (
-        blocked.groupBy(*keys, BLOCK).agg(*named(**summary)).select(*keys, BLOCK, *named(**carry))
+        _blocks(blocked, keys)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*keys, BLOCK, carry.alias("_carried"))
     )
+    totals = {name: or_zero(name) + or_zero(f"_carried.{name}") for name in amounts}
     return (
-        blocked.select("*", *named(**local))
-        .join(carried, [*keys, BLOCK])
-        .withColumns(combined)
-        .drop(*carry)
+        blocked.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .join(carried, [*keys, BLOCK], "left")
+        .select(*blocked.columns, *aliased(totals))
     )
 
 
-def number_rows(blocked: DataFrame, order: Sequence[str], column: str, start: int = 1) -> DataFrame:
-    """Number all rows consecutively in ``order``, and drop their ``BLOCK`` column."""
-    counted = look_back(blocked, [], order, totals={column: "1"})
-    return counted.withColumn(column, F.expr(f"{column} + {start}")).drop(BLOCK)
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number all rows in ``order`` without gaps, going on from the number ``after``."""
+    stored, row_count = materialize_counted(rows)
+    if row_count <= one_task_rows(rows.sparkSession):
+        numbered = stored.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    else:
+        numbered = add_running_totals(_in_ranges(stored, order), [], order, **{name: F.lit(1)})
+    return numbered.withColumn(name, F.col(name).cast("bigint") + after).drop(BLOCK)
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BLOCK, F.lit(None).cast("int"))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample, so the result is stored for all readers to see alike."""
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+
+
+def _blocks(blocked: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return blocked.where(F.isnotnull(BLOCK)).groupBy(*keys, BLOCK)
+
+
+def _inside_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, BLOCK).orderBy(*order)
+
+
+def _across_blocks(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(BLOCK)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill.cleaning.records import tag_records
-from ticketmill.functions.columns import named, quoted
-from ticketmill.functions.text import hash_of_array
-from ticketmill.operators.dedup import unseen_rows
+from ticketmill.functions.columns import or_zero, sum_if
+from ticketmill.functions.hashes import hash_of_array
+from ticketmill.operators.dedup import first_unseen
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS, Schema
-from ticketmill.session import materialize_measured
+from ticketmill.scratch import materialize_measured
+from ticketmill.session import in_parallel
 from ticketmill.sources.exports import read_exports
 from ticketmill.sources.run_log import Run
-from ticketmill.sources.uploads import fields_by_name, fields_of, split_files
+from ticketmill.sources.uploads import explode_records, split_files
 from ticketmill.sources.warehouse import BRONZE_TABLE, Warehouse
 
 BRONZE_RULES = {"raw_ingestion": "Store each distinct record once, as text, with its lineage"}
@@ -33,19 +35,16 @@ def load_records(warehouse: Warehouse, records: DataFrame, source: str = "raw_ti
     """Append the records that bronze has not seen, and return their number.
 
     ``records`` has the ticket fields, ``source_file``, ``record_no`` and ``delivered_at``. Loading
-    the same records again adds nothing.
+    the same records again adds nothing. ``source`` names them in the rule log.
     """
     with warehouse.log.run("bronze") as run:
-        run.rows_in = records.count()
-        return _append_unseen(warehouse, run, tag_records(records), source)
+        return _load(warehouse, run, records, source)
 
 
 def load_exports(warehouse: Warehouse, path: str) -> int:
     """:func:`load_records` for a CSV export, or a folder of them."""
     with warehouse.log.run("bronze") as run:
-        records = read_exports(warehouse.spark, path)
-        run.rows_in = records.count()
-        return _append_unseen(warehouse, run, tag_records(records), path)
+        return _load(warehouse, run, read_exports(warehouse.spark, path), path)
 
 
 def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_files") -> DataFrame:
@@ -56,66 +55,38 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
     though only the ticket fields are stored.
     """
     upload_log = warehouse.table(UPLOAD_LOG, UPLOAD_OUTCOME)
+    is_refused = F.isnotnull("reason")
     with warehouse.log.run("bronze") as run:
         checked, counts = materialize_measured(
-            _check_files(files),
-            rows_read="coalesce(sum(rows_read), 0)",
-            rows_refused="coalesce(sum(if(reason IS NULL, 0, rows_read)), 0)",
-            files_refused="count(reason)",
+            split_files(files).withColumns({"rows_read": F.size("records"), "reason": _refusal()}),
+            rows_read=or_zero(F.sum("rows_read")),
+            rows_refused=sum_if(is_refused, "rows_read"),
+            files_refused=F.count_if(is_refused),
         )
         run.rows_in, run.rows_dropped = counts["rows_read"], counts["rows_refused"]
         run.details["files_refused"] = counts["files_refused"]
-        _append_unseen(warehouse, run, _tag_uploads(checked.where("reason IS NULL")), source)
-
-        inserted = warehouse.bronze.read_last_write().groupBy(*named(file_name="_source_file"))
-        upload_log.append(
-            checked.join(inserted.count(), "file_name", "left").selectExpr(
-                f"{run.run_id} AS run_id",
-                "file_name",
-                "if(reason IS NULL, 'SUCCESS', 'FAILED') AS status",
-                "reason",
-                "rows_read",
-                "coalesce(count, 0) AS rows_inserted",
-                "if(reason IS NULL, rows_read - coalesce(count, 0), 0) AS rows_skipped",
-            )
-        )
+        run.rows_out = _append_unseen(warehouse, _tag_uploads(checked.where(~is_refused)))
+        _account(run, source)
+
+        outcomes = _outcomes(checked, warehouse.bronze.read_last_write())
+        upload_log.append(outcomes.withColumn("run_id", F.lit(run.run_id)))
     return upload_log.read_last_write()
 
 
-def _check_files(files: DataFrame) -> DataFrame:
-    """Split every file into fields, and give the ``reason`` for refusing it, if there is one."""
-    reason = """CASE
-        WHEN size(absent) > 0 THEN 'Missing columns: ' || array_join(absent, ', ')
-        WHEN exists(records, fields -> size(fields) > size(header))
-        THEN 'A record has more fields than the header' END"""
-    return (
-        split_files(files)
-        .selectExpr(
-            "* EXCEPT (records)",
-            f"transform(records, record -> {fields_of('record')}) AS records",
-            f"array_except(array({quoted(*TICKET_FIELDS)}), header) AS absent",
-        )
-        .selectExpr("* EXCEPT (absent)", "size(records) AS rows_read", f"{reason} AS reason")
+def _load(warehouse: Warehouse, run: Run, records: DataFrame, source: str) -> int:
+    run.rows_in, run.rows_out = in_parallel(
+        warehouse.spark, [records.count, lambda: _append_unseen(warehouse, tag_records(records))]
     )
+    _account(run, source)
+    return run.rows_out
 
 
-def _tag_uploads(files: DataFrame) -> DataFrame:
-    records = files.selectExpr(
-        "file_name", "delivered_at", "header", "posexplode(records) AS (index, fields)"
-    ).selectExpr(
-        *fields_by_name(),
-        "file_name AS source_file",
-        "index + 1L AS record_no",
-        "delivered_at",
-        "filter(zip_with(header, fields, (name, field) -> field),"
-        " (field, at) -> NOT startswith(header[at], '_')) AS business_fields",
-    )
-    return tag_records(records, hash_of_array("business_fields"))
+def _append_unseen(warehouse: Warehouse, tagged: DataFrame) -> int:
+    unseen = first_unseen(tagged, warehouse.bronze.read(), "_row_hash", ARRIVAL_ORDER)
+    return warehouse.bronze.append(unseen).rows_written
 
 
-def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: str) -> int:
-    bronze = warehouse.bronze
-    run.rows_out = bronze.append(unseen_rows(tagged, bronze.read(), "_row_hash", ARRIVAL_ORDER))
+def _account(run: Run, source: str) -> None:
     run.rows_deduped = run.rows_in - run.rows_dropped - run.rows_out
     run.details |= {
         "source": source,
@@ -125,4 +96,32 @@ def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: st
     }
     for rule, description in BRONZE_RULES.items():
         run.applied(rule, description, source, BRONZE_TABLE, run.rows_out)
-    return run.rows_out
+
+
+def _refusal() -> Column:
+    """Why a split file cannot be loaded; null if it can."""
+    absent = F.array_except(F.lit(list(TICKET_FIELDS)), "header")
+    is_overlong = F.exists("records", lambda fields: F.size(fields) > F.size("header"))
+    return F.when(
+        F.size(absent) > 0, F.concat(F.lit("Missing columns: "), F.array_join(absent, ", "))
+    ).when(is_overlong, "A record has more fields than the header")
+
+
+def _tag_uploads(split: DataFrame) -> DataFrame:
+    under_header = F.transform("header", lambda name, at: F.get("fields", at))
+    business_fields = F.filter(under_header, lambda field, at: ~F.get("header", at).startswith("_"))
+    records = explode_records(split).withColumnRenamed("file_name", "source_file")
+    return tag_records(records, hash_of_array(business_fields))
+
+
+def _outcomes(checked: DataFrame, inserted: DataFrame) -> DataFrame:
+    file = ["file_name", "delivered_at"]
+    counts = inserted.groupBy("_source_file", "_ingested_at").count().toDF(*file, "inserted")
+    is_loaded, rows_inserted = F.isnull("reason"), or_zero("inserted")
+    return checked.join(counts, file, "left").withColumns(
+        {
+            "status": F.when(is_loaded, "SUCCESS").otherwise("FAILED"),
+            "rows_inserted": rows_inserted,
+            "rows_skipped": F.when(is_loaded, F.col("rows_read") - rows_inserted).otherwise(0),
+        }
+    )

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from ticketmill.cleaning.changes import deciding_changes, unpack_changes
-from ticketmill.cleaning.tickets import clean_fields
-from ticketmill.functions.text import hash_of_columns
-from ticketmill.plans.silver import stamp_cleaned
-from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS, Schema
+from pyspark.sql import functions as F
+
+from ticketmill.cleaning.changes import DELETE, deciding_changes, unpack_changes
+from ticketmill.cleaning.tickets import Cleaner
+from ticketmill.functions.columns import zoneless
+from ticketmill.functions.hashes import hash_of_columns
+from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS, Schema, pad
+from ticketmill.session import utc_now
 from ticketmill.sources.warehouse import Warehouse
 
+LIVE_SILVER_TABLE = "silver.live_tickets"
+
 _LIVE_TICKET: Schema = CLEAN_TICKET | {
     "change_id": "bigint",
     "changed_at": "timestamp_ntz",
@@ -26,31 +30,31 @@ class LiveSilver:
     older change that comes late can neither undo a newer one nor revive a ticket.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, cleaner: Cleaner):
         self._log = warehouse.log
-        self._table = warehouse.keyed_table("silver.live_tickets", _LIVE_TICKET, ["ticket_id"])
+        self._table = warehouse.keyed_table(LIVE_SILVER_TABLE, _LIVE_TICKET, ["ticket_id"])
+        self._cleaner = cleaner
 
     def start_from(self, silver: DataFrame) -> int:
-        """Begin with these cleaned tickets, forgetting all earlier changes."""
-        unchanged = silver.selectExpr(
-            *CLEAN_TICKET, "NULL AS change_id", "NULL AS changed_at", "false AS _deleted"
-        )
-        return self._table.replace(stamp_cleaned(unchanged))
+        """Begin with these cleaned tickets, forgetting all earlier changes; return their number."""
+        stamps = {"_deleted": F.lit(False), "_cleaned_at": zoneless(utc_now())}
+        return self._table.replace(pad(silver.withColumns(stamps), _LIVE_TICKET)).rows_written
 
-    def merge(self, changes: DataFrame, aliases: DataFrame) -> int:
+    def merge(self, changes: DataFrame) -> int:
         """Apply a batch of changes, and return the number of tickets that it changed."""
+        stamps = {
+            "_row_hash": hash_of_columns(TICKET_FIELDS),
+            "_deleted": F.col("op") == DELETE,
+            "_cleaned_at": zoneless(utc_now()),
+        }
         with self._log.run("change_merge") as run:
+            images = deciding_changes(unpack_changes(changes), self._table.lookup(changes))
+            tickets = self._cleaner.clean(images.withColumns(stamps))
             run.rows_in = changes.count()
-            images = deciding_changes(unpack_changes(changes), self._table.read())
-            tickets = clean_fields(
-                images.withColumn("_row_hash", hash_of_columns(TICKET_FIELDS)), aliases
-            )
-            run.rows_out = self._table.upsert(
-                stamp_cleaned(tickets).selectExpr("*", "op = 'D' AS _deleted")
-            )
+            run.rows_out = self._table.upsert(tickets).rows_written
             run.rows_deduped = run.rows_in - run.rows_out
             return run.rows_out
 
     def read(self) -> DataFrame:
         """The tickets that exist now."""
-        return self._table.read().where("NOT _deleted").drop("_deleted")
+        return self._table.read().where(~F.col("_deleted")).drop("_deleted")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from ticketmill.analytics.gold import GOLD_MODELS, VOLUME_TRENDS, GoldModel
 from ticketmill.functions.columns import zoneless
 from ticketmill.functions.times import week_start_of
 from ticketmill.plans.silver import LATEST_SILVER_TABLE, latest_silver
-from ticketmill.session import in_parallel, materialize, utc_now
+from ticketmill.scratch import materialize
+from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import KeyedTable
 from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
@@ -21,7 +23,7 @@ from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
 def gold_table(warehouse: Warehouse, model: GoldModel) -> KeyedTable:
     """A model's stored table. Each row says when, and for which load or replay, it was computed."""
     stamps = {"_refreshed_at": "timestamp_ntz", "_load_no": "int", "_replayed_on": "date"}
-    return warehouse.keyed_table(model.table, model.schema | stamps, list(model.keys))
+    return warehouse.keyed_table(model.table, model.schema | stamps, model.keys)
 
 
 def rebuild_gold(
@@ -36,14 +38,15 @@ def rebuild_gold(
     with warehouse.log.run("gold") as run:
         silver = warehouse.silver.read()
         if loaded_before:
-            silver = silver.where(f"_ingested_at < {zoneless(loaded_before)}")
-        run.rows_in = silver.count()
+            silver = silver.where(F.col("_ingested_at") < zoneless(loaded_before))
 
         def rebuild(model: GoldModel) -> int:
             rows = _stamp(model.build(silver))
-            return gold_table(warehouse, model).replace(rows, silver_version=0)
+            return gold_table(warehouse, model).replace(rows, silver_version=0).rows_written
 
-        return _refresh_each(warehouse, run, models, rebuild, SILVER_TABLE)
+        rebuilds = [partial(rebuild, model) for model in models]
+        run.rows_in, *written = in_parallel(warehouse.spark, [silver.count, *rebuilds])
+        return _account(run, SILVER_TABLE, models, written)
 
 
 def refresh_changed_groups(
@@ -63,10 +66,10 @@ def refresh_changed_groups(
 
         def refresh(model: GoldModel) -> int:
             table = gold_table(warehouse, model)
-            reflected = table.progress.get("silver_version", 0)
+            reflected = table.facts.get("silver_version", 0)
             if not reflected:
                 rows = _stamp(model.build(tickets), load_no)
-                return table.replace(rows, silver_version=version.number)
+                return table.replace(rows, silver_version=version.number).rows_written
             if reflected == version.number:
                 return 0
             moved = silver.changes_between(silver.version(reflected), version)
@@ -74,7 +77,8 @@ def refresh_changed_groups(
             rows = _stamp(model.build(tickets, only=changed), load_no)
             return _replace_groups(table, changed, rows, silver_version=version.number)
 
-        return _refresh_each(warehouse, run, models, refresh, LATEST_SILVER_TABLE)
+        written = in_parallel(warehouse.spark, [partial(refresh, model) for model in models])
+        return _account(run, LATEST_SILVER_TABLE, models, written)
 
 
 def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -> int:
@@ -83,50 +87,48 @@ def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -
     This picks up late tickets that were loaded by that day. Older weeks stay as they were
     published. Returns the number of rows written.
     """
-    first_week = week_start_of(day - timedelta(days=window_days))
-    end = week_start_of(day) + timedelta(days=7)
+    first_day = week_start_of(day - timedelta(days=window_days))
+    last_day = week_start_of(day) + timedelta(days=6)
     table = gold_table(warehouse, VOLUME_TRENDS)
     with warehouse.log.run("replay") as run:
+        run.details = {"day": day, "first_day": first_day, "last_day": last_day}
         tickets = warehouse.silver.read().where(
-            f"_created_month BETWEEN '{first_week:%Y-%m}' AND '{end:%Y-%m}'"
-            f" AND created_at >= {zoneless(first_week)} AND created_at < {zoneless(end)}"
-            f" AND date(_ingested_at) <= DATE '{day}'"
+            F.col("_created_month").between(f"{first_day:%Y-%m}", f"{last_day:%Y-%m}")
+            & F.col("created_at").cast("date").between(first_day, last_day)
+            & (F.col("_ingested_at").cast("date") <= day)
         )
-        outdated = table.read().where(f"week_start >= '{first_week}' AND week_start < '{end}'")
+        outdated = table.read().where(F.col("week_start").between(first_day, last_day))
         rows = _stamp(VOLUME_TRENDS.build(tickets), replayed_on=day)
         run.rows_out = _replace_groups(table, outdated, rows)
-        run.details = {"day": day, "first_week": first_week}
         return run.rows_out
 
 
-def _replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, **progress: int) -> int:
+def _replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, **facts: int) -> int:
     """Store recomputed rows, and remove those of the groups that got none."""
-    removals = groups.selectExpr(*table.keys, "true AS is_outdated")
+    removals = groups.select(*table.keys, F.lit(True).alias("is_outdated"))
     both = rows.unionByName(removals, allowMissingColumns=True)
-    return table.upsert(both, removing="is_outdated", **progress)
+    return table.upsert(both, removing=F.col("is_outdated"), **facts).rows_written
 
 
-def _stamp(rows: DataFrame, load_no: int | None = None, replayed_on: date | None = None) -> DataFrame:
+def _stamp(
+    rows: DataFrame, load_no: int | None = None, replayed_on: date | None = None
+) -> DataFrame:
     return rows.withColumns(
         {
-            "_refreshed_at": F.expr(zoneless(utc_now())),
+            "_refreshed_at": zoneless(utc_now()),
             "_load_no": F.lit(load_no),
-            "_replayed_on": F.lit(replayed_on and replayed_on.isoformat()),
+            "_replayed_on": F.lit(replayed_on),
         }
     )
 
 
-def _refresh_each(
-    warehouse: Warehouse,
-    run: Run,
-    models: Sequence[GoldModel],
-    refresh: Callable[[GoldModel], int],
-    source: str,
+def _account(
+    run: Run, source: str, models: Sequence[GoldModel], written: Sequence[int]
 ) -> dict[str, int]:
-    written = {}
-    for model, rows in zip(models, in_parallel(warehouse.spark, refresh, models), strict=True):
+    by_table = {}
+    for model, rows in zip(models, written, strict=True):
         run.applied(model.rule, model.description, source, model.table, rows)
-        written[model.table] = rows
-    run.rows_out = sum(written.values())
-    run.details |= written
-    return written
+        by_table[model.table] = rows
+    run.rows_out = sum(written)
+    run.details |= by_table
+    return by_table

@@ -2,34 +2,50 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.analytics.gold import GOLD_MODELS
-from ticketmill.functions.columns import quoted
+from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans.bronze import load_exports, load_records
-from ticketmill.plans.gold import gold_table, rebuild_gold
-from ticketmill.plans.silver import rebuild_silver
+from ticketmill.plans.gold import gold_table, rebuild_gold, refresh_changed_groups
+from ticketmill.plans.silver import (
+    LATEST_SILVER_TABLE,
+    extend_silver,
+    rebuild_silver,
+    upsert_silver,
+)
+from ticketmill.sources.datasets import listed_values
 from ticketmill.sources.tables import Table
 from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 
+# The ways to keep the later layers current: the silver table, its job, and the gold job.
+MODES = {
+    "rebuild": (SILVER_TABLE, rebuild_silver, rebuild_gold),
+    "extend": (SILVER_TABLE, extend_silver, rebuild_gold),
+    "upsert": (LATEST_SILVER_TABLE, upsert_silver, refresh_changed_groups),
+}
+
 
 def refresh(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
-    aliases: DataFrame,
     layer: str | None = None,
+    cleaner: Cleaner | None = None,
 ) -> dict[str, int]:
     """Refresh the warehouse in ``output_folder`` from the CSV exports in ``input_folder``."""
-    return run_layers(Warehouse(spark, output_folder), input_folder, aliases, layer)
+    return run_layers(Warehouse(spark, output_folder), input_folder, layer, cleaner)
 
 
 def run_layers(
-    warehouse: Warehouse, source: str | DataFrame, aliases: DataFrame, layer: str | None = None
+    warehouse: Warehouse,
+    source: str | DataFrame | None,
+    layer: str | None = None,
+    cleaner: Cleaner | None = None,
+    mode: str = "rebuild",
 ) -> dict[str, int]:
     """Run all layers in turn, or one alone, and return the rows written per table.
 
@@ -38,23 +54,30 @@ def run_layers(
 
     Args:
         warehouse: Where the tables and logs are kept.
-        source: A CSV export or a folder of them, or records that were read already.
-        aliases: Submitter spellings and full names.
+        source: For bronze, a CSV export or a folder of them, or records that were read already.
         layer: One of ``LAYERS``, or None for all.
+        cleaner: For silver, the cleaning rules; by default the standard ones.
+        mode: ``rebuild`` cleans all of bronze again. ``extend`` gives the same tables from only
+            the new rows. ``upsert`` lets each ticket's latest export win instead of its first.
     """
+    if mode not in MODES:
+        raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}")
     if layer not in (None, *LAYERS):
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
+    if layer in (None, "bronze") and source is None:
+        raise ValueError("The bronze layer needs a source to load")
     for table in layer_tables(warehouse).values():
         table.create()
 
+    silver_table, silver_job, gold_job = MODES[mode]
     written = {}
     if layer in (None, "bronze"):
         load = load_exports if isinstance(source, str) else load_records
         written[BRONZE_TABLE] = load(warehouse, source)
     if layer in (None, "silver"):
-        written[SILVER_TABLE] = rebuild_silver(warehouse, aliases)
+        written[silver_table] = silver_job(warehouse, cleaner or Cleaner())
     if layer in (None, "gold"):
-        written |= rebuild_gold(warehouse)
+        written |= gold_job(warehouse)
     return written
 
 
@@ -66,8 +89,8 @@ def layer_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 def count_layer_rows(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` that a reader finds in each ``table_name`` at this moment."""
-    counts = (
-        table.read().selectExpr(f"{quoted(name)} AS table_name", "count(*) AS row_count")
-        for name, table in layer_tables(warehouse).items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    tables = layer_tables(warehouse)
+    tally = listed_values(warehouse.spark, "table_name", tables).withColumn("rows", F.lit(0))
+    for name, table in tables.items():
+        tally = tally.union(table.read().select(F.lit(name), F.lit(1)))
+    return tally.groupBy("table_name").agg(F.sum("rows").alias("row_count"))

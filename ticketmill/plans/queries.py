@@ -9,12 +9,14 @@ from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ticketmill.analytics.gold import SLA_PERFORMANCE, VENDOR_PERFORMANCE, VOLUME_TRENDS, GoldModel
-from ticketmill.cleaning.layers import silver_view
+from ticketmill.cleaning.layers import cleaner_for, silver_view
 from ticketmill.cleaning.tickets import ticket_report
-from ticketmill.functions.columns import decimals_as_doubles, zoneless
+from ticketmill.functions.columns import zoneless
+from ticketmill.operators.projections import decimals_as_doubles
 from ticketmill.plans import bronze, gold, silver
 from ticketmill.plans.change_feed import LiveSilver
 from ticketmill.plans.medallion import run_layers
@@ -36,7 +38,7 @@ def bronze_append_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from stored bronze: one repaired, typed and flagged row per real ticket."""
     warehouse = _with_bronze(spark, data_dir)
-    silver.rebuild_silver(warehouse, read_input(spark, data_dir, "submitter_aliases"))
+    silver.rebuild_silver(warehouse, cleaner_for(spark, data_dir))
     return ticket_report(warehouse.silver.read())
 
 
@@ -46,7 +48,7 @@ def sla_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold scorecard of each vendor."""
+    """The gold scorecard of each vendor: workload, speed, cost and breach rate."""
     return _rebuilt_gold(spark, data_dir, VENDOR_PERFORMANCE)
 
 
@@ -57,8 +59,9 @@ def ticket_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after two full refreshes, the second of which finds nothing new."""
-    return _refreshed(spark, data_dir, times=2).log.runs().selectExpr(
-        "row_number() OVER (PARTITION BY stage ORDER BY run_id) AS refresh_no",
+    runs = _refreshed(spark, data_dir, times=2).log.runs()
+    return runs.select(
+        F.row_number().over(Window.partitionBy("stage").orderBy("run_id")).alias("refresh_no"),
         "stage",
         "status",
         "rows_in",
@@ -83,8 +86,8 @@ def table_scan(
     priority: str = "Critical",
 ) -> DataFrame:
     """Store silver divided by month, and look up one period's tickets of one priority."""
-    warehouse = _with_silver(Warehouse.scratch(spark, divide_by_date=True), data_dir)
-    return silver.find_tickets(warehouse.silver, start, end, priority).selectExpr(
+    warehouse = _with_silver(spark, data_dir, divide_by_date=True)
+    return silver.find_tickets(warehouse.silver, start, end, priority).select(
         "_bronze_row_hash",
         "ticket_id",
         "created_at",
@@ -92,7 +95,7 @@ def table_scan(
         "building",
         "status",
         "assigned_to",
-        "double(cost) AS cost",
+        F.col("cost").cast("double"),
         "is_sla_breached",
     )
 
@@ -101,57 +104,56 @@ def silver_incremental(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Silver as it stands after cleaning each load's new bronze rows in turn."""
-    warehouse = Warehouse.scratch(spark)
-    aliases = read_input(spark, data_dir, "submitter_aliases")
+    warehouse, cleaner = Warehouse.scratch(spark), cleaner_for(spark, data_dir)
     for load_no in _load_in_turn(warehouse, data_dir, cuts):
-        silver.extend_silver(warehouse, aliases, load_no)
-    return ticket_report(warehouse.silver.read(), "_load_no AS load_no")
+        silver.extend_silver(warehouse, cleaner, load_no)
+    return ticket_report(warehouse.silver.read(), F.col("_load_no").alias("load_no"))
 
 
 def silver_upsert_latest(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Each ticket's latest export, after upserting the loads in turn."""
-    warehouse = Warehouse.scratch(spark)
-    aliases = read_input(spark, data_dir, "submitter_aliases")
+    warehouse, cleaner = Warehouse.scratch(spark), cleaner_for(spark, data_dir)
     for load_no in _load_in_turn(warehouse, data_dir, cuts):
-        silver.upsert_silver(warehouse, aliases, load_no)
-    tickets = silver.latest_silver(warehouse).read()
-    return ticket_report(tickets, "_load_no AS load_no", "_versions AS versions")
+        silver.upsert_silver(warehouse, cleaner, load_no)
+    return ticket_report(
+        silver.latest_silver(warehouse).read(),
+        F.col("_load_no").alias("load_no"),
+        F.col("_versions").alias("versions"),
+    )
 
 
 def gold_incremental(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """The SLA table, after refreshing all gold tables' changed groups behind each load."""
-    warehouse = Warehouse.scratch(spark)
-    aliases = read_input(spark, data_dir, "submitter_aliases")
+    warehouse, cleaner = Warehouse.scratch(spark), cleaner_for(spark, data_dir)
     for load_no in _load_in_turn(warehouse, data_dir, cuts):
-        silver.upsert_silver(warehouse, aliases, load_no)
+        silver.upsert_silver(warehouse, cleaner, load_no)
         gold.refresh_changed_groups(warehouse, load_no)
-    return _gold_report(warehouse, SLA_PERFORMANCE, "_load_no AS last_load")
+    return _gold_report(warehouse, SLA_PERFORMANCE, F.col("_load_no").alias("last_load"))
 
 
 def late_replay_trends(
     spark: SparkSession, data_dir: str, days: Sequence[date] = REPLAY_DAYS
 ) -> DataFrame:
     """The weekly trends, built before the first of ``days`` and then replayed on each of them."""
-    warehouse = _with_silver(Warehouse.scratch(spark), data_dir)
+    warehouse = _with_silver(spark, data_dir)
     gold.rebuild_gold(warehouse, [VOLUME_TRENDS], loaded_before=days[0])
     for day in days:
         gold.replay_recent_weeks(warehouse, day)
-    return _gold_report(warehouse, VOLUME_TRENDS, "_replayed_on AS replayed_on")
+    return _gold_report(warehouse, VOLUME_TRENDS, F.col("_replayed_on").alias("replayed_on"))
 
 
 def change_merge_silver(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = LOAD_CUTS[:1]
 ) -> DataFrame:
     """Silver after merging the change feed, in batches by the time of receipt."""
-    live = LiveSilver(Warehouse.scratch(spark))
+    live = LiveSilver(Warehouse.scratch(spark), cleaner_for(spark, data_dir))
     live.start_from(silver_view(spark, data_dir))
-    aliases = read_input(spark, data_dir, "submitter_aliases")
     for batch in _cut(read_input(spark, data_dir, "ticket_changes"), "received_at", cuts):
-        live.merge(batch, aliases)
+        live.merge(batch)
     return ticket_report(live.read(), "change_id")
 
 
@@ -161,36 +163,35 @@ def _with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _with_silver(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    silver.store_silver(warehouse, silver_view(warehouse.spark, data_dir))
+def _with_silver(spark: SparkSession, data_dir: str, divide_by_date: bool = False) -> Warehouse:
+    warehouse = Warehouse.scratch(spark, divide_by_date)
+    silver.store_silver(warehouse, silver_view(spark, data_dir))
     return warehouse
 
 
 def _refreshed(spark: SparkSession, data_dir: str, times: int) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    records = read_input(spark, data_dir, "raw_tickets")
-    aliases = read_input(spark, data_dir, "submitter_aliases")
+    warehouse, cleaner = Warehouse.scratch(spark), cleaner_for(spark, data_dir)
     for _ in range(times):
-        run_layers(warehouse, records, aliases)
+        run_layers(warehouse, read_input(spark, data_dir, "raw_tickets"), cleaner=cleaner)
     return warehouse
 
 
 def _rebuilt_gold(spark: SparkSession, data_dir: str, model: GoldModel) -> DataFrame:
-    warehouse = _with_silver(Warehouse.scratch(spark), data_dir)
+    warehouse = _with_silver(spark, data_dir)
     gold.rebuild_gold(warehouse, [model])
     return _gold_report(warehouse, model)
 
 
-def _gold_report(warehouse: Warehouse, model: GoldModel, *stamps: str) -> DataFrame:
+def _gold_report(warehouse: Warehouse, model: GoldModel, *stamps: Column) -> DataFrame:
     stored = gold.gold_table(warehouse, model).read()
-    return decimals_as_doubles(stored.selectExpr(*model.schema, *stamps))
+    return decimals_as_doubles(stored.select(*model.schema, *stamps))
 
 
 def _cut(rows: DataFrame, moment: str, cuts: Sequence[date]) -> Iterator[DataFrame]:
     """All rows, as the consecutive periods before, between and after the cuts."""
-    reached = ["true", *(f"{moment} >= {zoneless(cut)}" for cut in cuts), "false"]
-    for begun, ended in pairwise(reached):
-        yield rows.where(f"{begun} AND NOT {ended}")
+    reached = [F.lit(True), *(F.col(moment) >= zoneless(cut) for cut in cuts), F.lit(False)]
+    for has_begun, has_ended in pairwise(reached):
+        yield rows.where(has_begun & ~has_ended)
 
 
 def _load_in_turn(warehouse: Warehouse, data_dir: str, cuts: Sequence[date]) -> Iterator[int]:

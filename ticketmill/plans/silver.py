@@ -1,24 +1,26 @@
-"""Keeping the stored silver table: by full rebuild, by watermark, or by upsert."""
+"""Keeping the stored silver table: by full rebuild, by watermark, or by upsert.
+
+The two incremental jobs take the bronze rows whose ``_ingested_at`` is past the stored watermark.
+A file stamped earlier than one that was already cleaned needs a rebuild to be picked up.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.cleaning import identity
-from ticketmill.cleaning.tickets import clean_fields, intake_counts, repair_counts, to_silver
-from ticketmill.functions.columns import named, zoneless
-from ticketmill.functions.text import is_blank
+from ticketmill.cleaning.tickets import Cleaner, intake_counts, repair_counts
+from ticketmill.functions.columns import aliased, zoneless
 from ticketmill.functions.times import month_label
 from ticketmill.operators.dedup import last_per_key
 from ticketmill.schemas import ARRIVAL_ORDER, SILVER
-from ticketmill.session import utc_now
+from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
-from ticketmill.sources.tables import KeyedTable, Table
+from ticketmill.sources.tables import KeyedTable, Table, Version
 from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
 # The rules in the order they apply: what each does, and the count that the rule log shows for it.
@@ -43,23 +45,23 @@ SILVER_RULES = {
 LATEST_SILVER_TABLE = "silver.latest_tickets"
 
 
-def rebuild_silver(warehouse: Warehouse, aliases: DataFrame) -> int:
+def rebuild_silver(warehouse: Warehouse, cleaner: Cleaner) -> int:
     """Replace silver with the cleaned rows of stored bronze, and return their number."""
     with warehouse.log.run("silver") as run:
         bronze = warehouse.bronze.read()
-        watermark = _count_intake(run, bronze)
-        tickets = to_silver(bronze, aliases).withColumn("_load_no", F.lit(None))
-        write = partial(warehouse.silver.replace, watermark=watermark)
-        return _store(run, tickets, write, SILVER_TABLE)
+        watermark, tickets = in_parallel(
+            warehouse.spark, [lambda: _count_intake(run, bronze), lambda: cleaner.to_silver(bronze)]
+        )
+        return _account(run, SILVER_TABLE, _store(warehouse.silver.replace, tickets, watermark))
 
 
 def store_silver(warehouse: Warehouse, tickets: DataFrame) -> int:
     """Replace silver with tickets that were cleaned from a bronze kept elsewhere."""
-    return warehouse.silver.replace(stamp_cleaned(tickets).withColumn("_load_no", F.lit(None)))
+    return _store(warehouse.silver.replace, tickets, watermark=None).rows_written
 
 
-def extend_silver(warehouse: Warehouse, aliases: DataFrame, load_no: int | None = None) -> int:
-    """Append the tickets among the bronze rows past silver's watermark, and return their number.
+def extend_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
+    """Append the tickets among the bronze rows past the watermark, and return their number.
 
     The table ends up as a rebuild would leave it: an id that an earlier run kept stays taken, and
     synthetic numbers continue. The watermark is published together with the rows, so a run that
@@ -67,20 +69,20 @@ def extend_silver(warehouse: Warehouse, aliases: DataFrame, load_no: int | None
     """
     silver = warehouse.silver
     with warehouse.log.run("silver") as run:
-        bronze = _past_watermark(warehouse.bronze.read(), silver)
+        bronze, numbered = _still_to_clean(warehouse, silver)
         watermark = _count_intake(run, bronze)
-        if watermark is None:
-            return _account(run, {}, SILVER_TABLE)
-        stored = silver.read()
-        kept = identity.first_of_each_ticket(
-            identity.drop_junk(bronze), taken=stored, start=_next_synthetic_no(stored)
-        )
-        tickets = clean_fields(kept, aliases).withColumn("_load_no", F.lit(load_no))
-        return _store(run, tickets, partial(silver.append, watermark=watermark), SILVER_TABLE)
+        if not run.rows_in:
+            return _account(run, SILVER_TABLE)
+
+        taken = identity.delivered_ids(silver.read())
+        kept = identity.first_of_each_id(identity.drop_junk(bronze), taken=taken)
+        named = identity.rename_blank_ids(kept, identity.number_blank_ids(kept, after=numbered))
+        version = _store(silver.append, cleaner.clean(named), watermark, numbered, load_no)
+        return _account(run, SILVER_TABLE, version)
 
 
 def latest_silver(warehouse: Warehouse) -> KeyedTable:
-    """The variant of silver that holds each ticket's latest export.
+    """The variant of silver that holds each ticket's latest export, and counts its ``_versions``.
 
     ``_is_synthetic`` is part of the key, so that a real id never replaces a synthetic look-alike.
     """
@@ -88,7 +90,7 @@ def latest_silver(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(LATEST_SILVER_TABLE, schema, ["ticket_id", "_is_synthetic"])
 
 
-def upsert_silver(warehouse: Warehouse, aliases: DataFrame, load_no: int | None = None) -> int:
+def upsert_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
     """Merge the bronze rows past the watermark into :func:`latest_silver`.
 
     A ticket's last export replaces its stored row, and every record without an id is a ticket of
@@ -96,26 +98,17 @@ def upsert_silver(warehouse: Warehouse, aliases: DataFrame, load_no: int | None
     """
     silver = latest_silver(warehouse)
     with warehouse.log.run("silver") as run:
-        bronze = _past_watermark(warehouse.bronze.read(), silver)
+        bronze, numbered = _still_to_clean(warehouse, silver)
         watermark = _count_intake(run, bronze)
-        if watermark is None:
-            return _account(run, {}, LATEST_SILVER_TABLE)
-        stored = silver.read()
-        records = identity.with_ticket_key(identity.drop_junk(bronze))
-        nameless = identity.fill_missing_ids(
-            records.where(is_blank("ticket_id")), ARRIVAL_ORDER, _next_synthetic_no(stored)
-        )
-        latest = _latest_exports(records.where(~is_blank("ticket_id")), stored)
-        tickets = clean_fields(latest.unionByName(nameless, allowMissingColumns=True), aliases)
-        tickets = tickets.withColumns(
-            {
-                "_load_no": F.lit(load_no),
-                "_is_synthetic": F.expr("_synthetic_no IS NOT NULL"),
-                "_versions": F.expr("coalesce(_versions, 1)"),
-            }
-        )
-        write = partial(silver.upsert, watermark=watermark)
-        return _store(run, tickets, write, LATEST_SILVER_TABLE)
+        if not run.rows_in:
+            return _account(run, LATEST_SILVER_TABLE)
+
+        records = identity.fill_missing_ids(identity.drop_junk(bronze), ARRIVAL_ORDER, numbered)
+        records = records.withColumn("_is_synthetic", F.isnotnull("_synthetic_no"))
+        latest = last_per_key(records, silver.keys, ARRIVAL_ORDER)
+        tickets = cleaner.clean(latest.join(_count_versions(records, silver), silver.keys))
+        version = _store(silver.upsert, tickets, watermark, numbered, load_no)
+        return _account(run, LATEST_SILVER_TABLE, version)
 
 
 def find_tickets(silver: Table, start: datetime, end: datetime, priority: str) -> DataFrame:
@@ -137,61 +130,62 @@ def find_tickets(silver: Table, start: datetime, end: datetime, priority: str) -
     )
 
 
-def stamp_cleaned(tickets: DataFrame) -> DataFrame:
-    """Add the columns that stored tickets carry: when they were cleaned, and their month."""
-    return tickets.selectExpr(
-        "*",
-        f"{zoneless(utc_now())} AS _cleaned_at",
-        f"{month_label('created_at')} AS _created_month",
-    )
-
-
-def _past_watermark(bronze: DataFrame, silver: Table) -> DataFrame:
-    watermark = silver.progress.get("watermark")
-    if watermark is None:
-        return bronze
-    # The test on the date is implied, but it is the one that lets Spark skip old files.
-    since = zoneless(watermark)
-    return bronze.where(f"_ingest_date >= date({since}) AND _ingested_at > {since}")
-
+def _still_to_clean(warehouse: Warehouse, silver: Table) -> tuple[DataFrame, int]:
+    """The bronze rows past the table's watermark, and the last synthetic number given out."""
+    bronze, facts = warehouse.bronze.read(), silver.facts
+    if facts.get("watermark"):
+        # The test on the date is implied, but it is the one that lets Spark skip old files.
+        since = zoneless(facts["watermark"])
+        is_recent = F.col("_ingest_date") >= since.cast("date")
+        bronze = bronze.where(is_recent & (F.col("_ingested_at") > since))
+    return bronze, facts.get("last_synthetic_no", 0)
 
-def _next_synthetic_no(stored: DataFrame) -> int:
-    return stored.selectExpr("coalesce(max(_synthetic_no), 0) + 1").first()[0]
 
-
-def _latest_exports(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each id's last record, with ``_versions`` counting its records in this and earlier loads."""
-    earlier = stored.where("NOT _is_synthetic").selectExpr("ticket_id", "_versions AS _earlier")
-    return (
-        last_per_key(records, ["ticket_id"], ARRIVAL_ORDER)
-        .join(records.groupBy("ticket_id").agg(*named(_exports="count(*)")), "ticket_id")
-        .join(earlier, "ticket_id", "left")
-        .selectExpr("* EXCEPT (_exports, _earlier)", "_exports + coalesce(_earlier, 0) AS _versions")
-    )
+def _count_versions(records: DataFrame, silver: KeyedTable) -> DataFrame:
+    """For each ticket among the records, how often it was exported in this and earlier loads."""
+    exports = records.select(*silver.keys, F.lit(1).alias("_versions"))
+    earlier = silver.lookup(exports).select(*exports.columns)
+    return exports.union(earlier).groupBy(*silver.keys).agg(F.sum("_versions").alias("_versions"))
 
 
 def _count_intake(run: Run, bronze: DataFrame) -> str | None:
-    """Record what the run takes in, and return its newest load time; None without rows."""
-    intake = bronze.agg(*named(**intake_counts(bronze), newest="string(max(_ingested_at))")).first()
+    """Record what the run takes in, and return the newest load time among it."""
+    newest = F.max("_ingested_at").cast("string").alias("newest")
+    intake = bronze.agg(*aliased(intake_counts(bronze)), newest).first()
     run.rows_in, run.rows_dropped = intake.rows_in, intake.junk_removed
     return intake.newest
 
 
-def _store(run: Run, tickets: DataFrame, write: Callable[[DataFrame], int], target: str) -> int:
-    """Write the tickets, counting their repairs on the way."""
-    repairs = Observation()
-    run.rows_out = write(stamp_cleaned(tickets).observe(repairs, *named(**repair_counts(tickets))))
-    return _account(run, repairs.get if run.rows_out else {}, target)
+def _store(
+    write: Callable[..., Version],
+    tickets: DataFrame,
+    watermark: str | None,
+    numbered: int = 0,
+    load_no: int | None = None,
+) -> Version:
+    """Stamp and write tickets, with the counts of their repairs and where the next run goes on."""
+    stamps = {
+        "_load_no": F.lit(load_no),
+        "_cleaned_at": zoneless(utc_now()),
+        "_created_month": month_label(F.col("created_at")),
+    }
+    return write(
+        tickets.withColumns(stamps),
+        watermark=watermark,
+        last_synthetic_no=F.greatest(F.max("_synthetic_no"), F.lit(numbered)),
+        **repair_counts(tickets),
+    )
 
 
-def _account(run: Run, repairs: dict[str, int], target: str) -> int:
+def _account(run: Run, target: str, written: Version | None = None) -> int:
+    run.rows_out = written.rows_written if written else 0
     run.rows_deduped = run.rows_in - run.rows_dropped - run.rows_out
-    run.details = {count: 0 for _, count in SILVER_RULES.values()} | {
+    counts = (written.facts if written else {}) | {
         "rows_out": run.rows_out,
         "junk_removed": run.rows_dropped,
         "ticket_id_duplicates": run.rows_deduped,
-        **repairs,
     }
     for rule, (description, count) in SILVER_RULES.items():
+        run.details[count] = counts.get(count, 0)
         run.applied(rule, description, BRONZE_TABLE, target, run.details[count])
     return run.rows_out

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named, quoted
+from ticketmill.functions.columns import sum_if
+from ticketmill.functions.numbers import ratio
 from ticketmill.functions.text import fold
-from ticketmill.operators.sampling import uniform_sample
-from ticketmill.profiling.exact import LOAD_MONTH
-from ticketmill.schemas import Schema, business_columns
+from ticketmill.operators.sampling import draw_uniformly
+from ticketmill.profiling.cells import aggregate_columns, count_values, load_month
+from ticketmill.schemas import Schema
+from ticketmill.vocabulary import ALL
 
 # Values that fill a field without saying anything, stripped and in lower case.
 FILLER_VALUES = ("", "n/a", "unknown", "???", "tbd", "error", "-1", "999")
@@ -23,47 +23,49 @@ MONTHLY_SKETCH: Schema = {
     "sketch": "binary",
 }
 
+# The partitions' sketches are merged in this many groups first, so that no task merges them all.
+_SKETCH_GROUPS = 128
+
 
 def profile_sample(table: DataFrame, key: str, size: int = 10_000) -> DataFrame:
     """Each column's null and filler rates, estimated from a repeatable sample by unique ``key``."""
     total_rows = table.count()
-    columns = business_columns(table)
-    sample = uniform_sample(table, key, size, population=total_rows)
-
-    def rates(column: str) -> str:
-        return (
-            f"{total_rows}L AS total_rows, count(*) AS sample_rows,"
-            f" try_divide(100 * count_if({column} IS NULL), count(*)) AS null_pct,"
-            f" try_divide(100 * count_if({column} IN ({quoted(*FILLER_VALUES)})), count(*))"
-            " AS placeholder_pct"
+    sample = draw_uniformly(table, key, size, population=total_rows).drop("position")
+    value, sample_rows = F.col("value"), F.sum("rows")
+    nulls = sum_if(value.isNull(), "rows")
+    fillers = sum_if(fold(value).isin(*FILLER_VALUES), "rows")
+    return (
+        count_values(sample)
+        .groupBy("column_name")
+        .agg(
+            F.lit(total_rows).cast("bigint").alias("total_rows"),
+            sample_rows.alias("sample_rows"),
+            ratio(100 * nulls, sample_rows).alias("null_pct"),
+            ratio(100 * fillers, sample_rows).alias("placeholder_pct"),
         )
-
-    folded = sample.withColumns({column: fold(column) for column in columns})
-    return folded.selectExpr(_per_column(columns, rates)).select(F.inline("columns"))
+    )
 
 
 def sketch_months(bronze: DataFrame, lg_buckets: int = 14) -> DataFrame:
-    """One HyperLogLog sketch per column and month of loads, of at most ``2 ** lg_buckets`` bytes."""
+    """One HyperLogLog sketch per column and month of loads, of at most ``2 ** lg_buckets`` bytes.
 
-    def sketch(column: str) -> str:
-        return f"count({column}) AS filled, hll_sketch_agg({column}, {lg_buckets}) AS sketch"
+    Sketches of further rows can be stored beside the earlier ones, even for the same month.
+    """
 
-    return (
-        bronze.groupBy(F.expr(LOAD_MONTH))
-        .agg(F.expr(_per_column(business_columns(bronze), sketch)))
-        .select("load_month", F.inline("columns"))
-    )
+    def sketch(text: Column) -> dict[str, Column]:
+        return {"filled": F.count(text), "sketch": F.hll_sketch_agg(text, lg_buckets)}
+
+    return aggregate_columns(bronze, sketch, by=[load_month()])
 
 
 def estimate_distinct(sketches: DataFrame) -> DataFrame:
     """Distinct values per column and month, and for ``ALL`` months, from the sketches alone."""
     return (
-        sketches.selectExpr("* EXCEPT (load_month)", "explode(array(load_month, 'ALL')) AS period")
-        .groupBy("column_name", *named(load_month="period"))
+        sketches.withColumn("load_month", F.explode(F.array("load_month", F.lit(ALL))))
+        .groupBy("column_name", "load_month")
         .agg(
-            *named(
-                filled="sum(filled)", distinct_estimate="hll_sketch_estimate(hll_union_agg(sketch))"
-            )
+            F.sum("filled").alias("filled"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
 
@@ -75,20 +77,20 @@ def frequent_values(table: DataFrame, share: float = 0.01) -> DataFrame:
     under half of it is reported.
     """
     # A frequent-items sketch that tracks k values errs by under 3.5 / k of the rows.
-    tracked, reported = round(16 / share), round(2 / share)
+    tracked, reported = F.lit(round(16 / share)), F.lit(round(2 / share))
 
-    def heaviest(column: str) -> str:
-        return f"approx_top_k(string({column}), {reported}, {tracked}) AS top"
+    def sketch(text: Column) -> dict[str, Column]:
+        state = F.call_function("approx_top_k_accumulate", text, tracked)
+        return {"rows": F.count("*"), "sketch": state}
 
+    grouped = table.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    heaviest = F.inline(F.call_function("approx_top_k_estimate", "sketch", reported))
     return (
-        table.selectExpr("count(*) AS total_rows", _per_column(business_columns(table), heaviest))
-        .selectExpr("total_rows", "inline(columns)")
-        .selectExpr("column_name", "inline(top) AS (value, occurrences_estimate)", "total_rows")
-        .where(f"value IS NOT NULL AND occurrences_estimate >= {0.75 * share} * total_rows")
+        aggregate_columns(grouped, sketch, by=[F.col("_group")])
+        .groupBy("column_name")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select("column_name", heaviest.alias("value", "occurrences_estimate"), "total_rows")
+        .where(F.isnotnull("value"))
+        .where(F.col("occurrences_estimate") >= 0.75 * share * F.col("total_rows"))
     )
-
-
-def _per_column(columns: list[str], aggregates: Callable[[str], str]) -> str:
-    """SQL for an array named ``columns``, with each ``column_name`` and its aggregates."""
-    each = (f"struct({quoted(name)} AS column_name, {aggregates(f'`{name}`')})" for name in columns)
-    return f"array({', '.join(each)}) AS columns"

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.cleaning.rules import normalize
-from ticketmill.functions.columns import named, quoted
-from ticketmill.functions.numbers import exact_mean, rounded_percent
+from ticketmill.functions.columns import exact_column, sum_if
+from ticketmill.functions.numbers import exact_mean, ratio, rounded_percent
 from ticketmill.functions.text import fold
-from ticketmill.functions.times import month_label
-from ticketmill.schemas import Schema, business_columns
-from ticketmill.session import materialize
+from ticketmill.operators.dedup import top_per_key
+from ticketmill.profiling.cells import cells, count_values, load_month
+from ticketmill.schemas import Schema
+from ticketmill.scratch import materialize
 
+# The least that a text must hold to contain an email address.
 EMAIL_ADDRESS = r"[A-Za-z0-9._-]@[A-Za-z0-9-]++[.][A-Za-z]{2}"
 
 MONTHLY_PROFILE: Schema = {
@@ -27,30 +29,18 @@ MONTHLY_PROFILE: Schema = {
     "new_values": "bigint",
 }
 
-LOAD_MONTH = f"{month_label('_ingested_at')} AS load_month"
-
-
-def cells(table: DataFrame, *carried: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per cell: ``column_name``, ``value`` as text, and the ``carried`` SQL expressions."""
-    columns = columns or business_columns(table)
-    texts = table.selectExpr(*carried, *(f"string(`{name}`) AS `{name}`" for name in columns))
-    return texts.unpivot(texts.columns[: len(carried)], None, "column_name", "value")
-
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Each column's row, null and distinct counts."""
-    counts = cells(table).groupBy("column_name", "value").agg(*named(rows="count(*)"))
-    nulls = "sum(if(value IS NULL, rows, 0))"
+    rows, nulls = F.sum("rows"), sum_if(F.isnull("value"), "rows")
     return (
-        counts.unionByName(_every_column(table), allowMissingColumns=True)
+        count_values(table)
         .groupBy("column_name")
         .agg(
-            *named(
-                total_rows="sum(rows)",
-                null_count=nulls,
-                null_pct=f"double({rounded_percent(nulls, 'sum(rows)', places=1)})",
-                distinct_count="count(value)",
-            )
+            rows.alias("total_rows"),
+            nulls.alias("null_count"),
+            rounded_percent(nulls, rows, places=1).cast("double").alias("null_pct"),
+            F.count("value").alias("distinct_count"),
         )
     )
 
@@ -63,41 +53,40 @@ def typical_values(
     A column's first ``few + 1`` values in ``order`` serve both cases: if there are not that many,
     they are all of its values.
     """
-    earliest = (
-        cells(table, f"struct({', '.join(order)}) AS arrival")
-        .where("value IS NOT NULL")
+    values = (
+        cells(table, F.struct(*order).alias("arrival"))
+        .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
-        .agg(*named(occurrences="count(*)", arrival="min(arrival)"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY column_name ORDER BY arrival) AS nth")
-        .where(f"nth <= {max(few + 1, examples)}")
+        .agg(F.count("*").alias("occurrences"), F.min("arrival").alias("arrival"))
     )
-    by_frequency = "row_number() OVER (PARTITION BY column_name ORDER BY occurrences DESC, value)"
+    earliest = top_per_key(values, ["column_name"], ["arrival"], max(few + 1, examples), "nth")
+
+    column, has_few = Window.partitionBy("column_name"), F.col("has_few")
+    by_frequency = F.row_number().over(column.orderBy(F.desc("occurrences"), "value"))
     return (
-        earliest.selectExpr("*", f"count(*) OVER (PARTITION BY column_name) <= {few} AS has_few")
-        .selectExpr(
-            "column_name",
-            f"if(has_few, {by_frequency}, nth) AS position",
-            "if(has_few, 'top', 'example') AS kind",
-            "value",
-            "occurrences",
-        )
-        .where(f"position <= if(kind = 'top', {top}, {examples})")
+        earliest.withColumn("has_few", F.count("*").over(column) <= few)
+        .withColumn("position", F.when(has_few, by_frequency).otherwise(F.col("nth")))
+        .where(F.col("position") <= F.when(has_few, top).otherwise(examples))
+        .withColumn("kind", F.when(has_few, "top").otherwise("example"))
+        .select("column_name", "position", "kind", "value", "occurrences")
     )
 
 
 def count_shapes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How the columns' values are written: each digit shown as 9, each run of letters as A."""
-    shape = "translate(regexp_replace(value, '[A-Za-z]+', 'A'), '012345678', '999999999')"
+    shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "A"), "[0-8]", "9")
     shapes = materialize(
-        cells(table, columns=columns)
-        .where("value IS NOT NULL")
-        .groupBy("column_name", *named(shape=shape))
-        .agg(*named(occurrences="count(*)", example="min(value)"))
+        cells(table.select(*map(exact_column, columns)))
+        .where(F.isnotnull("value"))
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("occurrences"), F.min("value").alias("example"))
     )
-    totals = shapes.groupBy("column_name").agg(*named(filled="sum(occurrences)"))
+    totals = shapes.groupBy("column_name").agg(F.sum("occurrences").alias("filled"))
     # There is one total per column.
-    return shapes.join(F.broadcast(totals), "column_name").selectExpr(
-        "column_name", "shape", "occurrences", "occurrences / filled AS share", "example"
+    return (
+        shapes.join(F.broadcast(totals), "column_name")
+        .withColumn("share", F.col("occurrences") / F.col("filled"))
+        .select("column_name", "shape", "occurrences", "share", "example")
     )
 
 
@@ -107,75 +96,60 @@ def tag_columns(table: DataFrame, aliases: DataFrame) -> DataFrame:
     A type needs more than half of the values to pass that type's cleaning rule. A column is
     personal when 1% of its values are known names or hold an email address.
     """
-    values = (
-        cells(table)
-        .groupBy("column_name", "value")
-        .agg(*named(rows="count(value)"))
-        .unionByName(_every_column(table), allowMissingColumns=True)
-    )
-    readings = normalize(values.selectExpr("*", "value AS created_at", "value AS cost")).join(
-        aliases.select("spelling").distinct(), fold("value") == F.col("spelling"), "left"
-    )
+    value, filled = F.col("value"), F.col("filled")
+    readings = normalize(count_values(table).withColumns({"created_at": value, "cost": value}))
     tests = {
-        "filled": "true",
-        "timestamp_values": "created_at IS NOT NULL",
-        "number_values": "cost IS NOT NULL",
-        "name_values": "spelling IS NOT NULL",
-        "email_values": f"contains(value, '@') AND value RLIKE {quoted(EMAIL_ADDRESS)}",
+        "filled": value.isNotNull(),
+        "timestamp_values": F.isnotnull("created_at"),
+        "number_values": F.isnotnull("cost"),
+        "name_values": F.isnotnull("spelling"),
+        "email_values": value.contains("@") & value.rlike(EMAIL_ADDRESS),
     }
-    counts = {name: f"sum(if({test}, rows, 0))" for name, test in tests.items()}
+    type_tag = (
+        F.when(2 * F.col("timestamp_values") > filled, "timestamp")
+        .when(2 * F.col("number_values") > filled, "number")
+        .otherwise("text")
+    )
+    is_personal = (filled > 0) & (100 * F.greatest("name_values", "email_values") >= filled)
+    spellings = aliases.select("spelling").distinct()
     return (
-        readings.groupBy("column_name")
-        .agg(*named(**counts))
-        .selectExpr(
-            "*",
-            """CASE WHEN 2 * timestamp_values > filled THEN 'timestamp'
-                WHEN 2 * number_values > filled THEN 'number' ELSE 'text' END AS type_tag""",
-            "filled > 0 AND 100 * greatest(name_values, email_values) >= filled AS is_personal",
-        )
+        readings.join(spellings, fold(value) == F.col("spelling"), "left")
+        .groupBy("column_name")
+        .agg(*(sum_if(test, "rows").alias(name) for name, test in tests.items()))
+        .withColumns({"type_tag": type_tag, "is_personal": is_personal})
     )
 
 
 def profile_by_month(bronze: DataFrame) -> DataFrame:
     """For each column and month of loads: its null rate, distinct values and never-seen values."""
-    first_month = "min(load_month) OVER (PARTITION BY column_name, value)"
-    null_pct_before = "lag(null_pct) OVER (PARTITION BY column_name ORDER BY load_month)"
+    first_month = F.min("load_month").over(Window.partitionBy("value", "column_name"))
+    by_month = Window.partitionBy("column_name").orderBy("load_month")
     return (
-        cells(bronze, LOAD_MONTH)
+        cells(bronze, load_month())
         .groupBy("column_name", "value", "load_month")
-        .agg(*named(rows="count(*)"))
-        .selectExpr("*", f"load_month = {first_month} AS is_new")
+        .count()
+        .withColumn("is_new", F.isnotnull("value") & (F.col("load_month") == first_month))
         .groupBy("column_name", "load_month")
         .agg(
-            *named(
-                total_rows="sum(rows)",
-                null_pct="100 * sum(if(value IS NULL, rows, 0)) / sum(rows)",
-                distinct_count="count(value)",
-                new_values="count_if(is_new AND value IS NOT NULL)",
-            )
+            F.sum("count").alias("total_rows"),
+            ratio(100 * sum_if(F.isnull("value"), "count"), F.sum("count")).alias("null_pct"),
+            F.count("value").alias("distinct_count"),
+            F.count_if("is_new").alias("new_values"),
         )
-        .selectExpr("*", f"{null_pct_before} AS previous_null_pct")
+        .withColumn("previous_null_pct", F.lag("null_pct").over(by_month))
     )
 
 
 def describe_tickets(silver: DataFrame) -> DataFrame:
     """One row on the size, variety, averages and time span of the cleaned tickets."""
     return silver.agg(
-        *named(
-            total_tickets="count(*)",
-            unique_categories="count(DISTINCT category)",
-            unique_buildings="count(DISTINCT building)",
-            unique_vendors="count(DISTINCT assigned_to)",
-            unique_submitters="count(DISTINCT submitted_by)",
-            avg_cost=exact_mean("cost"),
-            avg_resolution_hours=exact_mean("resolution_hours"),
-            earliest_ticket="min(created_at)",
-            latest_ticket="max(created_at)",
-        )
+        F.count("*").alias("total_tickets"),
+        F.count_distinct("category").alias("unique_categories"),
+        F.count_distinct("building").alias("unique_buildings"),
+        F.count_distinct("assigned_to").alias("unique_vendors"),
+        F.count_distinct("submitted_by").alias("unique_submitters"),
+        exact_mean("cost").alias("avg_cost"),
+        exact_mean("resolution_hours").alias("avg_resolution_hours"),
+        F.min("created_at").alias("earliest_ticket"),
+        F.max("created_at").alias("latest_ticket"),
     )
-
-
-def _every_column(table: DataFrame) -> DataFrame:
-    """A zero count for each column, so that an empty table still gets a row per column."""
-    names = quoted(*business_columns(table))
-    return table.sparkSession.sql(f"SELECT explode(array({names})) AS column_name, 0L AS rows")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.cleaning.layers import bronze_view, silver_view
+from ticketmill.cleaning.layers import bronze_view, silver_facts
 from ticketmill.profiling import approximate, exact, samples
 from ticketmill.schemas import ARRIVAL_ORDER
 from ticketmill.sources.datasets import read_input
@@ -42,7 +42,7 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of statistics on silver, as evidence for designing gold tables."""
-    return exact.describe_tickets(silver_view(spark, data_dir))
+    return exact.describe_tickets(silver_facts(spark, data_dir))
 
 
 def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,46 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.analytics.gold import or_unknown
 from ticketmill.cleaning.rules import normalize
-from ticketmill.operators.sampling import stratified_sample, uniform_sample
-from ticketmill.schemas import business_columns
-
-
-def csv_record(columns: Sequence[str]) -> str:
-    """SQL for one CSV record. Unlike ``to_csv``, it keeps every character, NUL included."""
-    fields = (
-        f"""coalesce('"' || replace(string(`{name}`), '"', '""') || '"', '')""" for name in columns
-    )
-    return f"concat_ws(',', {', '.join(fields)})"
+from ticketmill.functions import csv
+from ticketmill.functions.labels import or_unknown
+from ticketmill.operators.sampling import draw_per_stratum, draw_uniformly
+from ticketmill.schemas import TICKET_FIELDS
 
 
 def review_sample(bronze: DataFrame, size: int = 200, csv_lines: int = 30) -> DataFrame:
     """A uniform sample, whose first ``csv_lines`` rows also come as a ``csv_line``."""
-    columns = business_columns(bronze)
-    return uniform_sample(bronze, "_row_hash", size).selectExpr(
-        "_row_hash",
-        "position",
-        *columns,
-        f"if(position <= {csv_lines}, {csv_record(columns)}, NULL) AS csv_line",
-    )
+    line = F.when(F.col("position") <= csv_lines, csv.join_fields(map(F.col, TICKET_FIELDS)))
+    sample = draw_uniformly(bronze, "_row_hash", size)
+    return sample.select("_row_hash", "position", *TICKET_FIELDS, line.alias("csv_line"))
 
 
 def sample_by_category(bronze: DataFrame, per_category: int = 18) -> DataFrame:
     """The same number of rows from each canonical category, weighted to stand for all of bronze."""
-    labelled = normalize(
-        bronze.selectExpr("_row_hash", "ticket_id", "category", "category AS typed", "description")
-    ).selectExpr("*", f"{or_unknown('category')} AS stratum")
-    return stratified_sample(labelled, "_row_hash", "stratum", per_category).selectExpr(
-        "_row_hash",
-        "stratum",
-        "stratum_rows",
-        "weight",
-        "ticket_id",
-        "typed AS category",
-        "description",
+    as_stored = F.struct("ticket_id", "category", "description").alias("as_stored")
+    labelled = normalize(bronze.select("_row_hash", "category", as_stored)).select(
+        "_row_hash", "as_stored", or_unknown("category").alias("stratum")
     )
+    sample = draw_per_stratum(labelled, "_row_hash", "stratum", per_category)
+    return sample.select("_row_hash", "stratum", "stratum_rows", "weight", "as_stored.*")

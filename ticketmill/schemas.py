@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Schema = dict[str, str]
 
@@ -50,8 +51,7 @@ CLEAN_TICKET: Schema = RAW_TICKET | {
 }
 
 SILVER: Schema = CLEAN_TICKET | {
-    "_ticket_key": "string",
-    "_synthetic_no": "bigint",
+    "_blank_id": "string",
     "_ingested_at": "timestamp_ntz",
     "_load_no": "int",
     "_cleaned_at": "timestamp_ntz",
@@ -119,6 +119,14 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def pad(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The rows with nulls for the schema's columns that they lack."""
+    present = set(rows.columns)
+    return rows.withColumns(
+        {name: F.lit(None).cast(schema[name]) for name in schema if name not in present}
+    )
+
+
 def business_columns(rows: DataFrame) -> list[str]:
     """The columns that hold data; a name that starts with an underscore marks metadata."""
     return [name for name in rows.columns if not name.startswith("_")]

@@ -1,30 +1,30 @@
-"""Session set-up, and the shared folder where jobs keep their intermediate tables."""
+"""Starting a Spark session, and the settings and services that all jobs take from it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from typing import Any, TypeVar
+from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import SparkSession
 
-from ticketmill.functions.columns import named
-
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so fusing operators beyond it only slows them down.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
+# Operators count a sequence or a graph first, and spread it over tasks if it has more rows.
+ONE_TASK_ROWS = "spark.ticketmill.oneTaskRows"
+_DEFAULT_ONE_TASK_ROWS = 50_000
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -36,51 +36,23 @@ def build_session(
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may go without the setting; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketmill-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/ticketmill-{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and return a scan of that copy.
-
-    The copy cuts the lineage, outlives lost executors, and tells the optimizer its true size, so
-    that it is broadcast only when it really is small.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def one_task_rows(spark: SparkSession) -> int:
+    """The session's ``ONE_TASK_ROWS`` setting."""
+    return int(spark.conf.get(ONE_TASK_ROWS, str(_DEFAULT_ONE_TASK_ROWS)))
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also computing the named SQL aggregates during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's file system, reached with the session's own credentials, and the path within it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
 
 

@@ -1,73 +1,118 @@
-"""The help desk's CSV exports: files with a header and the thirteen ticket fields.
-
-A landing folder may record when a file came by putting a stamp before its name, as in
-``20250701T013000.000000__tickets.csv``; the rest of such a name is percent-encoded. A file without
-a stamp counts as delivered at the time of the load.
-"""
+"""The help desk's CSV exports: files of any size, with a header and the thirteen ticket fields."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named, zoneless
+from ticketmill.functions import csv
+from ticketmill.functions.text import empty_as_null
+from ticketmill.operators.projections import fence
+from ticketmill.operators.sequences import BLOCK, add_running_totals
 from ticketmill.schemas import RAW_TICKET, TICKET_FIELDS, ddl
-from ticketmill.session import materialize, utc_now
+from ticketmill.scratch import materialize
+from ticketmill.sources.landing import with_delivery
 
-_STAMPED_NAME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)__(.*)$"
+MAX_WHOLE_FILE_BYTES = 256 * 2**20
 
+_CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
-def landing_name(file_name: str, delivered_at: str) -> str:
-    """SQL for the stamped name under which a file is put into a landing folder."""
-    stamp = f"translate(string({delivered_at}), ' -:', 'T')"
-    return f"concat({stamp}, '__', replace(url_encode({file_name}), '*', '%2A'))"
 
+def read_exports(
+    spark: SparkSession,
+    path: str,
+    loaded_at: datetime | None = None,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Read an export, or a folder of them, as text in which only an empty field is null.
 
-def delivery_of(landed_name: str, loaded_at: datetime | None = None) -> tuple[Column, Column]:
-    """A landed file's own name and its delivery time, from the name in Spark's file metadata."""
-    # Spark reports file names as parts of a URI, where a plus sign stands for itself.
-    name = F.expr(f"url_decode(replace({landed_name}, '+', '%2B'))")
-    stamped = name.rlike(_STAMPED_NAME)
-    own_name = F.when(stamped, F.try_url_decode(F.regexp_extract(name, _STAMPED_NAME, 7)))
-    stamp = F.when(stamped, F.regexp_replace(name, _STAMPED_NAME, "$1-$2-$3 $4:$5:$6"))
-    return (
-        F.coalesce(own_name, name),
-        F.coalesce(stamp.try_cast("timestamp_ntz"), F.expr(zoneless(loaded_at or utc_now()))),
+    Each record gets its ``source_file``, ``record_no`` and ``delivered_at``. A header other than
+    the ticket fields is an error. In a file whose lines end in CRLF, a CRLF within a field is read
+    as a line feed; every other character survives.
+
+    Fields may hold line breaks, so Spark's CSV reader gives each file to one task. A file above
+    ``max_whole_file_bytes`` is instead read by many tasks, which costs shuffles.
+    """
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
+    parsed = spark.read.schema(ddl(RAW_TICKET)).csv(path, **_CSV_OPTIONS)
+    record_no = F.arrow_udf(_count_along_files, "bigint").asNondeterministic()
+    records = parsed.where(~is_large).select(
+        *TICKET_FIELDS,
+        F.col("_metadata.file_name").alias("source_file"),
+        record_no("_metadata.file_path").alias("record_no"),
     )
 
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if not lines.isEmpty():
+        records = records.unionByName(materialize(_parse_records(_join_lines(lines))))
+    return with_delivery(records, "source_file", loaded_at)
 
-def read_exports(
-    spark: SparkSession, path: str, loaded_at: datetime | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Read an export, or a folder of them, as text with ``source_file``, ``record_no`` and
-    ``delivered_at``.
 
-    Only an empty field is null. Pass ``multi_line=False`` if no field holds a line break: Spark
-    can then split a large file between tasks.
+def _count_along_files(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number each file's records from 1, as a task reads its files one after another."""
+    earlier: Counter[str] = Counter()
+    for chunk in paths:
+        numbers = []
+        for run in chunk.value_counts().to_pylist():
+            numbers.append(earlier[run["values"]] + np.arange(1, run["counts"] + 1))
+            earlier[run["values"]] += run["counts"]
+        yield pa.array(np.concatenate(numbers))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each record, the header being record 0.
+
+    A line starts a record if its file has an even number of quotes before it. The pieces in which
+    Spark reads a file serve as the blocks for counting the quotes and the records.
     """
-    parsed = spark.read.schema(ddl(RAW_TICKET)).csv(
-        path, header=True, enforceSchema=False, multiLine=multi_line, escape='"'
+    text = F.col("value")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    is_unquoted = (F.col("quotes_so_far") - quotes) % 2 == 0
+    is_empty = text.isin("", "\r")
+
+    file = ["path", "source_file"]
+    placed = lines.select(
+        text,
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("line"),
     )
-    # CSV scans have no row index, but this id counts up along each piece of a file.
-    records = materialize(
-        parsed.selectExpr(
-            "*",
-            "_metadata.file_name AS _file",
-            "_metadata.file_block_start AS _piece",
-            "monotonically_increasing_id() AS _id",
-        )
+    quoted = add_running_totals(placed, file, ["line"], quotes_so_far=quotes)
+    counted = add_running_totals(
+        quoted.where(~(is_unquoted & is_empty)), file, ["line"], records=is_unquoted.cast("int")
     )
-    source_file, delivered_at = delivery_of("_file", loaded_at)
-    earlier = "sum(_records) OVER (PARTITION BY _file ORDER BY _piece) - _records"
-    pieces = (
-        records.groupBy("_file", "_piece")
-        .agg(*named(_first_id="min(_id)", _records="count(*)"))
-        .withColumns(
-            {"_earlier": F.expr(earlier), "source_file": source_file, "delivered_at": delivered_at}
-        )
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "line", text)))["value"]
+    joined = F.col("text")
+    without_crlf = F.when(joined.endswith("\r"), F.regexp_replace(joined, r"\r(?=\n|\z)", ""))
+    return (
+        counted.groupBy(*file, (F.col("records") - 1).alias("record_no"))
+        .agg(F.array_join(in_order, "\n").alias("text"))
+        .withColumn("text", without_crlf.otherwise(joined))
+    )
+
+
+def _parse_records(records: DataFrame) -> DataFrame:
+    text, fields, is_header = F.col("text"), F.col("fields"), F.col("record_no") == 0
+    problem = F.when(csv.first_record(text) != text, "Broken quoting in ").when(
+        is_header & (fields != F.lit(list(TICKET_FIELDS))), "Unexpected header in "
     )
-    return records.join(materialize(pieces), ["_file", "_piece"]).selectExpr(
-        *TICKET_FIELDS, "source_file", "_earlier + _id - _first_id + 1 AS record_no", "delivered_at"
+    is_record = F.when(problem.isNull(), ~is_header).otherwise(
+        F.raise_error(F.concat(problem, "source_file"))
     )
+    named = (empty_as_null(F.get(fields, at)).alias(name) for at, name in enumerate(TICKET_FIELDS))
+    split = fence(records.withColumn("fields", csv.split_fields(text)))
+    return split.where(is_record).select(*named, "source_file", "record_no")

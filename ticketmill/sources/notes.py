@@ -4,48 +4,53 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from ticketmill.session import hadoop_path
+
 
 class NoteFolder:
-    """A folder of numbered JSON notes on any file system that Spark can reach.
+    """A folder of JSON notes, numbered from 1, on any file system that Spark can reach.
 
     A note appears whole or not at all, and is never changed afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = hadoop_path(spark, path)
+
+    def count(self) -> int:
+        """The number of notes in a folder without gaps, found without listing them all."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, lo=beyond // 2, key=lambda number: not self._has(number))
 
-    def last_number(self) -> int:
-        """The number of the newest note, or 0 if there is none."""
-        sorted_notes = self._files.globStatus(self._path_of(f"{self.path}/[0-9]*.json"))
-        if not sorted_notes:
-            return 0
-        return int(sorted_notes[-1].getPath().getName().removesuffix(".json"))
+    def exists(self) -> bool:
+        """Whether anything was ever written here."""
+        return self._files.exists(self._folder)
 
     def read(self, number: int) -> Any:
         """The content of one note."""
-        stream = self._files.open(self._note(number))
-        try:
+        with closing(self._files.open(self._note(number))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write(self, number: int, content: Any) -> None:
         """Add a note. A taken number means that a second writer is at work, and is an error."""
-        draft = self._path_of(f"{self.path}/_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
-        try:
+        draft = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
             stream.write(json.dumps(content, default=str).encode())
-        finally:
-            stream.close()
-        note = self._note(number)
-        if self._files.exists(note) or not self._files.rename(draft, note):
+        if self._has(number) or not self._files.rename(draft, self._note(number)):
             raise FileExistsError(f"Another writer has added note {number} to {self.path}")
 
-    def _note(self, number: int):
-        return self._path_of(f"{self.path}/{number:012d}.json")
+    def _has(self, number: int) -> bool:
+        return self._files.exists(self._note(number))
+
+    def _note(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:012d}.json")

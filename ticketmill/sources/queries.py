@@ -13,7 +13,7 @@ from ticketmill.sources.uploads import infer_column_types, track_header_drift
 def preview_rows(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The first records in the order they arrived."""
     first = first_rows(read_input(spark, data_dir, "raw_tickets"), DELIVERY_ORDER, size)
-    return first.selectExpr("position", "source_file", "record_no", *TICKET_FIELDS)
+    return first.select("position", "source_file", "record_no", *TICKET_FIELDS)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

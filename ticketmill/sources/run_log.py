@@ -74,7 +74,7 @@ class RunLog:
 
     def last_run_id(self) -> int:
         """The id of the newest run, or 0 before the first."""
-        return self._started.last_number()
+        return self._started.count()
 
     def runs(self) -> DataFrame:
         """One row per run, in its current state."""
@@ -88,7 +88,7 @@ class RunLog:
         return entries.selectExpr("inline(rules)")
 
     def _read(self, notes: NoteFolder, schema: Schema) -> DataFrame:
-        if not notes.last_number():
+        if not notes.exists():
             return empty_table(self._spark, schema)
         return self._spark.read.schema(ddl(schema)).json(notes.path)
 

@@ -1,21 +1,21 @@
 """Parquet tables that readers never see half written.
 
 Every write goes to a new folder. Only when it has succeeded does a numbered note name the folders
-that now make up the table. The note also holds the writing job's progress, such as a watermark, so
-that data and progress move together. No file is ever changed or removed.
+that now make up the table. The note also holds facts that the writing job wants to remember, such
+as its watermark, so that data and progress move together. No file is ever changed or removed.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import aliased, exact_column, is_true, or_zero
 from ticketmill.schemas import Schema, conform, ddl
 from ticketmill.sources.datasets import empty_table
 from ticketmill.sources.notes import NoteFolder
@@ -23,25 +23,30 @@ from ticketmill.sources.notes import NoteFolder
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one write, whose own folder comes last."""
+    """A table's layout, and what it consists of after one write.
 
+    ``written`` holds that write's own folder, unless it had nothing to store.
+    """
+
+    schema: Schema
+    partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
     number: int = 0
-    action: str = "none"
+    action: str = "create"
+    rows_written: int = 0
+    written: Sequence[str] = ()
     folders: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    schema: Schema = field(default_factory=dict)
-    progress: dict[str, Any] = field(default_factory=dict)
+    facts: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
     """A table that one writer appends to or replaces.
 
-    Each write returns its row count. Its keyword arguments update the table's ``progress``.
-    ``partition_by`` applies to a new table; an existing one keeps its layout.
+    A write's keyword arguments update the table's ``facts``. Each is a JSON value, or an aggregate
+    to compute over the rows as they are written. ``partition_by`` applies to a new table; an
+    existing one keeps its layout.
     """
 
-    _ROWS_KEPT = "count(*)"
-
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
     ):
@@ -49,18 +54,18 @@ class Table:
         self.path = path
         self.schema = schema
         self._stored_schema = schema
-        self._blank = Version(partition_by=tuple(partition_by))
+        self._unwritten = Version(schema, partition_by)
         self._notes = NoteFolder(spark, f"{path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Number 0 is the table before it existed."""
-        number = self._notes.last_number() if number is None else number
-        return Version(**self._notes.read(number)) if number else self._blank
+        number = self._notes.count() if number is None else number
+        return Version(**self._notes.read(number)) if number else self._unwritten
 
     @property
-    def progress(self) -> dict[str, Any]:
+    def facts(self) -> dict[str, Any]:
         """What the table's writers have recorded along with their rows."""
-        return self.version().progress
+        return self.version().facts
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows. Later writes do not change the returned DataFrame."""
@@ -68,23 +73,22 @@ class Table:
 
     def read_last_write(self) -> DataFrame:
         """The rows that the newest write stored."""
-        return self._scan(self.version().folders[-1:])
+        return self._scan(self.version().written)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        current = self.version()
-        if not current.number:
-            self._publish(current, "create", [], {})
+        if not self._notes.count():
+            self._publish(replace(self._unwritten, number=1))
 
-    def append(self, rows: DataFrame, **progress: Any) -> int:
+    def append(self, rows: DataFrame, **facts: Any) -> Version:
         """Add rows to the table."""
-        return self._write(rows, "append", progress)
+        return self._write(rows, "append", facts)
 
-    def replace(self, rows: DataFrame, **progress: Any) -> int:
+    def replace(self, rows: DataFrame, **facts: Any) -> Version:
         """Replace all rows. The old ones stay readable if the write fails."""
-        return self._write(rows, "replace", progress)
+        return self._write(rows, "replace", facts)
 
-    def compact(self) -> int:
+    def compact(self) -> Version:
         """Rewrite the table as one folder with the same rows."""
         return self._write(self.read().hint("rebalance"), "compact", {})
 
@@ -95,47 +99,59 @@ class Table:
             self.spark.read.schema(ddl(self._stored_schema | {"_write": "string"}))
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{folder}" for folder in folders))
-            .drop("_write")
+            .select(*map(exact_column, self._stored_schema))
         )
 
-    def _write(self, rows: DataFrame, action: str, progress: dict[str, Any]) -> int:
+    def _write(self, rows: DataFrame, action: str, facts: dict[str, Any]) -> Version:
         current = self.version()
-        folder = f"_write={current.number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        stored = self._as_stored(rows, current.number + 1)
+        number = current.number + 1
+        folder = f"_write={number:06d}-{uuid.uuid4().hex[:12]}"
+        rows, is_live = self._prepare(rows, number)
         if current.partition_by:
             # Gives each partition few files, while adaptive execution splits the large ones.
-            stored = stored.hint("rebalance", *current.partition_by)
-        written = Observation()
-        stored.observe(written, *named(rows=self._ROWS_KEPT)).write.parquet(
+            rows = rows.hint("rebalance", *current.partition_by)
+
+        # Observed in the writing stage itself, where Spark counts a repeated task only once.
+        observation = Observation()
+        aggregates = {name: fact for name, fact in facts.items() if isinstance(fact, Column)}
+        aggregates |= {"_stored": F.count("*"), "_live": F.count_if(is_live)}
+        conform(rows.observe(observation, *aliased(aggregates)), self._stored_schema).write.parquet(
             f"{self.path}/{folder}", partitionBy=list(current.partition_by)
         )
+
+        measured = observation.get
+        written, rows_written = [folder] if measured.pop("_stored") else [], measured.pop("_live")
         kept = [] if action in ("replace", "compact") else current.folders
-        self._publish(current, action, [*kept, folder], progress)
-        return written.get["rows"]
+        return self._publish(
+            replace(
+                current,
+                schema=self.schema,
+                number=number,
+                action=action,
+                rows_written=rows_written,
+                written=written,
+                folders=[*kept, *written],
+                facts=current.facts | facts | measured,
+            )
+        )
 
-    def _as_stored(self, rows: DataFrame, version_no: int) -> DataFrame:
-        return conform(rows, self.schema)
+    def _prepare(self, rows: DataFrame, number: int) -> tuple[DataFrame, Column]:
+        """The rows to store as version ``number``, and which of them readers will see."""
+        return rows, F.lit(True)
 
-    def _publish(
-        self, current: Version, action: str, folders: Sequence[str], progress: dict[str, Any]
-    ) -> None:
-        number = current.number + 1
-        version = Version(
-            number, action, folders, current.partition_by, self.schema, current.progress | progress
-        )
-        self._notes.write(number, asdict(version))
+    def _publish(self, version: Version) -> Version:
+        self._notes.write(version.number, asdict(version))
+        return version
 
 
 class KeyedTable(Table):
     """A table whose rows can be replaced by key, at a cost that follows the size of the change.
 
-    An upsert only adds its own rows, and reading hides the older rows of the same keys. A key may
-    have several rows, which are then replaced together. Keys must not be null. After ``max_writes``
+    An upsert only appends its own rows, and reading shows each key's newest ones. A key may have
+    several rows, which are then replaced together. Keys must not be null. After ``max_writes``
     writes the table is compacted, which keeps reading cheap.
     """
 
-    _ROWS_KEPT = "count_if(NOT _removed)"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -148,6 +164,7 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self._max_writes = max_writes
         self._stored_schema = schema | {"_version": "bigint", "_removed": "boolean"}
+        self._unwritten = Version(schema, keys=self.keys)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The newest rows of every key that was not removed."""
@@ -155,43 +172,59 @@ class KeyedTable(Table):
         rows = self._scan(folders)
         if len(folders) > 1:
             rewritten = self._scan(folders[1:]).groupBy(*self.keys)
-            newest = rewritten.agg(*named(_newest="max(_version)")).alias("newer")
-            same_key = " AND ".join(f"older.`{key}` = newer.`{key}`" for key in self.keys)
-            outdated = F.expr(f"{same_key} AND _version < _newest")
-            rows = rows.alias("older").join(newest, outdated, "left_anti")
-        return _live(rows)
+            rows = rows.join(rewritten.agg(F.max("_version").alias("_newest")), self.keys, "left")
+            rows = rows.where(F.col("_version") >= or_zero("_newest"))
+        return self._live(rows)
+
+    def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows with the same key as a ``wanted`` row. For few keys, no other row is moved."""
+        folders = (version or self.version()).folders
+        keys = wanted.select(*self.keys).distinct()
+        rows = self._scan(folders).join(keys, self.keys, "left_semi")
+        if len(folders) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
+        return self._live(rows)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the newest write stored."""
-        return _live(super().read_last_write())
+        return self._live(super().read_last_write())
 
-    def upsert(self, rows: DataFrame, removing: str = "false", **progress: Any) -> int:
-        """Make ``rows`` the only rows of their keys, and return how many were kept.
+    def upsert(self, rows: DataFrame, removing: Column | None = None, **facts: Any) -> Version:
+        """Make ``rows`` the only rows of their keys.
 
-        A row that meets the SQL condition ``removing`` ousts its key's older rows like any other,
-        but is not kept itself.
+        A row that meets the condition ``removing`` ousts its key's older rows like any other, but
+        is not kept itself.
         """
         if len(self.version().folders) >= self._max_writes:
             self.compact()
-        marked = rows.selectExpr(*self.schema, f"({removing}) IS TRUE AS _removed")
-        return self._write(marked, "upsert", progress)
+        if removing is not None:
+            rows = rows.withColumn("_removed", is_true(removing))
+        return self._write(rows, "upsert", facts)
 
     def changes_between(self, earlier: Version, later: Version) -> DataFrame:
         """Every row that entered or left the table after one version and up to another."""
         steps = [self.version(number) for number in range(earlier.number + 1, later.number + 1)]
-        writes = [step for step in steps if step.action not in ("create", "compact")]
-        written = self._scan([step.folders[-1] for step in writes])
-        departed = self.read(earlier)
-        if all(step.action != "replace" for step in writes):
-            departed = departed.join(written, self.keys, "left_semi")
-        return departed.unionByName(_live(written))
-
-    def _as_stored(self, rows: DataFrame, version_no: int) -> DataFrame:
-        marks = {"_version": F.lit(version_no)}
-        if "_removed" not in rows.columns:
-            marks["_removed"] = F.lit(False)
-        return conform(rows.withColumns(marks), self._stored_schema)
-
-
-def _live(stored: DataFrame) -> DataFrame:
-    return stored.where("NOT _removed").drop("_version", "_removed")
+        if any(step.action == "replace" for step in steps):
+            return self.read(earlier).unionByName(self.read(later))
+        written = self._scan(
+            [folder for step in steps if step.action != "compact" for folder in step.written]
+        )
+        return self.lookup(written, earlier).unionByName(self._live(written))
+
+    def _prepare(self, rows: DataFrame, number: int) -> tuple[DataFrame, Column]:
+        removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False)
+        return rows.withColumns({"_version": F.lit(number), "_removed": removed}), ~removed
+
+    def _live(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("_removed")).select(*self.schema)
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing table, with the columns and keys that its last writer gave it."""
+    version = Table(spark, path, {}).version()
+    if not version.number:
+        raise FileNotFoundError(f"There is no table at {path}")
+    if version.keys:
+        return KeyedTable(spark, path, version.schema, version.keys)
+    return Table(spark, path, version.schema)

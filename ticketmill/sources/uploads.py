@@ -1,8 +1,7 @@
 """Small CSV files uploaded by sites, whose headers differ from file to file.
 
-Spark's CSV reader applies one schema to all files and cannot tell a short record from one that ends
-in empty fields. So uploads are kept as one row per file (``file_name``, ``delivered_at`` and
-``content``) and split by built-in functions, which needs no shuffle.
+Spark's CSV reader applies one schema to all files. So uploads are kept as one row per file
+(``file_name``, ``delivered_at`` and ``content``) and split by built-in functions, with no shuffle.
 """
 
 from __future__ import annotations
@@ -10,82 +9,64 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named, quoted
+from ticketmill.functions import csv
 from ticketmill.functions.labels import without_null_token
 from ticketmill.functions.numbers import NUMERAL
+from ticketmill.functions.text import empty_as_null
 from ticketmill.schemas import TICKET_FIELDS
-from ticketmill.sources.exports import delivery_of
-
-# A file's content without its byte-order mark, and the patterns of one field and one record.
-_TEXT = "if(startswith(content, '\ufeff'), substr(content, 2), content)"
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+from ticketmill.sources.datasets import listed_values
+from ticketmill.sources.landing import with_delivery
 
 
 def read_uploads(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> DataFrame:
     """One row per non-empty file of a landing folder."""
-    file_name, delivered_at = delivery_of("_metadata.file_name", loaded_at)
-    return spark.read.text(folder, wholetext=True).select(
-        file_name.alias("file_name"),
-        delivered_at.alias("delivered_at"),
-        F.col("value").alias("content"),
+    files = spark.read.text(folder, wholetext=True).select(
+        "_metadata.file_name", F.col("value").alias("content")
     )
-
-
-def fields_of(record: str) -> str:
-    """SQL for the unquoted fields of one CSV record's text."""
-    written = f"regexp_extract_all(',' || {record}, {quoted(f',({_FIELD})')}, 1)"
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform({written}, field -> if(field LIKE '"%"', {unquoted}, field))"""
+    return with_delivery(files, "file_name", loaded_at)
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``header`` names and the texts of its ``records``."""
-    lines = f"regexp_extract_all({_TEXT}, {quoted(_RECORD)}, 0) AS lines"
-    return files.selectExpr("file_name", "delivered_at", lines).selectExpr(
+    """Replace each file's ``content`` by its ``header`` and ``records``, as arrays of fields."""
+    lines = F.transform(csv.split_records(F.col("content")), csv.split_fields)
+    return files.select("file_name", "delivered_at", lines.alias("lines")).select(
         "file_name",
         "delivered_at",
-        f"coalesce({fields_of('get(lines, 0)')}, array()) AS header",
-        "slice(lines, 2, size(lines)) AS records",
+        F.coalesce(F.get("lines", 0), F.array()).alias("header"),
+        F.slice("lines", 2, F.size("lines")).alias("records"),
     )
 
 
-def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record, with its file's ``header``, its ``record_no`` and its ``fields``.
+def explode_records(split: DataFrame, names: Sequence[str] = TICKET_FIELDS) -> DataFrame:
+    """One row per record of :func:`split_files`, with its ``record_no`` and its ``fields``.
 
-    With ``keep_empty_files``, a file without records gives one row with a null ``record_no``.
+    The fields under the header ``names`` become columns too, null where empty or absent.
     """
-    records = (
-        split_files(files)
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (index, record)")
-        .selectExpr(
-            "* EXCEPT (index, record)",
-            "index + 1L AS record_no",
-            f"{fields_of('record')} AS fields",
-        )
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name))
+    by_name = (
+        empty_as_null(F.get("fields", F.col("places")[at].cast("int") - 1)).alias(name)
+        for at, name in enumerate(names)
+    )
+    return (
+        split.withColumn("places", places)
+        .select("*", F.posexplode_outer("records").alias("index", "fields"))
+        .where(F.isnotnull("index"))
+        .select("*", (F.col("index").cast("bigint") + 1).alias("record_no"), *by_name)
+        .drop("records", "places", "index")
     )
-    return records if keep_empty_files else records.where("record_no IS NOT NULL")
-
-
-def fields_by_name(columns: Sequence[str] = TICKET_FIELDS) -> list[str]:
-    """SQL that picks columns from :func:`split_records`; null where empty or absent."""
-    return [
-        f"nullif(get(fields, int(array_position(header, {quoted(name)})) - 1), '') AS `{name}`"
-        for name in columns
-    ]
 
 
 def ticket_records(files: DataFrame) -> DataFrame:
     """Every record's ticket fields as text, and whether its field count differs from its header."""
-    return split_records(files).selectExpr(
+    return explode_records(split_files(files)).select(
         "file_name",
         "record_no",
-        "delivered_at AS ingested_at",
-        *fields_by_name(),
-        "size(fields) <> size(header) AS is_ragged",
+        F.col("delivered_at").alias("ingested_at"),
+        *TICKET_FIELDS,
+        (F.size("fields") != F.size("header")).alias("is_ragged"),
     )
 
 
@@ -95,47 +76,57 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     Null tokens such as ``N/A`` count as missing. The types are tried in the order bigint, double,
     boolean and string.
     """
-    cells = (
-        split_records(files, keep_empty_files=True)
-        .selectExpr("file_name", "record_no", "arrays_zip(header, coalesce(fields, array())) AS row")
-        .selectExpr("file_name", "record_no", "posexplode_outer(row) AS (index, cell)")
-        .where("cell.header IS NOT NULL")
-        .select(
-            "file_name",
-            "record_no",
-            *named(position="index + 1", column_name="cell.header"),
-            without_null_token(F.expr("cell.`1`")).alias("value"),
-        )
-        .selectExpr("*", f"if(value RLIKE r'^ *{NUMERAL} *\\z', double(value), NULL) AS number")
+    inferred_type = (
+        F.when(F.size("values") == 0, "string")
+        .when(F.forall("values", _is_integer), "bigint")
+        .when(F.forall("values", _is_finite_number), "double")
+        .when(F.forall("values", lambda value: value.rlike(r"^(?i:true|false)\z")), "boolean")
+        .otherwise("string")
     )
-    is_integer = r"value RLIKE r'^ *[+-]?\d+ *\z' AND try_cast(value AS BIGINT) IS NOT NULL"
-    inferred_type = f"""CASE count(value)
-        WHEN 0 THEN 'string'
-        WHEN count_if({is_integer}) THEN 'bigint'
-        WHEN count_if(abs(number) < double('inf')) THEN 'double'
-        WHEN count_if(value RLIKE r'^(?i:true|false)\\z') THEN 'boolean'
-        ELSE 'string' END"""
+    is_numeric = F.col("inferred_type").isin("bigint", "double")
+    max_number = F.when(is_numeric, F.array_max(F.col("values").cast("array<double>")))
     return (
-        cells.groupBy("file_name", "position", "column_name")
-        .agg(
-            *named(
-                inferred_type=inferred_type,
-                null_count="count(record_no) - count(value)",
-                value_count="count(value)",
-                max_number="max(number)",
-            )
-        )
-        .withColumn(
-            "max_number", F.expr("if(inferred_type IN ('bigint', 'double'), max_number, NULL)")
+        split_files(files)
+        .select("file_name", F.posexplode_outer(_by_column()).alias("index", "column"))
+        .where(F.isnotnull("index"))
+        .select("file_name", (F.col("index") + 1).alias("position"), "column.*")
+        .withColumn("values", F.array_compact("cells"))
+        .withColumn("inferred_type", inferred_type)
+        .select(
+            "file_name",
+            "position",
+            "column_name",
+            "inferred_type",
+            (F.size("cells") - F.size("values")).cast("bigint").alias("null_count"),
+            F.size("values").cast("bigint").alias("value_count"),
+            max_number.alias("max_number"),
         )
     )
 
 
+def _by_column() -> Column:
+    """A split file's columns, each as its ``column_name`` and its ``cells``."""
+
+    def column(name: Column, index: Column) -> Column:
+        cells = F.transform("records", lambda fields: without_null_token(F.get(fields, index)))
+        return F.struct(name.alias("column_name"), cells.alias("cells"))
+
+    return F.transform("header", column)
+
+
+def _is_integer(value: Column) -> Column:
+    return value.rlike(r"^ *[+-]?\d+ *\z") & value.try_cast("bigint").isNotNull()
+
+
+def _is_finite_number(value: Column) -> Column:
+    return value.rlike(rf"^ *{NUMERAL} *\z") & (F.abs(value.try_cast("double")) < float("inf"))
+
+
 def typed_records(files: DataFrame, file_name: str) -> DataFrame:
     """One file's records under its own header, each column in its inferred type."""
     chosen = files.where(F.col("file_name") == file_name)
-    columns = infer_column_types(chosen).orderBy("position").collect()
-    return split_records(chosen).select(
+    columns = sorted(infer_column_types(chosen).collect(), key=lambda column: column.position)
+    return explode_records(split_files(chosen), names=()).select(
         *(
             without_null_token(F.get("fields", column.position - 1))
             .cast(column.inferred_type)
@@ -146,35 +137,34 @@ def typed_records(files: DataFrame, file_name: str) -> DataFrame:
 
 
 def track_header_drift(files: DataFrame, expected: Sequence[str] = TICKET_FIELDS) -> DataFrame:
-    """For every expected or encountered column name, which files have it and since when.
-
-    Only the first record of each file is parsed.
-    """
-    header = fields_of(f"regexp_extract({_TEXT}, {quoted(_RECORD)}, 0)")
-    sightings = files.selectExpr(
-        "file_name", "delivered_at", f"explode(array_except({header}, array(''))) AS column_name"
+    """For every expected or encountered column name, which files have it and since when."""
+    header = csv.split_fields(csv.first_record(F.col("content")))
+    sightings = files.select(
+        F.struct("delivered_at", "file_name").alias("file"),
+        F.explode(F.array_except(header, F.lit([""]))).alias("column_name"),
+    )
+    never_seen = listed_values(files.sparkSession, "column_name", expected)
+    drift = (
+        F.when(~F.col("column_name").isin(*expected), "added")
+        .when(F.col("files_without") > 0, "missing")
+        .otherwise("stable")
     )
-    never_seen = files.sparkSession.sql(f"SELECT explode(array({quoted(*expected)})) AS column_name")
-    drift = f"""CASE WHEN column_name NOT IN ({quoted(*expected)}) THEN 'added'
-        WHEN files_with < files THEN 'missing' ELSE 'stable' END"""
     return (
         sightings.unionByName(never_seen, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            *named(
-                files_with="count(file_name)",
-                first="min(struct(delivered_at, file_name)) FILTER (WHERE file_name IS NOT NULL)",
-                last_seen="max(delivered_at)",
-            )
+            F.count("file").alias("files_with"),
+            F.min("file").alias("first"),
+            F.max("file.delivered_at").alias("last_seen"),
         )
-        .withColumn("files", files.selectExpr("count(*)").scalar())
-        .selectExpr(
+        .withColumn("files_without", files.agg(F.count("*")).scalar() - F.col("files_with"))
+        .select(
             "column_name",
-            f"{drift} AS drift",
+            drift.alias("drift"),
             "files_with",
-            "files - files_with AS files_without",
-            "first.delivered_at AS first_seen",
+            "files_without",
+            F.col("first.delivered_at").alias("first_seen"),
             "last_seen",
-            "first.file_name AS first_file",
+            F.col("first.file_name").alias("first_file"),
         )
     )

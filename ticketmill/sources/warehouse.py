@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.schemas import BRONZE, SILVER, Schema
-from ticketmill.session import scratch_folder
+from ticketmill.scratch import scratch_folder
 from ticketmill.sources.run_log import RunLog
-from ticketmill.sources.tables import KeyedTable, Table
+from ticketmill.sources.tables import KeyedTable, Table, open_table
 
 BRONZE_TABLE = "bronze.raw_tickets"
 SILVER_TABLE = "silver.tickets"
@@ -33,7 +33,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, divide_by_date: bool = False) -> Warehouse:
-        """A new, empty warehouse in the session's shared folder."""
+        """A new, empty warehouse in the shared folder, which lasts until Spark exits."""
         return cls(spark, scratch_folder(spark, "warehouse"), divide_by_date=divide_by_date)
 
     def path(self, name: str) -> str:
@@ -48,6 +48,10 @@ class Warehouse:
         """A table to upsert into."""
         return KeyedTable(self.spark, self.path(name), schema, keys)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that a job has stored here."""
+        return open_table(self.spark, self.path(name)).read()
+
     @cached_property
     def bronze(self) -> Table:
         """Every distinct record as it was delivered."""

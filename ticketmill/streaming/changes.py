@@ -3,19 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from ticketmill.cleaning.changes import CHANGE_ORDER, deciding_changes, unpack_changes
+from pyspark.sql import functions as F
+
+from ticketmill.cleaning.changes import (
+    CHANGE_ORDER,
+    DELETE,
+    INSERT,
+    deciding_changes,
+    unpack_changes,
+)
 from ticketmill.cleaning.rules import derive_metrics, normalize
-from ticketmill.functions.columns import named, zoneless
+from ticketmill.functions.columns import is_true, zoneless
+from ticketmill.functions.times import add_seconds
 from ticketmill.operators.joins import attach_group_facts
-from ticketmill.schemas import Schema
-from ticketmill.session import materialize
+from ticketmill.schemas import Schema, ddl
+from ticketmill.scratch import materialize
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.streaming.job import StreamJob, awaits
 from ticketmill.streaming.totals import add_to_totals
 
 _CHANGE: Schema = {"ticket_id": "string", "changed_at": "timestamp_ntz", "change_id": "bigint"}
 
+_LOAD: Schema = {
+    "open_tickets": "bigint",
+    "open_critical": "bigint",
+    "resolved_tickets": "bigint",
+    "total_cost": "decimal(28,2)",
+}
+_VENDOR_LOAD: Schema = {"assigned_to": "string"} | _LOAD
+_TICKET_LOAD: Schema = _CHANGE | dict.fromkeys(["load", "old_load"], f"struct<{ddl(_VENDOR_LOAD)}>")
+
+_EVENT: Schema = _CHANGE | {"starts": "boolean", "stops": "boolean", "sla_hours": "int"}
+_CLOCK: Schema = {
+    "ticket_id": "string",
+    "opened_at": "timestamp_ntz",
+    "deadline": "timestamp_ntz",
+    "stopped_at": "timestamp_ntz",
+}
+
 
 class WorkloadStream(StreamJob):
     """Keeps the ``vendors`` table: each vendor's open and resolved tickets, and their cost.
@@ -26,42 +51,33 @@ class WorkloadStream(StreamJob):
 
     name = "vendor_workload"
 
-    _LOAD: Schema = {
-        "open_tickets": "bigint",
-        "open_critical": "bigint",
-        "resolved_tickets": "bigint",
-        "total_cost": "decimal(28,2)",
-    }
-
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        vendor = {"assigned_to": "string"} | self._LOAD
-        self.vendors = warehouse.keyed_table("live.vendor_workload", vendor, ["assigned_to"])
-        self._tickets = warehouse.keyed_table("live.ticket_loads", _CHANGE | vendor, ["ticket_id"])
+        self.vendors = warehouse.keyed_table("live.vendor_workload", _VENDOR_LOAD, ["assigned_to"])
+        self._tickets = warehouse.keyed_table("live.ticket_loads", _TICKET_LOAD, ["ticket_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         images = unpack_changes(stream, ["assigned_to", "status", "priority", "cost"])
-        return derive_metrics(normalize(images)).selectExpr(
-            *_CHANGE,
-            "if(op = 'D', NULL, assigned_to) AS assigned_to",
-            "int(is_resolved IS NOT TRUE) AS open_tickets",
-            "int(is_resolved IS NOT TRUE AND priority <=> 'Critical') AS open_critical",
-            "int(is_resolved IS TRUE) AS resolved_tickets",
-            "cost AS total_cost",
+        is_open = ~is_true("is_resolved")
+        load = F.struct(
+            F.when(F.col("op") != DELETE, F.col("assigned_to")).alias("assigned_to"),
+            F.when(is_open, 1).alias("open_tickets"),
+            F.when(is_open & (F.col("priority") == "Critical"), 1).alias("open_critical"),
+            F.when(~is_open, 1).alias("resolved_tickets"),
+            F.col("cost").alias("total_cost"),
         )
+        return derive_metrics(normalize(images)).select(*_CHANGE, load.alias("load"))
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not awaits(self._tickets, batch_id):
-            return
-        known = self._tickets.read()
-        newer = materialize(deciding_changes(batch, known))
+        if awaits(self._tickets, batch_id):
+            newer = deciding_changes(batch, self._tickets.lookup(batch))
+            newer = newer.withColumn("old_load", F.col("_replaced.load"))
+            self._tickets.upsert(newer, batch_id=batch_id)
         if awaits(self.vendors, batch_id):
-            older = known.join(newer, "ticket_id", "left_semi").selectExpr(
-                *_CHANGE, "assigned_to", *(f"-{measure} AS {measure}" for measure in self._LOAD)
-            )
-            moves = newer.unionByName(older).where("assigned_to IS NOT NULL")
-            add_to_totals(self.vendors, moves, batch_id)
-        self._tickets.upsert(newer, batch_id=batch_id)
+            changed = self._tickets.read_last_write()
+            taken_off = changed.select("old_load.*").withColumns({m: -F.col(m) for m in _LOAD})
+            moves = changed.select("load.*").unionByName(taken_off)
+            add_to_totals(self.vendors, moves.where(F.isnotnull("assigned_to")), batch_id)
 
 
 class OverdueStream(StreamJob):
@@ -69,77 +85,65 @@ class OverdueStream(StreamJob):
 
     A ticket's clock starts at its first insert, and stops at the next delete or resolution. The
     present is the newest change time seen, so silent tickets fall overdue as others change. The
-    starts and stops are kept, and a late one corrects or withdraws the ticket's alert.
+    changes are kept, and a late one corrects or withdraws the ticket's alert.
     """
 
     name = "overdue_alerts"
 
-    _EVENT: Schema = _CHANGE | {"starts": "boolean", "stops": "boolean", "sla_hours": "int"}
-    _CLOCK: Schema = {
-        "ticket_id": "string",
-        "opened_at": "timestamp_ntz",
-        "deadline": "timestamp_ntz",
-        "stopped_at": "timestamp_ntz",
-    }
-
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.alerts = warehouse.keyed_table("live.overdue_alerts", self._CLOCK, ["ticket_id"])
-        self._clocks = warehouse.keyed_table("live.sla_clocks", self._CLOCK, ["ticket_id"])
-        self._events = warehouse.table("live.clock_events", self._EVENT)
+        self.alerts = warehouse.keyed_table("live.overdue_alerts", _CLOCK, ["ticket_id"])
+        self._clocks = warehouse.keyed_table("live.sla_clocks", _CLOCK, ["ticket_id"])
+        self._events = warehouse.table("live.clock_events", _EVENT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return derive_metrics(normalize(unpack_changes(stream, ["status", "sla_hours"]))).selectExpr(
-            *_CHANGE, "op = 'I' AS starts", "op = 'D' OR is_resolved IS TRUE AS stops", "sla_hours"
+        images = derive_metrics(normalize(unpack_changes(stream, ["status", "sla_hours"])))
+        return images.select(
+            *_CHANGE,
+            (F.col("op") == INSERT).alias("starts"),
+            ((F.col("op") == DELETE) | is_true("is_resolved")).alias("stops"),
+            "sla_hours",
         )
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Each table follows from the one before, so they are written in that order."""
         if awaits(self._events, batch_id):
-            now = self._newest_change(batch)
-            self._events.append(batch.where("starts OR stops"), batch_id=batch_id, now=now)
-        touched = self._events.read_last_write().select("ticket_id").distinct()
-
+            now = F.greatest(F.max("changed_at"), zoneless(self._events.facts.get("now")))
+            self._events.append(batch, batch_id=batch_id, now=now.cast("string"))
         if awaits(self._clocks, batch_id):
-            history = self._events.read().join(touched, "ticket_id", "left_semi")
-            self._clocks.upsert(_clocks(history), batch_id=batch_id)
-
-        now, before = self._events.progress["now"], self.alerts.progress.get("now")
-        if now and awaits(self.alerts, batch_id):
-            reviewed = self._clocks.read_last_write()
-            if before:
-                run_out = self._clocks.read().where(
-                    f"stopped_at IS NULL AND deadline >= {zoneless(before)}"
-                    f" AND deadline < {zoneless(now)}"
-                )
-                reviewed = reviewed.unionByName(run_out).distinct()
-            on_time = f"coalesce(stopped_at, {zoneless(now)}) > deadline IS NOT TRUE"
-            self.alerts.upsert(reviewed, removing=on_time, batch_id=batch_id, now=now)
-
-    def _newest_change(self, batch: DataFrame) -> str | None:
-        seen = self._events.progress.get("now")
-        earlier = zoneless(seen) if seen else "NULL"
-        return batch.selectExpr(f"string(greatest(max(changed_at), {earlier}))").first()[0]
+            self._clocks.upsert(self._changed_clocks(), batch_id=batch_id)
+        if awaits(self.alerts, batch_id):
+            self._review_alerts(batch_id)
+
+    def _changed_clocks(self) -> DataFrame:
+        matters = F.col("starts") | F.col("stops")
+        touched = self._events.read_last_write().where(matters).select("ticket_id").distinct()
+        return _clocks(self._events.read().where(matters).join(touched, "ticket_id", "left_semi"))
+
+    def _review_alerts(self, batch_id: int) -> None:
+        """Look at the clocks that just changed, and at those that ran out since the last batch."""
+        now, before = self._events.facts["now"], self.alerts.facts.get("now")
+        deadline = F.col("deadline")
+        run_out = self._clocks.read().where(
+            F.isnull("stopped_at") & deadline.between(zoneless(before), zoneless(now))
+        )
+        clocks = self._clocks.read_last_write().unionByName(run_out).distinct()
+        is_overdue = is_true(F.coalesce("stopped_at", zoneless(now)) > deadline)
+        self.alerts.upsert(clocks, removing=~is_overdue, batch_id=batch_id, now=now)
 
 
 def _clocks(events: DataFrame) -> DataFrame:
     """Each inserted ticket's clock, from all its starts and stops. No SLA means no deadline."""
-    moment = f"struct({', '.join(CHANGE_ORDER)})"
-    tickets = events.groupBy("ticket_id").agg(
-        *named(
-            events="count(*)",
-            start=f"min(struct({moment} AS moment, sla_hours)) FILTER (WHERE starts)",
-        )
+    moment = F.struct(*CHANGE_ORDER)
+    start = F.when(F.col("starts"), F.struct(moment.alias("moment"), "sla_hours"))
+    tickets = materialize(
+        events.groupBy("ticket_id").agg(F.min(start).alias("start"), F.count("*").alias("events"))
     )
+    opened_at = F.col("start.moment.changed_at")
+    deadline = add_seconds(opened_at, 3600 * F.col("start.sla_hours").cast("bigint"))
+    stop = F.when(F.col("stops") & (moment >= F.col("start.moment")), F.col("changed_at"))
     return (
-        attach_group_facts(events, materialize(tickets), ["ticket_id"], "events")
-        .where("start IS NOT NULL")
-        .groupBy(
-            "ticket_id",
-            *named(
-                opened_at="start.moment.changed_at",
-                deadline="start.moment.changed_at + INTERVAL 1 HOUR * start.sla_hours",
-            ),
-        )
-        .agg(*named(stopped_at=f"min(changed_at) FILTER (WHERE stops AND {moment} >= start.moment)"))
+        attach_group_facts(events, tickets, ["ticket_id"], "events")
+        .where(F.isnotnull("start"))
+        .groupBy("ticket_id", opened_at.alias("opened_at"), deadline.alias("deadline"))
+        .agg(F.min(stop).alias("stopped_at"))
     )

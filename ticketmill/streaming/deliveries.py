@@ -3,20 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.analytics.gold import or_unknown
-from ticketmill.cleaning.identity import TICKET_KEY, is_junk, with_ticket_key
+from ticketmill.cleaning.identity import first_of_each_id, is_junk
 from ticketmill.cleaning.records import tag_records
-from ticketmill.cleaning.tickets import clean_fields
+from ticketmill.cleaning.tickets import Cleaner
+from ticketmill.functions.labels import or_unknown
 from ticketmill.functions.times import week_start
-from ticketmill.operators.dedup import unseen_rows
+from ticketmill.operators.dedup import first_unseen
 from ticketmill.plans.bronze import load_records
-from ticketmill.schemas import ARRIVAL_ORDER, Schema
-from ticketmill.session import materialize
+from ticketmill.schemas import ARRIVAL_ORDER, BRONZE, Schema
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.streaming.job import StreamJob, awaits
 from ticketmill.streaming.totals import add_to_totals
 
+_COUNTED_FIELDS = ("ticket_id", "created_at", "category", "status", "cost")
+_RECORD: Schema = {name: BRONZE[name] for name in ("_row_hash", *ARRIVAL_ORDER, *_COUNTED_FIELDS)}
+_TICKET: Schema = {
+    "_bronze_row_hash": "string",
+    "_ingested_at": "timestamp_ntz",
+    "ticket_id": "string",
+    "created_at": "timestamp_ntz",
+    "week_start": "date",
+    "category": "string",
+    "is_resolved": "boolean",
+    "cost": "decimal(12,2)",
+    "is_late": "boolean",
+}
+_WEEKLY_VOLUME: Schema = {
+    "week_start": "date",
+    "category": "string",
+    "tickets_opened": "bigint",
+    "tickets_resolved": "bigint",
+    "total_cost": "decimal(28,2)",
+    "late_tickets": "bigint",
+}
+
 
 class BronzeStream(StreamJob):
     """Appends each distinct record to bronze once.
@@ -41,74 +63,50 @@ class VolumeStream(StreamJob):
 
     name = "weekly_volume"
 
-    _WEEKLY: Schema = {
-        "week_start": "date",
-        "category": "string",
-        "tickets_opened": "bigint",
-        "tickets_resolved": "bigint",
-        "total_cost": "decimal(28,2)",
-        "late_tickets": "bigint",
-    }
-    _TICKET: Schema = {
-        "_bronze_row_hash": "string",
-        "ticket_id": "string",
-        "created_at": "timestamp_ntz",
-        "_ingested_at": "timestamp_ntz",
-        "week_start": "date",
-        "category": "string",
-        "is_resolved": "boolean",
-        "cost": "decimal(12,2)",
-    }
-    _SEEN: Schema = {"_row_hash": "string", TICKET_KEY: "string", "is_junk": "boolean"}
-
-    def __init__(self, warehouse: Warehouse, grace_days: int = 7):
+    def __init__(self, warehouse: Warehouse, cleaner: Cleaner | None = None, grace_days: int = 7):
         super().__init__(warehouse)
-        self.weekly = warehouse.keyed_table(
-            "live.weekly_volume", self._WEEKLY, ["week_start", "category"]
-        )
-        self.late = warehouse.table("live.late_tickets", self._TICKET)
-        self._seen = warehouse.table("live.seen_records", self._SEEN)
-        self._is_late = f"datediff(date(_ingested_at), week_start) >= {7 + grace_days}"
+        keys = ["week_start", "category"]
+        self.weekly = warehouse.keyed_table("live.weekly_volume", _WEEKLY_VOLUME, keys)
+        self.late = warehouse.table("live.late_tickets", _TICKET)
+        self._records = warehouse.table("live.seen_records", _RECORD | {"is_junk": "boolean"})
+        self._tickets = warehouse.table("live.seen_tickets", _TICKET)
+        self._cleaner = cleaner or Cleaner()
+        self._grace_days = grace_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_ticket_key(tag_records(stream)).selectExpr(
-            *ARRIVAL_ORDER,
-            "_row_hash",
-            TICKET_KEY,
-            f"{is_junk()} AS is_junk",
-            "ticket_id",
-            "created_at",
-            "category",
-            "status",
-            "cost",
-        )
+        return tag_records(stream).select(*_RECORD, is_junk().alias("is_junk"))
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not awaits(self._seen, batch_id):
-            return
-        seen = self._seen.read()
-        records = materialize(unseen_rows(batch, seen, "_row_hash", ARRIVAL_ORDER))
-        first_of_id = unseen_rows(
-            records.where("NOT is_junk"), seen.where("NOT is_junk"), TICKET_KEY, ARRIVAL_ORDER
-        )
-        tickets = materialize(
-            clean_fields(first_of_id).selectExpr(
-                "* EXCEPT (category)",
-                f"{or_unknown('category')} AS category",
-                f"{week_start('created_at')} AS week_start",
-            )
-        ).where("week_start IS NOT NULL")
+        if awaits(self._records, batch_id):
+            unseen = first_unseen(batch, self._records.read(), "_row_hash", ARRIVAL_ORDER)
+            self._records.append(unseen, batch_id=batch_id)
+        if awaits(self._tickets, batch_id):
+            self._tickets.append(self._new_tickets(), batch_id=batch_id)
 
+        dated = self._tickets.read_last_write().where(F.isnotnull("week_start"))
         if awaits(self.weekly, batch_id):
-            counts = tickets.selectExpr(
-                "week_start",
-                "category",
-                f"int(NOT {self._is_late}) AS tickets_opened",
-                f"int(NOT {self._is_late} AND is_resolved) AS tickets_resolved",
-                f"if({self._is_late}, 0, cost) AS total_cost",
-                f"int({self._is_late}) AS late_tickets",
-            )
-            add_to_totals(self.weekly, counts, batch_id)
+            add_to_totals(self.weekly, _as_volume(dated), batch_id)
         if awaits(self.late, batch_id):
-            self.late.append(tickets.where(self._is_late), batch_id=batch_id)
-        self._seen.append(records, batch_id=batch_id)
+            self.late.append(dated.where("is_late"), batch_id=batch_id)
+
+    def _new_tickets(self) -> DataFrame:
+        records = self._records.read_last_write().where(~F.col("is_junk"))
+        days_into_week = F.datediff(F.col("_ingested_at").cast("date"), "week_start")
+        return (
+            self._cleaner.clean(first_of_each_id(records, taken=self._tickets.read()))
+            .withColumn("category", or_unknown("category"))
+            .withColumn("week_start", week_start(F.col("created_at")))
+            .withColumn("is_late", days_into_week >= 7 + self._grace_days)
+        )
+
+
+def _as_volume(tickets: DataFrame) -> DataFrame:
+    is_late = F.col("is_late")
+    return tickets.select(
+        "week_start",
+        "category",
+        F.when(~is_late, 1).alias("tickets_opened"),
+        F.when(~is_late & F.col("is_resolved"), 1).alias("tickets_resolved"),
+        F.when(~is_late, F.col("cost")).alias("total_cost"),
+        F.when(is_late, 1).alias("late_tickets"),
+    )

@@ -15,8 +15,8 @@ class StreamJob(ABC):
     """Keeps tables of a warehouse current from a stream.
 
     After a crash, Spark offers the last batch again. Each table records the last batch that it took
-    along with the rows, and takes none twice. A job orders its writes so that a repeated batch
-    leads to the same changes in the tables that still lack them.
+    along with the rows, and takes none twice. A job's tables form a chain, in which each is updated
+    from what the one before just stored, so a repeated batch goes on where it stopped.
     """
 
     name: str
@@ -48,4 +48,4 @@ class StreamJob(ABC):
 
 def awaits(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to take this batch."""
-    return table.progress.get("batch_id", -1) < batch_id
+    return table.facts.get("batch_id", -1) < batch_id

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill.agents.costs import price_calls
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import or_zero
 from ticketmill.schemas import Schema
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.streaming.job import StreamJob
 
+_DAILY_SPEND: Schema = {
+    "call_date": "date",
+    "agent_name": "string",
+    "calls": "bigint",
+    "tokens_in": "bigint",
+    "tokens_out": "bigint",
+    "cost_usd": "decimal(28,6)",
+    "max_latency_ms": "bigint",
+}
+
 
 class SpendStream(StreamJob):
     """Keeps the ``daily`` table: each agent's calls, tokens and cost per day.
@@ -21,36 +32,19 @@ class SpendStream(StreamJob):
     name = "model_spend"
     output_mode = "update"
 
-    _DAILY: Schema = {
-        "call_date": "date",
-        "agent_name": "string",
-        "calls": "bigint",
-        "tokens_in": "bigint",
-        "tokens_out": "bigint",
-        "cost_usd": "decimal(28,6)",
-        "max_latency_ms": "bigint",
-    }
-
     def __init__(self, warehouse: Warehouse, prices: DataFrame):
         super().__init__(warehouse)
-        self.daily = warehouse.keyed_table(
-            "live.model_spend", self._DAILY, ["call_date", "agent_name"]
-        )
+        keys = ["call_date", "agent_name"]
+        self.daily = warehouse.keyed_table("live.model_spend", _DAILY_SPEND, keys)
         self._prices = prices
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        amounts = ("tokens_in", "tokens_out", "cost_usd")
+        sums = (or_zero(F.sum(name)).alias(name) for name in amounts)
         return (
-            price_calls(stream.where("created_at IS NOT NULL"), self._prices)
-            .groupBy(*named(call_date="date(created_at)"), "agent_name")
-            .agg(
-                *named(
-                    calls="count(*)",
-                    tokens_in="coalesce(sum(tokens_in), 0)",
-                    tokens_out="coalesce(sum(tokens_out), 0)",
-                    cost_usd="coalesce(sum(cost_usd), 0)",
-                    max_latency_ms="max(latency_ms)",
-                )
-            )
+            price_calls(stream.where(F.isnotnull("created_at")), self._prices)
+            .groupBy(F.col("created_at").cast("date").alias("call_date"), "agent_name")
+            .agg(F.count("*").alias("calls"), *sums, F.max("latency_ms").alias("max_latency_ms"))
         )
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:

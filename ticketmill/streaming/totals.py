@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import named
+from ticketmill.functions.columns import all_of, or_zero
 from ticketmill.sources.tables import KeyedTable
 
 
 def add_to_totals(totals: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
     """Add rows of signed ``amounts`` to the table's sums. A key whose sums are all 0 is removed."""
-    measures = [column for column in totals.schema if column not in totals.keys]
-    change = amounts.groupBy(*totals.keys).agg(*named(**{name: f"sum({name})" for name in measures}))
-    before = totals.read().selectExpr(*totals.keys, f"struct({', '.join(measures)}) AS before")
-    after = change.join(before, totals.keys, "left").selectExpr(
-        *totals.keys,
-        *(f"coalesce(before.{name}, 0) + coalesce({name}, 0) AS {name}" for name in measures),
+    measures = [name for name in totals.schema if name not in totals.keys]
+    sums = (
+        amounts.unionByName(totals.lookup(amounts))
+        .groupBy(*totals.keys)
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
     )
-    emptied = " AND ".join(f"{name} = 0" for name in measures)
-    totals.upsert(after, removing=emptied, batch_id=batch_id)
+    totals.upsert(sums, removing=all_of(F.col(name) == 0 for name in measures), batch_id=batch_id)

@@ -33,6 +33,26 @@ PRIORITY_ALIASES = {
     "Low": ("low", "lo"),
 }
 
+# The regular submitters with their spellings, for a help desk that keeps no alias table.
+SUBMITTER_ALIASES = {
+    "John Smith": ("john smith", "j. smith"),
+    "Jane Doe": ("jane doe", "j. doe"),
+    "David Kim": ("david kim", "d. kim"),
+    "Lisa Chen": ("lisa chen", "l. chen"),
+    "Robert Martinez": ("robert martinez", "r. martinez", "bob martinez"),
+    "Michael Johnson": ("michael johnson", "m. johnson", "mike johnson"),
+    "Chris Taylor": ("chris taylor", "c. taylor"),
+    "Sarah Williams": ("sarah williams", "s. williams"),
+    "Emily Brown": ("emily brown", "e. brown"),
+    "Pat Anderson": ("pat anderson",),
+    "Jordan Rivera": ("jordan rivera",),
+    "Sam Jackson": ("sam jackson",),
+    "Karen Lee": ("karen lee", "k. lee"),
+    "Tom Wilson": ("tom wilson", "t. wilson"),
+    "Alex Garcia": ("alex garcia", "a. garcia"),
+    "Nancy White": ("nancy white",),
+}
+
 # Values that mark a record as a test or a system entry.
 JUNK_SUBMITTERS = ("test", "admin", "system")
 JUNK_CATEGORIES = ("delete me", "test", "asdf")
@@ -40,6 +60,9 @@ JUNK_CATEGORIES = ("delete me", "test", "asdf")
 # What people type into a label field when they do not know the answer.
 PLACEHOLDERS = ("", "unknown", "???")
 
+# The statuses of a finished ticket.
+RESOLVED_STATUSES = ("resolved", "closed")
+
 # The SLA hours that the help desk writes for "no SLA".
 NO_SLA = 999
 
@@ -70,5 +93,9 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# The label that reports show for a missing grouping key.
+# The id that a ticket without one gets, from its number among such tickets.
+SYNTHETIC_ID_FORMAT = "TKT-SYNTH-%04d"
+
+# The labels that reports show for a missing grouping key, and for a total over all groups.
 UNKNOWN = "Unknown"
+ALL = "ALL"
