@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # These only make the many tiny jobs start faster.
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -1,6 +1,7 @@
 """The agents and their store. All model answers here are made up for the tests."""
 
 import json
+import math
 
 import pytest
 
@@ -69,7 +70,7 @@ def test_responses_become_pending_proposals(query, data, result_of, data_dirs):
     }
     for answer in answers:
         expected.setdefault((answer["call_id"], 0), {})[answer["raw"]] = answer["canonical"]
-    kinds = {CLASSIFIER: "category_mapping", DATA_QUALITY: "cleaning_rule", GOLD_DESIGN: "gold_model"}
+    kinds = {DATA_QUALITY: "cleaning_rule", GOLD_DESIGN: "gold_model"}
 
     appended = result_of(query, data).to_pylist()
     for row in appended:
@@ -80,20 +81,31 @@ def test_responses_become_pending_proposals(query, data, result_of, data_dirs):
         assert proposal == expected.pop((row["call_id"], row["position"]))
         assert (row["status"], row["item_count"]) == ("PENDING", item_count)
         assert (row["agent_name"], row["created_at"]) == (call["agent_name"], call["created_at"])
-        assert row["proposal_type"] == kinds[call["agent_name"]]
+        assert row["proposal_type"] == kinds.get(call["agent_name"], "category_mapping")
     assert not expected
     stored = appended + sql_rows("FROM agent_proposals", data_dirs[data])
     assert len({row["proposal_id"] for row in stored}) == len(stored)
 
 
+@every_data_folder
+@pytest.mark.parametrize("query", [queries.model_call_log])
+def test_each_batch_of_labels_is_one_priced_call(query, data, result_of, data_dirs):
+    batches = math.ceil(len(sql_rows("FROM ${distinct_labels}", data_dirs[data])) / 25)
+    calls = result_of(query, data).sort_by("call_id").to_pylist()
+    assert [call["call_id"] for call in calls] == list(range(1, batches + 1))
+    for call in calls:
+        millionths = 0.15 * call["tokens_in"] + 0.60 * call["tokens_out"]
+        assert 1e6 * call["cost_usd"] == pytest.approx(millionths, abs=0.501)
+
+
 @pytest.mark.parametrize("max_listed_bytes", [10_000, 0])
 def test_a_second_run_takes_every_label_from_the_cache(spark, warehouse, max_listed_bytes):
     store = AgentStore(warehouse, max_listed_bytes=max_listed_bytes)
-    bronze = with_categories(spark, "lift", "lift", "Lift stuck", "wifi or lift or pest", "?", None)
+    bronze = with_categories(spark, "lift", "lift", "Lift stuck", "wifi, lift, pest", "?", None)
     first = classify_categories(store, bronze, OfflineModel(), batch_size=3)
     second = classify_categories(store, bronze, OfflineModel(), batch_size=3)
 
-    mapping = {"?": None, "Lift stuck": "Elevator", "lift": "Elevator", "wifi or lift or pest": None}
+    mapping = {"?": None, "Lift stuck": "Elevator", "lift": "Elevator", "wifi, lift, pest": None}
     assert tuples(first, "raw", "canonical", "origin") == [(*e, "new") for e in mapping.items()]
     assert tuples(second, "raw", "canonical", "origin") == [(*e, "cache") for e in mapping.items()]
     assert tuples(store.calls.read().dropna(), "call_id", "run_id") == [(1, 1), (2, 1)]
@@ -150,8 +162,8 @@ def test_advisers_get_their_evidence_and_their_calls_are_priced(spark, loaded):
 
     assert tuples(quality.activity) == [(DATA_QUALITY, 40, 1, 2)]
     assert tuples(design.activity) == [(GOLD_DESIGN, 40, 1, 0)]
-    assert tuples(design.costs, "agent_name", "total_cost") == [("ALL", 0.003), (GOLD_DESIGN, 0.003)]
-    assert {column["column_name"] for column in shown[DATA_QUALITY]["columns"]} == set(TICKET_FIELDS)
+    assert tuples(design.costs, "is_total", "total_cost") == [(False, 0.003), (True, 0.003)]
+    assert {each["column_name"] for each in shown[DATA_QUALITY]["columns"]} == set(TICKET_FIELDS)
     assert " Pest" in {typical["value"] for typical in shown[DATA_QUALITY]["values"]}
     assert [len(shown[agent]["sample"]) for agent in (DATA_QUALITY, GOLD_DESIGN)] == [30, 20]
     assert shown[GOLD_DESIGN]["schema"]["cost"] == "decimal(12,2)"
@@ -178,7 +190,7 @@ def test_only_sound_and_approved_gold_models_are_published(spark, loaded):
     proposals = [
         gold_proposal("gold.sound", "SELECT 'replaced by the next', 0 FROM silver.tickets"),
         gold_proposal("gold.sound", counts),
-        gold_proposal("gold.listed", "(tickets, category) SELECT count(*), 'all' FROM silver.tickets"),
+        gold_proposal("gold.listed", "(tickets, category) SELECT sum(1), '' FROM silver.tickets"),
         gold_proposal("gold.pending", counts, status="PENDING"),
         gold_proposal("gold.no_such_column", "SELECT floor_no, 1 FROM silver.tickets"),
         gold_proposal("gold.too_narrow", "SELECT category FROM silver.tickets"),
@@ -195,7 +207,7 @@ def test_only_sound_and_approved_gold_models_are_published(spark, loaded):
     assert tuples(outcomes.where("published"), "proposal_id", "row_count") == [(1, 2), (2, 1)]
     assert outcomes.where("NOT published AND reason <> ''").count() == 8
     assert tuples(loaded.read("gold.sound")) == [("Elevator", 20), ("Pest Control", 20)]
-    assert tuples(loaded.read("gold.listed")) == [("all", 40)]
+    assert tuples(loaded.read("gold.listed")) == [("", 40)]
     assert loaded.silver.read().count() == 40
     with pytest.raises(FileNotFoundError):
         loaded.read("gold.wrong_type")

@@ -64,8 +64,8 @@ def test_a_misplaced_description_moves_only_if_the_real_one_says_little(spark):
 def test_hours_are_rounded_before_they_are_tested(spark):
     ends = ["05 07:00:00", "05 07:59:50", "06 08:00:10", "06 08:01:00"]
     tickets = silver(spark, *(record(end, resolved_at=f"2024-03-{end}") for end in ends))
-    measured = tuples(tickets, "ticket_id", "resolution_hours", "is_sla_breached", "_cleaning_flags")
-    assert [measures for _, *measures in measured] == [
+    rows = tuples(tickets, "ticket_id", "resolution_hours", "is_sla_breached", "_cleaning_flags")
+    assert [measures for _, *measures in rows] == [
         [None, None, ["temporal_anomaly"]],
         [0, False, ["temporal_anomaly"]],
         [24, False, []],
@@ -74,7 +74,7 @@ def test_hours_are_rounded_before_they_are_tested(spark):
 
 
 def test_an_alias_table_takes_the_place_of_the_regular_submitters(spark):
-    tickets = records(spark, record("1", submitted_by="L. CHEN"), record("2", submitted_by="y. brel"))
+    tickets = records(spark, *(record(name, submitted_by=name) for name in ("L. CHEN", "y. brel")))
     alias = {"spelling": "y. brel", "full_name": "Ysa McBrel"}
     aliases = input_table(spark, "submitter_aliases", [alias, alias])
     assert tuples(rules.normalize_submitters(tickets), "submitted_by") == [
@@ -122,7 +122,8 @@ def test_lenient_cleaning_skips_the_rules_of_absent_columns(spark, given, cleane
 
 
 def test_lenient_cleaning_takes_typed_columns_in_the_order_read(spark):
-    rows = [{"ticket_id": id, "sla_hours": hours} for id, hours in [(7, 8.0), (None, 4.0), (7, 2.0)]]
+    given = [(7, 8.0), (None, 4.0), (7, 2.0)]
+    rows = [{"ticket_id": number, "sla_hours": hours} for number, hours in given]
     table = small_table(spark, rows, {"ticket_id": "bigint", "sla_hours": "double"})
     tickets, summary = Cleaner().clean_leniently(table)
     assert tuples(tickets) == [("7", 8), ("TKT-SYNTH-0001", 4)]

@@ -3,9 +3,10 @@
 import pytest
 
 from tests.support.compare import tuples
-from tests.support.tables import record, write_export
+from tests.support.tables import record, records, write_export
 from ticketmill.catalog import all_queries
 from ticketmill.cli import main
+from ticketmill.plans.bronze import load_records
 
 
 @pytest.fixture
@@ -46,6 +47,20 @@ def test_proposals_take_effect_only_once_approved(ticketmill, warehouse, tmp_pat
     assert "replay|SUCCESS" in ticketmill("runs", root)
 
 
+def test_the_dashboard_needs_no_warehouse(ticketmill, tmp_path):
+    shown = ticketmill("dashboard", write_export(tmp_path / "a.csv", [record("1"), record("2")]))
+    assert "|2024-03|2|200.0|" in shown.replace(" ", "")
+
+
+def test_compacting_keeps_the_rows_and_names_the_unused_folders(ticketmill, spark, warehouse):
+    for ticket_id in "12":
+        load_records(warehouse, records(spark, record(ticket_id)))
+    before = warehouse.bronze.version().folders
+    listed = ticketmill("compact", warehouse.root, "bronze.raw_tickets").split()
+    assert listed == [f"{warehouse.bronze.path}/{folder}" for folder in before]
+    assert tuples(warehouse.bronze.read(), "ticket_id") == [("1",), ("2",)]
+
+
 def test_queries_are_listed_and_run(ticketmill, spark, data_dirs, tmp_path):
     assert len(ticketmill("queries").splitlines()) == len(all_queries())
     ticketmill("query", "recent_runs", data_dirs["small"], "--output", tmp_path / "runs")

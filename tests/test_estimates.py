@@ -97,7 +97,8 @@ def test_distinct_estimates(query, data, result_of, data_dirs):
 def test_frequent_values(query, data, result_of, data_dirs):
     bronze = sql_rows("FROM ${bronze}", data_dirs[data])
     counts = Counter((name, row[name]) for row in bronze for name in TICKET_FIELDS if row[name])
-    reported = {(row["column_name"], row["value"]): row for row in result_of(query, data).to_pylist()}
+    result = result_of(query, data).to_pylist()
+    reported = {(row["column_name"], row["value"]): row for row in result}
 
     assert {cell for cell, count in counts.items() if 100 * count >= len(bronze)} <= set(reported)
     for cell, row in reported.items():
@@ -133,7 +134,8 @@ def test_resolution_quantiles(query, data, result_of, data_dirs):
 
 
 def test_any_table_can_be_profiled(spark):
-    table = spark.sql("SELECT id AS _id, id % 2 AS `a.b`, if(id = 0, NULL, true) AS value FROM range(4)")
+    table = spark.range(4).selectExpr("id", "id % 2", "if(id = 0, NULL, true)")
+    table = table.toDF("_id", "a.b", "value")
     assert tuples(exact.profile_columns(table)) == [("a.b", 4, 0, 0, 2), ("value", 4, 1, 25, 1)]
     assert tuples(exact.typical_values(table, ["_id"], few=1, examples=1)) == [
         ("a.b", 1, "example", "0", 2),

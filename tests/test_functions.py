@@ -156,8 +156,9 @@ def test_csv_text_reads_back(spark, texts):
 
 
 def test_white_space_is_the_unicode_property():
+    spaces_to_python = set(filter(str.isspace, map(chr, range(2**16))))
     information_separators = set("\x1c\x1d\x1e\x1f")
-    assert set(WHITE_SPACE) == set(filter(str.isspace, map(chr, range(2**16)))) - information_separators
+    assert set(WHITE_SPACE) == spaces_to_python - information_separators
 
 
 def test_words_are_runs_of_letters_and_digits(spark):
@@ -178,21 +179,22 @@ def test_rules_take_options(spark):
 
 def test_hash_is_the_same_from_columns_and_from_an_array(spark):
     rows = spark.sql("SELECT 'é ' AS a, '' AS b, string(NULL) AS c")
-    hashes = rows.select(hash_of_columns("abc"), hash_of_array(F.array(*"abc"))).first()
+    hashes = rows.select(hash_of_columns(("a", "b", "c")), hash_of_array(F.array(*"abc"))).first()
     assert set(hashes) == {row_hash(["é ", None, None])}
 
 
 def test_ratios_tie_to_the_even_digit(spark):
     halved = partial(rounded_ratio, count=F.lit(2))
-    totals = [Decimal("0.01"), Decimal("0.03"), Decimal("5.35")]
-    assert computed(spark, [halved], totals, "decimal(3,2)") == [0, Decimal("0.02"), Decimal("2.68")]
+    halves = computed(spark, [halved], map(Decimal, ["0.01", "0.03", "5.35"]), "decimal(3,2)")
+    assert list(map(str, halves)) == ["0.00", "0.02", "2.68"]
 
 
 @pytest.mark.parametrize(("first_weekday", "starts"), [("TUE", [2, 9, 9]), ("MON", [8, 8, 15])])
 def test_weeks_start_on_the_chosen_day(spark, first_weekday, starts):
     days = [date(2024, 1, day) for day in (8, 9, 15)]
     expected = [date(2024, 1, day) for day in starts]
-    assert computed(spark, [partial(week_start, first_weekday=first_weekday)], days, "date") == expected
+    step = partial(week_start, first_weekday=first_weekday)
+    assert computed(spark, [step], days, "date") == expected
     assert [week_start_of(day, first_weekday) for day in days] == expected
 
 

@@ -29,7 +29,8 @@ QUESTIONS = {
     """,
     queries.learned_ticket_category: """
         SELECT
-            _bronze_row_hash, ticket_id, if(category IS NULL, 'unlabelled', 'test') AS role, category
+            _bronze_row_hash, ticket_id, if(category IS NULL, 'unlabelled', 'test') AS role,
+            category
         FROM ${silver} WHERE description <> '' AND (category IS NULL OR _bronze_row_hash < '3')
     """,
     queries.learned_breach_risk: """

@@ -2,6 +2,7 @@
 
 import math
 import statistics
+from collections import Counter
 from itertools import accumulate, groupby
 from random import Random
 
@@ -16,6 +17,7 @@ from ticketmill.operators.dedup import first_unseen, first_with_count, last_per_
 from ticketmill.operators.graphs import connected_components, shortest_paths
 from ticketmill.operators.joins import attach_group_facts
 from ticketmill.operators.sampling import draw_per_stratum, draw_uniformly
+from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import small_table
 
 
@@ -42,7 +44,8 @@ def test_one_row_per_key(spark):
     rows = numbers(spark, "key at", [(1, 5), (1, 3), (None, 2), (None, 1), (2, 9)])
     stored = numbers(spark, "key", [(2,), (2,)])
     assert tuples(last_per_key(rows, ["key"], ["at"])) == [(None, 2), (1, 5), (2, 9)]
-    assert tuples(first_unseen(rows, stored, "key", ["at"])) == [(None, 1), (1, 3)]
+    for are_few in (False, True):
+        assert tuples(first_unseen(rows, stored, "key", ["at"], are_few)) == [(None, 1), (1, 3)]
     counted = first_with_count(rows, ["key"], ["at"], "rows")
     assert tuples(counted) == [(None, 1, 2), (1, 3, 2), (2, 9, 1)]
 
@@ -56,10 +59,12 @@ def test_group_facts_equal_a_left_join(spreading_spark, hot_groups):
 
 
 def test_group_facts_spread_a_hot_group(spreading_spark):
-    rows = spreading_spark.range(4000).withColumn("key", F.lit(0) * F.col("id"))
-    attached = attach_group_facts(rows, rows.groupBy("key").count(), ["key"], "count")
-    per_task = attached.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
-    assert max(row.rows for row in per_task.collect()) < 1200
+    rows = spreading_spark.range(4000).withColumn("key", F.when(F.col("id") < 2000, 7))
+    attached = attach_group_facts(rows, materialize(rows.groupBy("key").count()), ["key"], "count")
+    placed = attached.withColumn("task", F.spark_partition_id())
+    joined_by = Counter(row.task for row in placed.collect())
+    assert len(joined_by) == 4
+    assert max(joined_by.values()) < 1200
 
 
 def test_totals_and_previous_values_follow_each_key(session):
@@ -118,7 +123,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(session):
     assert all(name in members for name, members in found)
 
 
-def test_paths_round_a_ring_have_no_depth_limit(spark):
+def test_paths_along_a_ring_have_no_depth_limit(spark):
     ring = numbers(spark, "upstream downstream", [(n, (n + 1) % 33) for n in range(33)])
     expected = [(a, b, (b - a) % 33) for a in range(33) for b in range(33) if a != b]
     assert tuples(shortest_paths(ring)) == expected

@@ -89,7 +89,8 @@ def test_uploads_add_only_unseen_records_of_sound_files(query, data, result_of,
     expected = []
     for file in sql_rows("FROM ticket_files ORDER BY delivered_at, file_name", data_dirs[data]):
         header, rows = parse_csv(file["content"])
-        is_sound = set(TICKET_FIELDS) <= set(header) and all(len(row) <= len(header) for row in rows)
+        has_long_record = any(len(row) > len(header) for row in rows)
+        is_sound = set(TICKET_FIELDS) <= set(header) and not has_long_record
         loaded = [dict(zip(header, row)) for row in rows if is_sound]
         hashed = [name for name in header if not name.startswith("_")]
         unseen = {row_hash(map(row.get, hashed)) for row in loaded} - seen
@@ -109,8 +110,11 @@ def test_uploads_add_only_unseen_records_of_sound_files(query, data, result_of,
 def test_uploading_again_adds_nothing_and_refusals_have_reasons(spark, warehouse):
     header = ",".join(TICKET_FIELDS)
     contents = {"a": f"{header}\nT-1", "b": f"{header}\n{header},more", "c": f"x{header}\nT-3"}
-    rows = [{"file_name": name, "content": text} for name, text in contents.items()]
-    files = input_table(spark, "ticket_files", [row | {"delivered_at": at("2025-01-01")} for row in rows])
+    rows = [
+        {"file_name": name, "content": text, "delivered_at": at("2025-01-01")}
+        for name, text in contents.items()
+    ]
+    files = input_table(spark, "ticket_files", rows)
     load_uploads(warehouse, files)
     assert tuples(load_uploads(warehouse, files), "file_name", "rows_skipped", "reason") == [
         ("a", 1, None),

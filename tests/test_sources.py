@@ -123,7 +123,8 @@ def test_column_types_are_inferred_per_file(query, data, result_of, data_dirs):
 
 def test_a_file_is_offered_in_its_inferred_types(spark):
     file = {"file_name": "a", "content": "floor no.,cost,urgent,note\n 3 ,1.5,TRUE,x\nN/A,2,false"}
-    typed = typed_records(input_table(spark, "ticket_files", [file, file | {"file_name": "b"}]), "a")
+    files = input_table(spark, "ticket_files", [file, file | {"file_name": "b"}])
+    typed = typed_records(files, "a")
     assert dict(typed.dtypes) == {
         "floor no.": "bigint",
         "cost": "double",

@@ -40,16 +40,18 @@ def _find_terms(texts: DataFrame, keys: Sequence[str], terms: DataFrame) -> Data
     Each word is looked up among the terms' first words, so the work per text does not grow with
     the taxonomy, and only the occurrences have to be shuffled.
     """
-    index, phrase = F.col("index"), F.col("phrase")
+    phrase = F.col("phrase")
     phrases = terms.select("term_id", "category", words(F.col("term")).alias("phrase"))
-    (longest_phrase,) = phrases.agg(or_zero(F.max(F.size(phrase)))).first()
-    starts_here = F.col("word") == F.get(phrase, 0)
+    (most_words,) = phrases.agg(F.max(F.size(phrase))).first()
+    # Zipped with their shifted copies, the words each carry along the few that follow them.
+    shifted = (F.slice("words", 1 + shift, F.size("words")) for shift in range(most_words or 1))
+    starts_here = F.get("from_here", 0) == F.get(phrase, 0)
     goes_on_alike = F.slice("from_here", 1, F.size(phrase)) == phrase
     return (
         texts.select(*keys, words(F.col("text")).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("index", "word"))
-        .withColumn("from_here", F.slice("words", index + 1, longest_phrase))
+        .select(*keys, F.posexplode_outer(F.arrays_zip(*shifted)).alias("index", "zipped"))
+        .select(*keys, "index", F.array("zipped.*").alias("from_here"))
         .join(phrases, starts_here & goes_on_alike, "left")
-        .where(F.isnotnull("term_id") | (or_zero(index) == 0))
+        .where(F.isnotnull("term_id") | (or_zero("index") == 0))
         .select(*keys, "term_id", "category")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ticketmill.agents.models import CLASSIFIER
 from ticketmill.agents.responses import by_answer_shape, gated_answers, response_items
 from ticketmill.functions.columns import is_true
+from ticketmill.functions.numbers import ratio
+from ticketmill.functions.times import seconds_between
 from ticketmill.operators.dedup import last_per_key
 from ticketmill.operators.joins import attach_group_facts
 from ticketmill.scratch import materialize
@@ -62,6 +64,20 @@ def proposals_in(calls: DataFrame) -> DataFrame:
     )
 
 
+def summarize_queue(proposals: DataFrame) -> DataFrame:
+    """Per agent and type of proposal: what still waits, and how the rest fared and how fast."""
+    status, is_decided = F.col("status"), F.col("status").isin(*DECISIONS)
+    waited = F.when(is_decided, seconds_between(F.col("created_at"), F.col("reviewed_at")))
+    return proposals.groupBy("agent_name", "proposal_type").agg(
+        F.count("*").alias("proposals"),
+        F.count_if(status == "PENDING").alias("pending"),
+        F.min(F.when(status == "PENDING", F.col("created_at"))).alias("oldest_pending"),
+        F.count_if(is_decided).alias("decided"),
+        ratio(F.count_if(status == "APPROVED"), F.count_if(is_decided)).alias("approval_rate"),
+        ratio(F.sum(waited), 3600 * F.count(waited)).alias("avg_hours_to_decision"),
+    )
+
+
 def weigh_reviews(proposals: DataFrame, reviews: DataFrame) -> ReviewOutcome:
     """Apply each proposal's latest review, unless the proposal was reviewed as late already."""
     is_decision = is_true(F.col("decision").isin(*DECISIONS))

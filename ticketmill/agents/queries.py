@@ -11,6 +11,7 @@ from ticketmill.agents import advisors, costs, mappings, responses, scoring
 from ticketmill.agents.classifier import classify_categories, read_taxonomy
 from ticketmill.agents.keywords import score_keywords
 from ticketmill.agents.models import DATA_QUALITY, GOLD_DESIGN, Model
+from ticketmill.agents.proposals import summarize_queue
 from ticketmill.agents.publishing import publish_approved_models
 from ticketmill.agents.runner import run_agents
 from ticketmill.agents.stand_ins import OfflineModel, ReplayModel
@@ -133,6 +134,11 @@ def proposal_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def proposal_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many proposals wait for a decision, and how often and how fast they get approved."""
+    return summarize_queue(read_input(spark, data_dir, "agent_proposals"))
+
+
 def classifier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's logged category answers, scored against the hand-made labels."""
     labels = read_input(spark, data_dir, "category_labels")
@@ -147,10 +153,19 @@ def category_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every model call, and store its usage in the call log."""
     calls = read_input(spark, data_dir, "model_calls").drop("response")
-    logged = _new_store(spark, data_dir).log_calls(calls)
+    logged = _store_with_prices(spark, data_dir).log_calls(calls)
     return decimals_as_doubles(logged.drop("response", "run_id"))
 
 
+def model_call_log(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+    """The calls that classifying all labels without a cache takes, with their usage and cost."""
+    taxonomy = read_taxonomy(read_input(spark, data_dir, "taxonomy_terms"))
+    store, bronze = _store_with_prices(spark, data_dir), bronze_view(spark, data_dir)
+    classify_categories(store, bronze, model or OfflineModel(taxonomy), taxonomy)
+    usage = ("call_id", "agent_name", "action", "model", "tokens_in", "tokens_out", "cost_usd")
+    return decimals_as_doubles(store.calls.read().select(*usage))
+
+
 def model_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens, cost, latency and calls per agent, with the grand total."""
     return costs.cost_by_agent(_priced_calls(spark, data_dir))
@@ -165,7 +180,7 @@ def propose_cleaning_rules(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """The cleaning rules that the data quality agent saves for review, with its quality score."""
-    store = _new_store(spark, data_dir)
+    store = AgentStore(Warehouse.scratch(spark))
     load_records(store.warehouse, read_input(spark, data_dir, "raw_tickets"))
     bronze = store.warehouse.bronze.read()
     advice = advisors.advise_on_cleaning(store, bronze, model or OfflineModel())
@@ -180,7 +195,7 @@ def propose_gold_models(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """The gold tables that the design agent saves for review."""
-    store = _new_store(spark, data_dir)
+    store = AgentStore(Warehouse.scratch(spark))
     store_silver(store.warehouse, silver_view(spark, data_dir))
     advice = advisors.advise_on_gold(store, store.warehouse.silver.read(), model or OfflineModel())
     return _described(advice.proposals, "model_name", "description", "sql_create", "sql_populate")
@@ -196,7 +211,8 @@ def build_approved_gold_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agents_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three agents; the two advisers get their own latest logged response replayed."""
-    store = _store_with_proposals(spark, data_dir)
+    store = _store_with_prices(spark, data_dir)
+    store.import_proposals(read_input(spark, data_dir, "agent_proposals"))
     load_records(store.warehouse, read_input(spark, data_dir, "raw_tickets"))
     rebuild_silver(store.warehouse, cleaner_for(spark, data_dir))
 
@@ -208,12 +224,12 @@ def agents_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.activity
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> AgentStore:
+def _store_with_prices(spark: SparkSession, data_dir: str) -> AgentStore:
     return AgentStore(Warehouse.scratch(spark), read_input(spark, data_dir, "model_prices"))
 
 
 def _store_with_proposals(spark: SparkSession, data_dir: str) -> AgentStore:
-    store = _new_store(spark, data_dir)
+    store = AgentStore(Warehouse.scratch(spark))
     store.import_proposals(read_input(spark, data_dir, "agent_proposals"))
     return store
 

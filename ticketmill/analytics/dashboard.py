@@ -11,8 +11,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import or_zero
-from ticketmill.functions.numbers import exact_mean, ratio
+from ticketmill.functions.numbers import exact_mean, ratio, rounded_percent
 from ticketmill.functions.times import month_label
+from ticketmill.schemas import TICKET_FIELDS
+
+
+def headline_measures() -> dict[str, Column]:
+    """What :func:`headline` needs in the cleaning summary, beyond its counts."""
+    rate = rounded_percent(F.count_if("is_sla_breached"), F.count("is_sla_breached"), places=1)
+    return {"breach_rate_pct": rate.cast("double")}
+
+
+def headline(summary: DataFrame) -> DataFrame:
+    """One row: the sizes before and after cleaning, what it removed, and the breach rate."""
+    return summary.select(
+        F.col("rows_in").alias("raw_rows"),
+        F.lit(len(TICKET_FIELDS)).alias("raw_columns"),
+        F.col("rows_out").alias("clean_rows"),
+        "junk_removed",
+        F.col("ticket_id_duplicates").alias("duplicates_removed"),
+        "category_swaps_fixed",
+        "temporal_anomalies",
+        "breach_rate_pct",
+    )
 
 
 def label_counts(
@@ -70,3 +91,6 @@ def monthly_totals(tickets: DataFrame) -> DataFrame:
 
 def _breach_percent() -> Column:
     return ratio(100 * F.count_if("is_sla_breached"), F.count("is_sla_breached"))
+
+
+CHARTS = (label_counts, breach_rates, vendor_averages, monthly_totals)

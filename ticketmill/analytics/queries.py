@@ -5,31 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketmill.analytics import dashboard, operations
 from ticketmill.analytics.gold import SLA_PERFORMANCE
 from ticketmill.analytics.history import status_spells
 from ticketmill.cleaning.layers import dashboard_view, silver_facts, silver_view
-from ticketmill.functions.numbers import rounded_percent
 from ticketmill.operators.projections import decimals_as_doubles
-from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.sources.datasets import read_input
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline row: sizes before and after cleaning, and the breach rate."""
-    breach_rate = rounded_percent(F.count_if("is_sla_breached"), F.count("is_sla_breached"), 1)
-    return dashboard_view(spark, data_dir, breach_rate_pct=breach_rate).summary.select(
-        F.col("rows_in").alias("raw_rows"),
-        F.lit(len(TICKET_FIELDS)).alias("raw_columns"),
-        F.col("rows_out").alias("clean_rows"),
-        "junk_removed",
-        F.col("ticket_id_duplicates").alias("duplicates_removed"),
-        "category_swaps_fixed",
-        "temporal_anomalies",
-        F.col("breach_rate_pct").cast("double"),
-    )
+    cleaned = dashboard_view(spark, data_dir, **dashboard.headline_measures())
+    return dashboard.headline(cleaned.summary)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

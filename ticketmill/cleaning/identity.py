@@ -33,17 +33,20 @@ def lacks_id() -> Column:
     return is_blank(F.col("ticket_id"))
 
 
-def first_of_each_id(
-    records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, taken: DataFrame | None = None
-) -> DataFrame:
-    """Keep the first record of each ``ticket_id``, unless that id is already ``taken``.
-
-    Ids are compared exactly, except that a null id becomes the empty one.
-    """
-    records = records.withColumn("ticket_id", F.coalesce("ticket_id", F.lit("")))
-    if taken is None:
-        return first_per_key(records, ["ticket_id"], order)
-    return first_unseen(records, taken, "ticket_id", order)
+def claimed_id() -> Column:
+    """The id that a record competes for: its own, exactly, with null and empty ids alike."""
+    return F.coalesce("ticket_id", F.lit(""))
+
+
+def first_of_each_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Keep the first record of each ``ticket_id``, as :func:`claimed_id` reads it."""
+    return first_per_key(records.withColumn("ticket_id", claimed_id()), ["ticket_id"], order)
+
+
+def first_of_each_new_id(records: DataFrame, taken: DataFrame, are_few: bool) -> DataFrame:
+    """Like :func:`first_of_each_id`, without the ids that earlier tickets have ``taken``."""
+    claims = records.withColumn("ticket_id", claimed_id())
+    return first_unseen(claims, taken, "ticket_id", ARRIVAL_ORDER, are_few)
 
 
 def number_blank_ids(

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ticketmill.cleaning import identity, rules
 from ticketmill.cleaning.layers import bronze_view, dashboard_view
+from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner, summarize_cleaning
 from ticketmill.functions.hashes import hash_of_columns
 from ticketmill.functions.text import empty_as_null
+from ticketmill.functions.times import month_label, week_start
 from ticketmill.operators.dedup import first_with_count
 from ticketmill.operators.projections import decimals_as_doubles
 from ticketmill.schemas import DELIVERY_ORDER, TICKET_FIELDS
@@ -32,6 +34,11 @@ def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*_RECORD, hash_of_columns(TICKET_FIELDS).alias("row_hash"))
 
 
+def ingest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lineage that a load attaches to each record: its file, place, load time and hash."""
+    return tag_records(read_input(spark, data_dir, "raw_tickets")).drop(*TICKET_FIELDS)
+
+
 def dedup_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each distinct record, with the number of times it was delivered."""
     hashes = read_input(spark, data_dir, "raw_tickets").select(
@@ -88,6 +95,16 @@ def standardize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.normalize(_records(spark, data_dir, "created_at", "resolved_at"))
 
 
+def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting week and the month under which each record's creation is counted."""
+    created_at = F.col("created_at")
+    return rules.normalize(_records(spark, data_dir, "created_at")).select(
+        *_RECORD,
+        week_start(created_at).alias("week_start"),
+        month_label(created_at).alias("created_month"),
+    )
+
+
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and SLA hours as numbers, with placeholders and sentinels as null."""
     return decimals_as_doubles(rules.normalize(_records(spark, data_dir, "cost", "sla_hours")))

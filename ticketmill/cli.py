@@ -16,14 +16,18 @@ from ticketmill.agents.publishing import publish_approved_models
 from ticketmill.agents.runner import AGENTS, run_agents
 from ticketmill.agents.stand_ins import OfflineModel
 from ticketmill.agents.store import AgentStore
+from ticketmill.analytics import dashboard as figures
 from ticketmill.catalog import all_queries
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.monitoring.runs import latest_runs
 from ticketmill.plans.bronze import load_uploads
 from ticketmill.plans.gold import replay_recent_weeks
 from ticketmill.plans.medallion import LAYERS, MODES, run_layers
+from ticketmill.schemas import DELIVERY_ORDER
+from ticketmill.scratch import materialize
 from ticketmill.session import build_session, utc_now
 from ticketmill.sources.datasets import INPUT_SCHEMAS, small_table
+from ticketmill.sources.exports import read_exports
 from ticketmill.sources.uploads import read_uploads
 from ticketmill.sources.warehouse import Warehouse
 
@@ -105,6 +109,24 @@ def show(options: Namespace) -> None:
     _show(_warehouse(options).read(options.table), options)
 
 
+def compact(options: Namespace) -> None:
+    """Rewrite a table of many small writes as one, and list the folders that it no longer uses."""
+    table = _warehouse(options).open(options.table)
+    table.compact()
+    print(*table.obsolete_folders(), sep="\n")
+
+
+def dashboard(options: Namespace) -> None:
+    """Show the dashboard's figures straight from CSV exports, without a warehouse."""
+    records = materialize(read_exports(build_session(), options.input))
+    cleaned = Cleaner(_side_table(options.aliases)).clean_leniently(
+        records, DELIVERY_ORDER, fill_ids=False, **figures.headline_measures()
+    )
+    _show(figures.headline(cleaned.summary), options)
+    for chart in figures.CHARTS:
+        _show(chart(cleaned.tickets), options)
+
+
 def query(options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = all_queries()[options.name](build_session(), options.data)
@@ -171,6 +193,11 @@ def _parser() -> ArgumentParser:
     add(publish)
     add(runs)
     add(show).add_argument("table", help="such as gold.sla_performance")
+    add(compact).add_argument("table", help="such as bronze.raw_tickets")
+
+    command = add(dashboard, needs_warehouse=False)
+    command.add_argument("input", help="a CSV export, or a folder of them")
+    command.add_argument("--aliases", help="a Parquet table of spelling and full_name")
 
     command = add(query, needs_warehouse=False)
     command.add_argument("name", choices=all_queries(), metavar="name")

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 from operator import and_, or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember a function's expressions per Spark context; each part costs calls to the JVM."""
+    remembered = lru_cache(maxsize=512)(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments: Hashable) -> Column:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions under their names, for ``agg`` and ``select``."""
     return [column.alias(name) for name, column in columns.items()]

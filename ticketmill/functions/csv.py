@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\ufeff"
 
 # The quantifiers never backtrack, so a long field costs no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_BETWEEN_QUOTES}")?+[^,\r\n]*+'
 _RECORD = rf"(?!\A{_BYTE_ORDER_MARK})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CONTENT_AFTER_COMMA = rf',"?+((?<="){_BETWEEN_QUOTES}|[^,]*+)'
 
 
 def split_records(content: Column) -> Column:
@@ -30,8 +32,12 @@ def first_record(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record's text."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, _unquoted)
+    contents = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT_AFTER_COMMA), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(~record.contains('""'), contents)
+        .otherwise(F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"'))))
+    )
 
 
 def join_fields(fields: Iterable[Column]) -> Column:
@@ -42,8 +48,3 @@ def join_fields(fields: Iterable[Column]) -> Column:
 def _quoted(field: Column) -> Column:
     quote = F.lit('"')
     return F.concat(quote, F.replace(field.cast("string"), quote, F.lit('""')), quote)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import built_once
+
 # What stands between two fields in the hashed text, and for a null or empty field.
 SEPARATOR = "|"
 MISSING = "None"
 
 
-def hash_of_columns(names: Iterable[str]) -> Column:
+@built_once
+def hash_of_columns(names: tuple[str, ...]) -> Column:
     """The fingerprint of a record whose fields are these text columns."""
     return _digest(*(_as_hashed(F.col(name)) for name in names))
 

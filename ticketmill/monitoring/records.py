@@ -43,7 +43,7 @@ def trace_records(records: DataFrame) -> DataFrame:
 
 def _claims(records: DataFrame) -> DataFrame:
     """Whether each record ``is_copy``, and its original's ``claimed_id``, which junk lacks."""
-    claimed_id = F.when(~identity.is_junk(), F.coalesce("ticket_id", F.lit("")))
+    claimed_id = F.when(~identity.is_junk(), identity.claimed_id())
     delivered = materialize(
         tag_records(records).select(*ARRIVAL_ORDER, "_row_hash", claimed_id.alias("claimed_id"))
     )

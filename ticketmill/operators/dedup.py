@@ -43,13 +43,19 @@ def first_with_count(
 
 
 def first_unseen(
-    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str], are_few: bool = False
 ) -> DataFrame:
     """The first incoming row of each key that ``stored`` lacks.
 
     Deduplicating first leaves no hot key for the join, which reuses the same shuffle. It is an
     outer join because Spark would move an anti-join back before the deduplication.
+
+    If the incoming rows were counted and ``are_few``, eight bytes per row are broadcast first, so
+    that the stored keys are only scanned, not shuffled.
     """
+    if are_few:
+        digests = F.broadcast(incoming.select(F.xxhash64(key).alias("_digest")))
+        stored = stored.join(digests, F.xxhash64(key) == F.col("_digest"), "left_semi")
     seen = stored.select(key, F.lit(True).alias("_seen"))
     compared = first_per_key(incoming, [key], order).join(seen, key, "left")
     return compared.where(F.isnull("_seen")).drop("_seen")

@@ -23,11 +23,13 @@ def attach_group_facts(
     """
     facts = F.struct(*(name for name in groups.columns if name not in keys))
     hot = groups.orderBy(F.desc(size), *keys).limit(hot_groups).select(*keys, facts.alias("_hot"))
-    others = groups.select(*keys, F.lit(0).cast("bigint").alias("_salt"), facts.alias("_other"))
+    # A constant would not do here: Spark would turn it into a filter, and shuffle by key alone.
+    unsalted = F.xxhash64(*keys)
+    others = groups.select(*keys, unsalted.alias("_salt"), facts.alias("_other"))
     is_settled = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("_salt", F.when(is_settled, F.xxhash64(*rows.columns)).otherwise(0))
+        .withColumn("_salt", F.when(is_settled, F.xxhash64(*rows.columns)).otherwise(unsalted))
         .join(others, [*keys, "_salt"], "left")
         .withColumn("_facts", F.coalesce("_hot", "_other"))
         .select(*rows.columns, "_facts.*")

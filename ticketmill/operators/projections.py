@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
 from itertools import zip_longest
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ticketmill.functions.columns import exact_column
+from ticketmill.functions.columns import built_once, exact_column
 
 Step = Callable[[Column], Column]
 
@@ -23,17 +21,14 @@ def rewrite(rows: DataFrame, steps: Mapping[str, Sequence[Step]]) -> DataFrame:
     Steps are separate projections, so a step's input is computed once however often it looks at it.
     """
     names = [name for name in rows.columns if name in steps]
-    context = rows.sparkSession.sparkContext
     for layer in zip_longest(*(steps[name] for name in names)):
-        rows = rows.withColumns(
-            {name: _applied(context, step, name) for name, step in zip(names, layer) if step}
-        )
+        due = zip(names, layer, strict=True)
+        rows = rows.withColumns({name: _applied(step, name) for name, step in due if step})
     return rows
 
 
-@lru_cache(maxsize=512)
-def _applied(context: SparkContext, step: Step, name: str) -> Column:
-    """Large expressions are slow to build from Python, so each is built once per context."""
+@built_once
+def _applied(step: Step, name: str) -> Column:
     return step(exact_column(name))
 
 
@@ -42,7 +37,8 @@ def fence(rows: DataFrame) -> DataFrame:
 
     Spark pushes a filter down by pasting in the expression behind each column that it reads, and
     then computes the column again for the rows that pass. It does not push a filter past an
-    observed metric, though it still prunes unused columns there.
+    observed metric, though it still prunes unused columns there. The metric also ends a stretch of
+    generated code, which keeps each one under the size that the JVM is willing to compile.
     """
     return rows.observe(f"fence-{uuid.uuid4().hex}", F.count("*"))
 

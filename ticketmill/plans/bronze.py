@@ -11,7 +11,6 @@ from ticketmill.functions.hashes import hash_of_array
 from ticketmill.operators.dedup import first_unseen
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS, Schema
 from ticketmill.scratch import materialize_measured
-from ticketmill.session import in_parallel
 from ticketmill.sources.exports import read_exports
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.uploads import explode_records, split_files
@@ -65,8 +64,7 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
         )
         run.rows_in, run.rows_dropped = counts["rows_read"], counts["rows_refused"]
         run.details["files_refused"] = counts["files_refused"]
-        run.rows_out = _append_unseen(warehouse, _tag_uploads(checked.where(~is_refused)))
-        _account(run, source)
+        _append_unseen(warehouse, run, _tag_uploads(checked.where(~is_refused)), source)
 
         outcomes = _outcomes(checked, warehouse.bronze.read_last_write())
         upload_log.append(outcomes.withColumn("run_id", F.lit(run.run_id)))
@@ -74,19 +72,16 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
 
 
 def _load(warehouse: Warehouse, run: Run, records: DataFrame, source: str) -> int:
-    run.rows_in, run.rows_out = in_parallel(
-        warehouse.spark, [records.count, lambda: _append_unseen(warehouse, tag_records(records))]
-    )
-    _account(run, source)
+    run.rows_in = records.count()
+    _append_unseen(warehouse, run, tag_records(records), source)
     return run.rows_out
 
 
-def _append_unseen(warehouse: Warehouse, tagged: DataFrame) -> int:
-    unseen = first_unseen(tagged, warehouse.bronze.read(), "_row_hash", ARRIVAL_ORDER)
-    return warehouse.bronze.append(unseen).rows_written
-
-
-def _account(run: Run, source: str) -> None:
+def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: str) -> None:
+    bronze = warehouse.bronze
+    are_few = bronze.dwarfs(run.rows_in)
+    unseen = first_unseen(tagged, bronze.read(), "_row_hash", ARRIVAL_ORDER, are_few)
+    run.rows_out = bronze.append(unseen).rows_written
     run.rows_deduped = run.rows_in - run.rows_dropped - run.rows_out
     run.details |= {
         "source": source,

@@ -55,6 +55,7 @@ def run_layers(
     Args:
         warehouse: Where the tables and logs are kept.
         source: For bronze, a CSV export or a folder of them, or records that were read already.
+            Without one, the later layers run on bronze as it stands.
         layer: One of ``LAYERS``, or None for all.
         cleaner: For silver, the cleaning rules; by default the standard ones.
         mode: ``rebuild`` cleans all of bronze again. ``extend`` gives the same tables from only
@@ -64,14 +65,14 @@ def run_layers(
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}")
     if layer not in (None, *LAYERS):
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-    if layer in (None, "bronze") and source is None:
+    if layer == "bronze" and source is None:
         raise ValueError("The bronze layer needs a source to load")
     for table in layer_tables(warehouse).values():
         table.create()
 
     silver_table, silver_job, gold_job = MODES[mode]
     written = {}
-    if layer in (None, "bronze"):
+    if layer in (None, "bronze") and source is not None:
         load = load_exports if isinstance(source, str) else load_records
         written[BRONZE_TABLE] = load(warehouse, source)
     if layer in (None, "silver"):

@@ -74,8 +74,8 @@ def extend_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None =
         if not run.rows_in:
             return _account(run, SILVER_TABLE)
 
-        taken = identity.delivered_ids(silver.read())
-        kept = identity.first_of_each_id(identity.drop_junk(bronze), taken=taken)
+        records, taken = identity.drop_junk(bronze), identity.delivered_ids(silver.read())
+        kept = identity.first_of_each_new_id(records, taken, are_few=silver.dwarfs(run.rows_in))
         named = identity.rename_blank_ids(kept, identity.number_blank_ids(kept, after=numbered))
         version = _store(silver.append, cleaner.clean(named), watermark, numbered, load_no)
         return _account(run, SILVER_TABLE, version)

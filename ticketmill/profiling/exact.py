@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.cleaning.rules import normalize
+from ticketmill.cleaning.rules import VALUE_RULES, FieldRules, normalize
 from ticketmill.functions.columns import exact_column, sum_if
 from ticketmill.functions.numbers import exact_mean, ratio, rounded_percent
 from ticketmill.functions.text import fold
@@ -19,6 +19,8 @@ from ticketmill.scratch import materialize
 # The least that a text must hold to contain an email address.
 EMAIL_ADDRESS = r"[A-Za-z0-9._-]@[A-Za-z0-9-]++[.][A-Za-z]{2}"
 
+_FIRST_ROWS = 200
+
 MONTHLY_PROFILE: Schema = {
     "column_name": "string",
     "load_month": "string",
@@ -51,15 +53,22 @@ def typical_values(
     """The ``top`` most frequent values of columns with ``few`` values, else the first ``examples``.
 
     A column's first ``few + 1`` values in ``order`` serve both cases: if there are not that many,
-    they are all of its values.
+    they are all of its values. Where the table's first rows already show that many, as in ids and
+    free text, none of the column's other values is counted or shuffled.
     """
-    values = (
-        cells(table, F.struct(*order).alias("arrival"))
-        .where(F.isnotnull("value"))
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("occurrences"), F.min("arrival").alias("arrival"))
+    wanted, arrival = max(few + 1, examples), F.struct(*order).alias("arrival")
+    settled = (
+        _earliest_values(cells(table.orderBy(*order).limit(_FIRST_ROWS), arrival), wanted)
+        .groupBy("column_name")
+        .agg(F.collect_list("value").alias("first_values"))
+        .where(F.size("first_values") == wanted)
     )
-    earliest = top_per_key(values, ["column_name"], ["arrival"], max(few + 1, examples), "nth")
+    candidates = (
+        cells(table, arrival)
+        .join(F.broadcast(settled), "column_name", "left")
+        .where(F.isnull("first_values") | F.array_contains("first_values", F.col("value")))
+    )
+    earliest = _earliest_values(candidates, wanted)
 
     column, has_few = Window.partitionBy("column_name"), F.col("has_few")
     by_frequency = F.row_number().over(column.orderBy(F.desc("occurrences"), "value"))
@@ -72,6 +81,15 @@ def typical_values(
     )
 
 
+def _earliest_values(arrived_cells: DataFrame, wanted: int) -> DataFrame:
+    values = (
+        arrived_cells.where(F.isnotnull("value"))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("occurrences"), F.min("arrival").alias("arrival"))
+    )
+    return top_per_key(values, ["column_name"], ["arrival"], wanted, "nth")
+
+
 def count_shapes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How the columns' values are written: each digit shown as 9, each run of letters as A."""
     shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "A"), "[0-8]", "9")
@@ -120,6 +138,17 @@ def tag_columns(table: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def count_rejections(
+    bronze: DataFrame, rules: FieldRules = VALUE_RULES, top: int = 10
+) -> DataFrame:
+    """For each field, the ``top`` most frequent values that its cleaning rule turns into null."""
+    read = normalize(bronze.select(*rules, F.struct(*rules).alias("_typed")), rules)
+    rejected = (F.when(F.isnull(name), F.col(f"_typed.{name}")).alias(name) for name in rules)
+    values = count_values(read.select(*rejected)).where(F.isnotnull("value"))
+    ranked = top_per_key(values, ["column_name"], [F.desc("rows"), "value"], top, "position")
+    return ranked.select("column_name", "position", "value", F.col("rows").alias("occurrences"))
+
+
 def profile_by_month(bronze: DataFrame) -> DataFrame:
     """For each column and month of loads: its null rate, distinct values and never-seen values."""
     first_month = F.min("load_month").over(Window.partitionBy("value", "column_name"))

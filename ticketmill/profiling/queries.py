@@ -33,6 +33,11 @@ def column_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.tag_columns(bronze_view(spark, data_dir), aliases)
 
 
+def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that cleaning most often discards, to show which rule is worth extending."""
+    return exact.count_rejections(bronze_view(spark, data_dir))
+
+
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a profile per month of loads, showing how null rates move and new values appear."""
     profiles = Warehouse.scratch(spark).table("profiles.monthly", exact.MONTHLY_PROFILE)

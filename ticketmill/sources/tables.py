@@ -17,15 +17,22 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import aliased, exact_column, is_true, or_zero
 from ticketmill.schemas import Schema, conform, ddl
+from ticketmill.session import hadoop_path
 from ticketmill.sources.datasets import empty_table
 from ticketmill.sources.notes import NoteFolder
 
+_MAX_BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Version:
     """A table's layout, and what it consists of after one write.
 
-    ``written`` holds that write's own folder, unless it had nothing to store.
+    Attributes:
+        rows_written: The rows that this write gave to readers.
+        rows_stored: The rows in all folders, hidden ones included.
+        written: This write's own folder, unless it had nothing to store.
+        folders: All folders that make up the table, the oldest first.
     """
 
     schema: Schema
@@ -34,6 +41,7 @@ class Version:
     number: int = 0
     action: str = "create"
     rows_written: int = 0
+    rows_stored: int = 0
     written: Sequence[str] = ()
     folders: Sequence[str] = ()
     facts: dict[str, Any] = field(default_factory=dict)
@@ -75,6 +83,10 @@ class Table:
         """The rows that the newest write stored."""
         return self._scan(self.version().written)
 
+    def dwarfs(self, row_count: int) -> bool:
+        """Whether to broadcast the keys of this many rows rather than shuffle the table's own."""
+        return row_count <= min(self.version().rows_stored // 10, _MAX_BROADCAST_KEYS)
+
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self._notes.count():
@@ -92,6 +104,12 @@ class Table:
         """Rewrite the table as one folder with the same rows."""
         return self._write(self.read().hint("rebalance"), "compact", {})
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes, which no new reader needs."""
+        files, pattern = hadoop_path(self.spark, f"{self.path}/_write=*")
+        present = {status.getPath().getName() for status in files.globStatus(pattern)}
+        return [f"{self.path}/{name}" for name in sorted(present - set(self.version().folders))]
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self._stored_schema)
@@ -120,8 +138,9 @@ class Table:
         )
 
         measured = observation.get
-        written, rows_written = [folder] if measured.pop("_stored") else [], measured.pop("_live")
-        kept = [] if action in ("replace", "compact") else current.folders
+        rows_stored, rows_written = measured.pop("_stored"), measured.pop("_live")
+        written = [folder] if rows_stored else []
+        kept = self._unwritten if action in ("replace", "compact") else current
         return self._publish(
             replace(
                 current,
@@ -129,8 +148,9 @@ class Table:
                 number=number,
                 action=action,
                 rows_written=rows_written,
+                rows_stored=kept.rows_stored + rows_stored,
                 written=written,
-                folders=[*kept, *written],
+                folders=[*kept.folders, *written],
                 facts=current.facts | facts | measured,
             )
         )

@@ -45,13 +45,13 @@ def explode_records(split: DataFrame, names: Sequence[str] = TICKET_FIELDS) -> D
 
     The fields under the header ``names`` become columns too, null where empty or absent.
     """
-    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name))
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
     by_name = (
-        empty_as_null(F.get("fields", F.col("places")[at].cast("int") - 1)).alias(name)
+        empty_as_null(F.get("fields", F.get("places", at))).alias(name)
         for at, name in enumerate(names)
     )
     return (
-        split.withColumn("places", places)
+        split.withColumn("places", places.cast("array<int>"))
         .select("*", F.posexplode_outer("records").alias("index", "fields"))
         .where(F.isnotnull("index"))
         .select("*", (F.col("index").cast("bigint") + 1).alias("record_no"), *by_name)

@@ -48,9 +48,13 @@ class Warehouse:
         """A table to upsert into."""
         return KeyedTable(self.spark, self.path(name), schema, keys)
 
+    def open(self, name: str) -> Table:
+        """Any table that a job has stored here."""
+        return open_table(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of any table that a job has stored here."""
-        return open_table(self.spark, self.path(name)).read()
+        return self.open(name).read()
 
     @cached_property
     def bronze(self) -> Table:

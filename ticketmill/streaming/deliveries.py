@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.cleaning.identity import first_of_each_id, is_junk
+from ticketmill.cleaning.identity import first_of_each_new_id, is_junk
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.functions.labels import or_unknown
@@ -73,13 +73,9 @@ class VolumeStream(StreamJob):
         self._cleaner = cleaner or Cleaner()
         self._grace_days = grace_days
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return tag_records(stream).select(*_RECORD, is_junk().alias("is_junk"))
-
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self._records, batch_id):
-            unseen = first_unseen(batch, self._records.read(), "_row_hash", ARRIVAL_ORDER)
-            self._records.append(unseen, batch_id=batch_id)
+            self._records.append(self._new_records(batch), batch_id=batch_id)
         if awaits(self._tickets, batch_id):
             self._tickets.append(self._new_tickets(), batch_id=batch_id)
 
@@ -89,11 +85,17 @@ class VolumeStream(StreamJob):
         if awaits(self.late, batch_id):
             self.late.append(dated.where("is_late"), batch_id=batch_id)
 
+    def _new_records(self, batch: DataFrame) -> DataFrame:
+        tagged = tag_records(batch).select(*_RECORD, is_junk().alias("is_junk"))
+        are_few = self._records.dwarfs(batch.count())
+        return first_unseen(tagged, self._records.read(), "_row_hash", ARRIVAL_ORDER, are_few)
+
     def _new_tickets(self) -> DataFrame:
         records = self._records.read_last_write().where(~F.col("is_junk"))
+        are_few = self._tickets.dwarfs(self._records.version().rows_written)
         days_into_week = F.datediff(F.col("_ingested_at").cast("date"), "week_start")
         return (
-            self._cleaner.clean(first_of_each_id(records, taken=self._tickets.read()))
+            self._cleaner.clean(first_of_each_new_id(records, self._tickets.read(), are_few))
             .withColumn("category", or_unknown("category"))
             .withColumn("week_start", week_start(F.col("created_at")))
             .withColumn("is_late", days_into_week >= 7 + self._grace_days)
