@@ -123,7 +123,8 @@ def _raw_tickets(random: Random) -> list[dict]:
         for time in times
     ]
     rows += [random.choice(rows) | {"delivered_at": random.choice(times)} for _ in range(90)]
-    rows += _hash_twins() + _monthly_breaches()
+    only_nulls, like_a_header = dict.fromkeys(TICKET_FIELDS), {name: name for name in TICKET_FIELDS}
+    rows += [rows[0] | only_nulls, rows[0] | like_a_header, *_hash_twins(), *_monthly_breaches()]
     random.shuffle(rows)
     return [
         row | {"source_file": random.choice(_FILE_NAMES), "record_no": 3 * number - 50}

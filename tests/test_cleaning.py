@@ -14,7 +14,7 @@ from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.functions.labels import priority_level
 from ticketmill.functions.text import fold, repair_punctuation
 from ticketmill.schemas import DELIVERY_ORDER
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 
 
 def silver(spark, *rows, **settings):

@@ -55,10 +55,11 @@ def test_the_dashboard_needs_no_warehouse(ticketmill, tmp_path):
 def test_compacting_keeps_the_rows_and_names_the_unused_folders(ticketmill, spark, warehouse):
     for ticket_id in "12":
         load_records(warehouse, records(spark, record(ticket_id)))
-    before = warehouse.bronze.version().folders
+    first_folder, _ = warehouse.bronze.version().folders
     listed = ticketmill("compact", warehouse.root, "bronze.raw_tickets").split()
-    assert listed == [f"{warehouse.bronze.path}/{folder}" for folder in before]
+    assert listed == [f"{warehouse.bronze.path}/{first_folder}"]
     assert tuples(warehouse.bronze.read(), "ticket_id") == [("1",), ("2",)]
+    assert tuples(warehouse.bronze.read_last_write(), "ticket_id") == [("2",)]
 
 
 def test_queries_are_listed_and_run(ticketmill, spark, data_dirs, tmp_path):

@@ -11,4 +11,5 @@ from ticketmill.expected import expected_sql
 @pytest.mark.parametrize("query", list(filter(expected_sql, all_queries().values())))
 def test_query_matches_its_sql(query, data, result_of, data_dirs):
     expected = run_sql(expected_sql(query), data_dirs[data])
+    assert expected.num_rows or data != "odd", "The odd rows must give every query some work"
     assert_same_table(result_of(query, data), expected)

@@ -25,7 +25,7 @@ from ticketmill.functions.text import WHITE_SPACE, fold, strip, title_case, word
 from ticketmill.functions.times import parse_timestamp, week_start, week_start_of
 from ticketmill.functions.variants import json_string, with_parsed_json
 from ticketmill.operators.projections import rewrite
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 
 # Each example costs a Spark job, so there are few, and each holds many texts.
 few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)

@@ -18,7 +18,7 @@ from ticketmill.operators.graphs import connected_components, shortest_paths
 from ticketmill.operators.joins import attach_group_facts
 from ticketmill.operators.sampling import draw_per_stratum, draw_uniformly
 from ticketmill.scratch import materialize
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 
 
 @pytest.fixture(params=["spark", "spreading_spark"])

@@ -56,10 +56,17 @@ def test_exports_read_back_exactly(spark, tmp_path, max_bytes):
 
 
 @whole_and_in_pieces
-def test_an_export_with_another_header_is_an_error(spark, tmp_path, max_bytes):
-    (tmp_path / "a.csv").write_text(",".join(reversed(TICKET_FIELDS)) + "\n1,2\n")
-    with pytest.raises(Exception, match="a.csv"):
-        read_exports(spark, str(tmp_path), LOAD_TIME, max_bytes).collect()
+@pytest.mark.parametrize(
+    ("lines", "problem"),
+    [
+        ([TICKET_FIELDS[::-1]], "Unexpected header in a.csv"),
+        ([TICKET_FIELDS, ["short"], ["long"] * 14], "Too many fields in a.csv, record 2"),
+    ],
+)
+def test_an_export_that_would_be_misread_is_an_error(spark, tmp_path, max_bytes, lines, problem):
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, lines)))
+    with pytest.raises(Exception, match=problem):
+        read_exports(spark, str(tmp_path), LOAD_TIME, max_bytes).count()
 
 
 def test_a_stray_quote_in_a_large_export_is_an_error(spark, tmp_path):

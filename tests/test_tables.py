@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from ticketmill.scratch import materialize, shared_folder
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 from ticketmill.sources.notes import NoteFolder
 from ticketmill.sources.tables import KeyedTable
 

@@ -17,7 +17,7 @@ from ticketmill.operators.sampling import draw_uniformly
 from ticketmill.profiling.exact import describe_tickets, profile_columns, typical_values
 from ticketmill.schemas import ARRIVAL_ORDER, business_columns
 from ticketmill.session import in_parallel
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.warehouse import SILVER_TABLE
 

@@ -27,7 +27,7 @@ from ticketmill.functions.variants import json_string, with_parsed_json
 from ticketmill.operators.dedup import last_per_key
 from ticketmill.schemas import Schema
 from ticketmill.session import in_parallel
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
 
 BUILD_LOG = "lineage.gold_builds"

@@ -50,13 +50,7 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mapping, rule or gold model in the logged responses, keeping unreadable ones."""
     return responses.response_items(read_input(spark, data_dir, "model_calls")).select(
-        "call_id",
-        "position",
-        "agent_name",
-        "outcome",
-        "item_name",
-        "item_json",
-        F.when(F.col("outcome") == "invalid", F.col("response")).alias("raw_response"),
+        "call_id", "position", "agent_name", "outcome", "item_name", "item_json", "raw_response"
     )
 
 

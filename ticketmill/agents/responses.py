@@ -58,12 +58,14 @@ def parse_responses(calls: DataFrame) -> DataFrame:
 def response_items(calls: DataFrame) -> DataFrame:
     """One row per ``item``, with its ``position``, ``item_name`` and ``item_json``.
 
-    A call without items gives one row, at position 0.
+    A call without items gives one row, at position 0. Only an invalid response is kept, as
+    ``raw_response``.
     """
     # An item that is JSON's null comes out of the list as SQL's.
     item_json = F.when(F.isnotnull("index"), F.coalesce(F.to_json("item"), F.lit("null")))
     return (
         parse_responses(calls)
+        .withColumn("raw_response", F.when(F.col("outcome") == "invalid", F.col("response")))
         .select("*", F.posexplode_outer("items").alias("index", "item"))
         .withColumns(
             {
@@ -72,7 +74,7 @@ def response_items(calls: DataFrame) -> DataFrame:
                 "item_json": item_json,
             }
         )
-        .drop("answer", "items", "index")
+        .drop("response", "answer", "items", "index")
     )
 
 

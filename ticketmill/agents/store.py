@@ -17,7 +17,8 @@ from ticketmill.operators.sequences import number_rows
 from ticketmill.schemas import MODEL_CALL, PROPOSAL, Schema, pad
 from ticketmill.scratch import materialize_measured
 from ticketmill.session import utc_now
-from ticketmill.sources.datasets import INPUT_SCHEMAS, empty_table
+from ticketmill.sources.datasets import INPUT_SCHEMAS
+from ticketmill.sources.literals import empty_table
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import Table
 from ticketmill.sources.warehouse import Warehouse

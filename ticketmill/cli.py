@@ -26,8 +26,9 @@ from ticketmill.plans.medallion import LAYERS, MODES, run_layers
 from ticketmill.schemas import DELIVERY_ORDER
 from ticketmill.scratch import materialize
 from ticketmill.session import build_session, utc_now
-from ticketmill.sources.datasets import INPUT_SCHEMAS, small_table
+from ticketmill.sources.datasets import INPUT_SCHEMAS
 from ticketmill.sources.exports import read_exports
+from ticketmill.sources.literals import small_table
 from ticketmill.sources.uploads import read_uploads
 from ticketmill.sources.warehouse import Warehouse
 

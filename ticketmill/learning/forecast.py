@@ -16,7 +16,7 @@ from ticketmill.functions.columns import or_zero, sum_if
 from ticketmill.functions.labels import or_unknown
 from ticketmill.functions.times import weeks_since
 from ticketmill.scratch import materialize, materialize_counted
-from ticketmill.sources.datasets import small_table
+from ticketmill.sources.literals import small_table
 from ticketmill.sources.warehouse import Warehouse
 
 WEEKS_PER_YEAR = 365.25 / 7

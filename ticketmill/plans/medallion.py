@@ -15,7 +15,7 @@ from ticketmill.plans.silver import (
     rebuild_silver,
     upsert_silver,
 )
-from ticketmill.sources.datasets import listed_values
+from ticketmill.sources.literals import listed_values
 from ticketmill.sources.tables import Table
 from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 

@@ -1,13 +1,15 @@
 """Keeping the stored silver table: by full rebuild, by watermark, or by upsert.
 
 The two incremental jobs take the bronze rows whose ``_ingested_at`` is past the stored watermark.
-A file stamped earlier than one that was already cleaned needs a rebuild to be picked up.
+They miss a file that is loaded after one with a later stamp has been cleaned, and warn of it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import KeyedTable, Table, Version
 from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The rules in the order they apply: what each does, and the count that the rule log shows for it.
 SILVER_RULES = {
     "remove_junk": ("Drop test and system entries", "junk_removed"),
@@ -45,19 +49,28 @@ SILVER_RULES = {
 LATEST_SILVER_TABLE = "silver.latest_tickets"
 
 
+class _Progress(NamedTuple):
+    """How far a silver table has come. It is stored with the table's rows."""
+
+    watermark: str | None = None
+    bronze_rows_taken: int = 0
+    last_synthetic_no: int = 0
+
+
 def rebuild_silver(warehouse: Warehouse, cleaner: Cleaner) -> int:
     """Replace silver with the cleaned rows of stored bronze, and return their number."""
     with warehouse.log.run("silver") as run:
         bronze = warehouse.bronze.read()
-        watermark, tickets = in_parallel(
-            warehouse.spark, [lambda: _count_intake(run, bronze), lambda: cleaner.to_silver(bronze)]
+        progress, tickets = in_parallel(
+            warehouse.spark,
+            [lambda: _count_intake(run, bronze, _Progress()), lambda: cleaner.to_silver(bronze)],
         )
-        return _account(run, SILVER_TABLE, _store(warehouse.silver.replace, tickets, watermark))
+        return _account(run, SILVER_TABLE, _store(warehouse.silver.replace, tickets, progress))
 
 
 def store_silver(warehouse: Warehouse, tickets: DataFrame) -> int:
     """Replace silver with tickets that were cleaned from a bronze kept elsewhere."""
-    return _store(warehouse.silver.replace, tickets, watermark=None).rows_written
+    return _store(warehouse.silver.replace, tickets, _Progress()).rows_written
 
 
 def extend_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
@@ -69,16 +82,15 @@ def extend_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None =
     """
     silver = warehouse.silver
     with warehouse.log.run("silver") as run:
-        bronze, numbered = _still_to_clean(warehouse, silver)
-        watermark = _count_intake(run, bronze)
+        records, progress = _take_new_records(run, warehouse.bronze, silver)
         if not run.rows_in:
             return _account(run, SILVER_TABLE)
 
-        records, taken = identity.drop_junk(bronze), identity.delivered_ids(silver.read())
+        taken = identity.delivered_ids(silver.read())
         kept = identity.first_of_each_new_id(records, taken, are_few=silver.dwarfs(run.rows_in))
-        named = identity.rename_blank_ids(kept, identity.number_blank_ids(kept, after=numbered))
-        version = _store(silver.append, cleaner.clean(named), watermark, numbered, load_no)
-        return _account(run, SILVER_TABLE, version)
+        numbers = identity.number_blank_ids(kept, after=progress.last_synthetic_no)
+        tickets = cleaner.clean(identity.rename_blank_ids(kept, numbers))
+        return _account(run, SILVER_TABLE, _store(silver.append, tickets, progress, load_no))
 
 
 def latest_silver(warehouse: Warehouse) -> KeyedTable:
@@ -98,17 +110,15 @@ def upsert_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None =
     """
     silver = latest_silver(warehouse)
     with warehouse.log.run("silver") as run:
-        bronze, numbered = _still_to_clean(warehouse, silver)
-        watermark = _count_intake(run, bronze)
+        records, progress = _take_new_records(run, warehouse.bronze, silver)
         if not run.rows_in:
             return _account(run, LATEST_SILVER_TABLE)
 
-        records = identity.fill_missing_ids(identity.drop_junk(bronze), ARRIVAL_ORDER, numbered)
+        records = identity.fill_missing_ids(records, ARRIVAL_ORDER, progress.last_synthetic_no)
         records = records.withColumn("_is_synthetic", F.isnotnull("_synthetic_no"))
         latest = last_per_key(records, silver.keys, ARRIVAL_ORDER)
         tickets = cleaner.clean(latest.join(_count_versions(records, silver), silver.keys))
-        version = _store(silver.upsert, tickets, watermark, numbered, load_no)
-        return _account(run, LATEST_SILVER_TABLE, version)
+        return _account(run, LATEST_SILVER_TABLE, _store(silver.upsert, tickets, progress, load_no))
 
 
 def find_tickets(silver: Table, start: datetime, end: datetime, priority: str) -> DataFrame:
@@ -130,15 +140,22 @@ def find_tickets(silver: Table, start: datetime, end: datetime, priority: str) -
     )
 
 
-def _still_to_clean(warehouse: Warehouse, silver: Table) -> tuple[DataFrame, int]:
-    """The bronze rows past the table's watermark, and the last synthetic number given out."""
-    bronze, facts = warehouse.bronze.read(), silver.facts
-    if facts.get("watermark"):
+def _take_new_records(run: Run, bronze: Table, silver: Table) -> tuple[DataFrame, _Progress]:
+    """The bronze rows past the watermark, without junk, and the progress that they will make."""
+    facts = silver.facts
+    before = _Progress(**{name: facts[name] for name in _Progress._fields if name in facts})
+    rows = bronze.read()
+    if before.watermark:
         # The test on the date is implied, but it is the one that lets Spark skip old files.
-        since = zoneless(facts["watermark"])
+        since = zoneless(before.watermark)
         is_recent = F.col("_ingest_date") >= since.cast("date")
-        bronze = bronze.where(is_recent & (F.col("_ingested_at") > since))
-    return bronze, facts.get("last_synthetic_no", 0)
+        rows = rows.where(is_recent & (F.col("_ingested_at") > since))
+
+    progress = _count_intake(run, rows, before)
+    if missed := bronze.version().rows_stored - progress.bronze_rows_taken:
+        run.details["rows_behind_watermark"] = missed
+        logger.warning("%d bronze rows came in behind the watermark and were not cleaned", missed)
+    return identity.drop_junk(rows), progress
 
 
 def _count_versions(records: DataFrame, silver: KeyedTable) -> DataFrame:
@@ -148,19 +165,19 @@ def _count_versions(records: DataFrame, silver: KeyedTable) -> DataFrame:
     return exports.union(earlier).groupBy(*silver.keys).agg(F.sum("_versions").alias("_versions"))
 
 
-def _count_intake(run: Run, bronze: DataFrame) -> str | None:
-    """Record what the run takes in, and return the newest load time among it."""
+def _count_intake(run: Run, bronze: DataFrame, before: _Progress) -> _Progress:
+    """Record what the run takes in, and move the progress past it."""
     newest = F.max("_ingested_at").cast("string").alias("newest")
     intake = bronze.agg(*aliased(intake_counts(bronze)), newest).first()
     run.rows_in, run.rows_dropped = intake.rows_in, intake.junk_removed
-    return intake.newest
+    taken = before.bronze_rows_taken + intake.rows_in
+    return before._replace(watermark=intake.newest, bronze_rows_taken=taken)
 
 
 def _store(
     write: Callable[..., Version],
     tickets: DataFrame,
-    watermark: str | None,
-    numbered: int = 0,
+    progress: _Progress,
     load_no: int | None = None,
 ) -> Version:
     """Stamp and write tickets, with the counts of their repairs and where the next run goes on."""
@@ -169,12 +186,9 @@ def _store(
         "_cleaned_at": zoneless(utc_now()),
         "_created_month": month_label(F.col("created_at")),
     }
-    return write(
-        tickets.withColumns(stamps),
-        watermark=watermark,
-        last_synthetic_no=F.greatest(F.max("_synthetic_no"), F.lit(numbered)),
-        **repair_counts(tickets),
-    )
+    last_number = F.greatest(F.max("_synthetic_no"), F.lit(progress.last_synthetic_no))
+    facts = progress._asdict() | {"last_synthetic_no": last_number} | repair_counts(tickets)
+    return write(tickets.withColumns(stamps), **facts)
 
 
 def _account(run: Run, target: str, written: Version | None = None) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import aliased, exact_column
 from ticketmill.functions.times import month_label
 from ticketmill.schemas import business_columns
-from ticketmill.sources.datasets import listed_values
+from ticketmill.sources.literals import listed_values
 
 
 def load_month() -> Column:

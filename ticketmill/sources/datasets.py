@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketmill import schemas
 from ticketmill.schemas import Schema, ddl
@@ -15,9 +10,12 @@ from ticketmill.schemas import Schema, ddl
 _TICKET_IMAGE = ddl(dict.fromkeys(schemas.TICKET_FIELDS[1:], "string"))
 
 INPUT_SCHEMAS: dict[str, Schema] = {
+    # The records of the help desk's exports, each named by its file and its place there.
     "raw_tickets": schemas.RAW_TICKET
     | {"source_file": "string", "record_no": "bigint", "delivered_at": "timestamp_ntz"},
+    # The small CSV files that sites upload, each as one text.
     "ticket_files": {"file_name": "string", "delivered_at": "timestamp_ntz", "content": "string"},
+    # The help desk's inserts (I), updates (U) and deletes (D), with the ticket as each leaves it.
     "ticket_changes": {
         "change_id": "bigint",
         "ticket_id": "string",
@@ -26,7 +24,9 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "received_at": "timestamp_ntz",
         "image": f"struct<{_TICKET_IMAGE}>",
     },
+    # Raw categories labelled by hand. Later labels have higher ids, and junk has no category.
     "category_labels": {"label_id": "bigint", "raw_value": "string", "true_category": "string"},
+    # What the agents asked and proposed, and the decisions still to be merged into the proposals.
     "model_calls": schemas.MODEL_CALL,
     "agent_proposals": schemas.PROPOSAL,
     "proposal_reviews": {
@@ -36,8 +36,10 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "reviewed_at": "timestamp_ntz",
         "reviewer_notes": "string",
     },
+    # The run and rule logs of any number of sites.
     "stage_runs": schemas.STAGE_RUN,
     "rule_log": schemas.RULE_ENTRY,
+    # Lower-case spellings of names, keywords for categories, and dollars per million tokens.
     "submitter_aliases": {"spelling": "string", "full_name": "string"},
     "taxonomy_terms": {"term_id": "bigint", "term": "string", "category": "string"},
     "model_prices": {"model": "string", "price_in": "double", "price_out": "double"},
@@ -49,30 +51,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder in which Parquet files shaped like the input table ``name`` arrive."""
-    reader = spark.readStream.schema(ddl(INPUT_SCHEMAS[name]))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
-
-
-def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A typed table without rows, which the optimizer removes from joins and unions."""
-    columns = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in schema.items())
-    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
-
-
-def small_table(
-    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: Schema
-) -> DataFrame:
-    """A typed table of a few rows made by the job itself, with nulls for the values they lack."""
-    columns = {name: [row.get(name) for row in rows] for name in schema}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))
-
-
-def listed_values(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
-    """A one-column table, for adding to a report the groups that must appear even without rows."""
-    return spark.tvf.explode(F.lit(list(values))).toDF(name)
+    return spark.readStream.schema(ddl(INPUT_SCHEMAS[name])).parquet(folder)

@@ -8,22 +8,22 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions import csv
 from ticketmill.functions.text import empty_as_null
-from ticketmill.operators.projections import fence
 from ticketmill.operators.sequences import BLOCK, add_running_totals
-from ticketmill.schemas import RAW_TICKET, TICKET_FIELDS, ddl
+from ticketmill.schemas import RAW_TICKET, TICKET_FIELDS, Schema, ddl
 from ticketmill.scratch import materialize
 from ticketmill.sources.landing import with_delivery
 
 MAX_WHOLE_FILE_BYTES = 256 * 2**20
 
+# One field more than an export has is read, to notice a record that would otherwise be cut short.
+_FIELDS_READ: Schema = RAW_TICKET | {"surplus": "string"}
+
 _CSV_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
     "multiLine": True,
     "escape": '"',
     # Left unset, this is the NUL character, which then vanishes from quoted fields.
@@ -39,35 +39,40 @@ def read_exports(
 ) -> DataFrame:
     """Read an export, or a folder of them, as text in which only an empty field is null.
 
-    Each record gets its ``source_file``, ``record_no`` and ``delivered_at``. A header other than
-    the ticket fields is an error. In a file whose lines end in CRLF, a CRLF within a field is read
-    as a line feed; every other character survives.
+    Each record gets its ``source_file``, ``record_no`` and ``delivered_at``. Another header, or a
+    value beyond the last field, is an error. In a file whose lines end in CRLF, a CRLF within a
+    field is read as a line feed; every other character survives.
 
     Fields may hold line breaks, so Spark's CSV reader gives each file to one task. A file above
     ``max_whole_file_bytes`` is instead read by many tasks, which costs shuffles.
     """
     is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    parsed = spark.read.schema(ddl(RAW_TICKET)).csv(path, **_CSV_OPTIONS)
-    record_no = F.arrow_udf(_count_along_files, "bigint").asNondeterministic()
-    records = parsed.where(~is_large).select(
-        *TICKET_FIELDS,
-        F.col("_metadata.file_name").alias("source_file"),
-        record_no("_metadata.file_path").alias("record_no"),
-    )
+    parsed = spark.read.schema(ddl(_FIELDS_READ)).csv(path, **_CSV_OPTIONS)
+    records = _number_records(parsed.where(~is_large))
 
     lines = spark.read.text(path, lineSep="\n").where(is_large)
     if not lines.isEmpty():
-        records = records.unionByName(materialize(_parse_records(_join_lines(lines))))
-    return with_delivery(records, "source_file", loaded_at)
+        records = records.unionByName(materialize(_split_fields(_join_lines(lines))))
+    return with_delivery(_check_and_drop_headers(records), "source_file", loaded_at)
+
+
+def _number_records(parsed: DataFrame) -> DataFrame:
+    """Add the file name and ``record_no``, the header being record 0, without a shuffle."""
+    count_along_files = F.arrow_udf(_count_along_files, "bigint").asNondeterministic()
+    return parsed.select(
+        *_FIELDS_READ,
+        F.col("_metadata.file_name").alias("source_file"),
+        count_along_files("_metadata.file_path").alias("record_no"),
+    )
 
 
 def _count_along_files(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Number each file's records from 1, as a task reads its files one after another."""
+    """A task reads its files one after another, so a file's records come in one unbroken run."""
     earlier: Counter[str] = Counter()
     for chunk in paths:
         numbers = []
         for run in chunk.value_counts().to_pylist():
-            numbers.append(earlier[run["values"]] + np.arange(1, run["counts"] + 1))
+            numbers.append(earlier[run["values"]] + np.arange(run["counts"]))
             earlier[run["values"]] += run["counts"]
         yield pa.array(np.concatenate(numbers))
 
@@ -78,41 +83,48 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     A line starts a record if its file has an even number of quotes before it. The pieces in which
     Spark reads a file serve as the blocks for counting the quotes and the records.
     """
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    is_unquoted = (F.col("quotes_so_far") - quotes) % 2 == 0
-    is_empty = text.isin("", "\r")
-
-    file = ["path", "source_file"]
+    file, text = ["path", "source_file"], F.col("text")
     placed = lines.select(
-        text,
+        F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias("line"),
     )
+
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    is_outside_quotes = (F.col("quotes_so_far") - quotes) % 2 == 0
     quoted = add_running_totals(placed, file, ["line"], quotes_so_far=quotes)
-    counted = add_running_totals(
-        quoted.where(~(is_unquoted & is_empty)), file, ["line"], records=is_unquoted.cast("int")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "line", text)))["value"]
-    joined = F.col("text")
-    without_crlf = F.when(joined.endswith("\r"), F.regexp_replace(joined, r"\r(?=\n|\z)", ""))
+    filled = quoted.where(~(is_outside_quotes & text.isin("", "\r")))
+    counted = add_running_totals(filled, file, ["line"], records=is_outside_quotes.cast("int"))
+
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "line", text)))["text"]
+    without_crlf = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r(?=\n|\z)", ""))
     return (
         counted.groupBy(*file, (F.col("records") - 1).alias("record_no"))
         .agg(F.array_join(in_order, "\n").alias("text"))
-        .withColumn("text", without_crlf.otherwise(joined))
+        .withColumn("text", without_crlf.otherwise(text))
     )
 
 
-def _parse_records(records: DataFrame) -> DataFrame:
-    text, fields, is_header = F.col("text"), F.col("fields"), F.col("record_no") == 0
-    problem = F.when(csv.first_record(text) != text, "Broken quoting in ").when(
-        is_header & (fields != F.lit(list(TICKET_FIELDS))), "Unexpected header in "
-    )
-    is_record = F.when(problem.isNull(), ~is_header).otherwise(
-        F.raise_error(F.concat(problem, "source_file"))
+def _split_fields(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    fields = F.when(csv.first_record(text) == text, csv.split_fields(text))
+    named = (empty_as_null(F.get("fields", at)).alias(name) for at, name in enumerate(_FIELDS_READ))
+    split = records.withColumn("fields", fields.otherwise(_fail("Broken quoting")))
+    return split.select(*named, "source_file", "record_no")
+
+
+def _check_and_drop_headers(records: DataFrame) -> DataFrame:
+    is_header = F.col("record_no") == 0
+    names_the_fields = F.array(*TICKET_FIELDS) == F.lit(list(TICKET_FIELDS))
+    is_ticket = (
+        F.when(is_header & ~names_the_fields, _fail("Unexpected header"))
+        .when(F.isnotnull("surplus"), _fail("Too many fields"))
+        .otherwise(~is_header)
     )
-    named = (empty_as_null(F.get(fields, at)).alias(name) for at, name in enumerate(TICKET_FIELDS))
-    split = fence(records.withColumn("fields", csv.split_fields(text)))
-    return split.where(is_record).select(*named, "source_file", "record_no")
+    return records.where(is_ticket).drop("surplus")
+
+
+def _fail(problem: str) -> Column:
+    return F.raise_error(F.format_string(f"{problem} in %s, record %d", "source_file", "record_no"))

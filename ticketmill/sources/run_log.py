@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.schemas import RULE_ENTRY, STAGE_RUN, Schema, ddl
 from ticketmill.session import utc_now
-from ticketmill.sources.datasets import empty_table
+from ticketmill.sources.literals import empty_table
 from ticketmill.sources.notes import NoteFolder
 
 logger = logging.getLogger(__name__)

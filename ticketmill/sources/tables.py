@@ -7,9 +7,9 @@ as its watermark, so that data and progress move together. No file is ever chang
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import aliased, exact_column, is_true, or_zero
 from ticketmill.schemas import Schema, conform, ddl
 from ticketmill.session import hadoop_path
-from ticketmill.sources.datasets import empty_table
+from ticketmill.sources.literals import empty_table
 from ticketmill.sources.notes import NoteFolder
 
 _MAX_BROADCAST_KEYS = 2_000_000
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """A table's layout, and what it consists of after one write.
 
@@ -44,7 +44,11 @@ class Version:
     rows_stored: int = 0
     written: Sequence[str] = ()
     folders: Sequence[str] = ()
-    facts: dict[str, Any] = field(default_factory=dict)
+    facts: dict[str, Any] = dataclasses.field(default_factory=dict)
+
+    def but(self, **changes: Any) -> Version:
+        """A copy with some fields changed."""
+        return dataclasses.replace(self, **changes)
 
 
 class Table:
@@ -90,25 +94,29 @@ class Table:
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self._notes.count():
-            self._publish(replace(self._unwritten, number=1))
+            self._publish(self._unwritten.but(number=1))
 
     def append(self, rows: DataFrame, **facts: Any) -> Version:
         """Add rows to the table."""
-        return self._write(rows, "append", facts)
+        return self._publish(self._write(rows, "append", facts))
 
     def replace(self, rows: DataFrame, **facts: Any) -> Version:
         """Replace all rows. The old ones stay readable if the write fails."""
-        return self._write(rows, "replace", facts)
+        return self._publish(self._write(rows, "replace", facts))
 
     def compact(self) -> Version:
-        """Rewrite the table as one folder with the same rows."""
-        return self._write(self.read().hint("rebalance"), "compact", {})
+        """Rewrite the table as one folder with the same rows. Its last write stays the same too."""
+        last = self.version()
+        compacted = self._write(self.read(last).hint("rebalance"), "compact", {})
+        return self._publish(compacted.but(written=last.written, rows_written=last.rows_written))
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes, which no new reader needs."""
+        current = self.version()
         files, pattern = hadoop_path(self.spark, f"{self.path}/_write=*")
         present = {status.getPath().getName() for status in files.globStatus(pattern)}
-        return [f"{self.path}/{name}" for name in sorted(present - set(self.version().folders))]
+        unused = present - {*current.folders, *current.written}
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -121,6 +129,7 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, action: str, facts: dict[str, Any]) -> Version:
+        """Store the rows in a new folder, and return the version that would make them visible."""
         current = self.version()
         number = current.number + 1
         folder = f"_write={number:06d}-{uuid.uuid4().hex[:12]}"
@@ -141,18 +150,15 @@ class Table:
         rows_stored, rows_written = measured.pop("_stored"), measured.pop("_live")
         written = [folder] if rows_stored else []
         kept = self._unwritten if action in ("replace", "compact") else current
-        return self._publish(
-            replace(
-                current,
-                schema=self.schema,
-                number=number,
-                action=action,
-                rows_written=rows_written,
-                rows_stored=kept.rows_stored + rows_stored,
-                written=written,
-                folders=[*kept.folders, *written],
-                facts=current.facts | facts | measured,
-            )
+        return current.but(
+            schema=self.schema,
+            number=number,
+            action=action,
+            rows_written=rows_written,
+            rows_stored=kept.rows_stored + rows_stored,
+            written=written,
+            folders=[*kept.folders, *written],
+            facts=current.facts | facts | measured,
         )
 
     def _prepare(self, rows: DataFrame, number: int) -> tuple[DataFrame, Column]:
@@ -160,7 +166,7 @@ class Table:
         return rows, F.lit(True)
 
     def _publish(self, version: Version) -> Version:
-        self._notes.write(version.number, asdict(version))
+        self._notes.write(version.number, dataclasses.asdict(version))
         return version
 
 
@@ -220,7 +226,7 @@ class KeyedTable(Table):
             self.compact()
         if removing is not None:
             rows = rows.withColumn("_removed", is_true(removing))
-        return self._write(rows, "upsert", facts)
+        return self._publish(self._write(rows, "upsert", facts))
 
     def changes_between(self, earlier: Version, later: Version) -> DataFrame:
         """Every row that entered or left the table after one version and up to another."""

@@ -17,8 +17,8 @@ from ticketmill.functions.labels import without_null_token
 from ticketmill.functions.numbers import NUMERAL
 from ticketmill.functions.text import empty_as_null
 from ticketmill.schemas import TICKET_FIELDS
-from ticketmill.sources.datasets import listed_values
 from ticketmill.sources.landing import with_delivery
+from ticketmill.sources.literals import listed_values
 
 
 def read_uploads(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.agents.costs import price_calls
 from ticketmill.functions.columns import or_zero
 from ticketmill.schemas import Schema
+from ticketmill.session import temporary_setting
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.streaming.job import StreamJob
 
@@ -38,6 +40,11 @@ class SpendStream(StreamJob):
         self.daily = warehouse.keyed_table("live.model_spend", _DAILY_SPEND, keys)
         self._prices = prices
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """A stream keeps a state store per shuffle partition, and this state needs very few."""
+        with temporary_setting(stream.sparkSession, "spark.sql.shuffle.partitions", "4"):
+            return super().start(stream, interval)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         amounts = ("tokens_in", "tokens_out", "cost_usd")
         sums = (or_zero(F.sum(name)).alias(name) for name in amounts)
