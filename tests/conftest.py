@@ -24,9 +24,7 @@ def spark(tmp_path_factory):
         # These only make the many tiny jobs start faster.
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.ui.explainMode": "simple",
     }

@@ -47,6 +47,16 @@ def test_proposals_take_effect_only_once_approved(ticketmill, warehouse, tmp_pat
     assert "replay|SUCCESS" in ticketmill("runs", root)
 
 
+def test_a_warehouse_is_checked_and_profiled(ticketmill, spark, warehouse):
+    load_records(warehouse, records(spark, record("1", building="B" * 51), record("2")))
+    ticketmill("refresh", warehouse.root, "--layer", "silver", "--mode", "extend")
+    findings = ticketmill("check", warehouse.root).replace(" ", "").splitlines()
+    assert [line for line in findings if line.endswith("|1|")] == [
+        "|silver.tickets|max_length|building|1|"
+    ]
+    assert "|building|ALL|2|2|" in ticketmill("profile", warehouse.root).replace(" ", "")
+
+
 def test_the_dashboard_needs_no_warehouse(ticketmill, tmp_path):
     shown = ticketmill("dashboard", write_export(tmp_path / "a.csv", [record("1"), record("2")]))
     assert "|2024-03|2|200.0|" in shown.replace(" ", "")

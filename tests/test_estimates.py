@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import parse_csv
 from tests.support.compare import sql_rows, tuples
+from tests.support.tables import record, records
 from ticketmill.analytics.queries import approx_resolution_quantiles
+from ticketmill.cleaning.records import to_bronze
 from ticketmill.profiling import approximate, exact, queries
+from ticketmill.profiling.stored import refresh_monthly_sketches
 from ticketmill.schemas import TICKET_FIELDS
 
 every_data_folder = pytest.mark.parametrize("data", ["medium", "odd", "empty"])
@@ -92,6 +95,19 @@ def test_distinct_estimates(query, data, result_of, data_dirs):
         assert estimate == (*known, pytest.approx(distinct, rel=0.05))
 
 
+def test_closed_months_are_estimated_from_their_stored_sketches(spark, warehouse):
+    march, april = record("1", "2024-03-31"), record("2", "2024-04-01")
+    refresh_monthly_sketches(warehouse, to_bronze(records(spark, march, april)))
+    later = record("3", "2024-04-02"), record("1", "2024-05-01", cost="5")
+    estimates = refresh_monthly_sketches(warehouse, to_bronze(records(spark, april, *later)))
+    assert tuples(estimates.where("column_name = 'ticket_id'").drop("column_name")) == [
+        ("2024-03", 1, 1),
+        ("2024-04", 2, 2),
+        ("2024-05", 1, 1),
+        ("ALL", 4, 3),
+    ]
+
+
 @every_data_folder
 @pytest.mark.parametrize("query", [queries.approx_frequent_values])
 def test_frequent_values(query, data, result_of, data_dirs):

@@ -19,10 +19,12 @@ from ticketmill.agents.store import AgentStore
 from ticketmill.analytics import dashboard as figures
 from ticketmill.catalog import all_queries
 from ticketmill.cleaning.tickets import Cleaner
+from ticketmill.monitoring.constraints import check_warehouse
 from ticketmill.monitoring.runs import latest_runs
 from ticketmill.plans.bronze import load_uploads
 from ticketmill.plans.gold import replay_recent_weeks
 from ticketmill.plans.medallion import LAYERS, MODES, run_layers
+from ticketmill.profiling.stored import refresh_monthly_profiles, refresh_monthly_sketches
 from ticketmill.schemas import DELIVERY_ORDER
 from ticketmill.scratch import materialize
 from ticketmill.session import build_session, utc_now
@@ -100,6 +102,19 @@ def publish(options: Namespace) -> None:
     _show(publish_approved_models(warehouse, AgentStore(warehouse).proposals.read()), options)
 
 
+def profile(options: Namespace) -> None:
+    """Bring bronze's stored monthly profiles up to date."""
+    warehouse = _warehouse(options)
+    job = refresh_monthly_profiles if options.exact else refresh_monthly_sketches
+    profiles = job(warehouse, warehouse.bronze.read())
+    _show(profiles.orderBy(F.desc("load_month"), "column_name"), options)
+
+
+def check(options: Namespace) -> None:
+    """Count the rows of bronze and silver that break each constraint."""
+    _show(check_warehouse(_warehouse(options)).orderBy(F.desc("violations")), options)
+
+
 def runs(options: Namespace) -> None:
     """Show the latest runs."""
     _show(latest_runs(_warehouse(options).log.runs(), options.rows), options)
@@ -192,6 +207,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--notes", help="the reason for these decisions")
 
     add(publish)
+    add(profile).add_argument("--exact", action="store_true", help="count instead of sketching")
+    add(check)
     add(runs)
     add(show).add_argument("table", help="such as gold.sla_performance")
     add(compact).add_argument("table", help="such as bronze.raw_tickets")

@@ -7,29 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.cleaning.layers import bronze_view, silver_view
 from ticketmill.cleaning.records import tag_records
 from ticketmill.monitoring import records, runs
-from ticketmill.operators.constraints import Constraints, count_violations
+from ticketmill.monitoring.constraints import RECORD_CONSTRAINTS, SILVER_CONSTRAINTS
+from ticketmill.operators.constraints import count_violations
 from ticketmill.operators.graphs import shortest_paths
 from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import read_input
 
-RECORD_CONSTRAINTS = Constraints(unique=["ticket_id"], not_null=["ticket_id"])
-
-# The limits that systems downstream of silver rely on.
-SILVER_CONSTRAINTS = Constraints(
-    unique=["ticket_id"],
-    not_null=["ticket_id", "_bronze_row_hash"],
-    max_length={
-        "ticket_id": 30,
-        "category": 30,
-        "priority": 10,
-        "status": 20,
-        "building": 50,
-        "submitted_by": 50,
-        "assigned_to": 50,
-    },
-    precision={"cost": 10, "resolution_hours": 8},
-)
-
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten layer runs."""

@@ -10,19 +10,11 @@ from ticketmill.functions.numbers import ratio
 from ticketmill.functions.text import fold
 from ticketmill.operators.sampling import draw_uniformly
 from ticketmill.profiling.cells import aggregate_columns, count_values, load_month
-from ticketmill.schemas import Schema
 from ticketmill.vocabulary import ALL
 
 # Values that fill a field without saying anything, stripped and in lower case.
 FILLER_VALUES = ("", "n/a", "unknown", "???", "tbd", "error", "-1", "999")
 
-MONTHLY_SKETCH: Schema = {
-    "column_name": "string",
-    "load_month": "string",
-    "filled": "bigint",
-    "sketch": "binary",
-}
-
 # The partitions' sketches are merged in this many groups first, so that no task merges them all.
 _SKETCH_GROUPS = 128
 

@@ -13,24 +13,14 @@ from ticketmill.functions.numbers import exact_mean, ratio, rounded_percent
 from ticketmill.functions.text import fold
 from ticketmill.operators.dedup import top_per_key
 from ticketmill.profiling.cells import cells, count_values, load_month
-from ticketmill.schemas import Schema
 from ticketmill.scratch import materialize
 
 # The least that a text must hold to contain an email address.
 EMAIL_ADDRESS = r"[A-Za-z0-9._-]@[A-Za-z0-9-]++[.][A-Za-z]{2}"
 
+# Enough rows for a varied column to show that it is one. Results do not depend on this number.
 _FIRST_ROWS = 200
 
-MONTHLY_PROFILE: Schema = {
-    "column_name": "string",
-    "load_month": "string",
-    "total_rows": "bigint",
-    "null_pct": "double",
-    "previous_null_pct": "double",
-    "distinct_count": "bigint",
-    "new_values": "bigint",
-}
-
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Each column's row, null and distinct counts."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.cleaning.layers import bronze_view, silver_facts
-from ticketmill.profiling import approximate, exact, samples
+from ticketmill.profiling import approximate, exact, samples, stored
 from ticketmill.schemas import ARRIVAL_ORDER
 from ticketmill.sources.datasets import read_input
 from ticketmill.sources.warehouse import Warehouse
@@ -40,9 +40,7 @@ def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a profile per month of loads, showing how null rates move and new values appear."""
-    profiles = Warehouse.scratch(spark).table("profiles.monthly", exact.MONTHLY_PROFILE)
-    profiles.replace(exact.profile_by_month(bronze_view(spark, data_dir)))
-    return profiles.read()
+    return stored.refresh_monthly_profiles(Warehouse.scratch(spark), bronze_view(spark, data_dir))
 
 
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +65,7 @@ def sampled_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per field and month, and estimate distinct counts from the stored sketches."""
-    sketches = Warehouse.scratch(spark).table("profiles.sketches", approximate.MONTHLY_SKETCH)
-    sketches.append(approximate.sketch_months(bronze_view(spark, data_dir)))
-    return approximate.estimate_distinct(sketches.read())
+    return stored.refresh_monthly_sketches(Warehouse.scratch(spark), bronze_view(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so fusing operators beyond it only slows them down.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each load or batch repeats the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression makes the rules slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
