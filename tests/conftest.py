@@ -60,13 +60,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def result_of(request, spark, spreading_spark, data_dirs):
     """Gives a query's result on a data folder as an Arrow table.
 
-    Tiny jobs leave most cores idle, so the queries of the module's tests that have ``query`` and
-    ``data`` parameters are started ahead, a few at a time. The odd rows go through the code paths
-    for large data.
+    Tiny jobs leave most cores idle, so the queries of all tests that have ``query`` and ``data``
+    parameters are started ahead, a few at a time. The odd rows take the code paths for large data.
     """
 
     def run(query, data):
@@ -80,7 +79,7 @@ def result_of(request, spark, spreading_spark, data_dirs):
     pool, started = ThreadPoolExecutor(4), {}
     for test in request.session.items:
         parameters = test.callspec.params if hasattr(test, "callspec") else {}
-        if test.module is request.module and {"query", "data"} <= parameters.keys():
+        if {"query", "data"} <= parameters.keys():
             start(parameters["query"], parameters["data"])
     yield lambda query, data: start(query, data).result()
     pool.shutdown(cancel_futures=True)

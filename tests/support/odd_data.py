@@ -18,7 +18,7 @@ ODD_IDS = [None, "", " ", "\t", "\xa0 ", "None", "N/A", "TKT-SYNTH-0001", " T-1"
 _TIMES = [
     *(None, "", "N/A", "2024", "soon", "02/30/2025", "2024-13-01", "0000-01-01", "1-foo-2024"),
     *("2024-03-10 24:00", "2024-03-10 10:00:60", "3/10/2024 13:00 PM", "2024-03-10  9:00"),
-    *("2024-03-10 02:30", "2024-11-03T01:30:00.25-04:00", "13/02/2025 12:05 am", "1726547768"),
+    *("2024-03-10 02:30", "2024-11-03T01:30:00.25-04:00", "13/02/2025 12:05 am", "1730000000"),
     *(" 7-FEB-2025 3:04:05 PM\xa0", "1970-01-01", "2099-12-31 23:59:59", "10/1/2024", "2025-01-01"),
 ]
 ODD_VALUES = {

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import any_of, is_true
-from ticketmill.functions.text import is_blank
+from ticketmill.functions.text import is_blank, is_one_of
 from ticketmill.operators.dedup import first_per_key, first_unseen
 from ticketmill.operators.sequences import number_rows
 from ticketmill.schemas import ARRIVAL_ORDER
@@ -19,7 +19,7 @@ _JUNK_VALUES = {"submitted_by": JUNK_SUBMITTERS, "category": JUNK_CATEGORIES}
 
 def is_junk(columns: Collection[str] = tuple(_JUNK_VALUES)) -> Column:
     """Whether a record is a test or system entry, as far as ``columns`` can tell."""
-    tests = (F.lower(name).isin(*junk) for name, junk in _JUNK_VALUES.items() if name in columns)
+    tests = (is_one_of(F.col(name), junk) for name, junk in _JUNK_VALUES.items() if name in columns)
     return is_true(any_of(tests))
 
 
@@ -40,7 +40,9 @@ def claimed_id() -> Column:
 
 def first_of_each_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Keep the first record of each ``ticket_id``, as :func:`claimed_id` reads it."""
-    return first_per_key(records.withColumn("ticket_id", claimed_id()), ["ticket_id"], order)
+    # Ids share long prefixes. With their hash in front, the sort rarely has to compare them.
+    keys = [F.xxhash64("ticket_id"), "ticket_id"]
+    return first_per_key(records.withColumn("ticket_id", claimed_id()), keys, order)
 
 
 def first_of_each_new_id(records: DataFrame, taken: DataFrame, are_few: bool) -> DataFrame:

@@ -24,7 +24,7 @@ from ticketmill.functions.numbers import (
     without_dollars,
     without_sla_sentinel,
 )
-from ticketmill.functions.text import fold, repair_punctuation, strip, title_case
+from ticketmill.functions.text import fold, is_one_of, repair_punctuation, strip, title_case
 from ticketmill.functions.times import parse_timestamp, seconds_between
 from ticketmill.operators.projections import Step, fence, rewrite
 
@@ -96,7 +96,7 @@ def normalize_submitters(tickets: DataFrame, aliases: DataFrame | None = None) -
         names = aliases.groupBy("spelling").agg(F.min("full_name")).toDF("_spelling", "_name")
         tickets = tickets.join(names, spelling == F.col("_spelling"), "left")
     name = F.coalesce("_name", title_case(F.col("submitted_by")))
-    is_person = ~spelling.isin("", *vocabulary.JUNK_SUBMITTERS)
+    is_person = ~is_one_of(F.col("submitted_by"), ("", *vocabulary.JUNK_SUBMITTERS))
     return tickets.withColumn("submitted_by", F.when(is_person, name)).drop("_spelling", "_name")
 
 

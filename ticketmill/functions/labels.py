@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketmill import vocabulary
 from ticketmill.functions.columns import lookup
+from ticketmill.functions.text import is_one_of
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -47,7 +48,7 @@ def regular_submitter(folded: Column) -> Column:
 
 def without_placeholder(stripped: Column) -> Column:
     """The stripped label with its case kept, or null if it only says "don't know"."""
-    return F.when(~F.lower(stripped).isin(*vocabulary.PLACEHOLDERS), stripped)
+    return F.when(~is_one_of(stripped, vocabulary.PLACEHOLDERS), stripped)
 
 
 def without_null_token(value: Column) -> Column:

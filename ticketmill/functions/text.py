@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,12 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (strip(text) == "")
 
 
+def is_one_of(text: Column, spellings: Collection[str]) -> Column:
+    """Whether the text is one of some lower-case spellings, in any case."""
+    # Lower-casing accented text is slow, and most texts are too long to match anyway.
+    return (F.length(text) <= max(map(len, spellings))) & F.lower(text).isin(*spellings)
+
+
 def empty_as_null(text: Column) -> Column:
     """The text, unless it has no characters at all."""
     return F.when(text != "", text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -64,15 +65,17 @@ def _year_first(written_out: Column) -> Column:
     """The text as ``yyyy-M-d H:mm:ss``. The groups of the shapes that do not match are empty."""
     month_name = F.substring(F.substring_index(written_out, "-", 2), -3, 3)
     month_no = lookup(month_name, {name: str(number) for number, name in enumerate(MONTHS, 1)})
-    template = F.concat_ws(
-        "",
-        F.lit("${y1}${y2}${y3}${y4}-${m1}${m2}${m3}"),
-        month_no,
-        F.lit("-${d1}${d2}${d3}${d4} ${t1}${t2}${t3}"),
-    )
+    year, month, day, time = map(_groups_named, "ymdt")
+    template = F.concat_ws("", F.lit(f"{year}-"), month_no, F.lit(f"{month}-{day} {time}"))
     return F.regexp_replace(written_out, _WRITTEN_OUT, template)
 
 
+def _groups_named(initial: str) -> str:
+    """A replacement made of all groups with this initial. Numbers are faster there than names."""
+    names = re.findall(r"\(\?<(\w+)>", _WRITTEN_OUT)
+    return "".join(f"${number}" for number, name in enumerate(names, 1) if name[0] == initial)
+
+
 def add_seconds(moment: Column, seconds: Column) -> Column:
     """A zoneless timestamp moved by whole wall-clock seconds."""
     return moment + F.expr("INTERVAL 1 SECOND") * seconds

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Expressions = Sequence[Column | str]
+
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, position: str
+    rows: DataFrame, keys: Expressions, order: Expressions, size: int, position: str
 ) -> DataFrame:
     """The first ``size`` rows of each key in ``order``, numbered in column ``position``.
 
@@ -20,7 +22,7 @@ def top_per_key(
     return rows.withColumn(position, place).where(F.col(position) <= size)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Expressions, order: Expressions) -> DataFrame:
     """The first row of each key in ``order``."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
