@@ -36,6 +36,7 @@ def test_proposals_take_effect_only_once_approved(ticketmill, warehouse, tmp_pat
 
     proposals = tuples(warehouse.read("lineage.agent_proposals"), "proposal_type", "proposal_id")
     approved = [number for kind, number in proposals if kind != "cleaning_rule"]
+    assert "GROUP BY category" in ticketmill("proposal", root, approved[-1])
     pending = ticketmill("review", root, "--approve", *approved, "--reject", 999)
     assert "2 of 3 decisions applied" in pending
     assert "cleaning_rule" in pending and "gold_model" not in pending

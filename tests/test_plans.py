@@ -159,6 +159,8 @@ def test_changed_groups_are_refreshed_and_the_others_left_alone(spark, warehouse
     moved = record("2", "2024-03-07", assigned_to="Gains", building="Tower")
     run_layers(warehouse, records(spark, moved), mode="upsert")
     assert set(refresh_changed_groups(warehouse).values()) == {0}
+    with pytest.raises(ValueError, match="late tickets included"):
+        replay_recent_weeks(warehouse, date(2024, 3, 7))
 
     vendors = dict(tuples(warehouse.read(VENDOR_PERFORMANCE.table), "assigned_to", "_refreshed_at"))
     assert vendors["Gains"] > vendors["Stays"] == stamps["Stays"]

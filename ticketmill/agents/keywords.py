@@ -19,6 +19,7 @@ def score_keywords(texts: DataFrame, keys: Sequence[str], terms: DataFrame) -> D
     Ties go to the category with the lowest ``term_id``. ``keys`` must identify the rows.
     """
     hits = F.col("hits")
+    # One shuffle by row serves all three aggregations.
     return (
         _find_terms(texts, keys, terms)
         .repartition(*keys)

@@ -96,6 +96,15 @@ def review(options: Namespace) -> None:
     _show(pending.select("proposal_id", "proposal_type", "proposal"), options)
 
 
+def proposal(options: Namespace) -> None:
+    """Print one proposal in full, to read it before deciding."""
+    proposals = AgentStore(_warehouse(options)).proposals.read()
+    found = proposals.where(F.col("proposal_id") == options.id).first()
+    if found is None:
+        raise SystemExit(f"There is no proposal {options.id}")
+    print(found.proposal)
+
+
 def publish(options: Namespace) -> None:
     """Build the gold tables of approved proposals."""
     warehouse = _warehouse(options)
@@ -206,6 +215,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--reject", type=int, nargs="+", default=[], metavar="ID")
     command.add_argument("--notes", help="the reason for these decisions")
 
+    add(proposal).add_argument("id", type=int, help="the proposal's id")
     add(publish)
     add(profile).add_argument("--exact", action="store_true", help="count instead of sketching")
     add(check)

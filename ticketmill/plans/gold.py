@@ -90,6 +90,8 @@ def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -
     first_day = week_start_of(day - timedelta(days=window_days))
     last_day = week_start_of(day) + timedelta(days=6)
     table = gold_table(warehouse, VOLUME_TRENDS)
+    if table.facts.get("silver_version"):
+        raise ValueError(f"The trends follow {LATEST_SILVER_TABLE}, late tickets included")
     with warehouse.log.run("replay") as run:
         run.details = {"day": day, "first_day": first_day, "last_day": last_day}
         tickets = warehouse.silver.read().where(
