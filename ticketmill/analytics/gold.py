@@ -43,6 +43,11 @@ class GoldModel:
     schema: Schema
     first_weekday: str = FIRST_WEEKDAY
 
+    @property
+    def deciding_columns(self) -> set[str]:
+        """The silver columns that decide which group a ticket belongs to, if any."""
+        return {self.requires, *("created_at" if key == "week_start" else key for key in self.keys)}
+
     def members(self, silver: DataFrame) -> DataFrame:
         """The tickets that belong to a group, with its key columns, none of them null."""
         if "week_start" in self.keys:

@@ -16,7 +16,7 @@ from ticketmill.plans.silver import LATEST_SILVER_TABLE, latest_silver
 from ticketmill.scratch import materialize
 from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
-from ticketmill.sources.tables import KeyedTable
+from ticketmill.sources.tables import KeyedTable, Version
 from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
 
 
@@ -64,16 +64,19 @@ def refresh_changed_groups(
         tickets = silver.read(version)
         run.details["silver_version"] = version.number
 
+        # Unless a refresh failed halfway, all tables are equally far behind and share this work.
+        behind = {_reflected(gold_table(warehouse, each)) for each in models} - {0, version.number}
+        moved = {number: _moved_tickets(silver, number, version, models) for number in behind}
+
         def refresh(model: GoldModel) -> int:
             table = gold_table(warehouse, model)
-            reflected = table.facts.get("silver_version", 0)
+            reflected = _reflected(table)
             if not reflected:
                 rows = _stamp(model.build(tickets), load_no)
                 return table.replace(rows, silver_version=version.number).rows_written
             if reflected == version.number:
                 return 0
-            moved = silver.changes_between(silver.version(reflected), version)
-            changed = materialize(model.groups(moved))
+            changed = materialize(model.groups(moved[reflected]))
             rows = _stamp(model.build(tickets, only=changed), load_no)
             return _replace_groups(table, changed, rows, silver_version=version.number)
 
@@ -90,7 +93,7 @@ def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -
     first_day = week_start_of(day - timedelta(days=window_days))
     last_day = week_start_of(day) + timedelta(days=6)
     table = gold_table(warehouse, VOLUME_TRENDS)
-    if table.facts.get("silver_version"):
+    if _reflected(table):
         raise ValueError(f"The trends follow {LATEST_SILVER_TABLE}, late tickets included")
     with warehouse.log.run("replay") as run:
         run.details = {"day": day, "first_day": first_day, "last_day": last_day}
@@ -105,6 +108,19 @@ def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -
         return run.rows_out
 
 
+def _reflected(table: KeyedTable) -> int:
+    """The version of upserted silver that a gold table shows; 0 if it follows none."""
+    return table.facts.get("silver_version", 0)
+
+
+def _moved_tickets(
+    silver: KeyedTable, since: int, until: Version, models: Sequence[GoldModel]
+) -> DataFrame:
+    """The rows that entered or left silver, with only the columns that decide their groups."""
+    deciding = sorted({name for model in models for name in model.deciding_columns})
+    return materialize(silver.changes_between(silver.version(since), until).select(*deciding))
+
+
 def _replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, **facts: int) -> int:
     """Store recomputed rows, and remove those of the groups that got none."""
     removals = groups.select(*table.keys, F.lit(True).alias("is_outdated"))
