@@ -19,7 +19,7 @@ from ticketmill.plans.bronze import load_records, load_uploads
 from ticketmill.plans.change_feed import LiveSilver
 from ticketmill.plans.gold import rebuild_gold, refresh_changed_groups, replay_recent_weeks
 from ticketmill.plans.medallion import count_layer_rows, refresh, run_layers
-from ticketmill.plans.silver import extend_silver, find_tickets, latest_silver
+from ticketmill.plans.silver import extend_silver, find_tickets, latest_silver, upsert_silver
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.sources.warehouse import Warehouse
 
@@ -169,6 +169,17 @@ def test_changed_groups_are_refreshed_and_the_others_left_alone(spark, warehouse
         assert tuples(warehouse.read(model.table), *model.schema) == tuples(rebuilt)
 
 
+def test_a_gold_table_that_missed_a_refresh_catches_up(spark, warehouse):
+    both = [VENDOR_PERFORMANCE, VOLUME_TRENDS]
+    refreshed = {"2024-03-06": both, "2024-03-07": [VOLUME_TRENDS], "2024-03-08": both}
+    for day, models in refreshed.items():
+        load_records(warehouse, records(spark, record("1", day, assigned_to=day, building=day)))
+        upsert_silver(warehouse, Cleaner())
+        refresh_changed_groups(warehouse, models=models)
+    assert tuples(warehouse.read(VENDOR_PERFORMANCE.table), "assigned_to") == [("2024-03-08",)]
+    assert tuples(warehouse.read(VOLUME_TRENDS.table), "building") == [("2024-03-08",)]
+
+
 def test_a_replay_picks_up_late_tickets_of_recent_weeks_only(spark, warehouse):
     tickets = [
         record("1", "2024-03-06", created_at="2024-03-05"),

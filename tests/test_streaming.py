@@ -57,6 +57,24 @@ def test_bronze_stores_each_record_once_under_its_first_date(spark, tmp_path, de
     assert all("/_ingest_date=" in file for file in bronze.read().inputFiles())
 
 
+def test_a_job_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    folder, draft = tmp_path / "stream", tmp_path / "draft"
+    folder.mkdir()
+    stream = stream_input(spark, str(folder), "raw_tickets")
+    running = BronzeStream(warehouse).start(stream, interval="200 milliseconds")
+    try:
+        for ticket_id in "12":
+            pq.write_table(arrow_table("raw_tickets", [record(ticket_id, record_no=1)]), draft)
+            draft.rename(folder / f"{ticket_id}.parquet")
+            running.processAllAvailable()
+        assert running.isActive
+        # The wait above can end on a listing that began just before the file arrived.
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(warehouse.bronze.read(), "ticket_id") == [("1",), ("2",)]
+
+
 def test_weekly_volume_counts_each_ticket_once_and_late_ones_apart(warehouse, deliver):
     job = VolumeStream(warehouse)
     mistyped_year = record("2", created_at="2099-01-06")
