@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +18,7 @@ from ticketmill.session import hadoop_path
 
 # For each shared folder, the subfolder that this process has made there.
 _own_folders: dict[str, str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketmill-"))
     return context.getCheckpointDir()
@@ -40,7 +45,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         files.mkdirs(location)
         files.deleteOnExit(location)
         _own_folders[shared] = own_folder
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or _own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the enclosed work's intermediate tables into a new folder, and remove it afterwards."""
+    folder = scratch_folder(spark, "short-lived")
+    files, location = hadoop_path(spark, folder)
+    files.mkdirs(location)
+    outer = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        files.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
