@@ -28,6 +28,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(exact_column(name).cast("string"), F.lit(""))
 
 
+def spare_name() -> str:
+    """A name for a working column that no input has."""
+    return f"column_{uuid.uuid4().hex}"
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text in bytes."""
     return pc.binary_length(texts).fill_null(0).to_numpy()
@@ -53,15 +58,15 @@ def add_text_columns(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compute_all(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+    def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for portion in portions(byte_lengths(batch.field(0)), batch_bytes):
                 columns = compute(*batch[portion].flatten())
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
 
     # Spark would repeat a deterministic function in every filter on one of its results.
-    function = F.arrow_udf(compute_all, fields, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
-    result = f"result_{uuid.uuid4().hex}"
+    function = F.arrow_udf(compute_all, fields).asNondeterministic()
+    result = spare_name()
     return (
         rows.withColumn(result, function(F.struct(text_of(text_column), *more_inputs)))
         .withColumns({name: F.col(result)[name] for name in fields.names})

@@ -1,15 +1,31 @@
-"""Each corpus operator with its production settings, over the tables of a data folder."""
+"""Each corpus operator with its production settings, over the tables of a data folder.
+
+Where an operator returns texts or token ids, its query reports a digest of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import is_true
+from ticketmill.llm.common.tokens import tokenizer_file
 from ticketmill.llm.datasets import read_table
+from ticketmill.llm.decontamination import mark_contamination
 from ticketmill.llm.jaccard import near_copy_groups
 from ticketmill.llm.language_model.model import train_language_model
+from ticketmill.llm.packing.sequences import cut_into_pieces, pack_pieces
+from ticketmill.llm.pages.content import extract_main_text
+from ticketmill.llm.quality.rules import judge_quality, train_quality_trees
+from ticketmill.llm.secrets.scan import FIXED_SHAPES, find_secrets
 from ticketmill.llm.substrings import remove_repeated_passages
+from ticketmill.llm.token_files import read_token_files, write_token_files
+from ticketmill.llm.toxicity.severity import score_toxicity, train_severity_model
+from ticketmill.scratch import scratch_folder
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +33,13 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_groups(read_table(spark, data_dir, "documents"), 0.8, shingle_words=5)
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of at most 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
@@ -40,3 +63,82 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a digest of the fixed shapes."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in FIXED_SHAPES),
+        F.sha2(listed(of_kinds(*FIXED_SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.log10_guesses").alias("max_log10_guesses"),
+    )
+
+
+def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as ORC, and report each one's place and checksum from there."""
+    folder = scratch_folder(spark, "token-files")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    checksum = F.arrow_udf(_checksums, "bigint")
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of benchmark items, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return mark_contamination(docs, benchmark, window=13, least_share=0.05).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and the trained trees keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    forest = train_quality_trees(docs, labels)
+    return judge_quality(docs.select("doc_id", "text"), forest).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "quality_score",
+    )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity and verdict, from a model of the labelled ones."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, train_severity_model(docs, labels)).select(
+        "doc_id", "toxic", "toxic_probability", "expected_severity", "severity_grade"
+    )
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def _checksums(ids: pa.Array) -> pa.Array:
+    values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+    return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(bounds)], pa.int64())
