@@ -9,6 +9,9 @@ import numpy as np
 
 _BINS = 256
 _L2_PENALTY = 1.0
+# A feature without a known direction has to split clearly better than one with, or it is likely to
+# be an accident of the sample.
+_FREE_FEATURE_DISCOUNT = 0.8
 
 
 @dataclass(frozen=True)
@@ -110,6 +113,7 @@ class _Grower:
         right, right_gain = _step(*(in_all - on_left), limits)
         gains = left_gain + right_gain - _step(*in_all, limits)[1]
         gains[self._directions * (right - left) < 0] = 0
+        gains *= np.where(self._directions, 1, _FREE_FEATURE_DISCOUNT)
         feature, cut = np.unravel_index(np.argmax(gains), gains.shape)
         if gains[feature, cut] < 1e-6:
             return None
