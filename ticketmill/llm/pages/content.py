@@ -1,15 +1,17 @@
 """Selecting a page's content by its text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Each line's ratio is its characters outside links per tag. Text in what the markup itself calls a
-menu, footer, advert or comment counts as markup, with a ratio of 0. The ratios are smoothed with a
-Gaussian kernel, and a threshold splits them into two clusters. Lines of the upper cluster locate
-the content, whose regions are the elements around them, with their short lines too.
+menu, footer, advert or comment counts as markup, with a ratio of 0. The ratios' square roots, among
+which no single long paragraph towers, are smoothed with a Gaussian kernel, and a threshold splits
+them into two clusters. Lines of the upper cluster locate the content, whose regions are the
+elements around them, with their short lines too.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +55,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     if not prose.any():
         return ""
 
-    ratios = prose / np.maximum([line.tags for line in page.lines], 1)
+    ratios = np.sqrt(prose / np.maximum([line.tags for line in page.lines], 1))
     smoothed = smooth(ratios, smoothing)
     has_prose = prose > 0
     threshold = two_means_threshold(np.append(smoothed[has_prose], 0))
@@ -61,7 +63,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     # Smoothing lifts the neighbours of a long line, but they must not start regions of their own.
     is_seed = is_dense & (ratios >= min(threshold, ratios[is_dense].max()))
 
-    regions = _regions(page, prose * is_seed)
+    regions = _regions(page, prose * is_seed, _headlines(page) & is_eligible)
     is_content = _lines_in(regions, len(prose)) & is_eligible & ~_link_lists(page, prose)
     _add_headline(page.lines, is_content, is_eligible)
     return "\n".join(line.text for line, is_kept in zip(page.lines, is_content) if is_kept)
@@ -85,11 +87,10 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 def _furniture(page: LineReader, prose: np.ndarray) -> Iterator[Element]:
     """What the markup calls furniture, but for an article's own header and the page's wrappers."""
-    prose_before = bounds_of(prose)
-    headlines_before = bounds_of(np.array([line.element.tag == "h1" for line in page.lines], int))
+    prose_before, headlines_before = bounds_of(prose), bounds_of(_headlines(page))
     in_article = set()
     for element in page.elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
+        if element.is_article or element.parent in in_article:
             in_article.add(element)
         if element.is_furniture and not (element.is_header and element in in_article):
             has_headline = headlines_before[element.end] > headlines_before[element.start]
@@ -98,8 +99,25 @@ def _furniture(page: LineReader, prose: np.ndarray) -> Iterator[Element]:
                 yield element
 
 
-def _regions(page: LineReader, seed_prose: np.ndarray) -> list[Element]:
-    """The container of each seed line, widened to the article around it if the page marks one."""
+def _regions(page: LineReader, seed_prose: np.ndarray, is_headline: np.ndarray) -> list[Element]:
+    """The region with most of the seeds' prose, its siblings of one kind, and the headline's."""
+    region_of, seeds = _region_of_each_element(page), defaultdict(list)
+    for line in np.flatnonzero(seed_prose):
+        seeds[region_of[page.lines[line].element]].append(seed_prose[line])
+    main = max(seeds, key=lambda region: sum(seeds[region]) * (2 if region.is_article else 1))
+
+    headlines_before = bounds_of(is_headline)
+    with_headline = (r for r in seeds if headlines_before[r.end] > headlines_before[r.start])
+    headed = min(with_headline, key=lambda region: region.end - region.start, default=main)
+    # One or two long lines that stand alone around the article do not make the whole page content.
+    if main.start <= headed.start and headed.end <= main.end and len(seeds[main]) <= 2:
+        main = headed
+    kind = attrgetter("parent", "tag", "classes")
+    return [headed, *(region for region in seeds if kind(region) == kind(main))]
+
+
+def _region_of_each_element(page: LineReader) -> dict[Element, Element]:
+    """The article around each element if the page marks one, or else the nearest container."""
     container, article = {}, {None: None}
     for element in page.elements:
         is_container = element.tag in CONTAINERS and element.end - element.start > 1
@@ -108,21 +126,15 @@ def _regions(page: LineReader, seed_prose: np.ndarray) -> list[Element]:
         is_inner = around is not None and around.tag == "article"
         is_article = element.is_article and (is_container or element.tag == "article")
         article[element] = element if is_article and not is_inner else around
+    return {element: article[element] or container[element] for element in page.elements}
 
-    seeds = [(page.lines[line].element, seed_prose[line]) for line in np.flatnonzero(seed_prose)]
-    if 2 * sum(prose for element, prose in seeds if article[element]) >= seed_prose.sum():
-        return [article[element] for element, _ in seeds if article[element]]
 
-    # A seed that stands alone in an outer container is no reason to take all of that container.
-    weights = Counter()
-    for element, prose in seeds:
-        weights[article[element] or container[element]] += prose
-    main = max(weights, key=weights.get)
-    return [main, *(r for r in weights if r.end <= main.start or r.start >= main.end)]
+def _headlines(page: LineReader) -> np.ndarray:
+    return np.array([line.element.tag == "h1" for line in page.lines], bool)
 
 
 def _link_lists(page: LineReader, prose: np.ndarray) -> np.ndarray:
-    """The lines of lists and containers that hold next to nothing but links, headings aside."""
+    """The lines of lists and containers that hold next to nothing but links, headlines aside."""
     prose_before = bounds_of(prose)
     text_before = bounds_of(np.array([len(line.text) for line in page.lines]))
     lists = [
@@ -132,8 +144,8 @@ def _link_lists(page: LineReader, prose: np.ndarray) -> np.ndarray:
         and 10 * (prose_before[element.end] - prose_before[element.start])
         < text_before[element.end] - text_before[element.start]
     ]
-    is_link = [2 * line.prose < len(line.text) and line.element.tag != "h1" for line in page.lines]
-    return _lines_in(lists, len(prose)) & is_link
+    is_link = [2 * line.prose < len(line.text) for line in page.lines]
+    return _lines_in(lists, len(prose)) & is_link & ~_headlines(page)
 
 
 def _add_headline(lines: list[Line], is_content: np.ndarray, is_eligible: np.ndarray) -> None:

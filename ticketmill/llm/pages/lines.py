@@ -49,6 +49,7 @@ class Element:
     """A block element, which holds the lines from ``start`` up to ``end``."""
 
     tag: str
+    classes: str | None
     parent: Element | None
     start: int
     end: int = 0
@@ -73,7 +74,7 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("html", None, 0)]
+        self.elements = [Element("html", None, None, 0)]
         self._current, self._open = self.elements[0], Counter()
         self._parts: list[str] = []
         self._linked: list[str] = []
@@ -148,10 +149,12 @@ class LineReader(HTMLParser):
 
         names = {tag} if tag in ("html", "body", "main") else {tag, *_name_words(attributes)}
         furniture = names & (_FURNITURE | _FURNITURE_WORDS)
-        element = Element(tag, self._current, len(self.lines))
-        element.is_furniture = bool(furniture) or _is_hidden(attributes)
+        element = Element(tag, attributes.get("class"), self._current, len(self.lines))
+        names_article = not names.isdisjoint(_ARTICLE_WORDS)
         element.is_header = furniture == {"header"}
-        element.is_article = not furniture and not names.isdisjoint(_ARTICLE_WORDS)
+        element.is_article = names_article and not furniture
+        heads_article = names_article and element.is_header
+        element.is_furniture = (bool(furniture) and not heads_article) or _is_hidden(attributes)
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1
