@@ -159,7 +159,8 @@ def _walks(value: str, start: int) -> Iterator[Part]:
         step = previous and key and (key[0] - previous[0], key[1] - previous[1])
         if step not in _DIRECTIONS:
             return
-        choices *= (len(_DIRECTIONS) if step != heading else 1) * (2 if key[2] != previous[2] else 1)
+        choices *= len(_DIRECTIONS) if step != heading else 1
+        choices *= 2 if key[2] != previous[2] else 1
         heading = step
         if end - start >= 3:
             yield Part(start, end, "keyboard walk", log10(choices * (end - start)))

@@ -33,13 +33,14 @@ _NAME = (
     r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?"
     r"|(?:api|access|secret|private)[_-]?key)"
 )
-_UNQUOTED = r"""(?P<value>[^\s"'`]*[^\s"'`.,;)])"""
+# Without quotes, only a digit near its start tells a value from the next word of a sentence.
+_UNQUOTED = r"""(?=[^\s\d]{0,64}\d)(?P<value>[^\s"'`]*[^\s"'`.,;)])"""
 _CONTEXTS = (
     rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*(["'`])(?P<value>(?:(?!\1).)++)\1""",
-    rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?=[^\s\d]*\d){_UNQUOTED}""",
-    rf"{_NAME} is:? (?=[^\s\d]*\d){_UNQUOTED}",
-    rf"--{_NAME} (?=[^\s\d]*\d){_UNQUOTED}",
-    r"(?:bearer|authorization: basic) (?=[^\s\d=]*[\d=])(?P<value>[\w.~+/-]*[\w~+/-]=*)",
+    rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_UNQUOTED}""",
+    rf"{_NAME} is:? {_UNQUOTED}",
+    rf"--{_NAME} {_UNQUOTED}",
+    r"(?:bearer|authorization: basic) (?=[^\s\d=]{0,64}[\d=])(?P<value>[\w.~+/-]*[\w~+/-]=*)",
     r"://[^\s:/@]+:(?P<value>[^\s/@]+)@",
 )
 # Values that only point to a secret: variables, templates and calls.
