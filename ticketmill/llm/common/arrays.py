@@ -102,7 +102,7 @@ def spans_by_group(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) ->
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence so that each portion's sizes add up to at most ``limit``, or it has one item."""
+    """Cut a sequence into portions of one item, or whose sizes add up to at most ``limit``."""
     bounds = bounds_of(sizes)
     start = 0
     while start < len(sizes):

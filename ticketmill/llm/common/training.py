@@ -17,7 +17,7 @@ def labelled_sample(
     id_column: str,
     text_column: str,
 ) -> DataFrame:
-    """At most ``max_rows`` rows of ``id``, ``label`` and whole ``text``, chosen by a hash of the id.
+    """At most ``max_rows`` rows of ``id``, ``label`` and whole ``text``, chosen by hashed id.
 
     Null ids and labels are left out. A repeated id gives one row, with its highest label and the
     first of its texts in sorted order.

@@ -1,4 +1,4 @@
-"""Finding benchmark items in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Finding benchmark items in documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of the k-grams inside each window of words, only the one with the least hash is a fingerprint. Equal
 windows choose the same k-gram, so every shared window shares a fingerprint, although only about a

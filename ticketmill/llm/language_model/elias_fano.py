@@ -68,7 +68,7 @@ class EliasFano:
         return highs << self._low_width | self._lows[places]
 
     def successors(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is at least each wanted one, and whether it is equal."""
+        """The place of the first value from each wanted one up, and whether it is equal."""
         wanted = np.minimum(wanted, self._last + 1)
         highs, lows = wanted >> self._low_width, wanted & (1 << self._low_width) - 1
         starts = self._select(highs, of_zeros=True) - highs

@@ -77,6 +77,6 @@ class Smoothing:
         return look_up(self.hot_pairs, self.hot_counts, pair_keys(last, middle), 0)
 
     def shard(self, last: np.ndarray, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Where each trigram is kept. Those that end in a hot pair are spread by their first word."""
+        """Where each trigram is kept. Those ending in a hot pair are spread by first word."""
         salt = np.where(self.hot_count(last, middle) > 0, first, 0)
         return shard_of(mix(pair_keys(last, middle)).view(np.int64) + salt, self.shards)

@@ -27,7 +27,7 @@ _END_HASH = 0
 
 
 def count_words(texts: Blocks, folder: str) -> DataFrame:
-    """Store each token's ``hash``, ``count``, ``number`` and ``shard``. Each text has an end token."""
+    """Store each token's ``hash``, ``count``, ``number`` and ``shard``. A text's end is one."""
 
     def add_up(hashes: np.ndarray, counts: np.ndarray) -> Columns:
         firsts, ranks = arrays.distinct(hashes)

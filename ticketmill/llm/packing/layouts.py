@@ -57,7 +57,7 @@ def plan_layouts(
 
 
 def _rounded_up(counts: Mapping[int, int], groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct longest lengths of groups of equally many pieces, and the pieces they stand for."""
+    """The distinct longest lengths of equally large groups, and how many pieces round to each."""
     lengths = np.array(sorted(counts))
     up_to = np.cumsum([counts[length] for length in lengths.tolist()])
     group_ends = np.arange(up_to[-1], 0, -math.ceil(up_to[-1] / groups))[::-1]

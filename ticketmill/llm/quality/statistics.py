@@ -79,7 +79,8 @@ def _line_counts(words: Words, word_owners: np.ndarray) -> dict[str, np.ndarray]
     hashes = hash_bytes(words.data, line_bounds[lines], np.diff(line_bounds)[lines])
     owners = word_owners[first_words[lines]]
     firsts, _ = _distinct_per_text(hashes, owners)
-    total, distinct = (np.bincount(o, minlength=len(words.counts)) for o in (owners, owners[firsts]))
+    total = np.bincount(owners, minlength=len(words.counts))
+    distinct = np.bincount(owners[firsts], minlength=len(total))
     return {"n_lines": total, "n_dup_lines": total - distinct}
 
 

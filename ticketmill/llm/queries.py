@@ -85,7 +85,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents' token ids as ORC, and report each one's place and checksum from there."""
+    """Write all documents' token ids as ORC, and read back each one's place and checksum."""
     folder = scratch_folder(spark, "token-files")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)

@@ -72,7 +72,7 @@ class _Windows:
 
 
 def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts without these intervals of words, each cut up to the next word or the text's end."""
+    """The texts without these intervals of words, each cut up to the next word or the end."""
     text_ends = words.byte_bounds[1:] - 1
     texts = np.searchsorted(words.bounds, starts, "right") - 1
     cut_starts = words.starts[starts]

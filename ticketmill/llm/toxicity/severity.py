@@ -46,8 +46,9 @@ def train_severity_model(
     are ignored, and an id with several counts once, with the highest. With only one grade the
     model always gives that, and with none it gives 0.
     """
+    sample = labelled_sample(docs, labels, grade_column, max_rows, id_column, text_column)
     with short_lived_scratch(docs.sparkSession):
-        sample = store(labelled_sample(docs, labels, grade_column, max_rows, id_column, text_column))
+        sample = store(sample)
         cues = _choose_cues(sample, max_cues)
 
         def describe(texts: pa.Array) -> Columns:
