@@ -7,6 +7,8 @@ rows for no rows. Texts of any length are processed whole.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ticketmill.llm.packing.sequences import cut_into_pieces, pack_pieces
 from ticketmill.llm.quality.rules import judge_quality, train_quality_trees
 from ticketmill.llm.secrets.scan import redact_secrets
 from ticketmill.scratch import scratch_folder, short_lived_scratch
+from ticketmill.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -103,6 +106,19 @@ def run(spark: SparkSession, data_dir: str, output_folder: str | None = None) ->
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a folder for one new table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
+
+
 def _wrapped(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``text`` beside the whole ``row``, whose columns an operator's results cannot replace."""
     return docs.select(F.struct(*map(exact_column, docs.columns)).alias("row"), "text", *more)
+
+
+if __name__ == "__main__":
+    main()
