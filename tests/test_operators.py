@@ -15,7 +15,7 @@ from ticketmill.operators import bloom, quantiles, sequences
 from ticketmill.operators.constraints import Constraints, count_violations
 from ticketmill.operators.dedup import first_unseen, first_with_count, last_per_key
 from ticketmill.operators.graphs import connected_components, shortest_paths
-from ticketmill.operators.joins import attach_group_facts
+from ticketmill.operators.joins import attach_group_facts, join_many_to_many, look_up
 from ticketmill.operators.sampling import draw_per_stratum, draw_uniformly
 from ticketmill.scratch import materialize
 from ticketmill.sources.literals import small_table
@@ -67,6 +67,25 @@ def test_group_facts_spread_a_hot_group(spreading_spark):
     assert max(joined_by.values()) < 1200
 
 
+def rows_per_task(rows):
+    return Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+
+
+def test_a_lookup_spreads_a_hot_key_whether_or_not_it_has_facts(spreading_spark):
+    rows = spreading_spark.range(4000).withColumn("key", F.least(F.col("id") % 4, F.lit(1)))
+    found = look_up(rows, numbers(spreading_spark, "key fact", [(0, 5), (9, 6)]), "key")
+    assert tuples(found.groupBy("key", "fact").count()) == [(0, 5, 1000), (1, None, 3000)]
+    assert max(rows_per_task(found).values()) < 1200
+
+
+def test_the_pairs_of_a_hub_meet_once_and_in_many_tasks(spreading_spark):
+    left = numbers(spreading_spark, "key a", [*((0, a) for a in range(60)), (1, 0), (2, 0)])
+    right = numbers(spreading_spark, "key b", [*((0, b) for b in range(40)), (1, 0), (3, 0)])
+    pairs = join_many_to_many(left, right, "key")
+    assert tuples(pairs) == tuples(left.join(right, "key"))
+    assert max(rows_per_task(pairs).values()) < 800
+
+
 def test_totals_and_previous_values_follow_each_key(session):
     expected = []
     for key, group in groupby(sorted(skewed_rows()), key=lambda row: row[0]):

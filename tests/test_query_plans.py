@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ticketmill.analytics.gold import SLA_PERFORMANCE
 from ticketmill.catalog import all_queries
 from ticketmill.cleaning.layers import silver_facts, silver_view
 from ticketmill.cleaning.records import tag_records
@@ -52,6 +53,19 @@ def test_queries_stay_in_the_jvm_and_shuffle_little(plan_of, name, most):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["cleaning_summary", "sla_summary", "stratified_sample"])
+def test_records_are_hashed_at_most_once_and_no_unused_median_is_ranked(plan_of, name):
+    plan = plan_of(QUERIES[name])
+    assert plan.count("sha2(") <= 1
+    assert "frequency" not in plan and not re.search("hashpartitioning.*resolution_hours", plan)
+
+
+def test_a_median_sorts_ranges_of_hours_and_not_whole_groups(plan_of):
+    plan = plan_of(lambda spark, data_dir: SLA_PERFORMANCE.build(silver_facts(spark, data_dir)))
+    sorts = re.findall(r"Sort \[.*resolution_hours#.*", plan)
+    assert sorts and all("_bin#" in sort for sort in sorts)
+
+
 def test_a_chart_reads_and_cleans_only_its_own_columns(plan_of):
     plan = plan_of(QUERIES["monthly_trend"], "formatted")
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -10,7 +10,7 @@ from tests.support.compare import tuples
 from ticketmill.scratch import materialize, shared_folder
 from ticketmill.sources.literals import small_table
 from ticketmill.sources.notes import NoteFolder
-from ticketmill.sources.tables import KeyedTable
+from ticketmill.sources.tables import KeyedTable, Table
 
 PAIRS = {"key": "string", "value": "bigint"}
 
@@ -34,6 +34,19 @@ def test_appending_and_replacing(spark, warehouse, partition_by):
     assert tuples(before) == [(None, 3), ("a", 1), ("a", 2)]
 
 
+def test_many_appends_leave_few_folders_and_a_large_one_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"id": "bigint"}, max_writes=4)
+    large = table.append(spark.range(0, 100, 1, 1))
+    for number in range(100, 112):
+        assert len(table.append(spark.range(number, number + 1, 1, 1)).folders) <= 4
+
+    last = table.version()
+    assert (last.folders[0], last.rows_stored) == (large.folders[0], 112)
+    assert tuples(table.read()) == [(number,) for number in range(112)]
+    assert tuples(table.read_appended(large.number, last)) == [(n,) for n in range(100, 112)]
+    assert tuples(table.read_last_write()) == [(111,)]
+
+
 def test_a_failed_write_changes_neither_rows_nor_facts(spark, warehouse):
     table = warehouse.table("test.pairs", PAIRS)
     table.replace(pairs(spark, ("a", 1), ("b", 7)), load="first", highest=F.max("value"))
@@ -98,7 +111,8 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -6,17 +6,19 @@ Keeping these apart lets one definition serve a full rebuild and a refresh of on
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import most_frequent
+from ticketmill.functions.columns import aliased, most_frequent
+from ticketmill.functions.labels import or_unknown
 from ticketmill.functions.numbers import rounded_mean, rounded_percent, rounded_ratio
 from ticketmill.functions.times import FIRST_WEEKDAY, week_start
-from ticketmill.operators.quantiles import count_frequencies, median, rank_values
+from ticketmill.operators.quantiles import count_frequencies, median, rank_values_in_bins
 from ticketmill.schemas import Schema, conform
-from ticketmill.vocabulary import UNKNOWN
+
+_USUALLY_READ = ("category", "cost", "is_resolved", "is_sla_breached", "resolution_hours")
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class GoldModel:
         measure: Aggregates tickets by the key columns.
         schema: The resulting columns.
         first_weekday: The day on which a week starts.
+        reads: The silver columns that ``measure`` may use besides the keys.
     """
 
     table: str
@@ -42,18 +45,20 @@ class GoldModel:
     measure: Callable[[DataFrame, Sequence[str]], DataFrame]
     schema: Schema
     first_weekday: str = FIRST_WEEKDAY
+    reads: Sequence[str] = _USUALLY_READ
 
     @property
     def deciding_columns(self) -> set[str]:
         """The silver columns that decide which group a ticket belongs to, if any."""
         return {self.requires, *("created_at" if key == "week_start" else key for key in self.keys)}
 
+    def group(self) -> Column:
+        """The keys of a ticket's group, as one value."""
+        return F.struct(*aliased(self._key_columns()))
+
     def members(self, silver: DataFrame) -> DataFrame:
         """The tickets that belong to a group, with its key columns, none of them null."""
-        if "week_start" in self.keys:
-            week = week_start(F.col("created_at"), self.first_weekday)
-            silver = silver.withColumn("week_start", week)
-        return silver.where(F.isnotnull(self.requires)).fillna(UNKNOWN, list(self.keys))
+        return silver.where(F.isnotnull(self.requires)).withColumns(self._key_columns())
 
     def groups(self, silver: DataFrame) -> DataFrame:
         """The distinct groups that the tickets belong to."""
@@ -66,12 +71,29 @@ class GoldModel:
             members = members.join(only, list(self.keys), "left_semi")
         return conform(self.measure(members, self.keys), self.schema)
 
+    def _key_columns(self) -> dict[str, Column]:
+        week = week_start(F.col("created_at"), self.first_weekday)
+        return {key: week if key == "week_start" else or_unknown(key) for key in self.keys}
 
-def _measure_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All measures come from counts per hundredth of an hour, which a huge group has few of.
 
-    A ticket without a duration counts as having met its SLA.
-    """
+def _sla_outcomes(total: Column, resolved: Column, breached: Column) -> list[Column]:
+    """A ticket without a duration counts as having met its SLA."""
+    return [
+        total.alias("total_tickets"),
+        resolved.alias("resolved_tickets"),
+        breached.alias("sla_breached"),
+        (total - breached).alias("sla_met"),
+        rounded_percent(breached, total).alias("breach_rate_pct"),
+    ]
+
+
+def _count_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = F.count("*"), F.count_if("is_resolved"), F.count_if("is_sla_breached")
+    return tickets.groupBy(*keys).agg(*_sla_outcomes(*counts))
+
+
+def _measure_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All measures come from counts per hundredth of an hour, ranked 100 hours at a time."""
     hours = "resolution_hours"
     by_duration = count_frequencies(
         tickets,
@@ -81,17 +103,12 @@ def _measure_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if("is_resolved").alias("resolved"),
         F.count_if("is_sla_breached").alias("breached"),
     )
-    total, breached = F.sum("tickets"), F.sum("breached")
     total_hours = F.sum(F.col(hours) * F.col("frequency"))
     return (
-        rank_values(by_duration, keys, hours)
+        rank_values_in_bins(by_duration, keys, hours, bin_width=100)
         .groupBy(*keys)
         .agg(
-            total.alias("total_tickets"),
-            F.sum("resolved").alias("resolved_tickets"),
-            breached.alias("sla_breached"),
-            (total - breached).alias("sla_met"),
-            rounded_percent(breached, total).alias("breach_rate_pct"),
+            *_sla_outcomes(F.sum("tickets"), F.sum("resolved"), F.sum("breached")),
             rounded_ratio(total_hours, F.sum("frequency")).alias("avg_resolution_hrs"),
             F.bround(median(hours), 2).alias("median_resolution_hrs"),
         )
@@ -153,6 +170,13 @@ SLA_PERFORMANCE = GoldModel(
     },
 )
 
+# The same table without its two statistics of hours, which takes a single aggregation.
+SLA_COUNTS = replace(
+    SLA_PERFORMANCE,
+    measure=_count_sla,
+    schema={name: kind for name, kind in SLA_PERFORMANCE.schema.items() if "_hrs" not in name},
+)
+
 VENDOR_PERFORMANCE = GoldModel(
     table="gold.vendor_performance",
     rule="vendor_aggregation",

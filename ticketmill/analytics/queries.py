@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.analytics import dashboard, operations
-from ticketmill.analytics.gold import SLA_PERFORMANCE
+from ticketmill.analytics.gold import SLA_COUNTS
 from ticketmill.analytics.history import status_spells
 from ticketmill.cleaning.layers import dashboard_view, silver_facts, silver_view
 from ticketmill.operators.projections import decimals_as_doubles
@@ -42,8 +42,7 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SLA table's counts and breach rate alone, computed without storing any layer."""
-    table = SLA_PERFORMANCE.build(silver_facts(spark, data_dir))
-    return decimals_as_doubles(table.drop("avg_resolution_hrs", "median_resolution_hrs"))
+    return decimals_as_doubles(SLA_COUNTS.build(silver_facts(spark, data_dir)))
 
 
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ticketmill.functions.columns import any_of, is_true
 from ticketmill.functions.text import is_blank, is_one_of
 from ticketmill.operators.dedup import first_per_key, first_unseen
 from ticketmill.operators.sequences import number_rows
-from ticketmill.schemas import ARRIVAL_ORDER
+from ticketmill.schemas import ARRIVAL_ORDER, STORED_ORDER
 from ticketmill.vocabulary import JUNK_CATEGORIES, JUNK_SUBMITTERS, SYNTHETIC_ID_FORMAT
 
 _JUNK_VALUES = {"submitted_by": JUNK_SUBMITTERS, "category": JUNK_CATEGORIES}
@@ -48,7 +48,7 @@ def first_of_each_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -
 def first_of_each_new_id(records: DataFrame, taken: DataFrame, are_few: bool) -> DataFrame:
     """Like :func:`first_of_each_id`, without the ids that earlier tickets have ``taken``."""
     claims = records.withColumn("ticket_id", claimed_id())
-    return first_unseen(claims, taken, "ticket_id", ARRIVAL_ORDER, are_few)
+    return first_unseen(claims, taken, "ticket_id", STORED_ORDER, are_few)
 
 
 def number_blank_ids(
@@ -64,10 +64,18 @@ def rename_blank_ids(tickets: DataFrame, numbers: DataFrame) -> DataFrame:
     return _rename_numbered(tickets.join(numbers, "ticket_id", "left"))
 
 
-def fill_missing_ids(records: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Give every record that lacks an id its own synthetic one, numbered in ``order``."""
+def fill_missing_ids(
+    records: DataFrame,
+    order: Sequence[str],
+    after: int = 0,
+    choose: Callable[[DataFrame], DataFrame] = lambda named: named,
+) -> DataFrame:
+    """Give every record that lacks an id its own synthetic one, numbered in ``order``.
+
+    Of the records that have an id, those that ``choose`` returns are kept.
+    """
     numbered = number_rows(records.where(lacks_id()), order, "_synthetic_no", after)
-    named = records.where(~lacks_id())
+    named = choose(records.where(~lacks_id()))
     return _rename_numbered(named.unionByName(numbered, allowMissingColumns=True))
 
 
@@ -82,6 +90,6 @@ def _rename_numbered(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
             "ticket_id": F.when(is_numbered, synthetic_id).otherwise(delivered_id),
-            "_blank_id": F.when(is_numbered, delivered_id),
+            "_blank_id": F.when(is_numbered, claimed_id()),
         }
     )

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from ticketmill.cleaning import identity, rules
 from ticketmill.cleaning.layers import bronze_view, dashboard_view
 from ticketmill.cleaning.records import tag_records
-from ticketmill.cleaning.tickets import Cleaner, summarize_cleaning
+from ticketmill.cleaning.tickets import Cleaner
+from ticketmill.functions.columns import or_zero, sum_if
 from ticketmill.functions.hashes import hash_of_columns
 from ticketmill.functions.text import empty_as_null
 from ticketmill.functions.times import month_label, week_start
 from ticketmill.operators.dedup import first_with_count
 from ticketmill.operators.projections import decimals_as_doubles
-from ticketmill.schemas import DELIVERY_ORDER, TICKET_FIELDS
+from ticketmill.schemas import ARRIVAL_ORDER, DELIVERY_ORDER, TICKET_FIELDS
 from ticketmill.sources.datasets import read_input
 
 _RECORD = ("source_file", "record_no")
@@ -140,19 +141,26 @@ def cleaning_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts what a silver rebuild removes, fills, repairs and flags."""
-    bronze = bronze_view(spark, data_dir)
-    tickets = Cleaner().clean(identity.first_of_each_id(identity.drop_junk(bronze)))
-    ids_to_fill = F.count_if(identity.lacks_id())
-    return summarize_cleaning(bronze, tickets, null_ticket_ids_fixed=ids_to_fill).select(
-        "rows_in",
-        "rows_out",
-        "junk_removed",
+    is_real = F.isnotnull("ticket_id")
+    # All junk becomes one row without an id, so that a single pass also counts what is dropped.
+    claims = bronze_view(spark, data_dir).select(
+        F.when(~identity.is_junk(), identity.claimed_id()).alias("ticket_id"),
+        *ARRIVAL_ORDER,
+        "category",
+        "created_at",
+        "resolved_at",
+    )
+    tickets = Cleaner().clean(first_with_count(claims, ["ticket_id"], ARRIVAL_ORDER, "records"))
+    return tickets.agg(
+        or_zero(F.sum("records")).alias("rows_in"),
+        F.count_if(is_real).alias("rows_out"),
+        sum_if(~is_real, "records").alias("junk_removed"),
         # Bronze stores each hash once, so silver never meets an exact copy.
         F.lit(0).cast("bigint").alias("hash_duplicates"),
-        "ticket_id_duplicates",
-        "null_ticket_ids_fixed",
-        "category_swaps_fixed",
-        "temporal_anomalies",
+        (sum_if(is_real, "records") - F.count_if(is_real)).alias("ticket_id_duplicates"),
+        F.count_if(is_real & identity.lacks_id()).alias("null_ticket_ids_fixed"),
+        F.count_if(is_real & F.col("_swapped")).alias("category_swaps_fixed"),
+        F.count_if(is_real & F.col("_temporal_anomaly")).alias("temporal_anomalies"),
     )
 
 

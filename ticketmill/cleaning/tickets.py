@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from ticketmill.cleaning import identity, rules
 from ticketmill.functions.columns import aliased, exact_column
 from ticketmill.functions.labels import without_null_token
+from ticketmill.operators.joins import look_up
 from ticketmill.operators.projections import decimals_as_doubles, rewrite
-from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS, business_columns
+from ticketmill.schemas import CLEAN_TICKET, STORED_ORDER, TICKET_FIELDS, business_columns
 from ticketmill.scratch import materialize
+from ticketmill.session import one_task_rows
 from ticketmill.vocabulary import DEFAULT_CATEGORY
 
 
@@ -36,17 +39,34 @@ class Cleaner:
             were typed. In silver it overrules the category rule.
         text_repairs: Steps that replace those of ``rules.TEXT_REPAIRS`` for some fields.
         value_rules: Steps that replace those of ``rules.VALUE_RULES`` for some fields.
+        keep_missing_ids: Whether each record without an id is a ticket of its own in silver.
+            Otherwise those with the same null or blank id are repeats of one ticket.
     """
 
     aliases: DataFrame | None = None
     category_mapping: DataFrame | None = None
     text_repairs: rules.FieldRules = field(default_factory=dict)
     value_rules: rules.FieldRules = field(default_factory=dict)
+    keep_missing_ids: bool = False
 
-    def to_silver(self, bronze: DataFrame) -> DataFrame:
-        """One cleaned row per ticket. Junk goes first, so it never takes a real ticket's id."""
-        tickets = identity.first_of_each_id(identity.drop_junk(bronze))
-        return self.clean(identity.rename_blank_ids(tickets, identity.number_blank_ids(tickets)))
+    def to_silver(
+        self,
+        bronze: DataFrame,
+        choose: Callable[[DataFrame], DataFrame] | None = None,
+        last_synthetic_no: int = 0,
+    ) -> DataFrame:
+        """One cleaned row per ticket. Junk goes first, so it never takes a real ticket's id.
+
+        ``choose`` keeps one record of each id, by default the first.
+        """
+        choose = choose or partial(identity.first_of_each_id, order=STORED_ORDER)
+        records = identity.drop_junk(bronze)
+        if self.keep_missing_ids:
+            tickets = identity.fill_missing_ids(records, STORED_ORDER, last_synthetic_no, choose)
+        else:
+            numbers = identity.number_blank_ids(choose(records), STORED_ORDER, last_synthetic_no)
+            tickets = identity.rename_blank_ids(choose(records), numbers)
+        return self.clean(tickets)
 
     def clean(self, tickets: DataFrame) -> DataFrame:
         """Apply silver's field rules in order, keeping every row and its id."""
@@ -61,6 +81,7 @@ class Cleaner:
         table: DataFrame,
         order: Sequence[str] = (),
         fill_ids: bool = True,
+        store: bool = False,
         **measures: Column,
     ) -> CleanedTable:
         """Clean any ticket table as it stands, skipping the rules whose columns are absent.
@@ -72,6 +93,7 @@ class Cleaner:
             table: Any of the ticket fields, in any types. Other columns pass through.
             order: The columns that say which record of an id came first; by default, as read.
             fill_ids: Whether blank ids become synthetic ones, which takes a pass of its own.
+            store: Whether to clean now and keep the result, for many readers to share.
             **measures: Further aggregates over the cleaned tickets, to add to the summary.
         """
         records = rewrite(table, dict.fromkeys(TICKET_FIELDS, [without_null_token]))
@@ -85,6 +107,8 @@ class Cleaner:
             tickets = tickets.withColumn("_cost_text", F.col("cost"))
         tickets = self._read_values(self._repair_text(tickets, always_move=True))
         tickets = tickets.withColumnsRenamed({"cost": "cost_cleaned", "_cost_text": "cost"})
+        if store:
+            tickets = materialize(tickets)
 
         shown = dict.fromkeys([*table.columns, *business_columns(tickets)])
         return CleanedTable(
@@ -103,9 +127,12 @@ class Cleaner:
     def _read_with_mapping(self, tickets: DataFrame) -> DataFrame:
         """Also keeps the ``_raw_category``, its ``_mapped_category`` and its ``_rule_category``."""
         mapping = self.category_mapping.select("raw", "canonical")
-        mapped = tickets.withColumn("_raw_category", F.col("category")).join(
-            mapping.toDF("_raw_category", "_mapped_category"), "_raw_category", "left"
-        )
+        mapping = mapping.toDF("_raw_category", "_mapped_category")
+        typed = tickets.withColumn("_raw_category", F.col("category"))
+        if mapping.count() <= one_task_rows(tickets.sparkSession):
+            mapped = typed.join(F.broadcast(mapping), "_raw_category", "left")
+        else:
+            mapped = look_up(typed, mapping, "_raw_category")
         return self._read_values(self._repair_text(mapped)).withColumns(
             {
                 "_rule_category": F.col("category"),

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.operators.joins import look_up
 from ticketmill.schemas import Schema
 
 FILTER_SCHEMA: Schema = {"word_no": "bigint", "bits": "bigint"}
@@ -42,8 +43,7 @@ def probe_filter(
     """Add column ``answer``: false if the row's key is surely not in the filter, else true."""
     mask = _mask(key)
     return (
-        rows.withColumn("word_no", _word_no(key, word_count))
-        .join(words, "word_no", "left")
+        look_up(rows.withColumn("word_no", _word_no(key, word_count)), words, "word_no")
         .withColumn(answer, F.col("bits").bitwiseAND(mask).eqNullSafe(mask))
         .drop(*FILTER_SCHEMA)
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.joins import attach_group_facts
+from ticketmill.operators.joins import attach_group_facts, join_many_to_many
 from ticketmill.scratch import materialize, materialize_counted, materialize_measured
 from ticketmill.session import one_task_rows
 
@@ -101,29 +101,35 @@ def _link_to_roots(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Every ``upstream`` and ``downstream`` that links connect, with the fewest ``hops`` between.
 
-    The known distance doubles in each pass, until no path is that long. Nodes that nothing links
-    to can only start a path, so they stay out of the passes and are attached at the end.
+    The known distance doubles in each pass, until no path is that long, and each pass stores only
+    its new pairs. Nodes that nothing links to can only start a path, so they stay out of the passes
+    and are attached at the end.
     """
     proper = links.where(F.col("upstream") != F.col("downstream"))
     direct = materialize(proper.select("upstream", "downstream", F.lit(1).alias("hops")).distinct())
     linked_to = direct.select(F.col("downstream").alias("upstream")).distinct()
 
-    paths = direct.join(linked_to, "upstream", "left_semi")
+    paths = newest = materialize(direct.join(linked_to, "upstream", "left_semi"))
     reach = longest = 1
     while longest == reach:
-        extended = _extend(paths, paths.where(F.col("hops") == reach), paths)
-        paths, measures = materialize_measured(extended, longest=F.max("hops"))
-        reach, longest = 2 * reach, measures["longest"]
-    return _extend(direct, direct, paths)
+        longer = _shortest(_joined(newest.where(F.col("hops") == reach), paths))
+        unknown = longer.join(paths, ["upstream", "downstream"], "left_anti")
+        newest, measures = materialize_measured(unknown, longest=F.max("hops"))
+        paths, reach, longest = paths.unionByName(newest), 2 * reach, measures["longest"]
 
+    first_steps = direct.join(linked_to, "upstream", "left_anti")
+    return paths.unionByName(_shortest(first_steps.unionByName(_joined(first_steps, paths))))
 
-def _extend(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """The shortest of the ``known`` paths and of those made of a head and a tail."""
-    joined = (
-        heads.toDF("upstream", "via", "head_hops")
-        .join(tails.toDF("via", "downstream", "tail_hops"), "via")
+
+def _joined(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """The paths that are made of a head and a tail."""
+    heads = heads.toDF("upstream", "via", "head_hops")
+    return (
+        join_many_to_many(heads, tails.toDF("via", "downstream", "tail_hops"), "via")
         .where(F.col("upstream") != F.col("downstream"))
         .select("upstream", "downstream", (F.col("head_hops") + F.col("tail_hops")).alias("hops"))
     )
-    both = known.unionByName(joined)
-    return both.groupBy("upstream", "downstream").agg(F.min("hops").alias("hops"))
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("upstream", "downstream").agg(F.min("hops").alias("hops"))

@@ -1,4 +1,4 @@
-"""Joining facts about groups back to the groups' rows when some groups are huge."""
+"""Joins that stay evenly spread when some keys are huge."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import any_of
+from ticketmill.scratch import materialize, materialize_counted
+from ticketmill.session import one_task_rows
+
+# So many keys are broadcast at most, as hashes of eight bytes.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def attach_group_facts(
@@ -34,3 +39,45 @@ def attach_group_facts(
         .withColumn("_facts", F.coalesce("_hot", "_other"))
         .select(*rows.columns, "_facts.*")
     )
+
+
+def look_up(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Left-join ``facts``, which has one row per key and any size, to distinct ``rows``.
+
+    The rows' keys are counted first. That finds the hot ones, and if the keys are few, the facts
+    about all others are only scanned, not shuffled.
+    """
+    wanted, key_count = materialize_counted(rows.groupBy(key).agg(F.count("*").alias("_rows")))
+    if key_count <= MAX_BROADCAST_KEYS:
+        digests = F.broadcast(wanted.select(F.xxhash64(key).alias("_digest")))
+        facts = facts.join(digests, F.xxhash64(key) == F.col("_digest"), "left_semi")
+    groups = materialize(wanted.join(facts, key, "left"))
+    return attach_group_facts(rows, groups, [key], "_rows").drop("_rows")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, hubs: int = 1000) -> DataFrame:
+    """Inner-join distinct rows, giving the pairs of a key with very many to a grid of tasks.
+
+    Such a key's left rows are dealt to the grid's rows and its right rows to the columns, so each
+    pair meets once. The grids of at most ``hubs`` keys, the largest, are broadcast. Both sides are
+    read twice, so they should be stored tables.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    tasks = F.ceil(lefts.cast("double") * rights / one_task_rows(left.sparkSession))
+    height = F.least(F.ceil(F.sqrt(tasks * F.try_divide(lefts, rights))), tasks)
+    sizes = sides.groupBy(key).agg(tasks.alias("tasks"), height.alias("_rows"))
+    largest = sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), key).limit(hubs)
+    width = F.ceil(F.col("tasks") / F.col("_rows"))
+    grids, hub_count = materialize_counted(largest.select(key, "_rows", width.alias("_columns")))
+    if not hub_count:
+        return left.join(right, key)
+
+    def in_cells(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        sized = side.join(F.broadcast(grids), key, "left").fillna(1, [dealt, copied])
+        placed = sized.withColumn(dealt, F.pmod(F.xxhash64(*side.columns), F.col(dealt)))
+        return placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+
+    cell = [key, "_rows", "_columns"]
+    pairs = in_cells(left, "_rows", "_columns").join(in_cells(right, "_columns", "_rows"), cell)
+    return pairs.drop("_rows", "_columns")

@@ -27,6 +27,8 @@ TICKET_FIELDS = (
 # The order in which records arrived, under the column names before and after bronze.
 DELIVERY_ORDER = ("delivered_at", "source_file", "record_no")
 ARRIVAL_ORDER = ("_ingested_at", "_source_file", "_raw_row_number")
+# An upload can have the name and time of an export, so stored rows need the hash to break ties.
+STORED_ORDER = (*ARRIVAL_ORDER, "_row_hash")
 
 RAW_TICKET: Schema = dict.fromkeys(TICKET_FIELDS, "string")
 

@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import aliased, exact_column, is_true, or_zero
+from ticketmill.operators.joins import MAX_BROADCAST_KEYS
 from ticketmill.schemas import Schema, conform, ddl
 from ticketmill.session import hadoop_path
 from ticketmill.sources.literals import empty_table
 from ticketmill.sources.notes import NoteFolder
 
-_MAX_BROADCAST_KEYS = 2_000_000
-
 
 @dataclasses.dataclass(frozen=True)
 class Version:
@@ -33,6 +32,7 @@ class Version:
         rows_stored: The rows in all folders, hidden ones included.
         written: This write's own folder, unless it had nothing to store.
         folders: All folders that make up the table, the oldest first.
+        folder_rows: The rows in each of those.
     """
 
     schema: Schema
@@ -44,6 +44,7 @@ class Version:
     rows_stored: int = 0
     written: Sequence[str] = ()
     folders: Sequence[str] = ()
+    folder_rows: dict[str, int] = dataclasses.field(default_factory=dict)
     facts: dict[str, Any] = dataclasses.field(default_factory=dict)
 
     def but(self, **changes: Any) -> Version:
@@ -56,15 +57,21 @@ class Table:
 
     A write's keyword arguments update the table's ``facts``. Each is a JSON value, or an aggregate
     to compute over the rows as they are written. ``partition_by`` applies to a new table; an
-    existing one keeps its layout.
+    existing one keeps its layout. Once it has ``max_writes`` folders, the small ones are merged.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        max_writes: int = 24,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.max_writes = max_writes
         self._stored_schema = schema
         self._unwritten = Version(schema, partition_by)
         self._notes = NoteFolder(spark, f"{path}/_versions")
@@ -87,9 +94,13 @@ class Table:
         """The rows that the newest write stored."""
         return self._scan(self.version().written)
 
+    def read_appended(self, since: int, until: Version) -> DataFrame:
+        """The rows of an append-only table that came after version number ``since``."""
+        return self._scan(_written_by(self._steps(since, until)) if since else until.folders)
+
     def dwarfs(self, row_count: int) -> bool:
         """Whether to broadcast the keys of this many rows rather than shuffle the table's own."""
-        return row_count <= min(self.version().rows_stored // 10, _MAX_BROADCAST_KEYS)
+        return row_count <= min(self.version().rows_stored // 10, MAX_BROADCAST_KEYS)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -98,6 +109,9 @@ class Table:
 
     def append(self, rows: DataFrame, **facts: Any) -> Version:
         """Add rows to the table."""
+        current = self.version()
+        if len(current.folders) >= self.max_writes:
+            self._merge_newest(current)
         return self._publish(self._write(rows, "append", facts))
 
     def replace(self, rows: DataFrame, **facts: Any) -> Version:
@@ -118,6 +132,19 @@ class Table:
         unused = present - {*current.folders, *current.written}
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
+    def _merge_newest(self, last: Version) -> None:
+        """Merge the newest folders, back to one that is larger than all of them together."""
+        sizes = [last.folder_rows.get(folder, 0) for folder in last.folders]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._scan(last.folders[first:]).hint("rebalance")
+        merged = self._write(rows, "compact", {}, keeping=last.folders[:first])
+        self._publish(merged.but(written=last.written, rows_written=last.rows_written))
+
+    def _steps(self, since: int, until: Version) -> list[Version]:
+        return [self.version(number) for number in range(since + 1, until.number + 1)]
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self._stored_schema)
@@ -128,7 +155,9 @@ class Table:
             .select(*map(exact_column, self._stored_schema))
         )
 
-    def _write(self, rows: DataFrame, action: str, facts: dict[str, Any]) -> Version:
+    def _write(
+        self, rows: DataFrame, action: str, facts: dict[str, Any], keeping: Sequence[str] = ()
+    ) -> Version:
         """Store the rows in a new folder, and return the version that would make them visible."""
         current = self.version()
         number = current.number + 1
@@ -149,15 +178,18 @@ class Table:
         measured = observation.get
         rows_stored, rows_written = measured.pop("_stored"), measured.pop("_live")
         written = [folder] if rows_stored else []
-        kept = self._unwritten if action in ("replace", "compact") else current
+        adds = action not in ("replace", "compact")
+        keeping = current.folders if adds else keeping
+        kept = {name: current.folder_rows.get(name, 0) for name in keeping}
         return current.but(
             schema=self.schema,
             number=number,
             action=action,
             rows_written=rows_written,
-            rows_stored=kept.rows_stored + rows_stored,
+            rows_stored=rows_stored + (current.rows_stored if adds else sum(kept.values())),
             written=written,
-            folders=[*kept.folders, *written],
+            folders=[*kept, *written],
+            folder_rows=kept | dict.fromkeys(written, rows_stored),
             facts=current.facts | facts | measured,
         )
 
@@ -186,9 +218,8 @@ class KeyedTable(Table):
         keys: Sequence[str],
         max_writes: int = 24,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_writes=max_writes)
         self.keys = list(keys)
-        self._max_writes = max_writes
         self._stored_schema = schema | {"_version": "bigint", "_removed": "boolean"}
         self._unwritten = Version(schema, keys=self.keys)
 
@@ -222,7 +253,7 @@ class KeyedTable(Table):
         A row that meets the condition ``removing`` ousts its key's older rows like any other, but
         is not kept itself.
         """
-        if len(self.version().folders) >= self._max_writes:
+        if len(self.version().folders) >= self.max_writes:
             self.compact()
         if removing is not None:
             rows = rows.withColumn("_removed", is_true(removing))
@@ -230,12 +261,10 @@ class KeyedTable(Table):
 
     def changes_between(self, earlier: Version, later: Version) -> DataFrame:
         """Every row that entered or left the table after one version and up to another."""
-        steps = [self.version(number) for number in range(earlier.number + 1, later.number + 1)]
+        steps = self._steps(earlier.number, later)
         if any(step.action == "replace" for step in steps):
             return self.read(earlier).unionByName(self.read(later))
-        written = self._scan(
-            [folder for step in steps if step.action != "compact" for folder in step.written]
-        )
+        written = self._scan(_written_by(steps))
         return self.lookup(written, earlier).unionByName(self._live(written))
 
     def _prepare(self, rows: DataFrame, number: int) -> tuple[DataFrame, Column]:
@@ -246,6 +275,10 @@ class KeyedTable(Table):
         return stored.where(~F.col("_removed")).select(*self.schema)
 
 
+def _written_by(steps: Sequence[Version]) -> list[str]:
+    return [folder for step in steps if step.action != "compact" for folder in step.written]
+
+
 def open_table(spark: SparkSession, path: str) -> Table:
     """An existing table, with the columns and keys that its last writer gave it."""
     version = Table(spark, path, {}).version()
