@@ -2,6 +2,8 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import tuples
 from tests.support.tables import arrow_table, at, change, input_table, record
+from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import stream_input
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.streaming.changes import OverdueStream, WorkloadStream
 from ticketmill.streaming.deliveries import BronzeStream, VolumeStream
+from ticketmill.streaming.job import StreamJob
 from ticketmill.streaming.spend import SpendStream
 
 
@@ -120,6 +124,7 @@ def test_alerts_rise_for_silent_tickets_and_late_changes_correct_them(warehouse,
     deliver(job, "ticket_changes", *(change(int(id), id, "I", "2024-05-01") for id in "123"))
     deliver(job, "ticket_changes", change(4, "other", "U", "2024-05-02"))
     assert job.alerts.read().isEmpty()
+    assert warehouse.read("live.running_clocks").count() == 3
 
     deliver(job, "ticket_changes", change(5, "other", "U", "2024-05-09"), crash_after=job._clocks)
     assert dict(tuples(job.alerts.read(), "ticket_id", "stopped_at")) == dict.fromkeys("123")
@@ -130,6 +135,27 @@ def test_alerts_rise_for_silent_tickets_and_late_changes_correct_them(warehouse,
         ("2", at("2024-05-02"), at("2024-05-03")),
         ("3", at("2024-05-02"), None),
     ]
+    assert warehouse.read("live.running_clocks").isEmpty()
+    assert warehouse.read("live.clock_events").count() == 5
+
+
+def test_fifty_batches_pile_up_neither_folders_nor_scratch_tables(spark, warehouse, tmp_path):
+    class Copying(StreamJob):
+        name = "copying"
+
+        def take_batch(self, batch, batch_id):
+            stored = materialize(batch)
+            scratch_files.extend(stored.inputFiles())
+            table.append(stored)
+
+    table, scratch_files = warehouse.table("test.copies", {"id": "bigint"}), []
+    spark.range(0, 50, 1, 50).write.parquet(str(tmp_path / "stream"))
+    reader = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1)
+    Copying(warehouse).start(reader.parquet(str(tmp_path / "stream"))).awaitTermination()
+
+    assert tuples(table.read()) == [(number,) for number in range(50)]
+    assert len(table.version().folders) <= table.max_writes < len(scratch_files)
+    assert not any(Path(urlparse(file).path).exists() for file in scratch_files)
 
 
 def test_spend_counts_late_calls_once(spark, warehouse, deliver):

@@ -17,7 +17,7 @@ from ticketmill.functions.columns import is_true, zoneless
 from ticketmill.functions.times import add_seconds
 from ticketmill.operators.joins import attach_group_facts
 from ticketmill.schemas import Schema, ddl
-from ticketmill.scratch import materialize
+from ticketmill.scratch import materialize, materialize_measured
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.streaming.job import StreamJob, awaits
 from ticketmill.streaming.totals import add_to_totals
@@ -84,8 +84,9 @@ class OverdueStream(StreamJob):
     """Keeps the ``alerts`` table: the tickets that passed their SLA deadline unresolved.
 
     A ticket's clock starts at its first insert, and stops at the next delete or resolution. The
-    present is the newest change time seen, so silent tickets fall overdue as others change. The
-    changes are kept, and a late one corrects or withdraws the ticket's alert.
+    present is the newest change time seen, so silent tickets fall overdue as others change. Starts
+    and stops are kept, and a late one corrects or withdraws the ticket's alert. Clocks that can
+    still run out are kept apart, so the passing of time looks at no others.
     """
 
     name = "overdue_alerts"
@@ -93,7 +94,8 @@ class OverdueStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.alerts = warehouse.keyed_table("live.overdue_alerts", _CLOCK, ["ticket_id"])
-        self._clocks = warehouse.keyed_table("live.sla_clocks", _CLOCK, ["ticket_id"])
+        self._clocks = warehouse.table("live.changed_clocks", _CLOCK)
+        self._running = warehouse.table("live.running_clocks", _CLOCK)
         self._events = warehouse.table("live.clock_events", _EVENT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -108,27 +110,24 @@ class OverdueStream(StreamJob):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self._events, batch_id):
             now = F.greatest(F.max("changed_at"), zoneless(self._events.facts.get("now")))
-            self._events.append(batch, batch_id=batch_id, now=now.cast("string"))
+            changes, seen = materialize_measured(batch, now=now.cast("string"))
+            self._events.append(changes.where("starts OR stops"), batch_id=batch_id, **seen)
         if awaits(self._clocks, batch_id):
-            self._clocks.upsert(self._changed_clocks(), batch_id=batch_id)
+            touched = self._events.read_last_write().select("ticket_id").distinct()
+            events = materialize(self._events.read().join(touched, "ticket_id", "left_semi"))
+            self._clocks.replace(_clocks(events), batch_id=batch_id)
+
+        changed = self._clocks.read()
+        unchanged = self._running.read().join(changed, "ticket_id", "left_anti")
+        until = F.coalesce("stopped_at", zoneless(self._events.facts["now"]))
+        is_overdue = is_true(until > F.col("deadline"))
         if awaits(self.alerts, batch_id):
-            self._review_alerts(batch_id)
-
-    def _changed_clocks(self) -> DataFrame:
-        matters = F.col("starts") | F.col("stops")
-        touched = self._events.read_last_write().where(matters).select("ticket_id").distinct()
-        return _clocks(self._events.read().where(matters).join(touched, "ticket_id", "left_semi"))
-
-    def _review_alerts(self, batch_id: int) -> None:
-        """Look at the clocks that just changed, and at those that ran out since the last batch."""
-        now, before = self._events.facts["now"], self.alerts.facts.get("now")
-        deadline = F.col("deadline")
-        run_out = self._clocks.read().where(
-            F.isnull("stopped_at") & deadline.between(zoneless(before), zoneless(now))
-        )
-        clocks = self._clocks.read_last_write().unionByName(run_out).distinct()
-        is_overdue = is_true(F.coalesce("stopped_at", zoneless(now)) > deadline)
-        self.alerts.upsert(clocks, removing=~is_overdue, batch_id=batch_id, now=now)
+            reviewed = changed.unionByName(unchanged.where(is_overdue))
+            self.alerts.upsert(reviewed, removing=~is_overdue, batch_id=batch_id)
+        if awaits(self._running, batch_id):
+            can_run_out = F.isnull("stopped_at") & (until <= F.col("deadline"))
+            running = changed.unionByName(unchanged).where(can_run_out)
+            self._running.replace(running, batch_id=batch_id)
 
 
 def _clocks(events: DataFrame) -> DataFrame:

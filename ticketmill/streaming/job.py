@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketmill.scratch import short_lived_scratch
 from ticketmill.sources.tables import Table
 from ticketmill.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.take_batch)
+            .foreachBatch(self._take_and_tidy)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints.{self.name}"))
             .trigger(**trigger)
             .start()
@@ -45,6 +46,10 @@ class StreamJob(ABC):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of the transformed stream."""
 
+    def _take_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.warehouse.spark):
+            self.take_batch(batch, batch_id)
+
 
 def awaits(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to take this batch."""
