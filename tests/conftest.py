@@ -46,10 +46,13 @@ def spreading_spark(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """The data folders by name: the generated ones, one of awkward rows, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     generated = os.environ["TEST_DATA_DIR"]
     return {
         "small": f"{generated}/sf0.001",
         "medium": f"{generated}/sf0.01",
+        "large": f"{generated}/sf0.1",
         "odd": write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables()),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty"), {}),
     }

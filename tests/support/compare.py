@@ -12,10 +12,12 @@ from ticketmill.expected import expand
 from ticketmill.sources.datasets import INPUT_SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for name, table in more_tables.items():
+            connection.register(name, table)
         return connection.sql(expand(sql)).to_arrow_table()
 
 

@@ -74,9 +74,11 @@ def records(spark, *rows):
     return input_table(spark, "raw_tickets", numbered)
 
 
-def write_export(file: Path, tickets, line_end: str = "\n", encoding: str = "utf-8") -> str:
+def write_export(
+    file: Path, tickets, line_end: str = "\n", encoding: str = "utf-8", fields=TICKET_FIELDS
+) -> str:
     with file.open("w", newline="", encoding=encoding) as text:
-        writer = csv.DictWriter(text, TICKET_FIELDS, extrasaction="ignore", lineterminator=line_end)
+        writer = csv.DictWriter(text, fields, extrasaction="ignore", lineterminator=line_end)
         writer.writeheader()
         writer.writerows(tickets)
     return str(file)

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, sql_rows, tuples
 from tests.support.tables import at, input_table, record, records
 from ticketmill.agents import queries
 from ticketmill.agents.classifier import classify_categories
-from ticketmill.agents.models import CLASSIFIER, DATA_QUALITY, GOLD_DESIGN, Reply
+from ticketmill.agents.models import CLASSIFIER, DATA_QUALITY, GOLD_DESIGN, ModelFailed, Reply
 from ticketmill.agents.publishing import publish_approved_models
 from ticketmill.agents.runner import run_agents
 from ticketmill.agents.stand_ins import OfflineModel, ReplayModel
@@ -98,9 +98,8 @@ def test_each_batch_of_labels_is_one_priced_call(query, data, result_of, data_di
         assert 1e6 * call["cost_usd"] == pytest.approx(millionths, abs=0.501)
 
 
-@pytest.mark.parametrize("max_listed_bytes", [10_000, 0])
-def test_a_second_run_takes_every_label_from_the_cache(spark, warehouse, max_listed_bytes):
-    store = AgentStore(warehouse, max_listed_bytes=max_listed_bytes)
+def test_a_second_run_takes_every_label_from_the_cache(spark, warehouse):
+    store = AgentStore(warehouse)
     bronze = with_categories(spark, "lift", "lift", "Lift stuck", "wifi, lift, pest", "?", None)
     first = classify_categories(store, bronze, OfflineModel(), batch_size=3)
     second = classify_categories(store, bronze, OfflineModel(), batch_size=3)
@@ -108,11 +107,54 @@ def test_a_second_run_takes_every_label_from_the_cache(spark, warehouse, max_lis
     mapping = {"?": None, "Lift stuck": "Elevator", "lift": "Elevator", "wifi, lift, pest": None}
     assert tuples(first, "raw", "canonical", "origin") == [(*e, "new") for e in mapping.items()]
     assert tuples(second, "raw", "canonical", "origin") == [(*e, "cache") for e in mapping.items()]
-    assert tuples(store.calls.read().dropna(), "call_id", "run_id") == [(1, 1), (2, 1)]
+    complete_calls = store.calls.read().drop("error").dropna()
+    assert tuples(complete_calls, "call_id", "run_id") == [(1, 1), (2, 1)]
     saved = [json.loads(text) for _, text in tuples(store.proposals.read(), "run_id", "proposal")]
     assert [(each["newly_classified"], each["from_cache"]) for each in saved] == [(4, 0), (0, 4)]
 
 
+def test_a_large_mapping_reads_back_whole_and_hides_an_imported_one(spark, warehouse):
+    listed = json.dumps({"mappings": [{"raw": "old", "canonical": "HVAC"}]})
+    kind = {"agent_name": CLASSIFIER, "proposal_type": "category_mapping", "status": "APPROVED"}
+    store = AgentStore(warehouse)
+    imported = [kind | {"proposal_id": 7, "proposal": listed}]
+    store.import_proposals(input_table(spark, "agent_proposals", imported))
+    labels = spark.range(60_000).selectExpr("lpad(id, 80, 'x') AS raw", "'HVAC' AS canonical")
+    with warehouse.log.run("test") as run:
+        store.propose_mapping(labels, run)
+
+    assert tuples(store.newest_entries().groupBy("proposal_id").count()) == [(8, 60_000)]
+    assert tuples(store.approved_mapping()) == [("old", "HVAC")]
+    assert store.proposals.read().where("length(proposal) > 100").isEmpty()
+
+
+def test_a_failed_call_costs_the_others_nothing(spark, warehouse):
+    def unreliable(request):
+        if "wifi" in request.evidence:
+            raise TimeoutError("no answer")
+        return OfflineModel()(request)
+
+    store, bronze = AgentStore(warehouse), with_categories(spark, "hvac", "lift", "pest", "wifi")
+    with pytest.raises(ModelFailed, match="1 of the calls failed, with TimeoutError: no answer"):
+        classify_categories(store, bronze, unreliable, batch_size=1, concurrent_calls=1)
+    logged = tuples(store.calls.read(), "call_id", "error")
+    assert logged == [(1, None), (2, None), (3, None), (4, "TimeoutError: no answer")]
+
+    rerun = classify_categories(store, bronze, OfflineModel(), batch_size=1)
+    assert tuples(rerun.where("origin = 'new'"), "raw") == [("wifi",)]
+    assert tuples(warehouse.log.runs(), "run_id", "status") == [(1, "FAILED"), (2, "SUCCESS")]
+
+
+def test_the_designer_is_told_about_the_business_and_its_failure_is_logged(loaded):
+    def echoing(request):
+        raise RuntimeError(request.instructions.splitlines()[-1])
+
+    store = AgentStore(loaded)
+    with pytest.raises(ModelFailed, match="We run three hospitals"):
+        run_agents(store, echoing, agent=GOLD_DESIGN, context="We run three hospitals")
+    assert tuples(store.calls.read().dropna(subset="error"), "agent_name") == [(GOLD_DESIGN,)]
+
+
 def test_the_classifier_trusts_only_sound_answers_to_what_it_asked(spark, warehouse):
     answers = [("a", "HVAC", 0.5), ("b", "HVAC", 0.49), ("c", "Gardens", 1), ("z", "HVAC", 1)]
     listed = [dict(zip(["raw", "canonical", "confidence"], answer)) for answer in answers]

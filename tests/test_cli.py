@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import tuples
-from tests.support.tables import record, records, write_export
+from tests.support.tables import change, input_table, record, records, write_export
 from ticketmill.catalog import all_queries
 from ticketmill.cli import main
 from ticketmill.plans.bronze import load_records
@@ -37,6 +37,8 @@ def test_proposals_take_effect_only_once_approved(ticketmill, warehouse, tmp_pat
     proposals = tuples(warehouse.read("lineage.agent_proposals"), "proposal_type", "proposal_id")
     approved = [number for kind, number in proposals if kind != "cleaning_rule"]
     assert "GROUP BY category" in ticketmill("proposal", root, approved[-1])
+    assert "'back lift' -> Elevator" in ticketmill("proposal", root, approved[0])
+    assert "|ALL|true|3|" in ticketmill("costs", root).replace(" ", "")
     pending = ticketmill("review", root, "--approve", *approved, "--reject", 999)
     assert "2 of 3 decisions applied" in pending
     assert "cleaning_rule" in pending and "gold_model" not in pending
@@ -58,6 +60,19 @@ def test_a_warehouse_is_checked_and_profiled(ticketmill, spark, warehouse):
     assert "|building|ALL|2|2|" in ticketmill("profile", warehouse.root).replace(" ", "")
 
 
+def test_changes_and_rules_are_applied(ticketmill, spark, warehouse, tmp_path):
+    upload = write_export(tmp_path / "a.csv", [record("1"), record("2")])
+    feed = input_table(spark, "ticket_changes", [change(1, "1", "D", "2024-05-01")])
+    feed.write.parquet(str(tmp_path / "feed"))
+    with pytest.raises(SystemExit, match="--mode changes"):
+        ticketmill("changes", warehouse.root, tmp_path / "feed")
+    ticketmill("refresh", warehouse.root, "--uploads", upload, "--mode", "changes")
+    assert "1 tickets changed" in ticketmill("changes", warehouse.root, tmp_path / "feed")
+    assert tuples(warehouse.read("gold.vendor_performance"), "total_tickets") == [(1,)]
+    ticketmill("rules", warehouse.root)
+    assert tuples(warehouse.read("bronze.ruled_tickets"), "changed_fields") == [("",), ("",)]
+
+
 def test_the_dashboard_needs_no_warehouse(ticketmill, tmp_path):
     shown = ticketmill("dashboard", write_export(tmp_path / "a.csv", [record("1"), record("2")]))
     assert "|2024-03|2|200.0|" in shown.replace(" ", "")

@@ -11,6 +11,7 @@ from tests.support.compare import sql_rows, tuples
 from tests.support.tables import record, records
 from ticketmill.analytics.queries import approx_resolution_quantiles
 from ticketmill.cleaning.records import to_bronze
+from ticketmill.plans.bronze import load_records
 from ticketmill.profiling import approximate, exact, queries
 from ticketmill.profiling.stored import refresh_monthly_sketches
 from ticketmill.schemas import TICKET_FIELDS
@@ -95,11 +96,15 @@ def test_distinct_estimates(query, data, result_of, data_dirs):
         assert estimate == (*known, pytest.approx(distinct, rel=0.05))
 
 
-def test_closed_months_are_estimated_from_their_stored_sketches(spark, warehouse):
-    march, april = record("1", "2024-03-31"), record("2", "2024-04-01")
-    refresh_monthly_sketches(warehouse, to_bronze(records(spark, march, april)))
+def test_rows_that_were_sketched_are_not_read_again(spark, warehouse, tmp_path):
+    load_records(warehouse, records(spark, record("1", "2024-03-31"), record("2", "2024-04-01")))
+    refresh_monthly_sketches(warehouse)
+    sketched = list(tmp_path.glob("warehouse/bronze/raw_tickets/*/*.parquet"))
     later = record("3", "2024-04-02"), record("1", "2024-05-01", cost="5")
-    estimates = refresh_monthly_sketches(warehouse, to_bronze(records(spark, april, *later)))
+    warehouse.bronze.append(to_bronze(records(spark, *later)))
+    for file in sketched:
+        file.write_text("no longer readable")
+    estimates = refresh_monthly_sketches(warehouse)
     assert tuples(estimates.where("column_name = 'ticket_id'").drop("column_name")) == [
         ("2024-03", 1, 1),
         ("2024-04", 2, 2),

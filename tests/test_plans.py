@@ -143,14 +143,6 @@ def test_extending_goes_on_from_a_rebuild_and_survives_a_failure(spark, warehous
     assert (extension.rows_in, json.loads(extension.details)["null_ticket_ids_fixed"]) == (4, 1)
 
 
-def test_rows_loaded_behind_the_watermark_are_reported(spark, warehouse, caplog):
-    for ticket in (record("1", "2024-03-07"), record("2", "2024-03-06")):
-        load_records(warehouse, records(spark, ticket))
-        extend_silver(warehouse, Cleaner())
-    assert json.loads(max(warehouse.log.runs().collect()).details)["rows_behind_watermark"] == 1
-    assert caplog.text.count("behind the watermark") == 1
-
-
 def test_changed_groups_are_refreshed_and_the_others_left_alone(spark, warehouse):
     first = [record("1", assigned_to="Stays", building="Depot"), record("2", assigned_to="Loses")]
     run_layers(warehouse, records(spark, *first), mode="upsert")

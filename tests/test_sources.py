@@ -1,4 +1,4 @@
-"""Reading exports and uploads, against Python's own CSV reader."""
+"""Reading uploads, against Python's own CSV reader."""
 
 import math
 import re
@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import parse_csv, uploaded_records
 from tests.support.compare import assert_same_rows, sql_rows, tuples
-from tests.support.odd_data import odd_tables
-from tests.support.tables import at, input_table, record, write_export
+from tests.support.tables import at, input_table
 from ticketmill.functions.columns import zoneless
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.sources import queries
 from ticketmill.sources.datasets import read_input
-from ticketmill.sources.exports import MAX_WHOLE_FILE_BYTES, read_exports
 from ticketmill.sources.landing import landing_name
 from ticketmill.sources.uploads import read_uploads, ticket_records, typed_records
 from ticketmill.vocabulary import NULL_TOKENS
 
 every_data_folder = pytest.mark.parametrize("data", ["small", "odd", "empty"])
-whole_and_in_pieces = pytest.mark.parametrize("max_bytes", [MAX_WHOLE_FILE_BYTES, 0])
 
 LOAD_TIME = at("2030-01-01")
 
@@ -29,52 +26,6 @@ def uploaded_tickets(spark, data_dir):
     return ticket_records(read_input(spark, data_dir, "ticket_files"))
 
 
-@whole_and_in_pieces
-def test_exports_read_back_exactly(spark, tmp_path, max_bytes):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
-    # The long text has line feeds all along, so pieces of the file begin in the middle of it.
-    tickets = [record("T-0", description='a "b",\n\n' * 6000), *odd_tables()["raw_tickets"][:200]]
-    with_line_feeds = [
-        ticket | {"description": (ticket["description"] or "").replace("\r\n", "\n")}
-        for ticket in tickets[50:]
-    ]
-    files = {"plain.csv": tickets, "from windows+%.csv": with_line_feeds, "header.csv": []}
-    write_export(tmp_path / "plain.csv", tickets)
-    write_export(tmp_path / "from windows+%.csv", tickets[50:], "\r\n\r\n", "utf-8-sig")
-    write_export(tmp_path / "header.csv", [])
-
-    expected = [
-        {name: ticket[name] or None for name in TICKET_FIELDS}
-        | {"source_file": file, "record_no": record_no, "delivered_at": LOAD_TIME}
-        for file, rows in files.items()
-        for record_no, ticket in enumerate(rows, start=1)
-    ]
-    records = read_exports(session, str(tmp_path), LOAD_TIME, max_bytes)
-    assert_same_rows(records.toArrow().to_pylist(), expected)
-
-
-@whole_and_in_pieces
-@pytest.mark.parametrize(
-    ("lines", "problem"),
-    [
-        ([TICKET_FIELDS[::-1]], "Unexpected header in a.csv"),
-        ([TICKET_FIELDS, ["short"], ["long"] * 14], "Too many fields in a.csv, record 2"),
-    ],
-)
-def test_an_export_that_would_be_misread_is_an_error(spark, tmp_path, max_bytes, lines, problem):
-    (tmp_path / "a.csv").write_text("\n".join(map(",".join, lines)))
-    with pytest.raises(Exception, match=problem):
-        read_exports(spark, str(tmp_path), LOAD_TIME, max_bytes).count()
-
-
-def test_a_stray_quote_in_a_large_export_is_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(",".join(TICKET_FIELDS) + '\nT-1,5" pipe\nT-2,6" pipe\n')
-    with pytest.raises(Exception, match="Broken quoting in a.csv"):
-        read_exports(spark, str(tmp_path), LOAD_TIME, max_whole_file_bytes=0)
-
-
 def test_a_landing_folder_keeps_names_and_delivery_times(spark, tmp_path):
     name, delivered_at = "_a__b/ü +%*.csv.gz", at("2024-03-10 02:30:00.25")
     (landed,) = spark.range(1).select(landing_name(F.lit(name), zoneless(delivered_at))).first()

@@ -11,7 +11,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.agents.models import ANSWERED_CALL, DATA_QUALITY, GOLD_DESIGN, Model, Request, ask
+from ticketmill.agents.models import (
+    ANSWERED_CALL,
+    DATA_QUALITY,
+    GOLD_DESIGN,
+    Model,
+    ModelFailed,
+    Request,
+    ask,
+)
 from ticketmill.agents.store import AgentStore
 from ticketmill.operators.sampling import draw_uniformly
 from ticketmill.profiling.exact import describe_tickets, profile_columns, typical_values
@@ -64,15 +72,19 @@ def advise_on_cleaning(
 
 
 def advise_on_gold(
-    store: AgentStore, silver: DataFrame, model: Model, sample_size: int = 20
+    store: AgentStore, silver: DataFrame, model: Model, context: str = "", sample_size: int = 20
 ) -> Advice:
-    """Show the model silver's schema, statistics and a sample, and save the tables it proposes."""
+    """Show the model silver's schema, statistics and a sample, and save the tables it proposes.
+
+    ``context`` tells it, in the user's own words, what the business needs to know.
+    """
+    instructions = _DESIGN_INSTRUCTIONS + (context and f"About this business: {context}\n")
     with store.warehouse.log.run(GOLD_DESIGN) as run:
         sample = _sample(silver, "_bronze_row_hash", sample_size)
         found = _gather(silver.sparkSession, statistics=describe_tickets(silver), sample=sample)
         evidence = found | {"schema": dict(sample.dtypes), "statistics": found["statistics"][0]}
         run.rows_in = evidence["statistics"]["total_tickets"]
-        return _consult(store, run, model, _DESIGN_INSTRUCTIONS, evidence)
+        return _consult(store, run, model, instructions, evidence)
 
 
 def _sample(table: DataFrame, key: str, size: int) -> DataFrame:
@@ -95,6 +107,8 @@ def _consult(
     answered = ask(model, Request(run.stage, instructions, shown))
     unlogged = small_table(store.warehouse.spark, [answered], ANSWERED_CALL)
     call = store.log_new_calls(unlogged, F.lit(1), run)
+    if answered["error"]:
+        raise ModelFailed(answered["error"])
     proposals = store.propose_from(call)
     run.rows_out = store.proposals.version().rows_written
     return Advice(call, proposals)

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketmill.agents.mappings import count_labels
-from ticketmill.agents.models import ANSWERED_CALL, CLASSIFIER, Model, Request, ask
+from ticketmill.agents.models import ANSWERED_CALL, CLASSIFIER, Model, ModelFailed, Request, ask
 from ticketmill.agents.responses import gated_answers
 from ticketmill.agents.store import AgentStore
 from ticketmill.functions.labels import by_spelling
@@ -27,9 +27,6 @@ Taxonomy = Sequence[tuple[str, str]]
 DEFAULT_TAXONOMY: Taxonomy = tuple(by_spelling(CATEGORY_ALIASES).items())
 BATCH_SIZE = 25
 
-# The taxonomy goes into every prompt, so it cannot be large.
-MAX_TAXONOMY_TERMS = 10_000
-
 _INSTRUCTIONS = """\
 You sort the category labels of building maintenance tickets.
 The only categories, each with some typical words, are: {taxonomy}
@@ -42,10 +39,7 @@ given), "canonical", "confidence" (0 to 1) and "reasoning".
 
 def read_taxonomy(terms: DataFrame) -> Taxonomy:
     """The taxonomy's terms with their categories, in the order of their ids."""
-    listed = terms.orderBy("term_id").select("term", "category").take(MAX_TAXONOMY_TERMS + 1)
-    if len(listed) > MAX_TAXONOMY_TERMS:
-        raise ValueError(f"A taxonomy of over {MAX_TAXONOMY_TERMS} terms does not fit in a prompt")
-    return [tuple(row) for row in listed]
+    return list(map(tuple, terms.orderBy("term_id").select("term", "category").collect()))
 
 
 def classify_categories(
@@ -61,6 +55,8 @@ def classify_categories(
     Returns every cached or classified label: ``raw``, ``canonical``, ``origin``, and for a new one
     its ``confidence`` and ``batch_no``. A label that the model leaves unanswered is not cached, so
     the next run asks again. ``concurrent_calls`` limits how many tasks call the model at once.
+
+    If calls fail, the others are still logged and cached before :class:`ModelFailed` is raised.
     """
     tasks = concurrent_calls or bronze.sparkSession.sparkContext.defaultParallelism
     is_cached = F.col("origin").eqNullSafe("cache")
@@ -76,7 +72,11 @@ def classify_categories(
 
         # Stored at once, because Spark would otherwise call the model again for every reader.
         batches = _in_batches(labels.where(~is_cached), batch_size).repartition(tasks, "batch_no")
-        calls = materialize(_ask_per_batch(batches, model, _instructions(taxonomy)))
+        calls, failures = materialize_measured(
+            _ask_per_batch(batches, model, _instructions(taxonomy)),
+            count=F.count("error"),
+            example=F.min("error"),
+        )
         store.log_new_calls(calls, F.col("batch_no"), run)
 
         cached = labels.where(is_cached).drop("bronze_rows")
@@ -84,6 +84,8 @@ def classify_categories(
         mapping = materialize(cached.unionByName(classified, allowMissingColumns=True))
         store.propose_mapping(mapping.where(is_cached | F.isnotnull("confidence")), run)
         run.rows_out = 1
+        if failures["count"]:
+            raise ModelFailed("{count} of the calls failed, with {example}".format_map(failures))
     return mapping
 
 

@@ -32,16 +32,23 @@ def newest_mapping_proposal(proposals: DataFrame, statuses: Sequence[str] = CACH
     )
 
 
-def listed_entries(proposal: DataFrame) -> DataFrame:
-    """A mapping proposal's last entry for each label; none if its JSON is unreadable."""
+def entries_of(proposal: DataFrame, saved: DataFrame) -> DataFrame:
+    """The ``raw``, ``canonical`` and ``proposal_id`` of each label of at most one proposal.
+
+    Its entries are the ``saved`` rows that belong to it. One that was imported or taken from a
+    response lists them in its JSON instead, where a label's last entry counts.
+    """
     listed = F.posexplode_outer(json_list("parsed", "mappings")).alias("index", "entry")
-    entries = (
+    inline = (
         with_parsed_json(proposal, "proposal", "parsed")
         .select("proposal_id", listed)
         .withColumns({key: json_string("entry", key) for key in ("raw", "canonical")})
         .where(F.isnotnull("raw"))
     )
-    return last_per_key(entries, ["raw"], ["index"]).select("raw", "canonical", "proposal_id")
+    # The run is part of the key, since a run that failed halfway leaves its proposal's id unused.
+    own = saved.join(F.broadcast(proposal), ["proposal_id", "run_id"], "left_semi")
+    columns = ["raw", "canonical", "proposal_id"]
+    return last_per_key(inline, ["raw"], ["index"]).select(*columns).union(own.select(*columns))
 
 
 def count_labels(bronze: DataFrame) -> DataFrame:
@@ -67,6 +74,6 @@ def merge_answers(cache: DataFrame, answers: DataFrame) -> DataFrame:
 def usable_in_silver(mapping: DataFrame) -> DataFrame:
     """The entries that name one of silver's categories, as a cleaner's ``category_mapping``.
 
-    They are stored, so that Spark knows their size and joins them without moving the tickets.
+    They are stored, so that counting them to choose a join costs next to nothing.
     """
     return materialize(mapping.where(F.col("canonical").isin(*CATEGORIES)))

@@ -25,6 +25,7 @@ ANSWERED_CALL: Schema = {
     "tokens_out": "bigint",
     "latency_ms": "bigint",
     "response": "string",
+    "error": "string",
 }
 
 
@@ -42,18 +43,28 @@ class Reply:
     """A model's answer, which should be a JSON object, and what it used."""
 
     text: str | None
-    model: str
+    model: str | None
     tokens_in: int | None = None
     tokens_out: int | None = None
 
 
+class ModelFailed(Exception):
+    """Some calls of a run failed. All of its calls were logged, and their answers kept."""
+
+
 Model = Callable[[Request], Reply]
 
 
 def ask(model: Model, request: Request) -> dict[str, Any]:
-    """Call the model, and describe the call in the columns of ``ANSWERED_CALL``."""
+    """Call the model, and describe the call in the columns of ``ANSWERED_CALL``.
+
+    A call that raises has an ``error`` instead of a response, so that it costs no other its answer.
+    """
     began = time.perf_counter()
-    reply = model(request)
+    try:
+        reply, error = model(request), None
+    except Exception as failure:
+        reply, error = Reply(None, None), f"{type(failure).__name__}: {failure}"
     return {
         "agent_name": request.agent_name,
         "action": f"{request.agent_name}.ask",
@@ -62,4 +73,5 @@ def ask(model: Model, request: Request) -> dict[str, Any]:
         "tokens_out": reply.tokens_out,
         "latency_ms": round(1000 * (time.perf_counter() - began)),
         "response": reply.text,
+        "error": error,
     }

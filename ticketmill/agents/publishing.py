@@ -1,8 +1,4 @@
-"""Building the gold tables that were proposed by a model and approved by a person.
-
-The checks here catch a proposal's mistakes. They are no sandbox: the approval is what makes its SQL
-trusted.
-"""
+"""Building the gold tables that were proposed by a model and approved by a person."""
 
 from __future__ import annotations
 
@@ -14,19 +10,19 @@ from functools import partial
 from itertools import batched
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import CharType, DataType, StructType, VarcharType
+from pyspark.sql.types import DataType
 
 from ticketmill.agents.models import GOLD_DESIGN
+from ticketmill.agents.proposed_sql import ProposalRejected, inserted_rows, rejecting_mistakes
 from ticketmill.agents.responses import ANSWER_SHAPES
 from ticketmill.analytics.gold import GOLD_MODELS
+from ticketmill.functions.columns import zoneless
 from ticketmill.functions.variants import json_string, with_parsed_json
 from ticketmill.operators.dedup import last_per_key
 from ticketmill.schemas import Schema
-from ticketmill.session import in_parallel
+from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.literals import small_table
 from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
 
@@ -42,12 +38,21 @@ BUILD_OUTCOME: Schema = {
 
 _MODELS_AT_A_TIME = 100
 
-# Ways for a query to call other code, or to name a file as a table.
-_OUTSIDE_SQL = re.compile(r"reflect|java_method|identifier|\busing\s*r?['\"]|\.\s*`", re.IGNORECASE)
-
-
-class ProposalRejected(Exception):
-    """The proposal's SQL is unusable."""
+# Type names that models know from other databases, and how they are stored. Silver keeps overlong
+# text, so gold tables do too.
+_TYPE_NAMES = {
+    r"text|(?:varchar|char|character)(?: varying)?(?: ?\(.*\))?": "string",
+    r"timestamp(?:tz)?": "timestamp_ntz",
+    r"double precision|float8?|numeric|decimal": "double",
+    r"(?:big)?serial": "bigint",
+}
+_DEFINITION = re.compile(r"(?:[^,(']|'[^']*'|\((?:[^()]|\([^()]*\))*\))+")
+_TABLE_CONSTRAINT = re.compile(r"(?:constraint|primary key|foreign key|unique|check)\b", re.I)
+_COLUMN = re.compile(
+    r"[`\"]?(?P<name>\w+)[`\"]? (?P<type>[\w<>]+(?: precision| varying)?(?: ?\([\d, ]+\))?)"
+    r"(?:.*\bdefault (?:(?P<now>now\(\)|current_\w+)|(?P<constant>'[^']*'|-?[\d.]+|true|false)))?",
+    re.I,
+)
 
 
 def publish_approved_models(warehouse: Warehouse, proposals: DataFrame) -> DataFrame:
@@ -55,9 +60,10 @@ def publish_approved_models(warehouse: Warehouse, proposals: DataFrame) -> DataF
 
     The proposed statements are never executed as they stand. Only the query inside the INSERT runs,
     and only if it reads silver and fits the declared columns. A model that fails leaves its table
-    as it was, and does not hold up the others. Returns each model's logged outcome.
+    as it was, and does not hold up the others. Keys and other constraints are accepted but not
+    enforced. Returns each model's logged outcome.
     """
-    spark, silver = warehouse.spark, warehouse.silver.read()
+    spark, silver = warehouse.spark, warehouse.tickets()
     builds = warehouse.table(BUILD_LOG, BUILD_OUTCOME)
     with warehouse.log.run("gold_models") as run, _temporary_view(silver) as view:
         for models in batched(_approved(proposals).toLocalIterator(), _MODELS_AT_A_TIME):
@@ -95,53 +101,51 @@ def _approved(proposals: DataFrame) -> DataFrame:
 def _publish(warehouse: Warehouse, view: str, proposal: Row) -> dict[str, Any]:
     outcome = {"model_name": proposal.model_name, "proposal_id": proposal.proposal_id}
     try:
-        schema = _declared_columns(proposal)
-        rows = _checked_query(warehouse, view, proposal, schema)
-        written = warehouse.table(proposal.model_name, schema).replace(rows)
-    except (ProposalRejected, PySparkException, Py4JJavaError) as error:
-        reason = str(error).strip().splitlines()[0].replace(view, SILVER_TABLE)
-        return outcome | {"published": False, "reason": reason}
+        with rejecting_mistakes():
+            schema, defaults = _declared_columns(proposal)
+            rows = _declared_rows(warehouse.spark, view, proposal, schema, defaults)
+            written = warehouse.table(proposal.model_name, schema).replace(rows)
+    except ProposalRejected as rejection:
+        return outcome | {"published": False, "reason": str(rejection).replace(view, SILVER_TABLE)}
     return outcome | {"published": True, "row_count": written.rows_written}
 
 
-def _statement_body(verb: str, proposal: Row, statement: str) -> str:
-    """What follows the model's own table name in a statement that starts with ``verb``."""
-    pattern = rf"\s*{verb}\s+{re.escape(proposal.model_name)}\b(.*)"
-    match = re.fullmatch(pattern, statement, re.IGNORECASE | re.DOTALL)
-    if not match:
-        raise ProposalRejected(f"A statement is missing or is not about {proposal.model_name}")
-    return match[1].strip().removesuffix(";").strip()
-
-
-def _declared_columns(proposal: Row) -> Schema:
+def _declared_columns(proposal: Row) -> tuple[Schema, dict[str, Column]]:
+    """The table's columns, and the values of those that an insert may leave out."""
     if not re.fullmatch(r"gold\.[a-z][a-z0-9_]*", proposal.model_name):
         raise ProposalRejected("The model's name must be gold.<lower_case_name>")
     if proposal.model_name in {model.table for model in GOLD_MODELS}:
         raise ProposalRejected("The name belongs to a built-in gold table")
-    create = r"CREATE\s+TABLE(?:\s+IF\s+NOT\s+EXISTS)?"
-    body = _statement_body(create, proposal, proposal.sql_create)
-    declared = DataType.fromDDL(body.removeprefix("(").removesuffix(")"))
-    if not isinstance(declared, StructType):
-        raise ProposalRejected("The table's columns have no names")
-    return {field.name: _stored_type(field.dataType) for field in declared}
-
-
-def _stored_type(declared: DataType) -> str:
-    """Silver keeps overlong text, so gold tables do too."""
-    return "string" if isinstance(declared, CharType | VarcharType) else declared.simpleString()
-
-
-def _checked_query(warehouse: Warehouse, view: str, proposal: Row, schema: Schema) -> DataFrame:
-    query = _statement_body(r"INSERT\s+INTO", proposal, proposal.sql_populate)
-    targets = list(schema)
-    if listed := re.match(r"\(\s*(\w+(?:\s*,\s*\w+)*)\s*\)", query):
-        targets, query = re.findall(r"\w+", listed[1]), query[listed.end() :]
-    on_view = re.sub(rf"\b{re.escape(SILVER_TABLE)}\b", view, query, flags=re.IGNORECASE)
-    if on_view == query or _OUTSIDE_SQL.search(query):
-        raise ProposalRejected(f"The query must be plain SQL over {SILVER_TABLE}")
-
-    # As a subquery, nothing parses that could change a table.
-    rows = warehouse.spark.sql(f"SELECT * FROM (\n{on_view}\n)")
-    if len(rows.columns) != len(targets) or sorted(targets) != sorted(schema):
+    create = rf"create table (?:if not exists )?{re.escape(proposal.model_name)} ?\((.+)\) ?;?"
+    statement = " ".join(re.sub("(?m)--[^']*?$", "", proposal.sql_create).split())
+    if not (table := re.fullmatch(create, statement, re.I)):
+        raise ProposalRejected(f"A statement is missing or is not about {proposal.model_name}")
+
+    schema, defaults = {}, {}
+    for definition in map(str.strip, _DEFINITION.findall(table[1])):
+        if _TABLE_CONSTRAINT.match(definition):
+            continue
+        if not (column := _COLUMN.match(definition)):
+            raise ProposalRejected(f"Not a column: {definition}")
+        name, declared = column["name"].lower(), column["type"].lower()
+        known = (stored for names, stored in _TYPE_NAMES.items() if re.fullmatch(names, declared))
+        schema[name] = next(known, None) or DataType.fromDDL(declared).simpleString()
+        if column["now"]:
+            defaults[name] = zoneless(utc_now())
+        elif column["constant"]:
+            defaults[name] = F.expr(column["constant"])
+        elif declared.endswith("serial"):
+            defaults[name] = F.monotonically_increasing_id() + 1
+    return schema, defaults
+
+
+def _declared_rows(
+    spark: SparkSession, view: str, proposal: Row, schema: Schema, defaults: dict[str, Column]
+) -> DataFrame:
+    insert, name = proposal.sql_populate, proposal.model_name
+    listed, rows = inserted_rows(spark, insert, name, SILVER_TABLE, view)
+    targets = listed or list(schema)[: len(rows.columns)]
+    left_out = {name: value for name, value in defaults.items() if name not in targets}
+    if len(rows.columns) != len(targets) or sorted([*targets, *left_out]) != sorted(schema):
         raise ProposalRejected(f"The query does not give the {len(schema)} declared columns")
-    return rows.toDF(*targets)
+    return rows.toDF(*targets).withColumns(left_out)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.agents import advisors, costs, mappings, responses, scoring
+from ticketmill.agents.approved_rules import apply_rules
 from ticketmill.agents.classifier import classify_categories, read_taxonomy
 from ticketmill.agents.keywords import score_keywords
 from ticketmill.agents.models import DATA_QUALITY, GOLD_DESIGN, Model
@@ -37,8 +38,7 @@ def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label cache: the classifier's newest approved or pending mapping."""
-    proposals = read_input(spark, data_dir, "agent_proposals")
-    return mappings.listed_entries(mappings.newest_mapping_proposal(proposals))
+    return _store_with_proposals(spark, data_dir).newest_entries()
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,7 @@ def classify_labels(spark: SparkSession, data_dir: str, model: Model | None = No
 
 def apply_approved_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's category under the latest approved mapping, or else under the alias rules."""
-    proposals = read_input(spark, data_dir, "agent_proposals")
-    approved = mappings.newest_mapping_proposal(proposals, mappings.APPLICABLE)
-    cleaner = Cleaner(category_mapping=mappings.usable_in_silver(mappings.listed_entries(approved)))
+    cleaner = Cleaner(category_mapping=_store_with_proposals(spark, data_dir).approved_mapping())
     return silver_view(spark, data_dir, cleaner).select(
         "_bronze_row_hash",
         "ticket_id",
@@ -97,6 +95,12 @@ def apply_approved_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_approved_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze's records after the approved cleaning rules, with the fields that those changed."""
+    proposals = read_input(spark, data_dir, "agent_proposals")
+    return apply_rules(Warehouse.scratch(spark), bronze_view(spark, data_dir), proposals)
+
+
 def proposal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append what the logged calls proposed to the proposal table, and return the new rows."""
     store = _store_with_proposals(spark, data_dir)
@@ -148,7 +152,7 @@ def price_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every model call, and store its usage in the call log."""
     calls = read_input(spark, data_dir, "model_calls").drop("response")
     logged = _store_with_prices(spark, data_dir).log_calls(calls)
-    return decimals_as_doubles(logged.drop("response", "run_id"))
+    return decimals_as_doubles(logged.drop("response", "error", "run_id"))
 
 
 def model_call_log(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:

@@ -32,10 +32,12 @@ def run_agents(
     model: Model | None,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     agent: str | None = None,
+    context: str = "",
 ) -> AgentReport:
     """Run all ``AGENTS``, or one alone, over the stored bronze and silver of the store's warehouse.
 
-    Without a model nothing is asked or saved.
+    Without a model nothing is asked or saved. ``context`` describes the business to the designer
+    of gold tables.
     """
     if agent not in (None, *AGENTS):
         raise ValueError(f"Unknown agent {agent!r}; choose from {', '.join(AGENTS)}")
@@ -50,7 +52,7 @@ def run_agents(
     if agent in (None, CLASSIFIER):
         classify_categories(store, warehouse.bronze.read(), model, taxonomy)
     if agent in (None, GOLD_DESIGN):
-        advise_on_gold(store, warehouse.silver.read(), model)
+        advise_on_gold(store, warehouse.tickets(), model, context)
     return _report(store, earlier_runs)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from ticketmill.agents import mappings
 from ticketmill.agents.costs import price_calls
 from ticketmill.agents.models import CLASSIFIER
-from ticketmill.agents.proposals import json_object, mapping_list, proposals_in, weigh_reviews
+from ticketmill.agents.proposals import proposals_in, weigh_reviews
 from ticketmill.agents.responses import gated_answers
-from ticketmill.functions.columns import or_zero, zoneless
+from ticketmill.functions.columns import aliased, or_zero, zoneless
 from ticketmill.operators.sequences import number_rows
 from ticketmill.schemas import MODEL_CALL, PROPOSAL, Schema, pad
 from ticketmill.scratch import materialize_measured
@@ -26,6 +27,7 @@ from ticketmill.sources.warehouse import Warehouse
 _PRICED_CALL: Schema = MODEL_CALL | {
     "cost_usd": "decimal(28,6)",
     "default_priced": "boolean",
+    "error": "string",
     "run_id": "bigint",
 }
 _TRACED_PROPOSAL: Schema = PROPOSAL | {
@@ -36,8 +38,12 @@ _TRACED_PROPOSAL: Schema = PROPOSAL | {
     "applied_review_id": "bigint",
 }
 _UNUSABLE_REVIEW: Schema = INPUT_SCHEMAS["proposal_reviews"] | {"reason": "string"}
-_MAPPING_ENTRY: Schema = {"run_id": "bigint", "raw": "string", "canonical": "string"}
-_LARGE_MAPPINGS = "lineage.mapping_entries"
+_MAPPING_ENTRY: Schema = {
+    "proposal_id": "bigint",
+    "run_id": "bigint",
+    "raw": "string",
+    "canonical": "string",
+}
 
 
 class AgentStore:
@@ -46,16 +52,9 @@ class AgentStore:
     Args:
         warehouse: Where the tables are kept.
         prices: The price list for logged calls; without one, all get the default price.
-        max_listed_bytes: Up to this size, a mapping is listed inside its proposal. The entries of a
-            larger one go to a table of their own, so that no task gathers them in one row.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        prices: DataFrame | None = None,
-        max_listed_bytes: int = 4 * 2**20,
-    ):
+    def __init__(self, warehouse: Warehouse, prices: DataFrame | None = None):
         self.warehouse = warehouse
         self.calls = warehouse.table("lineage.model_calls", _PRICED_CALL)
         self.proposals = warehouse.keyed_table(
@@ -64,8 +63,7 @@ class AgentStore:
         self.unusable_reviews = warehouse.keyed_table(
             "lineage.unusable_reviews", _UNUSABLE_REVIEW, ["review_id"]
         )
-        self._large_mappings = warehouse.table(_LARGE_MAPPINGS, _MAPPING_ENTRY)
-        self._max_listed_bytes = max_listed_bytes
+        self._entries = warehouse.table("lineage.mapping_entries", _MAPPING_ENTRY)
         if prices is None:
             prices = empty_table(warehouse.spark, INPUT_SCHEMAS["model_prices"])
         self._prices = prices
@@ -98,36 +96,32 @@ class AgentStore:
         return _append(self.proposals, number_rows(pending, order, "proposal_id", after))
 
     def propose_mapping(self, mapping: DataFrame, run: Run) -> None:
-        """Save a whole mapping as one pending proposal, together with the run's details."""
-        entries = mapping.select("raw", "canonical")
-        (size,) = entries.agg(or_zero(F.sum(F.octet_length(json_object("*"))))).first()
-        if size <= self._max_listed_bytes:
-            content = mapping_list()
-        else:
-            self._large_mappings.append(entries.withColumn("run_id", F.lit(run.run_id)))
-            content = F.lit(_LARGE_MAPPINGS).alias("mappings_table")
-
-        details = (F.lit(value).alias(name) for name, value in run.details.items())
+        """Save a whole mapping as the entries of a pending proposal, with the run's details."""
+        identity = {"proposal_id": _last_id(self.proposals) + 1, "run_id": run.run_id}
+        saved = self._entries.append(mapping.withColumns(_constants(identity)))
+        described = {
+            "agent_name": CLASSIFIER,
+            "proposal_type": mappings.MAPPING_PROPOSAL,
+            "proposal": json.dumps(run.details),
+            "status": "PENDING",
+        }
         # The newest mapping is the cache, even if an imported one came from a clock running fast.
         now = F.greatest(zoneless(utc_now()), zoneless(self.proposals.facts.get("newest_import")))
-        proposal = entries.agg(
-            F.lit(_last_id(self.proposals) + 1).alias("proposal_id"),
-            F.lit(CLASSIFIER).alias("agent_name"),
-            F.lit(mappings.MAPPING_PROPOSAL).alias("proposal_type"),
-            json_object(*details, content).alias("proposal"),
-            F.lit("PENDING").alias("status"),
-            now.alias("created_at"),
-            F.lit(run.run_id).alias("run_id"),
-            F.count("*").try_cast("int").alias("item_count"),
-        )
-        _append(self.proposals, proposal)
+        stamps = {"created_at": now, "item_count": F.lit(saved.rows_written).try_cast("int")}
+        columns = aliased(_constants(identity | described) | stamps)
+        _append(self.proposals, self.warehouse.spark.range(0, 1, 1, 1).select(*columns))
+
+    def entries(self, proposal: DataFrame) -> DataFrame:
+        """The ``raw`` and ``canonical`` labels and the ``proposal_id`` of one stored proposal."""
+        return mappings.entries_of(proposal, self._entries.read())
+
+    def newest_entries(self, statuses: Sequence[str] = mappings.CACHEABLE) -> DataFrame:
+        """The :meth:`entries` of the newest mapping with one of ``statuses``."""
+        return self.entries(mappings.newest_mapping_proposal(self.proposals.read(), statuses))
 
     def mapping(self, statuses: Sequence[str] = mappings.CACHEABLE) -> DataFrame:
         """The ``raw`` and ``canonical`` labels of the newest mapping with one of ``statuses``."""
-        proposal = mappings.newest_mapping_proposal(self.proposals.read(), statuses)
-        its_run = proposal.select("run_id").scalar()
-        unlisted = self._large_mappings.read().where(F.col("run_id") == its_run).drop("run_id")
-        return mappings.listed_entries(proposal).drop("proposal_id").unionByName(unlisted)
+        return self.newest_entries(statuses).drop("proposal_id")
 
     def approved_mapping(self) -> DataFrame:
         """The newest approved mapping, ready to be a cleaner's ``category_mapping``."""
@@ -155,6 +149,10 @@ class AgentStore:
         return self.proposals.upsert(outcome.decided).rows_written
 
 
+def _constants(values: dict[str, int | str]) -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in values.items()}
+
+
 def _last_id(table: Table) -> int:
     return table.facts.get("last_id", 0)
 

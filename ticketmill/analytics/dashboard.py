@@ -5,12 +5,14 @@ Breach rates here count only the tickets with a known outcome: those with an SLA
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import or_zero
+from ticketmill.functions.columns import aliased, or_zero
 from ticketmill.functions.numbers import exact_mean, ratio, rounded_percent
 from ticketmill.functions.times import month_label
 from ticketmill.schemas import TICKET_FIELDS
@@ -22,11 +24,11 @@ def headline_measures() -> dict[str, Column]:
     return {"breach_rate_pct": rate.cast("double")}
 
 
-def headline(summary: DataFrame) -> DataFrame:
+def headline(summary: DataFrame, raw_columns: int = len(TICKET_FIELDS)) -> DataFrame:
     """One row: the sizes before and after cleaning, what it removed, and the breach rate."""
     return summary.select(
         F.col("rows_in").alias("raw_rows"),
-        F.lit(len(TICKET_FIELDS)).alias("raw_columns"),
+        F.lit(raw_columns).alias("raw_columns"),
         F.col("rows_out").alias("clean_rows"),
         "junk_removed",
         F.col("ticket_id_duplicates").alias("duplicates_removed"),
@@ -93,4 +95,30 @@ def _breach_percent() -> Column:
     return ratio(100 * F.count_if("is_sla_breached"), F.count("is_sla_breached"))
 
 
-CHARTS = (label_counts, breach_rates, vendor_averages, monthly_totals)
+class Chart(NamedTuple):
+    """How a panel is made from tickets, and the columns that name its rows."""
+
+    build: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+
+
+HEADLINE = "overview_kpis"
+CHARTS = {
+    "value_counts": Chart(label_counts, ("column_name", "value")),
+    "sla_by_category_priority": Chart(breach_rates, ("category", "priority")),
+    "vendor_efficiency": Chart(vendor_averages, ("assigned_to",)),
+    "monthly_trend": Chart(monthly_totals, ("created_month",)),
+}
+
+
+def as_one_table(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """Every figure of the panels as a row of ``panel``, two keys, ``measure`` and ``value``."""
+    tables = []
+    for name, panel in panels.items():
+        keys = CHARTS[name].keys if name in CHARTS else ()
+        first, second, *_ = *map(F.col, keys), F.lit(""), F.lit("")
+        names = {"panel": F.lit(name), "key_1": first, "key_2": second}
+        figures = {column: F.col(column).cast("double") for column in panel.drop(*keys).columns}
+        wide = panel.select(*aliased(names | figures))
+        tables.append(wide.unpivot(list(names), list(figures), "measure", "value"))
+    return reduce(DataFrame.union, tables)

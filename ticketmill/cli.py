@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pkgutil import resolve_name
@@ -11,28 +11,29 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.agents.approved_rules import SET_ASIDE_TABLE, apply_rules
 from ticketmill.agents.classifier import DEFAULT_TAXONOMY, read_taxonomy
+from ticketmill.agents.costs import cost_by_agent
 from ticketmill.agents.publishing import publish_approved_models
 from ticketmill.agents.runner import AGENTS, run_agents
 from ticketmill.agents.stand_ins import OfflineModel
 from ticketmill.agents.store import AgentStore
-from ticketmill.analytics import dashboard as figures
 from ticketmill.catalog import all_queries
 from ticketmill.cleaning.tickets import Cleaner
+from ticketmill.functions.times import WEEKDAYS
 from ticketmill.monitoring.constraints import check_warehouse
 from ticketmill.monitoring.runs import latest_runs
 from ticketmill.plans.bronze import load_uploads
-from ticketmill.plans.gold import replay_recent_weeks
-from ticketmill.plans.medallion import LAYERS, MODES, run_layers
+from ticketmill.plans.change_feed import LiveSilver
+from ticketmill.plans.dashboard import run_dashboard
+from ticketmill.plans.gold import refresh_gold, replay_recent_weeks
+from ticketmill.plans.medallion import LAYERS, run_layers
 from ticketmill.profiling.stored import refresh_monthly_profiles, refresh_monthly_sketches
-from ticketmill.schemas import DELIVERY_ORDER
-from ticketmill.scratch import materialize
 from ticketmill.session import build_session, utc_now
 from ticketmill.sources.datasets import INPUT_SCHEMAS
-from ticketmill.sources.exports import read_exports
 from ticketmill.sources.literals import small_table
 from ticketmill.sources.uploads import read_uploads
-from ticketmill.sources.warehouse import Warehouse
+from ticketmill.sources.warehouse import MODES, Warehouse
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
@@ -48,9 +49,28 @@ def refresh(options: Namespace) -> None:
     warehouse = _warehouse(options, options.divide_by_date)
     mapping = AgentStore(warehouse).approved_mapping() if options.approved_mapping else None
     cleaner = Cleaner(_side_table(options.aliases), mapping)
-    written = run_layers(warehouse, options.input, options.layer, cleaner, options.mode)
-    for table, rows in written.items():
-        print(f"{table}: {rows} rows written")
+    written = run_layers(
+        warehouse,
+        options.input,
+        options.layer,
+        cleaner,
+        options.mode,
+        uploads=read_uploads(warehouse.spark, options.uploads) if options.uploads else None,
+        one_line_records=options.one_line_records,
+        keep_missing_ids=options.keep_missing_ids,
+        first_weekday=options.first_weekday,
+    )
+    _report_written(written)
+
+
+def changes(options: Namespace) -> None:
+    """Merge a batch of the change feed into silver, and bring gold up to date."""
+    warehouse = _warehouse(options)
+    if warehouse.settings.mode != "changes":
+        raise SystemExit("Refresh this warehouse with --mode changes first")
+    live = LiveSilver(warehouse, Cleaner(_side_table(options.aliases)))
+    print(f"{live.merge(_side_table(options.input))} tickets changed")
+    _report_written(refresh_gold(warehouse))
 
 
 def upload(options: Namespace) -> None:
@@ -74,10 +94,15 @@ def agents(options: Namespace) -> None:
     else:
         model = resolve_name(options.model) if options.model else None
     store = AgentStore(_warehouse(options), _side_table(options.prices))
-    for report in run_agents(store, model, taxonomy, options.agent):
+    for report in run_agents(store, model, taxonomy, options.agent, options.context):
         _show(report, options)
 
 
+def costs(options: Namespace) -> None:
+    """Show what all model calls so far have cost, per agent and in total."""
+    _show(cost_by_agent(AgentStore(_warehouse(options)).calls.read()), options)
+
+
 def review(options: Namespace) -> None:
     """Approve or reject proposals, and list those that are still pending."""
     store = AgentStore(_warehouse(options))
@@ -98,11 +123,21 @@ def review(options: Namespace) -> None:
 
 def proposal(options: Namespace) -> None:
     """Print one proposal in full, to read it before deciding."""
-    proposals = AgentStore(_warehouse(options)).proposals.read()
-    found = proposals.where(F.col("proposal_id") == options.id).first()
+    store = AgentStore(_warehouse(options))
+    chosen = store.proposals.read().where(F.col("proposal_id") == options.id)
+    found = chosen.first()
     if found is None:
         raise SystemExit(f"There is no proposal {options.id}")
     print(found.proposal)
+    for entry in store.entries(chosen).orderBy("raw").toLocalIterator():
+        print(f"{entry.raw!r} -> {entry.canonical}")
+
+
+def rules(options: Namespace) -> None:
+    """Apply the approved cleaning rules to a copy of bronze, and list those that cannot run."""
+    warehouse = _warehouse(options)
+    apply_rules(warehouse, warehouse.bronze.read(), AgentStore(warehouse).proposals.read())
+    _show(warehouse.read(SET_ASIDE_TABLE), options)
 
 
 def publish(options: Namespace) -> None:
@@ -114,8 +149,10 @@ def publish(options: Namespace) -> None:
 def profile(options: Namespace) -> None:
     """Bring bronze's stored monthly profiles up to date."""
     warehouse = _warehouse(options)
-    job = refresh_monthly_profiles if options.exact else refresh_monthly_sketches
-    profiles = job(warehouse, warehouse.bronze.read())
+    if options.exact:
+        profiles = refresh_monthly_profiles(warehouse, warehouse.bronze.read())
+    else:
+        profiles = refresh_monthly_sketches(warehouse)
     _show(profiles.orderBy(F.desc("load_month"), "column_name"), options)
 
 
@@ -143,13 +180,10 @@ def compact(options: Namespace) -> None:
 
 def dashboard(options: Namespace) -> None:
     """Show the dashboard's figures straight from CSV exports, without a warehouse."""
-    records = materialize(read_exports(build_session(), options.input))
-    cleaned = Cleaner(_side_table(options.aliases)).clean_leniently(
-        records, DELIVERY_ORDER, fill_ids=False, **figures.headline_measures()
-    )
-    _show(figures.headline(cleaned.summary), options)
-    for chart in figures.CHARTS:
-        _show(chart(cleaned.tickets), options)
+    cleaner = Cleaner(_side_table(options.aliases))
+    for name, panel in run_dashboard(build_session(), options.input, cleaner).items():
+        print(name)
+        _show(panel, options)
 
 
 def query(options: Namespace) -> None:
@@ -175,6 +209,11 @@ def _side_table(path: str | None) -> DataFrame | None:
     return build_session().read.parquet(path) if path else None
 
 
+def _report_written(written: dict[str, int]) -> None:
+    for table, rows in written.items():
+        print(f"{table}: {rows} rows written")
+
+
 def _show(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.rows, truncate=options.width)
 
@@ -196,11 +235,25 @@ def _parser() -> ArgumentParser:
     command = add(refresh)
     command.add_argument("input", nargs="?", help="a CSV export, or a folder of them")
     command.add_argument("--layer", choices=LAYERS, help="run only this layer")
-    command.add_argument("--mode", choices=MODES, default="rebuild", help="how to keep silver")
+    command.add_argument("--mode", choices=MODES, help="how to keep silver from now on")
+    command.add_argument("--first-weekday", choices=WEEKDAYS, help="where weeks start from now on")
+    command.add_argument(
+        "--keep-missing-ids",
+        action=BooleanOptionalAction,
+        help="make each record without an id a ticket of its own, from now on",
+    )
+    command.add_argument("--uploads", help="a folder of small files, of which bad ones are skipped")
+    command.add_argument(
+        "--one-line-records", action="store_true", help="no field has a line break; split files"
+    )
     command.add_argument("--aliases", help="a Parquet table of spelling and full_name")
     command.add_argument("--approved-mapping", action="store_true", help="apply it in silver")
     command.add_argument("--divide-by-date", action="store_true", help="partition new tables")
 
+    command = add(changes)
+    command.add_argument("input", help="a Parquet table of changes")
+    command.add_argument("--aliases", help="a Parquet table of spelling and full_name")
+
     add(upload).add_argument("input", help="the folder of uploaded files")
     add(replay).add_argument("day", type=date.fromisoformat, help="the last day to cover")
 
@@ -209,6 +262,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--agent", choices=AGENTS, help="run only this agent")
     command.add_argument("--taxonomy", help="a Parquet table of term_id, term and category")
     command.add_argument("--prices", help="a Parquet table of model, price_in and price_out")
+    command.add_argument("--context", default="", help="what gold tables should tell the business")
 
     command = add(review)
     command.add_argument("--approve", type=int, nargs="+", default=[], metavar="ID")
@@ -217,6 +271,8 @@ def _parser() -> ArgumentParser:
 
     add(proposal).add_argument("id", type=int, help="the proposal's id")
     add(publish)
+    add(rules)
+    add(costs)
     add(profile).add_argument("--exact", action="store_true", help="count instead of sketching")
     add(check)
     add(runs)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.session import REPEATED_JSON_KEYS, SESSION_DEFAULTS
+
 
 def with_parsed_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     """Add column ``parsed``: the variant for column ``text``, null unless it is one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed in a list
     together with its own hash, which comes second only if the text held exactly one value.
-    Repeated keys are valid JSON, so the session is set to accept them; the last one wins.
+    A session that says nothing about ``REPEATED_JSON_KEYS`` gets this library's default for it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = rows.sparkSession.conf
+    if settings.get(REPEATED_JSON_KEYS, None) is None:
+        settings.set(REPEATED_JSON_KEYS, SESSION_DEFAULTS[REPEATED_JSON_KEYS])
     seal = F.xxhash64(text)
     pair = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal

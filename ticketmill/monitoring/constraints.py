@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ticketmill.operators.constraints import Constraints, count_violations
 from ticketmill.schemas import ARRIVAL_ORDER
-from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
+from ticketmill.sources.warehouse import BRONZE_TABLE, Warehouse
 
 RECORD_CONSTRAINTS = Constraints(unique=["ticket_id"], not_null=["ticket_id"])
 
@@ -31,8 +31,12 @@ SILVER_CONSTRAINTS = Constraints(
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """The rows of stored bronze and silver that break each of their constraints."""
-    bronze, silver = warehouse.bronze.read(), warehouse.silver.read()
-    hashes = {"_bronze_row_hash": bronze.select("_row_hash")}
+    bronze, silver = warehouse.bronze.read(), warehouse.tickets()
+    known = bronze.select("_row_hash")
+    if "change_id" in silver.columns:
+        # What the change feed wrote has no record in bronze.
+        known = known.union(silver.where("change_id IS NOT NULL").select("_bronze_row_hash"))
+    name, hashes = warehouse.settings.silver_table, {"_bronze_row_hash": known}
     return count_violations(bronze, BRONZE_TABLE, BRONZE_CONSTRAINTS).union(
-        count_violations(silver, SILVER_TABLE, SILVER_CONSTRAINTS, foreign_keys=hashes)
+        count_violations(silver, name, SILVER_CONSTRAINTS, foreign_keys=hashes)
     )

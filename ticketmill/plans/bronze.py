@@ -10,7 +10,7 @@ from ticketmill.functions.columns import or_zero, sum_if
 from ticketmill.functions.hashes import hash_of_array
 from ticketmill.operators.dedup import first_unseen
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS, Schema
-from ticketmill.scratch import materialize_measured
+from ticketmill.scratch import materialize_measured, short_lived_scratch
 from ticketmill.sources.exports import read_exports
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.uploads import explode_records, split_files
@@ -37,13 +37,21 @@ def load_records(warehouse: Warehouse, records: DataFrame, source: str = "raw_ti
     the same records again adds nothing. ``source`` names them in the rule log.
     """
     with warehouse.log.run("bronze") as run:
-        return _load(warehouse, run, records, source)
+        run.rows_in = records.count()
+        _append_unseen(warehouse, run, tag_records(records), source)
+        return run.rows_out
 
 
-def load_exports(warehouse: Warehouse, path: str) -> int:
-    """:func:`load_records` for a CSV export, or a folder of them."""
-    with warehouse.log.run("bronze") as run:
-        return _load(warehouse, run, read_exports(warehouse.spark, path), path)
+def load_exports(warehouse: Warehouse, path: str, one_line_records: bool = False) -> int:
+    """:func:`load_records` for a CSV export, or a folder of them, as :func:`read_exports` reads it.
+
+    Columns may come in any order. Further ones count in a record's hash, but are not stored.
+    """
+    with warehouse.log.run("bronze") as run, short_lived_scratch(warehouse.spark):
+        exports = read_exports(warehouse.spark, path, one_line_records=one_line_records)
+        run.rows_in = exports.count
+        _append_unseen(warehouse, run, tag_records(exports.records, F.col("row_hash")), path)
+        return run.rows_out
 
 
 def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_files") -> DataFrame:
@@ -71,12 +79,6 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
     return upload_log.read_last_write()
 
 
-def _load(warehouse: Warehouse, run: Run, records: DataFrame, source: str) -> int:
-    run.rows_in = records.count()
-    _append_unseen(warehouse, run, tag_records(records), source)
-    return run.rows_out
-
-
 def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: str) -> None:
     bronze = warehouse.bronze
     are_few = bronze.dwarfs(run.rows_in)

@@ -9,11 +9,10 @@ from ticketmill.cleaning.changes import DELETE, deciding_changes, unpack_changes
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.functions.columns import zoneless
 from ticketmill.functions.hashes import hash_of_columns
-from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS, Schema, pad
+from ticketmill.plans.silver import catch_up_with_bronze
+from ticketmill.schemas import CLEAN_TICKET, TICKET_FIELDS, Schema
 from ticketmill.session import utc_now
-from ticketmill.sources.warehouse import Warehouse
-
-LIVE_SILVER_TABLE = "silver.live_tickets"
+from ticketmill.sources.warehouse import LIVE_SILVER_TABLE, Settings, Warehouse, existing
 
 _LIVE_TICKET: Schema = CLEAN_TICKET | {
     "change_id": "bigint",
@@ -27,18 +26,23 @@ class LiveSilver:
     """The variant of silver that follows the change feed.
 
     Each row remembers the change that wrote it, and a deleted ticket stays as a hidden row. So an
-    older change that comes late can neither undo a newer one nor revive a ticket.
+    older change that comes late can neither undo a newer one nor revive a ticket. Once started, it
+    is the silver that the warehouse's gold tables, checks and agents read.
     """
 
     def __init__(self, warehouse: Warehouse, cleaner: Cleaner):
-        self._log = warehouse.log
+        self._warehouse = warehouse
         self._table = warehouse.keyed_table(LIVE_SILVER_TABLE, _LIVE_TICKET, ["ticket_id"])
         self._cleaner = cleaner
 
     def start_from(self, silver: DataFrame) -> int:
-        """Begin with these cleaned tickets, forgetting all earlier changes; return their number."""
+        """Put these cleaned tickets under the changes merged so far; return the rows stored."""
         stamps = {"_deleted": F.lit(False), "_cleaned_at": zoneless(utc_now())}
-        return self._table.replace(pad(silver.withColumns(stamps), _LIVE_TICKET)).rows_written
+        changed = self._table.read().where(F.isnotnull("change_id"))
+        others = silver.join(changed, "ticket_id", "left_anti").withColumns(stamps)
+        written = self._table.replace(changed.unionByName(others, allowMissingColumns=True))
+        self._warehouse.remember(Settings("changes", self._cleaner.keep_missing_ids))
+        return written.rows_written
 
     def merge(self, changes: DataFrame) -> int:
         """Apply a batch of changes, and return the number of tickets that it changed."""
@@ -47,7 +51,7 @@ class LiveSilver:
             "_deleted": F.col("op") == DELETE,
             "_cleaned_at": zoneless(utc_now()),
         }
-        with self._log.run("change_merge") as run:
+        with self._warehouse.log.run("change_merge") as run:
             images = deciding_changes(unpack_changes(changes), self._table.lookup(changes))
             tickets = self._cleaner.clean(images.withColumns(stamps))
             run.rows_in = changes.count()
@@ -57,4 +61,10 @@ class LiveSilver:
 
     def read(self) -> DataFrame:
         """The tickets that exist now."""
-        return self._table.read().where(~F.col("_deleted")).drop("_deleted")
+        return existing(self._table.read())
+
+
+def follow_changes(warehouse: Warehouse, cleaner: Cleaner) -> int:
+    """Bring new exports into the live silver, where a ticket's changes outrank its exports."""
+    catch_up_with_bronze(warehouse, cleaner)
+    return LiveSilver(warehouse, cleaner).start_from(warehouse.silver.read())

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.analytics.gold import GOLD_MODELS, VOLUME_TRENDS, GoldModel
 from ticketmill.functions.columns import zoneless
-from ticketmill.functions.times import week_start_of
-from ticketmill.plans.silver import LATEST_SILVER_TABLE, latest_silver
-from ticketmill.scratch import materialize
+from ticketmill.functions.times import FIRST_WEEKDAY, week_start_of
+from ticketmill.scratch import materialize, short_lived_scratch
 from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import KeyedTable, Version
-from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse
+from ticketmill.sources.warehouse import SILVER_TABLE, Warehouse, existing
 
 
 def gold_table(warehouse: Warehouse, model: GoldModel) -> KeyedTable:
@@ -26,62 +27,83 @@ def gold_table(warehouse: Warehouse, model: GoldModel) -> KeyedTable:
     return warehouse.keyed_table(model.table, model.schema | stamps, model.keys)
 
 
+def gold_models(warehouse: Warehouse, first_weekday: str | None = None) -> list[GoldModel]:
+    """The standard models. Weeks start on the given day, or else as in the stored trend table."""
+    weekday = first_weekday or _stored_weekday(warehouse)
+    return [
+        replace(model, first_weekday=weekday) if "week_start" in model.keys else model
+        for model in GOLD_MODELS
+    ]
+
+
+def refresh_gold(warehouse: Warehouse, first_weekday: str | None = None) -> dict[str, int]:
+    """Bring the gold tables up to date in the way that suits the warehouse's silver."""
+    knows_changes = isinstance(warehouse.kept_silver(), KeyedTable)
+    job = refresh_changed_groups if knows_changes else rebuild_gold
+    return job(warehouse, models=gold_models(warehouse, first_weekday))
+
+
 def rebuild_gold(
-    warehouse: Warehouse,
-    models: Sequence[GoldModel] = GOLD_MODELS,
-    loaded_before: date | None = None,
+    warehouse: Warehouse, models: Sequence[GoldModel] = (), loaded_before: date | None = None
 ) -> dict[str, int]:
-    """Replace the gold tables from stored silver, and return the rows written per table.
+    """Replace the gold tables from the stored tickets, and return the rows written per table.
 
     With ``loaded_before``, the tables are rebuilt as they stood when that day began.
     """
+    models = models or gold_models(warehouse)
     with warehouse.log.run("gold") as run:
-        silver = warehouse.silver.read()
+        silver, source = warehouse.tickets(), warehouse.settings.silver_table
         if loaded_before:
             silver = silver.where(F.col("_ingested_at") < zoneless(loaded_before))
+        is_counted = source == SILVER_TABLE and not loaded_before
+        run.rows_in = warehouse.silver.version().rows_stored if is_counted else silver.count()
 
         def rebuild(model: GoldModel) -> int:
-            rows = _stamp(model.build(silver))
-            return gold_table(warehouse, model).replace(rows, silver_version=0).rows_written
+            rows, facts = _stamp(model.build(silver)), _basis(model, source) | {"silver_version": 0}
+            return gold_table(warehouse, model).replace(rows, **facts).rows_written
 
-        rebuilds = [partial(rebuild, model) for model in models]
-        run.rows_in, *written = in_parallel(warehouse.spark, [silver.count, *rebuilds])
-        return _account(run, SILVER_TABLE, models, written)
+        written = in_parallel(warehouse.spark, [partial(rebuild, model) for model in models])
+        return _account(run, source, models, written)
 
 
 def refresh_changed_groups(
-    warehouse: Warehouse, load_no: int | None = None, models: Sequence[GoldModel] = GOLD_MODELS
+    warehouse: Warehouse, load_no: int | None = None, models: Sequence[GoldModel] = ()
 ) -> dict[str, int]:
-    """Bring the gold tables up to date with the upserted silver table.
+    """Bring the gold tables up to date with a silver that is kept by upserts or by the change feed.
 
     Only the groups that a ticket entered or left are recomputed, from all of their tickets, since
     medians and top categories cannot be updated from differences. Groups left empty are removed.
     Each table records the silver version that it reflects, so repeating a refresh does nothing.
     """
-    silver = latest_silver(warehouse)
-    with warehouse.log.run("gold") as run:
+    models = models or gold_models(warehouse)
+    silver, source = warehouse.kept_silver(), warehouse.settings.silver_table
+    with warehouse.log.run("gold") as run, short_lived_scratch(warehouse.spark):
         version = silver.version()
-        tickets = silver.read(version)
+        tickets = existing(silver.read(version))
         run.details["silver_version"] = version.number
+        reflected = {model.table: _reflected(warehouse, model, source) for model in models}
 
         # Unless a refresh failed halfway, all tables are equally far behind and share this work.
-        behind = {_reflected(gold_table(warehouse, each)) for each in models} - {0, version.number}
-        moved = {number: _moved_tickets(silver, number, version, models) for number in behind}
+        behind = [model for model in models if reflected[model.table] not in (0, version.number)]
+        moved = {
+            number: _moved_tickets(silver, number, version, behind)
+            for number in {reflected[model.table] for model in behind}
+        }
+        changed = {m.table: materialize(m.groups(moved[reflected[m.table]])) for m in behind}
+        affected = _tickets_in(tickets, behind, changed) if behind else None
 
         def refresh(model: GoldModel) -> int:
             table = gold_table(warehouse, model)
-            reflected = _reflected(table)
-            if not reflected:
-                rows = _stamp(model.build(tickets), load_no)
-                return table.replace(rows, silver_version=version.number).rows_written
-            if reflected == version.number:
+            facts = _basis(model, source) | {"silver_version": version.number}
+            if not reflected[model.table]:
+                return table.replace(_stamp(model.build(tickets), load_no), **facts).rows_written
+            if model.table not in changed:
                 return 0
-            changed = materialize(model.groups(moved[reflected]))
-            rows = _stamp(model.build(tickets, only=changed), load_no)
-            return _replace_groups(table, changed, rows, silver_version=version.number)
+            rows = _stamp(model.build(affected, only=changed[model.table]), load_no)
+            return _replace_groups(table, changed[model.table], rows, **facts)
 
         written = in_parallel(warehouse.spark, [partial(refresh, model) for model in models])
-        return _account(run, LATEST_SILVER_TABLE, models, written)
+        return _account(run, source, models, written)
 
 
 def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -> int:
@@ -90,11 +112,12 @@ def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -
     This picks up late tickets that were loaded by that day. Older weeks stay as they were
     published. Returns the number of rows written.
     """
-    first_day = week_start_of(day - timedelta(days=window_days))
-    last_day = week_start_of(day) + timedelta(days=6)
-    table = gold_table(warehouse, VOLUME_TRENDS)
-    if _reflected(table):
-        raise ValueError(f"The trends follow {LATEST_SILVER_TABLE}, late tickets included")
+    if (source := warehouse.settings.silver_table) != SILVER_TABLE:
+        raise ValueError(f"The trends follow {source}, late tickets included")
+    model = replace(VOLUME_TRENDS, first_weekday=_stored_weekday(warehouse))
+    first_day = week_start_of(day - timedelta(days=window_days), model.first_weekday)
+    last_day = week_start_of(day, model.first_weekday) + timedelta(days=6)
+    table = gold_table(warehouse, model)
     with warehouse.log.run("replay") as run:
         run.details = {"day": day, "first_day": first_day, "last_day": last_day}
         tickets = warehouse.silver.read().where(
@@ -103,14 +126,35 @@ def replay_recent_weeks(warehouse: Warehouse, day: date, window_days: int = 7) -
             & (F.col("_ingested_at").cast("date") <= day)
         )
         outdated = table.read().where(F.col("week_start").between(first_day, last_day))
-        rows = _stamp(VOLUME_TRENDS.build(tickets), replayed_on=day)
+        rows = _stamp(model.build(tickets), replayed_on=day)
         run.rows_out = _replace_groups(table, outdated, rows)
         return run.rows_out
 
 
-def _reflected(table: KeyedTable) -> int:
-    """The version of upserted silver that a gold table shows; 0 if it follows none."""
-    return table.facts.get("silver_version", 0)
+def compare_versions(before: DataFrame, after: DataFrame, model: GoldModel) -> DataFrame:
+    """The groups whose figures differ: their keys, ``change``, and ``before`` and ``after``."""
+    figures = F.struct(*(name for name in model.schema if name not in model.keys))
+    both = before.select(*model.keys, figures.alias("before")).join(
+        after.select(*model.keys, figures.alias("after")), list(model.keys), "full"
+    )
+    change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
+    differing = both.where(~F.equal_null("before", "after"))
+    return differing.withColumn("change", change.otherwise("changed"))
+
+
+def _stored_weekday(warehouse: Warehouse) -> str:
+    return gold_table(warehouse, VOLUME_TRENDS).facts.get("first_weekday", FIRST_WEEKDAY)
+
+
+def _basis(model: GoldModel, source: str) -> dict[str, Any]:
+    """What a table's groups depend on. If any of it changes, none of them can be kept."""
+    return {"silver_table": source, "first_weekday": model.first_weekday}
+
+
+def _reflected(warehouse: Warehouse, model: GoldModel, source: str) -> int:
+    """The version of the source that a gold table shows; 0 if it has another basis."""
+    facts = gold_table(warehouse, model).facts
+    return facts["silver_version"] if _basis(model, source).items() <= facts.items() else 0
 
 
 def _moved_tickets(
@@ -118,10 +162,25 @@ def _moved_tickets(
 ) -> DataFrame:
     """The rows that entered or left silver, with only the columns that decide their groups."""
     deciding = sorted({name for model in models for name in model.deciding_columns})
-    return materialize(silver.changes_between(silver.version(since), until).select(*deciding))
+    moved = existing(silver.changes_between(silver.version(since), until))
+    return materialize(moved.select(*deciding))
 
 
-def _replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, **facts: int) -> int:
+def _tickets_in(
+    tickets: DataFrame, models: Sequence[GoldModel], groups: dict[str, DataFrame]
+) -> DataFrame:
+    """The tickets in any of the models' given groups, from one pass over silver for all of them."""
+    needed = sorted({name for model in models for name in (*model.deciding_columns, *model.reads)})
+    tickets = tickets.select(*needed, F.lit(False).alias("is_wanted"))
+    for model in models:
+        wanted = groups[model.table].select(F.struct(*model.keys).alias("wanted"))
+        joined = tickets.join(wanted, model.group() == F.col("wanted"), "left")
+        is_wanted = F.col("is_wanted") | (F.isnotnull("wanted") & F.isnotnull(model.requires))
+        tickets = joined.select(*needed, is_wanted.alias("is_wanted"))
+    return materialize(tickets.where("is_wanted").drop("is_wanted"))
+
+
+def _replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, **facts: Any) -> int:
     """Store recomputed rows, and remove those of the groups that got none."""
     removals = groups.select(*table.keys, F.lit(True).alias("is_outdated"))
     both = rows.unionByName(removals, allowMissingColumns=True)

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.analytics.gold import GOLD_MODELS
 from ticketmill.cleaning.tickets import Cleaner
-from ticketmill.plans.bronze import load_exports, load_records
-from ticketmill.plans.gold import gold_table, rebuild_gold, refresh_changed_groups
-from ticketmill.plans.silver import (
-    LATEST_SILVER_TABLE,
-    extend_silver,
-    rebuild_silver,
-    upsert_silver,
-)
+from ticketmill.functions.times import WEEKDAYS
+from ticketmill.plans.bronze import load_exports, load_records, load_uploads
+from ticketmill.plans.change_feed import follow_changes
+from ticketmill.plans.gold import gold_table, refresh_gold
+from ticketmill.plans.silver import extend_silver, rebuild_silver, upsert_silver
 from ticketmill.sources.literals import listed_values
 from ticketmill.sources.tables import Table
-from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
+from ticketmill.sources.warehouse import BRONZE_TABLE, MODES, SILVER_TABLE, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 
-# The ways to keep the later layers current: the silver table, its job, and the gold job.
-MODES = {
-    "rebuild": (SILVER_TABLE, rebuild_silver, rebuild_gold),
-    "extend": (SILVER_TABLE, extend_silver, rebuild_gold),
-    "upsert": (LATEST_SILVER_TABLE, upsert_silver, refresh_changed_groups),
+_SILVER_JOBS = {
+    "rebuild": rebuild_silver,
+    "extend": extend_silver,
+    "upsert": upsert_silver,
+    "changes": follow_changes,
 }
 
 
@@ -45,12 +44,19 @@ def run_layers(
     source: str | DataFrame | None,
     layer: str | None = None,
     cleaner: Cleaner | None = None,
-    mode: str = "rebuild",
+    mode: str | None = None,
+    *,
+    uploads: DataFrame | None = None,
+    one_line_records: bool = False,
+    keep_missing_ids: bool | None = None,
+    first_weekday: str | None = None,
 ) -> dict[str, int]:
     """Run all layers in turn, or one alone, and return the rows written per table.
 
     Each layer reads only the stored table of the layer before. A failure is logged and raised, and
-    leaves the failed and later layers as they were; running again is all that recovery takes.
+    leaves the failed and later layers as they were; running again is all that recovery takes. The
+    warehouse remembers ``mode``, ``keep_missing_ids`` and ``first_weekday`` from the last run of
+    their layer, so they need to be given only to change them.
 
     Args:
         warehouse: Where the tables and logs are kept.
@@ -60,28 +66,53 @@ def run_layers(
         cleaner: For silver, the cleaning rules; by default the standard ones.
         mode: ``rebuild`` cleans all of bronze again. ``extend`` gives the same tables from only
             the new rows. ``upsert`` lets each ticket's latest export win instead of its first.
+            ``changes`` extends, and lets what the change feed said of a ticket outrank its exports.
+        uploads: For bronze, uploaded files to load as well. Unusable ones are logged and skipped.
+        one_line_records: Whether no field of the exports holds a line break, so that many tasks
+            can read one file.
+        keep_missing_ids: Whether each record without an id is a ticket of its own.
+        first_weekday: The day on which gold's weeks start, such as ``MON``.
     """
-    if mode not in MODES:
-        raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}")
-    if layer not in (None, *LAYERS):
-        raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-    if layer == "bronze" and source is None:
+    choices = (("mode", mode, MODES), ("layer", layer, LAYERS), ("day", first_weekday, WEEKDAYS))
+    for name, chosen, known in choices:
+        if chosen not in (None, *known):
+            raise ValueError(f"Unknown {name} {chosen!r}; choose from {', '.join(known)}")
+    if layer == "bronze" and source is None and uploads is None:
         raise ValueError("The bronze layer needs a source to load")
     for table in layer_tables(warehouse).values():
         table.create()
 
-    silver_table, silver_job, gold_job = MODES[mode]
     written = {}
-    if layer in (None, "bronze") and source is not None:
-        load = load_exports if isinstance(source, str) else load_records
-        written[BRONZE_TABLE] = load(warehouse, source)
+    if layer in (None, "bronze") and (source is not None or uploads is not None):
+        written[BRONZE_TABLE] = _load(warehouse, source, uploads, one_line_records)
     if layer in (None, "silver"):
-        written[silver_table] = silver_job(warehouse, cleaner or Cleaner())
+        remembered, cleaner = warehouse.settings, cleaner or Cleaner()
+        if keep_missing_ids is None:
+            keep_missing_ids = cleaner.keep_missing_ids or remembered.keep_missing_ids
+        mode, cleaner = mode or remembered.mode, replace(cleaner, keep_missing_ids=keep_missing_ids)
+        written[MODES[mode]] = _SILVER_JOBS[mode](warehouse, cleaner)
     if layer in (None, "gold"):
-        written |= gold_job(warehouse)
+        written |= refresh_gold(warehouse, first_weekday)
     return written
 
 
+def _load(
+    warehouse: Warehouse,
+    source: str | DataFrame | None,
+    uploads: DataFrame | None,
+    one_line_records: bool,
+) -> int:
+    inserted = 0
+    if isinstance(source, str):
+        inserted += load_exports(warehouse, source, one_line_records)
+    elif source is not None:
+        inserted += load_records(warehouse, source)
+    if uploads is not None:
+        load_uploads(warehouse, uploads)
+        inserted += warehouse.bronze.version().rows_written
+    return inserted
+
+
 def layer_tables(warehouse: Warehouse) -> dict[str, Table]:
     """The five tables of the three layers, by name."""
     gold = {model.table: gold_table(warehouse, model) for model in GOLD_MODELS}

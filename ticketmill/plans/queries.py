@@ -157,6 +157,23 @@ def change_merge_silver(
     return ticket_report(live.read(), "change_id")
 
 
+def backfill_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published weekly figures that change when old uploads are loaded through all layers.
+
+    Every record without an id counts as a ticket of its own.
+    """
+    warehouse, cleaner = Warehouse.scratch(spark), cleaner_for(spark, data_dir)
+    records = read_input(spark, data_dir, "raw_tickets")
+    run_layers(warehouse, records, cleaner=cleaner, keep_missing_ids=True)
+    published = warehouse.read(VOLUME_TRENDS.table)
+    uploads = read_input(spark, data_dir, "ticket_files")
+    run_layers(warehouse, None, cleaner=cleaner, mode="extend", uploads=uploads)
+
+    changes = gold.compare_versions(published, warehouse.read(VOLUME_TRENDS.table), VOLUME_TRENDS)
+    before = F.col("before.tickets_opened").alias("opened_before")
+    return decimals_as_doubles(changes.select(*VOLUME_TRENDS.keys, "change", before, "after.*"))
+
+
 def _with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     bronze.load_records(warehouse, read_input(spark, data_dir, "raw_tickets"))

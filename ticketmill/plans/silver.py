@@ -1,17 +1,18 @@
 """Keeping the stored silver table: by full rebuild, by watermark, or by upsert.
 
-The two incremental jobs take the bronze rows whose ``_ingested_at`` is past the stored watermark.
-They miss a file that is loaded after one with a later stamp has been cleaned, and warn of it.
+The two incremental jobs take the rows that bronze has gained since they last ran. Those are usually
+all past the stored watermark of ``_ingested_at``. Late rows, at or behind it, take their place in
+the order of arrival all the same.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.cleaning import identity
@@ -19,13 +20,17 @@ from ticketmill.cleaning.tickets import Cleaner, intake_counts, repair_counts
 from ticketmill.functions.columns import aliased, zoneless
 from ticketmill.functions.times import month_label
 from ticketmill.operators.dedup import last_per_key
-from ticketmill.schemas import ARRIVAL_ORDER, SILVER
+from ticketmill.schemas import ARRIVAL_ORDER, BRONZE, SILVER, STORED_ORDER, pad
 from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import KeyedTable, Table, Version
-from ticketmill.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
-
-logger = logging.getLogger(__name__)
+from ticketmill.sources.warehouse import (
+    BRONZE_TABLE,
+    LATEST_SILVER_TABLE,
+    SILVER_TABLE,
+    Settings,
+    Warehouse,
+)
 
 # The rules in the order they apply: what each does, and the count that the rule log shows for it.
 SILVER_RULES = {
@@ -46,50 +51,74 @@ SILVER_RULES = {
     "compute_derived": ("Derive resolution hours, breach and resolved flags", "rows_out"),
 }
 
-LATEST_SILVER_TABLE = "silver.latest_tickets"
+_LATE_ROWS = "rows_behind_watermark"
 
 
 class _Progress(NamedTuple):
     """How far a silver table has come. It is stored with the table's rows."""
 
     watermark: str | None = None
-    bronze_rows_taken: int = 0
+    bronze_version: int = 0
     last_synthetic_no: int = 0
+    keep_missing_ids: bool = False
+
+    @classmethod
+    def of(cls, silver: Table) -> _Progress:
+        """The stored progress. A table that does not say which writes it took starts afresh."""
+        facts = silver.facts
+        return cls(*map(facts.get, cls._fields)) if facts.get("bronze_version") else cls()
+
+    def is_late(self) -> Column:
+        """Whether a bronze row is stamped no later than one that was taken already."""
+        return F.col("_ingested_at") <= zoneless(self.watermark)
 
 
 def rebuild_silver(warehouse: Warehouse, cleaner: Cleaner) -> int:
     """Replace silver with the cleaned rows of stored bronze, and return their number."""
     with warehouse.log.run("silver") as run:
-        bronze = warehouse.bronze.read()
-        progress, tickets = in_parallel(
-            warehouse.spark,
-            [lambda: _count_intake(run, bronze, _Progress()), lambda: cleaner.to_silver(bronze)],
-        )
-        return _account(run, SILVER_TABLE, _store(warehouse.silver.replace, tickets, progress))
+        _rebuild(warehouse, run, cleaner)
+        warehouse.remember(Settings("rebuild", cleaner.keep_missing_ids))
+        return run.rows_out
 
 
 def store_silver(warehouse: Warehouse, tickets: DataFrame) -> int:
     """Replace silver with tickets that were cleaned from a bronze kept elsewhere."""
-    return _store(warehouse.silver.replace, tickets, _Progress()).rows_written
+    written = _store(warehouse.silver.replace, tickets, _Progress())
+    warehouse.remember(Settings())
+    return written.rows_written
 
 
 def extend_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
-    """Append the tickets among the bronze rows past the watermark, and return their number.
+    """Append the tickets among the new bronze rows, and return the number of rows written.
 
     The table ends up as a rebuild would leave it: an id that an earlier run kept stays taken, and
-    synthetic numbers continue. The watermark is published together with the rows, so a run that
-    stops halfway can simply be repeated. ``load_no`` labels the new rows.
+    synthetic numbers continue. Only if a late row could displace or renumber a stored ticket is the
+    table rebuilt. Progress is published together with the rows, so a run that stops halfway can
+    simply be repeated. ``load_no`` labels the rows written.
     """
+    written = catch_up_with_bronze(warehouse, cleaner, load_no)
+    warehouse.remember(Settings("extend", cleaner.keep_missing_ids))
+    return written
+
+
+def catch_up_with_bronze(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
+    """:func:`extend_silver`, without making its table the one that the warehouse's readers see."""
     silver = warehouse.silver
     with warehouse.log.run("silver") as run:
-        records, progress = _take_new_records(run, warehouse.bronze, silver)
+        before = _Progress.of(silver)
+        if not before.bronze_version or before.keep_missing_ids != cleaner.keep_missing_ids:
+            return _rebuild(warehouse, run, cleaner, load_no)
+        records, progress = _take_new_records(run, warehouse.bronze, before)
         if not run.rows_in:
             return _account(run, SILVER_TABLE)
 
         taken = identity.delivered_ids(silver.read())
-        kept = identity.first_of_each_new_id(records, taken, are_few=silver.dwarfs(run.rows_in))
-        numbers = identity.number_blank_ids(kept, after=progress.last_synthetic_no)
-        tickets = cleaner.clean(identity.rename_blank_ids(kept, numbers))
+        if run.details[_LATE_ROWS] and _could_displace(records.where(before.is_late()), taken):
+            return _rebuild(warehouse, run, cleaner, load_no)
+        choose = partial(
+            identity.first_of_each_new_id, taken=taken, are_few=silver.dwarfs(run.rows_in)
+        )
+        tickets = cleaner.to_silver(records, choose, progress.last_synthetic_no)
         return _account(run, SILVER_TABLE, _store(silver.append, tickets, progress, load_no))
 
 
@@ -98,27 +127,36 @@ def latest_silver(warehouse: Warehouse) -> KeyedTable:
 
     ``_is_synthetic`` is part of the key, so that a real id never replaces a synthetic look-alike.
     """
-    schema = SILVER | {"_is_synthetic": "boolean", "_versions": "bigint"}
+    arrival = {name: BRONZE[name] for name in ARRIVAL_ORDER}
+    schema = SILVER | arrival | {"_is_synthetic": "boolean", "_versions": "bigint"}
     return warehouse.keyed_table(LATEST_SILVER_TABLE, schema, ["ticket_id", "_is_synthetic"])
 
 
 def upsert_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
-    """Merge the bronze rows past the watermark into :func:`latest_silver`.
+    """Merge the new bronze rows into :func:`latest_silver`.
 
-    A ticket's last export replaces its stored row, and every record without an id is a ticket of
-    its own. Returns the number of tickets inserted or replaced.
+    A ticket's last export replaces its stored row, while a late, older one is only counted. Every
+    record without an id is a ticket of its own; a late one gets the next synthetic id, so that
+    those given earlier stay as they are. Returns the number of tickets written.
     """
     silver = latest_silver(warehouse)
     with warehouse.log.run("silver") as run:
-        records, progress = _take_new_records(run, warehouse.bronze, silver)
-        if not run.rows_in:
-            return _account(run, LATEST_SILVER_TABLE)
-
-        records = identity.fill_missing_ids(records, ARRIVAL_ORDER, progress.last_synthetic_no)
-        records = records.withColumn("_is_synthetic", F.isnotnull("_synthetic_no"))
-        latest = last_per_key(records, silver.keys, ARRIVAL_ORDER)
-        tickets = cleaner.clean(latest.join(_count_versions(records, silver), silver.keys))
-        return _account(run, LATEST_SILVER_TABLE, _store(silver.upsert, tickets, progress, load_no))
+        before = _Progress.of(silver)
+        records, progress = _take_new_records(run, warehouse.bronze, before)
+        written = None
+        if run.rows_in or not before.bronze_version:
+            records = identity.fill_missing_ids(records, STORED_ORDER, progress.last_synthetic_no)
+            records = records.withColumn("_is_synthetic", F.isnotnull("_synthetic_no"))
+            stored = silver.lookup(records, silver.version(None if before.bronze_version else 0))
+            tickets = cleaner.clean(last_per_key(records, silver.keys, STORED_ORDER))
+            if run.details[_LATE_ROWS]:
+                both = tickets.unionByName(stored.drop("_versions"), allowMissingColumns=True)
+                tickets = last_per_key(both, silver.keys, [*ARRIVAL_ORDER, "_bronze_row_hash"])
+            counted = tickets.join(_count_versions(records, stored, silver.keys), silver.keys)
+            write = silver.upsert if before.bronze_version else silver.replace
+            written = _store(write, counted, progress, load_no)
+        warehouse.remember(Settings("upsert", cleaner.keep_missing_ids))
+        return _account(run, LATEST_SILVER_TABLE, written)
 
 
 def find_tickets(silver: Table, start: datetime, end: datetime, priority: str) -> DataFrame:
@@ -140,38 +178,45 @@ def find_tickets(silver: Table, start: datetime, end: datetime, priority: str) -
     )
 
 
-def _take_new_records(run: Run, bronze: Table, silver: Table) -> tuple[DataFrame, _Progress]:
-    """The bronze rows past the watermark, without junk, and the progress that they will make."""
-    facts = silver.facts
-    before = _Progress(**{name: facts[name] for name in _Progress._fields if name in facts})
-    rows = bronze.read()
-    if before.watermark:
-        # The test on the date is implied, but it is the one that lets Spark skip old files.
-        since = zoneless(before.watermark)
-        is_recent = F.col("_ingest_date") >= since.cast("date")
-        rows = rows.where(is_recent & (F.col("_ingested_at") > since))
-
-    progress = _count_intake(run, rows, before)
-    if missed := bronze.version().rows_stored - progress.bronze_rows_taken:
-        run.details["rows_behind_watermark"] = missed
-        logger.warning("%d bronze rows came in behind the watermark and were not cleaned", missed)
+def _rebuild(warehouse: Warehouse, run: Run, cleaner: Cleaner, load_no: int | None = None) -> int:
+    version = warehouse.bronze.version()
+    bronze = warehouse.bronze.read(version)
+    start = _Progress(bronze_version=version.number, keep_missing_ids=cleaner.keep_missing_ids)
+    jobs = [partial(_count_intake, run, bronze, start), partial(cleaner.to_silver, bronze)]
+    progress, tickets = in_parallel(warehouse.spark, jobs)
+    return _account(run, SILVER_TABLE, _store(warehouse.silver.replace, tickets, progress, load_no))
+
+
+def _take_new_records(run: Run, bronze: Table, before: _Progress) -> tuple[DataFrame, _Progress]:
+    """The rows that bronze has gained, without junk, and the progress that they will make."""
+    version = bronze.version()
+    rows = bronze.read_appended(before.bronze_version, version)
+    progress = _count_intake(run, rows, before._replace(bronze_version=version.number))
     return identity.drop_junk(rows), progress
 
 
-def _count_versions(records: DataFrame, silver: KeyedTable) -> DataFrame:
+def _could_displace(late: DataFrame, taken: DataFrame) -> bool:
+    has_taken_id = late.join(taken, "ticket_id", "left_semi")
+    return not late.where(identity.lacks_id()).unionByName(has_taken_id).isEmpty()
+
+
+def _count_versions(records: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """For each ticket among the records, how often it was exported in this and earlier loads."""
-    exports = records.select(*silver.keys, F.lit(1).alias("_versions"))
-    earlier = silver.lookup(exports).select(*exports.columns)
-    return exports.union(earlier).groupBy(*silver.keys).agg(F.sum("_versions").alias("_versions"))
+    exports = records.select(*keys, F.lit(1).alias("_versions"))
+    both = exports.union(stored.select(*exports.columns))
+    return both.groupBy(*keys).agg(F.sum("_versions").alias("_versions"))
 
 
 def _count_intake(run: Run, bronze: DataFrame, before: _Progress) -> _Progress:
-    """Record what the run takes in, and move the progress past it."""
-    newest = F.max("_ingested_at").cast("string").alias("newest")
-    intake = bronze.agg(*aliased(intake_counts(bronze)), newest).first()
+    """Record what the run takes in, and move the watermark past it."""
+    measures = intake_counts(bronze) | {
+        "newest": F.greatest(F.max("_ingested_at"), zoneless(before.watermark)).cast("string"),
+        "late": F.count_if(before.is_late()),
+    }
+    intake = bronze.agg(*aliased(measures)).first()
     run.rows_in, run.rows_dropped = intake.rows_in, intake.junk_removed
-    taken = before.bronze_rows_taken + intake.rows_in
-    return before._replace(watermark=intake.newest, bronze_rows_taken=taken)
+    run.details.setdefault(_LATE_ROWS, intake.late)
+    return before._replace(watermark=intake.newest)
 
 
 def _store(
@@ -182,13 +227,13 @@ def _store(
 ) -> Version:
     """Stamp and write tickets, with the counts of their repairs and where the next run goes on."""
     stamps = {
-        "_load_no": F.lit(load_no),
+        "_load_no": F.coalesce("_load_no", F.lit(load_no)),
         "_cleaned_at": zoneless(utc_now()),
         "_created_month": month_label(F.col("created_at")),
     }
     last_number = F.greatest(F.max("_synthetic_no"), F.lit(progress.last_synthetic_no))
     facts = progress._asdict() | {"last_synthetic_no": last_number} | repair_counts(tickets)
-    return write(tickets.withColumns(stamps), **facts)
+    return write(pad(tickets, {"_load_no": "int"}).withColumns(stamps), **facts)
 
 
 def _account(run: Run, target: str, written: Version | None = None) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.cleaning.layers import bronze_view, silver_facts
 from ticketmill.profiling import approximate, exact, samples, stored
 from ticketmill.schemas import ARRIVAL_ORDER
+from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import read_input
 from ticketmill.sources.warehouse import Warehouse
 
@@ -55,7 +56,8 @@ def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of bronze that covers every category, rare ones included."""
-    return samples.sample_by_category(bronze_view(spark, data_dir))
+    shown = bronze_view(spark, data_dir).select("_row_hash", "ticket_id", "category", "description")
+    return samples.sample_by_category(materialize(shown))
 
 
 def sampled_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def sampled_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per field and month, and estimate distinct counts from the stored sketches."""
-    return stored.refresh_monthly_sketches(Warehouse.scratch(spark), bronze_view(spark, data_dir))
+    return stored.store_monthly_sketches(Warehouse.scratch(spark), bronze_view(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

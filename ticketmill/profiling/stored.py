@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.profiling.approximate import estimate_distinct, sketch_months
 from ticketmill.profiling.exact import profile_by_month
 from ticketmill.schemas import Schema
+from ticketmill.scratch import materialize
+from ticketmill.sources.tables import KeyedTable
 from ticketmill.sources.warehouse import Warehouse
 
 MONTHLY_PROFILE: Schema = {
@@ -37,15 +37,36 @@ def refresh_monthly_profiles(warehouse: Warehouse, bronze: DataFrame) -> DataFra
     return profiles.read()
 
 
-def refresh_monthly_sketches(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Sketch the months from the last stored one on, and return the estimates for all months.
+def refresh_monthly_sketches(warehouse: Warehouse) -> DataFrame:
+    """Add the rows that stored bronze has gained, however old, and return the estimates."""
+    version = warehouse.bronze.version()
+    taken = _sketches(warehouse).facts.get("bronze_version", 0)
+    rows = warehouse.bronze.read_appended(taken, version)
+    return store_monthly_sketches(
+        warehouse, rows, are_added=taken > 0, bronze_version=version.number
+    )
+
+
+def store_monthly_sketches(
+    warehouse: Warehouse, rows: DataFrame, are_added: bool = False, bronze_version: int = 0
+) -> DataFrame:
+    """Sketch bronze rows by month, and return the estimates for all months from the sketches.
 
-    The earlier months count as closed, and their rows are not read again.
+    If the rows ``are_added``, their sketches are merged with the stored ones of the same months.
     """
-    sketches = warehouse.keyed_table("profiles.sketches", MONTHLY_SKETCH, ["load_month"])
+    table = _sketches(warehouse)
     with warehouse.log.run("monthly_sketches") as run:
-        if last_month := sketches.facts.get("last_month"):
-            bronze = bronze.where(F.col("_ingest_date") >= date.fromisoformat(f"{last_month}-01"))
-        newest = F.greatest(F.max("load_month"), F.lit(last_month))
-        run.rows_out = sketches.upsert(sketch_months(bronze), last_month=newest).rows_written
-    return estimate_distinct(sketches.read())
+        sketches, write = sketch_months(rows), table.replace
+        if are_added:
+            new, write = materialize(sketches), table.upsert
+            sketches = (
+                new.unionByName(table.lookup(new))
+                .groupBy("column_name", "load_month")
+                .agg(F.sum("filled").alias("filled"), F.hll_union_agg("sketch").alias("sketch"))
+            )
+        run.rows_out = write(sketches, bronze_version=bronze_version).rows_written
+    return estimate_distinct(table.read())
+
+
+def _sketches(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed_table("profiles.sketches", MONTHLY_SKETCH, ["load_month"])

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Repeated keys are valid JSON, of which the last one counts, but Spark refuses them by default.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,6 +28,7 @@ SESSION_DEFAULTS = {
     # Recording the Python line behind every expression makes the rules slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    REPEATED_JSON_KEYS: "true",
 }
 
 # Operators count a sequence or a graph first, and spread it over tasks if it has more rows.

@@ -1,130 +1,166 @@
-"""The help desk's CSV exports: files of any size, with a header and the thirteen ticket fields."""
+"""The help desk's CSV exports: files of any size, whose headers name their columns."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import datetime
+from functools import partial, reduce
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions import csv
-from ticketmill.functions.text import empty_as_null
-from ticketmill.operators.sequences import BLOCK, add_running_totals
-from ticketmill.schemas import RAW_TICKET, TICKET_FIELDS, Schema, ddl
-from ticketmill.scratch import materialize
+from ticketmill.functions.csv import split_fields
+from ticketmill.functions.hashes import hash_of_columns
+from ticketmill.schemas import TICKET_FIELDS, ddl
+from ticketmill.scratch import materialize_counted
+from ticketmill.session import hadoop_path
 from ticketmill.sources.landing import with_delivery
 
-MAX_WHOLE_FILE_BYTES = 256 * 2**20
+# A field that is longer has most likely lost its closing quote, and is an error.
+MAX_FIELD_CHARACTERS = 1 << 20
 
-# One field more than an export has is read, to notice a record that would otherwise be cut short.
-_FIELDS_READ: Schema = RAW_TICKET | {"surplus": "string"}
+_HEADER_LINE = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*(?P<names>[^\r\n]*)(?P<end>\r\n|\r|\n|)")
+_AS_WRITTEN = "as_written"
 
-_CSV_OPTIONS = {
-    "multiLine": True,
-    "escape": '"',
-    # Left unset, this is the NUL character, which then vanishes from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
+
+class Exports(NamedTuple):
+    """The ``records`` of some exports, their ``count``, and all ``columns`` that the files name."""
+
+    records: DataFrame
+    count: int
+    columns: list[str]
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    line_end: str
 
 
 def read_exports(
     spark: SparkSession,
     path: str,
     loaded_at: datetime | None = None,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read an export, or a folder of them, as text in which only an empty field is null.
+    required: Sequence[str] = TICKET_FIELDS,
+    one_line_records: bool = False,
+) -> Exports:
+    """Parse an export, or a folder of them, once, as text in which only an empty field is null.
 
-    Each record gets its ``source_file``, ``record_no`` and ``delivered_at``. Another header, or a
-    value beyond the last field, is an error. In a file whose lines end in CRLF, a CRLF within a
-    field is read as a line feed; every other character survives.
+    Each record gets the ticket fields that the files have, the ``row_hash`` of its own file's
+    business columns, and its ``source_file``, ``record_no`` and ``delivered_at``. A file without
+    one of the ``required`` fields, a value beyond the header and an unclosed quote are errors.
 
-    Fields may hold line breaks, so Spark's CSV reader gives each file to one task. A file above
-    ``max_whole_file_bytes`` is instead read by many tasks, which costs shuffles.
+    Fields may hold line breaks, so each file is read by one task. If they never do, say so with
+    ``one_line_records``, and a large file is read by many.
     """
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    parsed = spark.read.schema(ddl(_FIELDS_READ)).csv(path, **_CSV_OPTIONS)
-    records = _number_records(parsed.where(~is_large))
-
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
-    if not lines.isEmpty():
-        records = records.unionByName(materialize(_split_fields(_join_lines(lines))))
-    return with_delivery(_check_and_drop_headers(records), "source_file", loaded_at)
-
-
-def _number_records(parsed: DataFrame) -> DataFrame:
-    """Add the file name and ``record_no``, the header being record 0, without a shuffle."""
-    count_along_files = F.arrow_udf(_count_along_files, "bigint").asNondeterministic()
-    return parsed.select(
-        *_FIELDS_READ,
-        F.col("_metadata.file_name").alias("source_file"),
-        count_along_files("_metadata.file_path").alias("record_no"),
+    parsed, columns = scan_exports(spark, path, required, one_line_records)
+    stored, count = materialize_counted(parsed)
+    return Exports(with_delivery(_numbered(stored), "source_file", loaded_at), count, columns)
+
+
+def scan_exports(
+    spark: SparkSession, path: str, required: Sequence[str], one_line_records: bool
+) -> tuple[DataFrame, list[str]]:
+    """One CSV scan for each header and line ending, and the columns that those headers name."""
+    layouts = _files_by_layout(spark, path) or {_Layout(TICKET_FIELDS, "\n"): []}
+    scans = []
+    for layout, files in layouts.items():
+        if absent := [name for name in required if name not in layout.header]:
+            raise ValueError(f"Missing columns in {files[0]}: {', '.join(absent)}")
+        only = files if len(layouts) > 1 else None
+        scans.append(_scan(spark, path, layout, only, one_line_records))
+    columns = dict.fromkeys(name for layout in layouts for name in layout.header)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans), list(columns)
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """Group the files by their first line, which is all that is read of them here."""
+    files, _ = hadoop_path(spark, path)
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec_of = codecs(files.getConf()).getCodec
+
+    def layout_of(name: str) -> _Layout:
+        location = path_of(name)
+        codec, stream = codec_of(location), files.open(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as text:
+            start = b""
+            while (line := _HEADER_LINE.match(start)).end() == len(start) < MAX_FIELD_CHARACTERS:
+                if not (more := text.readNBytes(256 + len(start))):
+                    break
+                start += more
+        (header,) = csv.reader([line["names"].decode(errors="replace")])
+        return _Layout(tuple(header), line["end"].decode() or "\n")
+
+    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "path")
+    names, layouts = dict(sorted(listed.collect())), defaultdict(list)
+    with ThreadPoolExecutor(8) as pool:
+        for file, layout in zip(names, pool.map(layout_of, names.values()), strict=True):
+            if layout.header:
+                layouts[layout].append(file)
+    return layouts
+
+
+def _scan(
+    spark: SparkSession, path: str, layout: _Layout, files: list[str] | None, one_line_records: bool
+) -> DataFrame:
+    header = layout.header
+    names = [
+        name if name in TICKET_FIELDS and name not in header[:at] else f"other_{at}"
+        for at, name in enumerate(header)
+    ]
+    rows = spark.read.schema(ddl(dict.fromkeys([*names, _AS_WRITTEN], "string"))).csv(
+        path,
+        header=True,
+        multiLine=not one_line_records,
+        lineSep=layout.line_end,
+        escape='"',
+        # Left unset, this is the NUL character, which then vanishes from quoted fields.
+        charToEscapeQuoteEscaping='"',
+        maxCharsPerColumn=MAX_FIELD_CHARACTERS,
+        columnNameOfCorruptRecord=_AS_WRITTEN,
     )
-
-
-def _count_along_files(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A task reads its files one after another, so a file's records come in one unbroken run."""
-    earlier: Counter[str] = Counter()
-    for chunk in paths:
-        numbers = []
-        for run in chunk.value_counts().to_pylist():
-            numbers.append(earlier[run["values"]] + np.arange(run["counts"]))
-            earlier[run["values"]] += run["counts"]
-        yield pa.array(np.concatenate(numbers))
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record, the header being record 0.
-
-    A line starts a record if its file has an even number of quotes before it. The pieces in which
-    Spark reads a file serve as the blocks for counting the quotes and the records.
-    """
-    file, text = ["path", "source_file"], F.col("text")
-    placed = lines.select(
-        F.col("value").alias("text"),
-        F.col("_metadata.file_path").alias("path"),
+    if files:
+        rows = rows.where(F.col("_metadata.file_path").isin(files))
+    business = tuple(name for name, given in zip(names, header) if not given.startswith("_"))
+    return rows.select(
+        *(name for name in TICKET_FIELDS if name in names),
+        F.coalesce(_misfit(len(header)), hash_of_columns(business)).alias("row_hash"),
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("read_no"),
     )
 
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    is_outside_quotes = (F.col("quotes_so_far") - quotes) % 2 == 0
-    quoted = add_running_totals(placed, file, ["line"], quotes_so_far=quotes)
-    filled = quoted.where(~(is_outside_quotes & text.isin("", "\r")))
-    counted = add_running_totals(filled, file, ["line"], records=is_outside_quotes.cast("int"))
 
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "line", text)))["text"]
-    without_crlf = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r(?=\n|\z)", ""))
-    return (
-        counted.groupBy(*file, (F.col("records") - 1).alias("record_no"))
-        .agg(F.array_join(in_order, "\n").alias("text"))
-        .withColumn("text", without_crlf.otherwise(text))
+def _misfit(width: int) -> Column:
+    """Fails on a record that would lose something. Spark keeps the text of those that misfit."""
+    text = F.col(_AS_WRITTEN)
+    surplus = F.array_join(F.slice(split_fields(text), width + 1, F.length(text)), "")
+    is_left_open = text.rlike(r'(?:^|,)"(?:[^"]++|"")*+\z') & (
+        F.regexp_count(text, F.lit('"')) % 2 == 1
     )
+    problem = F.when(surplus != "", "Too many fields").when(is_left_open, "Unclosed quote")
+    message = F.format_string("%s in %s: %.80s", problem, "_metadata.file_name", text)
+    return F.when(text.isNotNull() & problem.isNotNull(), F.raise_error(message))
 
 
-def _split_fields(records: DataFrame) -> DataFrame:
-    text = F.col("text")
-    fields = F.when(csv.first_record(text) == text, csv.split_fields(text))
-    named = (empty_as_null(F.get("fields", at)).alias(name) for at, name in enumerate(_FIELDS_READ))
-    split = records.withColumn("fields", fields.otherwise(_fail("Broken quoting")))
-    return split.select(*named, "source_file", "record_no")
-
-
-def _check_and_drop_headers(records: DataFrame) -> DataFrame:
-    is_header = F.col("record_no") == 0
-    names_the_fields = F.array(*TICKET_FIELDS) == F.lit(list(TICKET_FIELDS))
-    is_ticket = (
-        F.when(is_header & ~names_the_fields, _fail("Unexpected header"))
-        .when(F.isnotnull("surplus"), _fail("Too many fields"))
-        .otherwise(~is_header)
+def _numbered(stored: DataFrame) -> DataFrame:
+    """A task numbered each piece of a file without gaps, so one offset per piece places it."""
+    pieces = stored.groupBy("file", "piece").agg(
+        F.count("*").alias("records"), F.max("read_no").alias("last_read_no")
+    )
+    last_record_no = F.sum("records").over(Window.partitionBy("file").orderBy("piece"))
+    shift = last_record_no - F.col("last_read_no")
+    offsets = pieces.select("file", "piece", shift.alias("shift"))
+    # Spark has already held one entry per piece in memory, to plan the scan.
+    return (
+        stored.join(F.broadcast(offsets), ["file", "piece"], "left")
+        .withColumn("record_no", F.col("read_no") + F.col("shift"))
+        .drop("file", "piece", "read_no", "shift")
     )
-    return records.where(is_ticket).drop("surplus")
-
-
-def _fail(problem: str) -> Column:
-    return F.raise_error(F.format_string(f"{problem} in %s, record %d", "source_file", "record_no"))

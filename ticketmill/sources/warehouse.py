@@ -4,16 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.schemas import BRONZE, SILVER, Schema
 from ticketmill.scratch import scratch_folder
+from ticketmill.sources.notes import NoteFolder
 from ticketmill.sources.run_log import RunLog
 from ticketmill.sources.tables import KeyedTable, Table, open_table
 
 BRONZE_TABLE = "bronze.raw_tickets"
 SILVER_TABLE = "silver.tickets"
+LATEST_SILVER_TABLE = "silver.latest_tickets"
+LIVE_SILVER_TABLE = "silver.live_tickets"
+
+# The ways of keeping silver, each with the table that then holds the tickets.
+MODES = {
+    "rebuild": SILVER_TABLE,
+    "extend": SILVER_TABLE,
+    "upsert": LATEST_SILVER_TABLE,
+    "changes": LIVE_SILVER_TABLE,
+}
+
+
+class Settings(NamedTuple):
+    """How silver was last written, which later runs and all readers of tickets follow."""
+
+    mode: str = "rebuild"
+    keep_missing_ids: bool = False
+
+    @property
+    def silver_table(self) -> str:
+        """The name of the table that holds the tickets."""
+        return MODES[self.mode]
+
+
+def existing(tickets: DataFrame) -> DataFrame:
+    """Rows of any silver table, without those that only remember a deleted ticket."""
+    if "_deleted" not in tickets.columns:
+        return tickets
+    return tickets.where(~F.col("_deleted")).drop("_deleted")
 
 
 class Warehouse:
@@ -66,6 +98,30 @@ class Warehouse:
         """One cleaned, typed row per ticket."""
         return self.table(SILVER_TABLE, SILVER, ["_created_month"] if self.divide_by_date else [])
 
+    @property
+    def settings(self) -> Settings:
+        """The settings that the last silver job left."""
+        newest = self._settings.count()
+        return Settings(**self._settings.read(newest)) if newest else Settings()
+
+    def remember(self, settings: Settings) -> None:
+        """Store the settings with which silver has just been written."""
+        if settings != self.settings:
+            self._settings.write(self._settings.count() + 1, settings._asdict())
+
+    def kept_silver(self) -> Table:
+        """The silver table of the warehouse's mode."""
+        name = self.settings.silver_table
+        return self.silver if name == SILVER_TABLE else self.open(name)
+
+    def tickets(self) -> DataFrame:
+        """The current tickets, in whichever way they are kept."""
+        return existing(self.kept_silver().read())
+
+    @cached_property
+    def _settings(self) -> NoteFolder:
+        return NoteFolder(self.spark, self.path("_settings"))
+
     @cached_property
     def log(self) -> RunLog:
         """The runs of all jobs on this warehouse."""
