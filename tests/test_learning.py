@@ -103,12 +103,15 @@ def test_breach_risk_ranks_well_and_is_calibrated(spark, result_of):
     assert reported.area_under_roc == pytest.approx(area_under_roc, abs=0.001)
 
 
-@pytest.mark.parametrize(("level", "allowed"), [("building", 1.2), ("category", 1.0)])
-def test_the_forecast_holds_up_against_the_recent_mean(level, allowed, result_of, data_dirs):
-    tickets = sql_rows(WEEKLY_TICKETS, data_dirs["medium"])
+@pytest.mark.parametrize(
+    ("data", "level", "allowed"),
+    [("medium", "building", 1.2), ("medium", "category", 1.0), ("large", "category", 0.7)],
+)
+def test_the_forecast_holds_up_against_the_recent_mean(data, level, allowed, result_of, data_dirs):
+    tickets = sql_rows(WEEKLY_TICKETS, data_dirs[data])
     recent = Counter(ticket[level] for ticket in tickets if ticket["week"] in range(57, 70))
     weekly = (
-        result_of(queries.volume_forecast, "medium")
+        result_of(queries.volume_forecast, data)
         .group_by([level, "week_start"])
         .aggregate([("actual_tickets", "sum"), ("forecast_tickets", "sum")])
         .to_pylist()
