@@ -77,6 +77,8 @@ def refresh_changed_groups(
     """
     models = models or gold_models(warehouse)
     silver, source = warehouse.kept_silver(), warehouse.settings.silver_table
+    if not isinstance(silver, KeyedTable):
+        raise ValueError(f"{source} does not record its changes, so gold has to be rebuilt")
     with warehouse.log.run("gold") as run, short_lived_scratch(warehouse.spark):
         version = silver.version()
         tickets = existing(silver.read(version))
