@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.samples import documents, in_order, prose
 from tests.support.compare import tuples
@@ -57,6 +59,17 @@ def test_references_inline_markup_and_white_space():
     assert main_text(page) == "Café &amp; bold A link<p>"
 
 
+TAGS = "html body article div p a h1 li tr td nav form script svg header".split()
+SCRAPS = ["text ", "<", "<!", "<![", "<?", "-->", "<br/>", "<b hidden>", "&", "&#" + "9" * 5000]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(SCRAPS + [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")])))
+def test_any_tag_soup_gives_trimmed_lines(scraps):
+    lines = main_text("word".join(scraps)).splitlines()
+    assert all(line and line == " ".join(line.split()) for line in lines)
+
+
 def test_smoothing_keeps_levels_and_the_threshold_splits_clusters():
     assert smooth(np.full(3, 5.0), deviation=2) == pytest.approx([5, 5, 5])
     assert two_means_threshold(np.array([1, 100, 3, 2, 104])) == 52

@@ -41,6 +41,8 @@ _ARTICLE_WORDS = frozenset("article articlebody entry main post story".split())
 # A name such as "has-sidebar" or "tag-social" says what an element has, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The parser would raise on a number of thousands of digits.
+_IMPOSSIBLE_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
@@ -83,7 +85,7 @@ class LineReader(HTMLParser):
 
     def read(self, html: str) -> None:
         """Take a whole page, and end whatever it leaves open."""
-        self.feed(html)
+        self.feed(_IMPOSSIBLE_CHARACTER.sub("\ufffd", html))
         # What remains is a tag or comment that the page's end has cut off.
         if re.match(r"<[!/?A-Za-z]", self.rawdata):
             self.rawdata = ""
