@@ -65,7 +65,8 @@ class GuessEstimator:
     def __init__(self, words: Iterable[str] = COMMON_WORDS):
         ranked = dict.fromkeys(word.lower() for word in words)
         self._costs = {word: log10(rank) for rank, word in enumerate(ranked, start=1)}
-        self._longest_word = max(map(len, self._costs), default=0)
+        both_ways = [*ranked, *(word[::-1] for word in ranked)]
+        self._beginnings = {word[: end + 1] for word in both_ways for end in range(len(word))}
 
     def cost(self, value: str) -> float:
         """The logarithm of the guesses that the cheapest split of the value takes."""
@@ -107,10 +108,12 @@ class GuessEstimator:
             yield Part(*repeat.span(), "repeat", self.cost(repeat[1]) + log10(copies))
 
     def _words(self, value: str, start: int) -> Iterator[Part]:
-        for end in range(start + 1, min(len(value), start + self._longest_word) + 1):
+        for end in range(start + 1, len(value) + 1):
             plain = value[start:end].lower()
-            disguised = (plain.translate(_LOOKALIKES), plain[::-1])
-            cost = min(self._costs.get(word, inf) + log10(2) for word in disguised)
+            in_letters = plain.translate(_LOOKALIKES)
+            if plain not in self._beginnings and in_letters not in self._beginnings:
+                return
+            cost = min(self._costs.get(word, inf) + log10(2) for word in (in_letters, plain[::-1]))
             cost = min(cost, self._costs.get(plain, inf))
             if cost < inf:
                 yield Part(start, end, "word", cost + _capitals_cost(value[start:end]))

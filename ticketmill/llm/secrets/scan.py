@@ -44,7 +44,7 @@ _CONTEXTS = (
     r"://[^\s:/@]+:(?P<value>[^\s/@]+)@",
 )
 # Values that only point to a secret: variables, templates and calls.
-_REFERENCE = re.compile(
+_STAND_IN = re.compile(
     r"\$\{.*\}|\$[A-Z_0-9]+|\{\{.*\}\}|<.*>|%\w+%|[a-z_][\w.]*[(\[](\w*|.*[)\]])"
 )
 
@@ -60,7 +60,7 @@ class Secret(NamedTuple):
     kind: str
     start: int
     end: int
-    log10_guesses: float
+    log10_guesses: float | None
 
 
 def find_secrets(
@@ -74,7 +74,8 @@ def find_secrets(
     Values of the ``FIXED_SHAPES`` are always listed, leftmost and without overlap within a kind.
     Other values in a credential's context (quoted, after a flag or "Bearer", in a URL) are listed
     as ``credential`` if an attacker with the ranked ``words`` needs at least so many guesses, which
-    placeholders do not. The list is sorted by start, and ties by kind in the order named here.
+    placeholders do not. Only those and ``assign`` values have guesses. The list is sorted by start,
+    and ties by kind in the order named here.
 
     Null and empty texts have no secrets, and long texts and values are read whole. Repeated rows
     each get the same result, and an empty table gives no rows. A column named ``secrets`` is
@@ -140,16 +141,20 @@ class _Scanner:
     def _secrets(self, text: str) -> list[Secret]:
         cost_of = cache(self._estimator.cost)
         secrets = [
-            Secret(kind, *found.span("value"), cost_of(found["value"]))
+            Secret(kind, *found.span("value"), None)
             for kind, (pattern, least_length) in FIXED_SHAPES.items()
             for found in re.finditer(pattern, text, re.ASCII)
             if len(found["value"]) >= least_length
         ]
+        for at, (kind, start, end, _) in enumerate(secrets):
+            if kind == "assign":
+                secrets[at] = Secret(kind, start, end, cost_of(text[start:end]))
+
         listed = {(secret.start, secret.end) for secret in secrets}
         for pattern in _CONTEXTS:
             for found in re.finditer(pattern, text, re.ASCII | re.IGNORECASE):
                 span, value = found.span("value"), found["value"]
-                if span in listed or _REFERENCE.fullmatch(value):
+                if span in listed or _STAND_IN.fullmatch(value):
                     continue
                 listed.add(span)
                 if cost_of(value) >= self._least_cost:
