@@ -171,7 +171,7 @@ def _distinct_trigrams(*words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray
 
 
 class _Trigrams:
-    """Sends the distinct trigrams of a block with their counts, and asks for their probabilities."""
+    """Sends a block's distinct trigrams with their counts, and asks for their probabilities."""
 
     def __init__(self, smoothing: Smoothing, rows: pa.RecordBatch):
         self._smoothing, self._rows = smoothing, rows
@@ -219,12 +219,12 @@ def _build_trie(smoothing: Smoothing, folder: str, *records: np.ndarray) -> Colu
 def _look_up(smoothing: Smoothing, folder: str, files: pa.Table, *records: np.ndarray) -> Records:
     """For each trigram, its probability over its context's backoff, and its last pair's backoff."""
     levels = open_trie(folder, files["file"][0].as_py()) if len(files) else []
-    raised, backoffs = np.zeros((2, len(records[0])), np.int64)
+    trigrams, ranks = _distinct_trigrams(*records[:3])
+    raised, backoffs = np.zeros((2, len(trigrams[0])), np.int64)
     for start in range(0, len(raised), _LOOKUPS):
         some = slice(start, start + _LOOKUPS)
-        last, middle, first = (words[some] for words in records[:3])
-        raised[some], backoffs[some] = _walk(smoothing, levels, last, middle, first)
-    return [_CEILING - raised, -backoffs]
+        raised[some], backoffs[some] = _walk(smoothing, levels, *(own[some] for own in trigrams))
+    return [_CEILING - raised[ranks], -backoffs[ranks]]
 
 
 def _walk(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from ticketmill.llm.common.arrays import bounds_of
+from ticketmill.llm.common.arrays import bounds_of, run_bounds
 from ticketmill.llm.language_model.elias_fano import EliasFano, PackedInts
 
 
@@ -48,10 +48,16 @@ class Level:
         ]
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the parents have their word as a child, and the nodes of those children."""
-        places, is_equal = self._words.successors(self._words[self._pointers[parents]] + words + 1)
-        found = np.flatnonzero(is_equal)
-        found = found[places[found] <= self._pointers[parents[found] + 1]]
+        """Which of the parents have their word as a child, and the nodes of those children.
+
+        Equal neighbours share their work, so sorted searches are the fastest.
+        """
+        contexts, repeats = _runs(parents)
+        bases = np.repeat(self._words[self._pointers[contexts]], repeats)
+        ends = np.repeat(self._pointers[contexts + 1], repeats)
+        wanted, repeats = _runs(bases + words + 1)
+        places, is_equal = (np.repeat(part, repeats) for part in self._words.successors(wanted))
+        found = np.flatnonzero(is_equal & (places <= ends))
         return found, places[found] - 1
 
 
@@ -75,6 +81,11 @@ def open_trie(folder: str, name: str) -> list[Level]:
     return [Level(part.values.to_numpy() for part in batch["parts"]) for batch in batches]
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = run_bounds(values)
+    return values[bounds[:-1]], np.diff(bounds)
+
+
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith(("/", "file:")):
         return fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", folder)
