@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ticketmill.llm.common.arrays import bounds_of, distinct, mix, run_bounds, totals_by
 from ticketmill.llm.common.batches import Columns
-from ticketmill.llm.common.blocks import Blocks, block_rows
+from ticketmill.llm.common.blocks import Blocks, block_rows, store
 
 # One array of 64-bit integers per field, all of one length. They arrive as signed integers.
 Records = Sequence[np.ndarray]
@@ -100,7 +100,8 @@ def ask(
         replies = by_shard.applyInArrow(lambda parcels, known: reply(parcels, known), _PARCELS)
     else:
         replies = by_shard.applyInArrow(lambda parcels: reply(parcels), _PARCELS)
-    by_block = blocks.table.groupBy("block").cogroup(replies.groupBy("sender"))
+    # Answers are much smaller than questions, whose shuffle files can go once they are stored.
+    by_block = blocks.table.groupBy("block").cogroup(store(replies).groupBy("sender"))
     return by_block.applyInArrow(conclude, schema)
 
 
