@@ -29,7 +29,9 @@ from ticketmill.llm.common.exchange import ask, corpus_totals, shard_of
 from ticketmill.llm.common.words import RollingHash, Words
 from ticketmill.operators.graphs import connected_components
 from ticketmill.operators.joins import attach_group_facts
+from ticketmill.scratch import scratch_folder, short_lived_scratch
 
+_DESCRIPTION = "size bigint, set binary, shared binary, rarest array<bigint>"
 _CELL = ["anchor", "band"]
 _TILE = [*_CELL, "row", "column"]
 # Sets of over 2 ** 9 shingles take up more than one place in a tile.
@@ -56,20 +58,16 @@ def near_copy_groups(
     gets a result. Rows that only share an id are not linked, and ``component_id`` is null if all
     ids of a group are. Other columns are ignored, and an empty table gives no rows.
     """
-    join = _Join(docs, threshold, shingle_words, id_column, text_column, tile_sets)
-    linked = join.components().join(join.sets, "set")
-    groups = store(
-        linked.groupBy("component").agg(F.min("first_id").alias("least"), F.count("*").alias("n"))
-    )
-    named = attach_group_facts(linked.select("set", "component"), groups, ["component"], "n")
-    names = join.sets.join(named, "set", "left").select(
-        "set", "copies", F.coalesce("least", "first_id").alias("least")
-    )
-    return attach_group_facts(join.documents, store(names), ["set"], "copies").select(
-        F.col("id").alias(id_column),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("least", "id").alias("component_id"),
-    )
+    folder = scratch_folder(docs.sparkSession, "near-copies")
+    with short_lived_scratch(docs.sparkSession):
+        join = _Join(docs, threshold, shingle_words, id_column, text_column, tile_sets)
+        names = _least_ids(join.sets, join.components())
+        groups = attach_group_facts(join.documents, names, ["set"], "copies").select(
+            F.col("id").alias(id_column),
+            F.col("size").alias("n_shingles"),
+            F.coalesce("least", "id").alias("component_id"),
+        )
+        return store(groups, folder)
 
 
 def similar_pairs(
@@ -117,10 +115,12 @@ class _Join:
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._tile_sets = tile_sets
 
-        blocks = store_texts(docs, id_column, text_column)
-        shingles = partial(_Shingles, shingle_words, self._threshold, blocks.shards)
-        schema = blocks.per_document("size bigint, set binary, shared binary, rarest array<bigint>")
-        described = store(ask(blocks, shingles, corpus_totals, schema))
+        folder = scratch_folder(docs.sparkSession, "sets")
+        with short_lived_scratch(docs.sparkSession):
+            blocks = store_texts(docs, id_column, text_column)
+            shingles = partial(_Shingles, shingle_words, self._threshold, blocks.shards)
+            schema = blocks.per_document(_DESCRIPTION)
+            described = store(ask(blocks, shingles, corpus_totals, schema), folder)
 
         self.documents = described.select("id", "size", "set")
         self.sets = store(
@@ -180,7 +180,7 @@ class _Join:
         )
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
-        """Deal a cell's sets into strips, and pair each strip of unsettled sets with every strip."""
+        """Deal a cell's sets into strips, and pair each unsettled strip with every strip."""
         open_strips = self._tiles_for(F.col("members") - F.col("settled"))
         settled_strips = self._tiles_for("settled")
         spread = F.xxhash64("set")
@@ -210,6 +210,17 @@ class _Join:
         )
 
 
+def _least_ids(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Each ``set`` with its ``copies``, and the ``least`` id of its whole component."""
+    linked = components.join(sets, "set")
+    groups = store(
+        linked.groupBy("component").agg(F.min("first_id").alias("least"), F.count("*").alias("n"))
+    )
+    named = attach_group_facts(linked.select("set", "component"), groups, ["component"], "n")
+    least = F.coalesce("least", "first_id").alias("least")
+    return store(sets.join(named, "set", "left").select("set", "copies", least))
+
+
 def _cell_members(linkable: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``set`` with its cells, and their numbers of ``members``.
 
