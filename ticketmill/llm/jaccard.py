@@ -36,6 +36,8 @@ _CELL = ["anchor", "band"]
 _TILE = [*_CELL, "row", "column"]
 # Sets of over 2 ** 9 shingles take up more than one place in a tile.
 _LAST_LIGHT_BAND = 9
+# A cell of at most so many sets is not worth cutting just to keep more tasks busy.
+_FEW_SETS = 48
 
 
 def near_copy_groups(
@@ -131,6 +133,8 @@ class _Join:
         linkable = described.where(F.isnotnull("shared")).drop("id")
         self._linkable = store(linkable.dropDuplicates(["set"]))
         self._members = _cell_members(self._linkable, self._threshold)
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._even_share = max(self._linkable.count() // tasks, _FEW_SETS)
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``set`` that has a link.
@@ -194,9 +198,10 @@ class _Join:
         )
 
     def _tiles_for(self, sets: Column | str) -> Column:
-        """The number of tiles that so many sets of the row's band fill."""
+        """The tiles that so many sets of the row's band fill. None exceeds a task's even share."""
         weight = F.pow(2.0, F.greatest(F.col("band") - _LAST_LIGHT_BAND, F.lit(0)))
-        return F.ceil(F.try_divide(sets, F.greatest(self._tile_sets / weight, F.lit(2))))
+        per_tile = F.least(self._tile_sets / weight, F.lit(self._even_share))
+        return F.ceil(F.try_divide(sets, F.greatest(per_tile, F.lit(2))))
 
     def _compare(
         self, placed: DataFrame, search: Callable[[_Tile], pa.Table], schema: str
