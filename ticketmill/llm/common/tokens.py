@@ -9,15 +9,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ticketmill.llm.common.arrays import binaries, flat_bytes
 
 ID_BYTES = 4
 
+_ENCODED_CHUNKS = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()})
 _MOST_REMEMBERED = 1 << 20
 _LONGEST_REMEMBERED = 64
-_TRIAL_TEXT = "It's 1,234.5  km,\tisn't it?! \n\nÉté\u00a0 déjà... 東京 (a.m.): x \u0301;OK!\r\n end. "
+_TRIAL_TEXT = "It's 1,2.5  km,\tisn't it?! \n\nÉté\u00a0 déjà... 東京 (a.m.): x \u0301;OK!\r\n end. "
 
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _IS_STOP = np.array([code in b".,;:!?" for code in range(256)])
@@ -38,7 +40,7 @@ class TextEncoder:
 
     def __init__(self, file: str, end_id: int):
         self._definition, self._end_id = Path(file).read_text(encoding="utf-8"), end_id
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _ENCODED_CHUNKS.empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and the bounds of each text's ids."""
@@ -69,23 +71,26 @@ class TextEncoder:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries(data, cuts).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, text_bounds)] // ID_BYTES
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), 1024):
-            places = new[start : start + 1024]
-            texts = [chunks[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._remembered) < _MOST_REMEMBERED
-            for place, encoding in zip(places, encodings):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(chunks[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[chunks[place]] = encoded[place]
-        return encoded
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. New, short ones are remembered while there is room."""
+        known = self._remembered.filter(pc.is_in(self._remembered["chunk"], chunks))
+        new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"])))
+        batches = (self._tokenize(new[start : start + 1024]) for start in range(0, len(new), 1024))
+        fresh = pa.Table.from_batches(batches, _ENCODED_CHUNKS).combine_chunks()
+        if len(self._remembered) < _MOST_REMEMBERED:
+            is_short = pc.less_equal(pc.binary_length(fresh["chunk"]), _LONGEST_REMEMBERED)
+            self._remembered = pa.concat_tables([self._remembered, fresh.filter(is_short)])
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
+
+    def _tokenize(self, chunks: pa.Array) -> pa.RecordBatch:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pa.RecordBatch.from_pydict({"chunk": chunks, "ids": ids}, _ENCODED_CHUNKS)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -93,6 +98,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     one_back, two_back, three_back = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, white space beyond ASCII starts with C2 (two bytes) or E1 to E3 (three bytes).
-    after_word = (one_back > 0x20) & (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
+    may_be_space = (two_back == 0xC2) | ((three_back >= 0xE1) & (three_back <= 0xE3))
+    after_word = (one_back > 0x20) & ~may_be_space
     stops = np.flatnonzero(_IS_STOP[data])
     return np.append(gaps[after_word], stops[_IS_LETTER[data.take(stops - 1, mode="clip")]])
