@@ -16,7 +16,6 @@ from ticketmill.llm.common.batches import Columns, add_text_columns, text_of
 from ticketmill.llm.common.blocks import store
 from ticketmill.llm.common.tokens import ID_BYTES, TextEncoder
 from ticketmill.llm.packing.layouts import Layout, plan_layouts
-from ticketmill.session import one_task_rows
 
 
 def cut_into_pieces(
@@ -74,7 +73,8 @@ def pack_pieces(
     spark = pieces.sparkSession
     whole = F.struct(*map(exact_column, pieces.drop("sequence_id", "offset").columns))
     row = F.monotonically_increasing_id()
-    stored = store(pieces.select(whole.alias("whole"), "length", row.alias("row")))
+    numbered = pieces.select(whole.alias("whole"), "length", row.alias("row"))
+    stored = store(numbered, compression="zstd")
 
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length in range(1, capacity + 1) for length in counts):
@@ -103,9 +103,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked_within_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is dealt into several lots."""
+    """Number the pieces of each length from 0.
+
+    A common length is dealt into lots, each about a quarter of the rows of a usual task.
+    """
     spark = pieces.sparkSession
-    lot_size = one_task_rows(spark)
+    lot_size = sum(counts.values()) // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
     lots = [(length, -(-count // lot_size)) for length, count in counts.items()]
     dealt = pieces.join(F.broadcast(_integer_table(spark, lots, ["length", "lots"])), "length")
     dealt = dealt.withColumn("lot", F.pmod(F.xxhash64("row"), "lots"))
