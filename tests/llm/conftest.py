@@ -1,8 +1,9 @@
-"""A session in which a few documents already make many blocks."""
+"""Sessions in which a few documents already make many blocks."""
 
 import pytest
 
 from ticketmill.llm.common.blocks import BLOCK_BYTES
+from ticketmill.llm.common.exchange import FAN_OUT
 
 
 @pytest.fixture(scope="session")
@@ -11,3 +12,12 @@ def small_blocks(spark):
     session.conf.set(BLOCK_BYTES, "3000")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
+
+
+@pytest.fixture(scope="session")
+def relaying(spark):
+    """Here those blocks also have too many shards to reach directly."""
+    session = spark.newSession()
+    session.conf.set(BLOCK_BYTES, "3000")
+    session.conf.set(FAN_OUT, "4")
+    return session

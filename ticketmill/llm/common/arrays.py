@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,15 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[bounds[:-1]], ranks
 
 
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct` for keys of several columns, of which the first is the most significant."""
+    firsts, ranks = distinct(columns[0])
+    for column in columns[1:]:
+        if (column != column[firsts][ranks]).any():
+            firsts, ranks = distinct(ranks * len(column) + distinct(column)[1])
+    return firsts, ranks
+
+
 def totals_by(ranks: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """The sum of the whole-number amounts of each rank."""
     return np.bincount(ranks, amounts).astype(np.int64)

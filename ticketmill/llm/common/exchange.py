@@ -3,33 +3,55 @@
 A Spark row per word would cost several times the corpus. Here a block first merges its equal
 records, so that no key is hot, and then sends all its records for one shard as a single row, a
 parcel. Spark groups the parcels by shard, and groups any answers by block again.
+
+Blocks and shards both grow in number with the corpus, so parcels would shrink to one record each,
+and a frequent key would reach its shard once from every block. Beyond ``FAN_OUT`` shards, records
+are therefore aggregated as a tree: a relay takes what some blocks have for some shards, merges
+equal records again, and passes them on. Results are the same with any number of relays.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
-from typing import Protocol
+from itertools import count, pairwise
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketmill.llm.common.arrays import bounds_of, distinct, mix, run_bounds, totals_by
+from ticketmill.llm.common.arrays import (
+    bounds_of,
+    distinct,
+    distinct_rows,
+    mix,
+    run_bounds,
+    totals_by,
+)
 from ticketmill.llm.common.batches import Columns
 from ticketmill.llm.common.blocks import Blocks, block_rows, store
 
+# The most parcels that a block or relay sends. With blocks of the default size, a corpus needs no
+# relays up to 32 GiB, and one level of them up to 128 TiB.
+FAN_OUT = "spark.ticketmill.fanOut"
+_DEFAULT_FAN_OUT = 4096
+
 # One array of 64-bit integers per field, all of one length. They arrive as signed integers.
 Records = Sequence[np.ndarray]
 
-_PARCELS = "shard bigint, sender bigint, records bigint, parcel binary"
+_PARCELS = "receiver bigint, sender bigint, records bigint, parcel binary"
 
 
 class Message(Protocol):
-    """The ``records`` that a block sends and the shard for each, given by its documents alone."""
+    """The ``records`` that a block sends and the shard for each, given by its documents alone.
+
+    The last field is a count. Records that differ only in that may arrive as one, with the sum.
+    """
 
     records: Records
     destinations: np.ndarray
@@ -42,6 +64,13 @@ class Inquiry(Message, Protocol):
         """The block's result, from answers in the order of its records."""
 
 
+class Facts(NamedTuple):
+    """A stored ``table`` whose column ``shard`` divides it into so many ``shards``."""
+
+    table: DataFrame
+    shards: int
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Deal keys evenly to shards."""
     return (mix(keys) % shards).astype(np.min_scalar_type(shards))
@@ -59,10 +88,10 @@ def gather(
 
     def summarize_shard(parcels: pa.Table) -> pa.Table:
         summary = pa.Table.from_pydict(summarize(*_unpack(parcels)), arrow_schema)
-        return summary.append_column("shard", pa.repeat(parcels["shard"][0], len(summary)))
+        return summary.append_column("shard", pa.repeat(parcels["receiver"][0], len(summary)))
 
-    by_shard = _send(blocks, message).groupBy("shard")
-    return by_shard.applyInArrow(summarize_shard, f"{schema}, shard bigint")
+    *_, delivered = _send(blocks, message, _route(blocks.table.sparkSession, blocks.shards))
+    return delivered.groupBy("receiver").applyInArrow(summarize_shard, f"{schema}, shard bigint")
 
 
 def ask(
@@ -70,37 +99,42 @@ def ask(
     inquiry: Callable[[pa.RecordBatch], Inquiry],
     answer: Callable[..., Records],
     schema: StructType,
-    facts: DataFrame | None = None,
+    facts: Facts | None = None,
 ) -> DataFrame:
     """The rows that each block concludes from the answers to its records.
 
-    ``answer`` takes all records of a shard, field by field, and gives one record for each. If
-    there is a table of ``facts`` with a ``shard`` column, it first takes that shard's rows.
+    ``answer`` takes all records of a shard, field by field, and gives one record for each.
+
+    With ``facts``, it first takes that shard's rows, and must answer from those alone: a shard
+    with more questions than a task should hold is copied, and each copy serves some of the blocks.
     """
     arrow_schema = to_arrow_schema(schema)
+    shards = facts.shards if facts else blocks.shards
+    copies = max(round(blocks.shards / shards), 1)
+    hops = _route(blocks.table.sparkSession, shards, copies)
 
     def reply(parcels: pa.Table, *known: pa.Table) -> pa.Table:
-        if not len(parcels):
-            return parcels
-        answers = answer(*known, *_unpack(parcels))
-        packed = _pack(answers, bounds_of(parcels["records"].to_numpy()))
-        return parcels.drop_columns("parcel").append_column("parcel", packed)
+        return _replies(parcels, answer(*known, *_unpack(parcels))) if len(parcels) else parcels
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         asked = inquiry(block_rows(block["content"][0]))
-        order = np.argsort(asked.destinations, kind="stable")
-        answers = _unpack(replies.sort_by("shard"))
-        for field in answers:
-            field[order] = field.copy()
-        return pa.Table.from_pydict(asked.conclude(*answers), arrow_schema)
-
-    by_shard = _send(blocks, inquiry).groupBy("shard")
-    if facts is not None:
-        by_shard = by_shard.cogroup(facts.groupBy("shard"))
+        return pa.Table.from_pydict(asked.conclude(*hops[0].answers(asked, replies)), arrow_schema)
+
+    *relayed, delivered = _send(blocks, inquiry, hops)
+    by_shard = delivered.groupBy("receiver")
+    if facts:
+        first_copy = F.col("shard") * copies
+        receivers = F.explode(F.sequence(first_copy, first_copy + copies - 1))
+        copied = facts.table.withColumn("receiver", receivers).drop("shard")
+        by_shard = by_shard.cogroup(copied.groupBy("receiver"))
         replies = by_shard.applyInArrow(lambda parcels, known: reply(parcels, known), _PARCELS)
     else:
         replies = by_shard.applyInArrow(lambda parcels: reply(parcels), _PARCELS)
+
     # Answers are much smaller than questions, whose shuffle files can go once they are stored.
+    for parcels, onward in zip(reversed(relayed), reversed(hops)):
+        by_relay = parcels.groupBy("receiver").cogroup(store(replies).groupBy("sender"))
+        replies = by_relay.applyInArrow(_passing_back(onward), _PARCELS)
     by_block = blocks.table.groupBy("block").cogroup(store(replies).groupBy("sender"))
     return by_block.applyInArrow(conclude, schema)
 
@@ -111,31 +145,99 @@ def corpus_totals(keys: np.ndarray, counts: np.ndarray) -> Records:
     return [totals_by(ranks, counts)[ranks]]
 
 
-def _send(blocks: Blocks, message: Callable[[pa.RecordBatch], Message]) -> DataFrame:
+class _Hop(NamedTuple):
+    """One shuffle. A receiver serves ``span`` shards, for the senders in one of the ``lanes``."""
+
+    span: int
+    lanes: int
+
+    def parcels(self, sender: pa.Scalar, lane: int, message: Message) -> pa.RecordBatch:
+        """A sender without records sends an empty parcel, so that it is answered like any other."""
+        order, regions = self._sorted(message)
+        if len(order):
+            bounds = run_bounds(regions[order])
+            regions = regions[order[bounds[:-1]]].astype(np.int64)
+        else:
+            bounds, regions = np.array([0, 0]), np.array([0])
+        fields = [*message.records, message.destinations] if self.span > 1 else message.records
+        return pa.RecordBatch.from_pydict(
+            {
+                "receiver": regions * self.lanes + lane % self.lanes,
+                "sender": pa.repeat(sender, len(regions)),
+                "records": np.diff(bounds),
+                "parcel": _pack([field[order] for field in fields], bounds),
+            }
+        )
+
+    def answers(self, message: Message, replies: pa.Table) -> Records:
+        """The replies to a message's parcels, in the order of its records."""
+        order, _ = self._sorted(message)
+        answers = _unpack(replies.sort_by("receiver"))
+        for field in answers:
+            field[order] = field.copy()
+        return answers
+
+    def _sorted(self, message: Message) -> tuple[np.ndarray, np.ndarray]:
+        regions = message.destinations // self.span
+        return np.argsort(regions, kind="stable"), regions
+
+
+class _Relay:
+    """The merged message of some parcels, which does not depend on the order they came in."""
+
+    def __init__(self, parcels: pa.Table):
+        *keys, counts, destinations = _unpack(parcels)
+        firsts, self.ranks = distinct_rows([*keys, destinations])
+        self.records = [*(key[firsts] for key in keys), totals_by(self.ranks, counts)]
+        self.destinations = destinations[firsts]
+
+
+def _route(spark: SparkSession, shards: int, copies: int = 1) -> list[_Hop]:
+    """The fewest hops that reach so many shards. Each has about as many receivers as the last."""
+    most = int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT)))
+    if most < 2:
+        raise ValueError(f"{FAN_OUT} must be at least 2")
+    depth = next(depth for depth in count(1) if most**depth >= shards)
+    fan_out = min(math.ceil(shards ** (1 / depth)), most)
+    return [_Hop(fan_out**level, copies * fan_out**level) for level in reversed(range(depth))]
+
+
+def _send(
+    blocks: Blocks, message: Callable[[pa.RecordBatch], Message], hops: list[_Hop]
+) -> list[DataFrame]:
+    """The parcels of each hop."""
+
     def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, content in zip(batch["block"], batch["content"]):
-                yield _parcels(number, message(block_rows(content)))
+            lanes = mix(batch["block"].to_numpy()).tolist()
+            for number, lane, content in zip(batch["block"], lanes, batch["content"]):
+                yield hops[0].parcels(number, lane, message(block_rows(content)))
 
-    return blocks.table.mapInArrow(to_parcels, _PARCELS)
+    sent = [blocks.table.mapInArrow(to_parcels, _PARCELS)]
+    for onward in hops[1:]:
+        sent.append(sent[-1].groupBy("receiver").applyInArrow(_passing_on(onward), _PARCELS))
+    return sent
 
 
-def _parcels(sender: pa.Scalar, message: Message) -> pa.RecordBatch:
-    """A block without records sends one empty parcel, so that it gets an answer like any other."""
-    order = np.argsort(message.destinations, kind="stable")
-    if len(order):
-        bounds = run_bounds(message.destinations[order])
-        shards = message.destinations[order[bounds[:-1]]].astype(np.int64)
-    else:
-        bounds, shards = np.array([0, 0]), np.array([0])
-    return pa.RecordBatch.from_pydict(
-        {
-            "shard": shards,
-            "sender": pa.repeat(sender, len(shards)),
-            "records": np.diff(bounds),
-            "parcel": _pack([field[order] for field in message.records], bounds),
-        }
-    )
+def _passing_on(onward: _Hop) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        relay = parcels["receiver"][0]
+        return pa.table(onward.parcels(relay, relay.as_py(), _Relay(parcels)))
+
+    return pass_on
+
+
+def _passing_back(onward: _Hop) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        relay = _Relay(parcels)
+        return _replies(parcels, [field[relay.ranks] for field in onward.answers(relay, replies)])
+
+    return pass_back
+
+
+def _replies(parcels: pa.Table, answers: Records) -> pa.Table:
+    packed = _pack(answers, bounds_of(parcels["records"].to_numpy()))
+    return parcels.drop_columns("parcel").append_column("parcel", packed)
 
 
 def _pack(records: Records, bounds: np.ndarray) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketmill.llm.common import arrays
 from ticketmill.llm.common.batches import Columns, text_of
 from ticketmill.llm.common.blocks import Blocks, block_rows, store, store_texts
-from ticketmill.llm.common.exchange import Records, ask, gather
+from ticketmill.llm.common.exchange import Facts, Records, ask, gather
 from ticketmill.llm.language_model.smoothing import STEPS, Smoothing, pair_keys, quantised
 from ticketmill.llm.language_model.trie import Level, Nodes, open_trie, write_trie
 from ticketmill.llm.language_model.vocabulary import BEGIN, UNKNOWN, count_words, encode_texts
@@ -50,7 +50,8 @@ class LanguageModel:
 
         Tokens are the words, with A to Z in lower case, and one end. ``score`` is the text's log10
         probability under the trigram model, and ``base_score`` that under add-one unigrams. The
-        trigrams travel to their shards, so no task holds more than one trie.
+        trigrams travel to their shards, so no task holds more than one trie. If there is much more
+        text to score than the model has learnt from, many tasks share the lookups in each trie.
 
         A null or empty text is the end token alone, and long texts are scored whole. Repeated rows
         each get the same result, ids may be null or repeated, other columns are ignored, and an
@@ -67,7 +68,7 @@ class LanguageModel:
             partial(_Trigrams, self.smoothing),
             partial(_look_up, self.smoothing, f"{self.folder}/tries"),
             tokens.per_document("n_tokens bigint, n_known bigint, base_score double, score double"),
-            spark.read.parquet(f"{self.folder}/shards"),
+            Facts(spark.read.parquet(f"{self.folder}/shards"), self.smoothing.shards),
         ).withColumnRenamed("id", id_column)
 
 

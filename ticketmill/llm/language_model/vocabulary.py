@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from ticketmill.llm.common import arrays
 from ticketmill.llm.common.batches import Columns
 from ticketmill.llm.common.blocks import BLOCK_SCHEMA, Blocks, as_block, store, store_blocks
-from ticketmill.llm.common.exchange import Records, ask, gather, shard_of
+from ticketmill.llm.common.exchange import Facts, Records, ask, gather, shard_of
 from ticketmill.llm.common.words import Words
 from ticketmill.operators.sequences import number_rows
 
@@ -41,7 +41,7 @@ def count_words(texts: Blocks, folder: str) -> DataFrame:
 def encode_texts(texts: Blocks, vocabulary: DataFrame, shards: int, folder: str) -> Blocks:
     """The same blocks with ``tokens`` in place of ``text``, for a vocabulary of so many shards."""
     schema = StructType.fromDDL(BLOCK_SCHEMA)
-    facts = vocabulary.select("shard", "hash", "number")
+    facts = Facts(vocabulary.select("shard", "hash", "number"), shards)
     encoded = ask(texts, partial(_Tokens, shards), _numbers, schema, facts)
     return store_blocks(encoded, texts.id_type, folder)
 
