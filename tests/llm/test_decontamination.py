@@ -56,6 +56,12 @@ def test_texts_of_three_words_in_any_number_of_passes(spark, gram, characters_pe
     assert_like_brute_force(spark, texts(150, 0, 80), texts(14, 5, 25), window=7, **options)
 
 
+def test_repetitive_items_match_repetitive_documents_up_to_their_ends(spark):
+    items = [(1, "from " + "0 " * 5000 + "to"), (2, "0 " * 5000), (3, "0 1 " * 2000 + "2")]
+    rows = [(1, "0 " * 100_000 + "to x"), (2, "x from " + "0 " * 12), (3, "1 0 " * 9000 + "1 2 3")]
+    assert_like_brute_force(spark, rows, items)
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose("item", 13)
     rows = [(1, item + " x" * 247), (2, item + " x" * 248), (3, item.split(maxsplit=1)[1])]

@@ -107,13 +107,22 @@ class _Texts:
 
 
 class _Fingerprints:
-    """The sorted fingerprints of the items whose windows have one length."""
+    """The sorted fingerprints of the items whose windows have one length.
+
+    Those that an item repeats amid the same words would extend alike, and are kept once. Otherwise
+    a repetitive item and a repetitive document would match at every pair of their places.
+    """
 
     def __init__(self, items: _Texts, window: int, gram: int, is_included: np.ndarray):
         self.window, self.gram = window, gram
-        places, hashes = items.winnow(RollingHash(items.hashes), window, gram)
-        chosen = np.flatnonzero(is_included[items.owner(places)])
-        chosen = chosen[np.argsort(hashes[chosen])]
+        rolling = RollingHash(items.hashes)
+        places, hashes = items.winnow(rolling, window, gram)
+        owners = items.owner(places)
+        places, hashes, owners = (part[is_included[owners]] for part in (places, hashes, owners))
+        before = np.minimum(places - items.bounds[owners], window - 1)
+        after = np.minimum(items.bounds[owners + 1] - places, window)
+        surroundings = rolling.of(places - before, before + after)
+        chosen, _ = arrays.distinct_rows([hashes, owners, before, surroundings])
         self._places, self._hashes = places[chosen], hashes[chosen]
 
         # A table of leading bits turns most lookups away before a binary search.
