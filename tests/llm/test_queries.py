@@ -86,7 +86,7 @@ def test_the_secret_digest_covers_the_fixed_shapes(spark, data_dirs):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         spans = sorted(
-            (found.start(group), rank, f"{kind}:{found.start(group)}:{found.end(group)}")
+            (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
             for rank, (kind, pattern, group, least) in enumerate(shapes)
             for found in re.finditer(pattern, texts[row.doc_id])
             if len(found[group]) >= least

@@ -66,13 +66,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the fixed shapes."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the fixed shapes.
+
+    The span of an assignment is the whole match, from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.match_start, s.end))
         return F.array_join(spans, ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(

@@ -51,13 +51,15 @@ _STAND_IN = re.compile(
 # Every shape and context has one of these, so a text without any needs no closer look.
 _CLUES = rf"(?i:{_NAME}|bearer |authorization: )|AKIA|[0-9a-f]{{24}}|://[^ /@]+:[^ /@]+@"
 
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, log10_guesses: double>>"
+_SECRETS = """array<struct<
+    kind: string, match_start: bigint, start: bigint, end: bigint, log10_guesses: double>>"""
 
 
 class Secret(NamedTuple):
-    """A value's place in code points, with an exclusive end."""
+    """A value's place in code points, with an exclusive end, and where its whole match starts."""
 
     kind: str
+    match_start: int
     start: int
     end: int
     log10_guesses: float | None
@@ -74,8 +76,9 @@ def find_secrets(
     Values of the ``FIXED_SHAPES`` are always listed, leftmost and without overlap within a kind.
     Other values in a credential's context (quoted, after a flag or "Bearer", in a URL) are listed
     as ``credential`` if an attacker with the ranked ``words`` needs at least so many guesses, which
-    placeholders do not. Only those and ``assign`` values have guesses. The list is sorted by start,
-    and ties by kind in the order named here.
+    placeholders do not. Only those and ``assign`` values have guesses. ``match_start`` is where an
+    assignment's name begins, and equals ``start`` in other kinds. The list is sorted by it, and
+    ties by kind in the order named here.
 
     Null and empty texts have no secrets, and long texts and values are read whole. Repeated rows
     each get the same result, and an empty table gives no rows. A column named ``secrets`` is
@@ -119,7 +122,7 @@ def redact_secrets(
 
 def _between(text: str, secrets: list[Secret]) -> Iterator[str]:
     done = 0
-    for secret in secrets:
+    for secret in sorted(secrets, key=lambda secret: secret.start):
         if secret.start >= done:
             yield text[done : secret.start]
         done = max(done, secret.end)
@@ -141,14 +144,15 @@ class _Scanner:
     def _secrets(self, text: str) -> list[Secret]:
         cost_of = cache(self._estimator.cost)
         secrets = [
-            Secret(kind, *found.span("value"), None)
+            Secret(kind, found.start(), *found.span("value"), None)
             for kind, (pattern, least_length) in FIXED_SHAPES.items()
             for found in re.finditer(pattern, text, re.ASCII)
             if len(found["value"]) >= least_length
         ]
-        for at, (kind, start, end, _) in enumerate(secrets):
-            if kind == "assign":
-                secrets[at] = Secret(kind, start, end, cost_of(text[start:end]))
+        for at, secret in enumerate(secrets):
+            if secret.kind == "assign":
+                value = text[secret.start : secret.end]
+                secrets[at] = secret._replace(log10_guesses=cost_of(value))
 
         listed = {(secret.start, secret.end) for secret in secrets}
         for pattern in _CONTEXTS:
@@ -158,5 +162,5 @@ class _Scanner:
                     continue
                 listed.add(span)
                 if cost_of(value) >= self._least_cost:
-                    secrets.append(Secret("credential", *span, cost_of(value)))
-        return sorted(secrets, key=lambda secret: (secret.start, _KINDS.index(secret.kind)))
+                    secrets.append(Secret("credential", span[0], *span, cost_of(value)))
+        return sorted(secrets, key=lambda secret: (secret.match_start, _KINDS.index(secret.kind)))
