@@ -24,6 +24,13 @@ HEADLINE, BODY = ARTICLE.split("</h1>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{sentence(n, 4)}</a>' for n in range(8)) + "</ul>"
 NOTE, LONG = sentence("note", 9), sentence("long", 250)
 REMARKS = "".join(f"<div class=r><b>Reader {n}</b><p>{sentence(n, 70)}</div>" for n in range(9))
+TEASERS = "".join(f"<article><h2>Next</h2><p>{sentence(n, 45)}</article>" for n in range(4))
+UNTITLED = ARTICLE.replace("h1>", "h2>")
+
+
+def with_subheading(markup):
+    return ARTICLE.replace("<h2>", markup)
+
 
 LAYOUTS = {
     "elements": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main>
@@ -45,6 +52,25 @@ LAYOUTS = {
     "sections": f"""{LINKS}<div><section>{ARTICLE.replace("<h2>", "</section><section><h2>")}
         </section></div><div><i>{NOTE}</i></div>""",
     "cut off": f'<nav>{LINKS}</nav><![if old]><article>{ARTICLE}<a href="/unfinis',
+    "inline adverts": f"""<article>{with_subheading(f"<span class=ad><span>{NOTE}</span>!<h2>")}
+        <ins class="adsbygoogle">{NOTE}</ins> <a class="share" href="/">Share</a></article>""",
+    "a longer comment": f"""<main><article>{ARTICLE}</article>
+        <section><h2>Comments</h2><article><p>{LONG}<p>{LONG}</article></section></main>""",
+    "comments in main": f"<main><div>{ARTICLE}</div><div><h3>9 Comments</h3>{REMARKS}</div></main>",
+    "comments in the article": f"<article>{ARTICLE}<h2>Reader comments</h2>{REMARKS}</article>",
+    "bare comments": f"<div>{ARTICLE}</div><div><h3>Replies (2)</h3><p>{LONG}<p>{LONG}</div>",
+    "teasers": f"<main>{TEASERS}<article>{ARTICLE}</article>{TEASERS}</main>",
+    "wrapper, no headline": f"""{LINKS}<div class="content-sidebar-wrap">
+        <article>{UNTITLED}</article><aside>{NOTE}</aside></div>""",
+    "comments, no headline": f"""<div>{UNTITLED}</div>
+        <div id="comments"><article><p>{LONG}<p>{LONG}</article></div>""",
+    "form, no headline": f"<form><nav>{LINKS}</nav><main>{UNTITLED}</main></form>",
+    "headline over a wrapper": f"""{HEADLINE}</h1>
+        <div class="layout sidebar-right"><main>{BODY}</main><aside>{NOTE}</aside></div>""",
+    "named subheading": f"<div>{with_subheading('<h2 class=part-header id=side-effects>')}</div>",
+    "own elements": f"""<site-header>{NOTE}</site-header><cookie-banner>{LONG}</cookie-banner>
+        {ARTICLE}<site-footer>{NOTE}</site-footer>""",
+    "unclosed header": f"<header>{LINKS}<main>{ARTICLE}</main>",
 }
 
 
@@ -54,12 +80,21 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html>{head}<body><!-- remark -->{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+def test_words_that_only_look_like_furniture_stay():
+    page = f"""<article><h1>Syntax</h1><p>{NOTE}</p><h2>Comments</h2>
+        <pre><span class="comment"># note</span></pre>
+        <div>See <span class="related">this</span> <my-term>word</my-term>.</div>
+        <h2>Strings</h2><p>{LONG}</p></article>"""
+    expected = ["Syntax", NOTE, "Comments", "# note", "See this word.", "Strings", LONG]
+    assert main_text(page).split("\n") == expected
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p> Caf&eacute; &amp;amp;\n\t<b>b</b>old&nbsp;&#x41;<br><a href=x>link</a>&lt;p&gt; "
     assert main_text(page) == "Café &amp; bold A link<p>"
 
 
-TAGS = "html body article div p a h1 li tr td nav form script svg header".split()
+TAGS = "html body main article div p a h1 h2 li tr td nav form script svg header ad-slot".split()
 SCRAPS = ["text ", "<", "<!", "<![", "<?", "-->", "<br/>", "<b hidden>", "&", "&#" + "9" * 5000]
 
 

@@ -9,6 +9,7 @@ elements around them, with their short lines too.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from operator import attrgetter
@@ -22,6 +23,13 @@ from ticketmill.llm.common.arrays import bounds_of, covered
 from ticketmill.llm.common.batches import Columns, add_text_columns, python_texts
 from ticketmill.llm.pages.lines import CONTAINERS, HEADINGS, Element, Line, LineReader
 
+# The headings over readers' comments and over teasers, which follow an article.
+_AFTERWORD_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|kommentare|commentaires|comentarios)"
+    r"( ?\(\d+\))?:?|\d+ responses?|leave a (comment|reply)|related (articles|posts|stories):?",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(
     pages: DataFrame, smoothing: float = 1.0, html_column: str = "html"
@@ -51,6 +59,8 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     page.read(html.removeprefix("\ufeff"))
     prose = np.array([line.prose for line in page.lines], np.int64)
     is_eligible = ~_lines_in(list(_furniture(page, prose)), len(prose))
+    is_eligible &= ~np.array([line.is_furniture for line in page.lines], bool)
+    is_eligible &= ~_afterwords(page.lines, prose * is_eligible)
     prose *= is_eligible
     if not prose.any():
         return ""
@@ -88,19 +98,52 @@ def two_means_threshold(values: np.ndarray) -> float:
 def _furniture(page: LineReader, prose: np.ndarray) -> Iterator[Element]:
     """What the markup calls furniture, but for an article's own header and the page's wrappers."""
     prose_before, headlines_before = bounds_of(prose), bounds_of(_headlines(page))
+    around_main = _around_first(page, "main")
+    # On a page without a headline, the first article shows where the content is.
+    around_article = set() if headlines_before[-1] else _around_first(page, "article")
     in_article = set()
     for element in page.elements:
         if element.is_article or element.parent in in_article:
             in_article.add(element)
-        if element.is_furniture and not (element.is_header and element in in_article):
+        is_own_header = element.is_header and element in in_article
+        if element.is_furniture and not is_own_header and element not in around_main:
             has_headline = headlines_before[element.end] > headlines_before[element.start]
+            leads = has_headline or (element in around_article and not prose_before[element.start])
             own_prose = prose_before[element.end] - prose_before[element.start]
-            if element.is_header or not has_headline or 2 * own_prose <= prose_before[-1]:
+            if element.is_header or not leads or 2 * own_prose <= prose_before[-1]:
                 yield element
 
 
+def _around_first(page: LineReader, tag: str) -> set[Element]:
+    element, around = next((e for e in page.elements if e.tag == tag), None), set()
+    while element and (element := element.parent):
+        around.add(element)
+    return around
+
+
+def _afterwords(lines: list[Line], prose: np.ndarray) -> np.ndarray:
+    """The lines from a heading such as "12 comments" to the end of the element that holds it.
+
+    Some prose must come before it. If a like heading follows in the same element, it is only the
+    title of one of the article's parts.
+    """
+    is_afterword, prose_before, continued = np.zeros(len(lines), bool), bounds_of(prose), set()
+    for line in reversed(lines):
+        heading = line.element
+        if heading.tag not in HEADINGS or (heading.parent, heading.tag) in continued:
+            continue
+        if heading.tag == "h1" or not _AFTERWORD_HEADING.fullmatch(line.text):
+            continued.add((heading.parent, heading.tag))
+        elif prose_before[heading.start]:
+            is_afterword[heading.start : heading.parent.end] = True
+    return is_afterword
+
+
 def _regions(page: LineReader, seed_prose: np.ndarray, is_headline: np.ndarray) -> list[Element]:
-    """The region with most of the seeds' prose, its siblings of one kind, and the headline's."""
+    """The region with most of the seeds' prose, its siblings of one kind, and the headline's.
+
+    An ``<article>`` with the only headline and a body stands alone; its siblings are other stories.
+    """
     region_of, seeds = _region_of_each_element(page), defaultdict(list)
     for line in np.flatnonzero(seed_prose):
         seeds[region_of[page.lines[line].element]].append(seed_prose[line])
@@ -109,6 +152,9 @@ def _regions(page: LineReader, seed_prose: np.ndarray, is_headline: np.ndarray)
     headlines_before = bounds_of(is_headline)
     with_headline = (r for r in seeds if headlines_before[r.end] > headlines_before[r.start])
     headed = min(with_headline, key=lambda region: region.end - region.start, default=main)
+    has_only_headline = headlines_before[-1] == 1 == is_headline[headed.start : headed.end].sum()
+    if headed.tag == main.tag == "article" and has_only_headline and headed.end - headed.start > 2:
+        return [headed]
     # One or two long lines that stand alone around the article do not make the whole page content.
     if main.start <= headed.start and headed.end <= main.end and len(seeds[main]) <= 2:
         main = headed

@@ -11,6 +11,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that group blocks, and so can hold a whole article.
 CONTAINERS = frozenset("html body main article section div td center form".split())
 
+_SUBHEADINGS = HEADINGS - {"h1"}
 _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 _BLOCKS = (
     HEADINGS
@@ -31,11 +32,11 @@ _SIBLINGS = {"li": "li", "dd": "dt", "dt": "dt", "td": "td", "th": "td", "tr": "
 
 # Words in a class, id or role that mark what surrounds an article, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply respond share sharing side sidebar social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply respond share sharing side
+    sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody entry main post story".split())
 # A name such as "has-sidebar" or "tag-social" says what an element has, not what it is.
@@ -68,6 +69,7 @@ class Line:
     prose: int
     tags: int
     element: Element
+    is_furniture: bool = False
 
 
 class LineReader(HTMLParser):
@@ -82,6 +84,8 @@ class LineReader(HTMLParser):
         self._linked: list[str] = []
         self._tags, self._in_link = 0, False
         self._muting_tag, self._muting_depth = None, 0
+        # An inline element that is named like furniture, and whether the line has other text.
+        self._named_tag, self._named_depth, self._has_plain_text = None, 0, False
 
     def read(self, html: str) -> None:
         """Take a whole page, and end whatever it leaves open."""
@@ -99,7 +103,7 @@ class LineReader(HTMLParser):
         if self._is_muted(tag, 1):
             return
         attributes = dict(attrs)
-        if tag in _BLOCKS:
+        if _is_block(tag):
             self._end_line()
             if tag not in _WITHOUT_END:
                 self._enter(tag, attributes)
@@ -107,15 +111,17 @@ class LineReader(HTMLParser):
             self._parts.append(" ")
         elif tag in _NOT_PROSE or (tag not in _WITHOUT_END and _is_hidden(attributes)):
             self._muting_tag, self._muting_depth = tag, 1
-        elif tag == "a":
-            self._in_link = "href" in attributes
+        elif tag not in _WITHOUT_END:
+            self._enter_inline(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if self._is_muted(tag, -1):
             return
+        if self._named_depth and tag == self._named_tag:
+            self._named_depth -= 1
         if tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS:
+        elif _is_block(tag):
             self._end_line()
             self._in_link = False
             if self._open[tag]:
@@ -127,6 +133,8 @@ class LineReader(HTMLParser):
             self._parts.append(data)
             if self._in_link:
                 self._linked.append(data)
+            if not self._named_depth and not data.isspace():
+                self._has_plain_text = True
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Take ``<![`` for a comment, as browsers do, where the base class would raise."""
@@ -141,6 +149,14 @@ class LineReader(HTMLParser):
         self._muting_depth += step * (tag == self._muting_tag)
         return True
 
+    def _enter_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        if tag == "a":
+            self._in_link = "href" in attributes
+        if self._named_depth:
+            self._named_depth += tag == self._named_tag
+        elif self._current.tag in CONTAINERS and _names(tag, attributes) & _FURNITURE_WORDS:
+            self._named_tag, self._named_depth = tag, 1
+
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         if self._current.tag == "p" or (self._current.tag in HEADINGS and tag not in CONTAINERS):
             self._leave()
@@ -149,13 +165,13 @@ class LineReader(HTMLParser):
         if tag in _SIBLINGS and _SIBLINGS.get(self._current.tag) == _SIBLINGS[tag]:
             self._leave()
 
-        names = {tag} if tag in ("html", "body", "main") else {tag, *_name_words(attributes)}
+        names = _names(tag, attributes)
         furniture = names & (_FURNITURE | _FURNITURE_WORDS)
         element = Element(tag, attributes.get("class"), self._current, len(self.lines))
         names_article = not names.isdisjoint(_ARTICLE_WORDS)
         element.is_header = furniture == {"header"}
         element.is_article = names_article and not furniture
-        heads_article = names_article and element.is_header
+        heads_article = element.is_header and (names_article or tag in _SUBHEADINGS)
         element.is_furniture = (bool(furniture) and not heads_article) or _is_hidden(attributes)
         self.elements.append(element)
         self._current = element
@@ -169,17 +185,26 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            linked = len(" ".join("".join(self._linked).split()))
-            self.lines.append(Line(text, len(text) - linked, self._tags, self._current))
+            prose = len(text) - len(" ".join("".join(self._linked).split()))
+            is_furniture = not self._has_plain_text
+            self.lines.append(Line(text, prose, self._tags, self._current, is_furniture))
             self._tags = 0
         self._parts, self._linked = [], []
+        self._named_depth, self._has_plain_text = 0, False
+
+
+def _is_block(tag: str) -> bool:
+    """Of a site's own elements, only those such as ``<cookie-banner>`` are taken for blocks."""
+    return tag in _BLOCKS or ("-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-")))
 
 
-def _name_words(attributes: dict[str, str | None]) -> list[str]:
-    if not attributes:
-        return []
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that say what an element is. A heading's id only repeats its text."""
+    if not attributes or tag in ("html", "body", "main"):
+        return set(tag.split("-"))
+    keys = ("class", "role", "itemprop") + (() if tag in HEADINGS else ("id",))
+    names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(key) or "" for key in keys))
+    return {*tag.split("-"), *map(str.lower, _NAME_WORD.findall(names))}
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
