@@ -12,7 +12,7 @@ from tests.support.compare import tuples
 from ticketmill.llm.datasets import read_table
 from ticketmill.llm.quality.rules import judge_quality, train_quality_trees
 from ticketmill.llm.quality.statistics import count_statistics
-from ticketmill.llm.quality.trees import fit_forest
+from ticketmill.llm.quality.trees import Forest, fit_forest
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 LABELS = "doc_id bigint, quality int"
@@ -79,3 +79,11 @@ def test_without_labels_only_the_fixed_rules_reject_and_ties_pass(spark):
     judged = judge_quality(documents(spark, list(enumerate(texts, start=1))), forest)
     assert tuples(judged, "doc_id", "kept") == [(1, False), (2, True), (3, False), (4, True)]
     assert judge_quality(documents(spark, []), forest).collect() == []
+
+
+def test_saved_trees_score_exactly_as_before(spark, tmp_path):
+    matrix = np.random.default_rng(5).random((500, 2))
+    forest = fit_forest(matrix, matrix.sum(axis=1) > 1, directions=[1, 1])
+    forest.save(spark, str(tmp_path / "trees"))
+    loaded = Forest.load(spark, str(tmp_path / "trees"))
+    assert loaded.probabilities(matrix).tolist() == forest.probabilities(matrix).tolist()

@@ -10,7 +10,7 @@ from tests.llm.samples import documents, odd_rows, prose
 from tests.support.compare import tuples
 from ticketmill.llm.datasets import read_table
 from ticketmill.llm.toxicity.ordinal import SparseRows, fit_ordinal
-from ticketmill.llm.toxicity.severity import score_toxicity, train_severity_model
+from ticketmill.llm.toxicity.severity import SeverityModel, score_toxicity, train_severity_model
 
 LABELS = "doc_id bigint, toxic int"
 RUDE = [f"{stem}{ending}" for stem in ("grmblx", "zzarkf", "pfuiix") for ending in ("", "s", "ing")]
@@ -68,3 +68,15 @@ def test_fewer_than_two_grades_give_a_constant(spark, labels, grade):
     model = train_severity_model(docs, spark.createDataFrame(labels, LABELS))
     assert tuples(score_toxicity(docs, model), "expected_severity", "toxic") == [(grade, grade > 0)]
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+@pytest.mark.parametrize("labelled", [0, 90])
+def test_a_saved_model_scores_exactly_as_before(spark, tmp_path, labelled):
+    grades = [max(n % 6 - 3, 0) for n in range(90)]
+    rows = [(n, " ".join([prose(n, 30), *RUDE[:grade]])) for n, grade in enumerate(grades)]
+    docs, labels = documents(spark, rows), list(enumerate(grades[:labelled]))
+    model = train_severity_model(docs, spark.createDataFrame(labels, LABELS))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = SeverityModel.load(spark, str(tmp_path / "model"))
+    assert bool(len(loaded.cues.hashes)) == bool(labelled)
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, model).collect()

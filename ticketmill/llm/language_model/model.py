@@ -15,6 +15,7 @@ from ticketmill.llm.common import arrays
 from ticketmill.llm.common.batches import Columns, text_of
 from ticketmill.llm.common.blocks import Blocks, block_rows, store, store_texts
 from ticketmill.llm.common.exchange import Facts, Records, ask, gather
+from ticketmill.llm.common.parameters import load_parameters, save_parameters
 from ticketmill.llm.language_model.smoothing import STEPS, Smoothing, pair_keys, quantised
 from ticketmill.llm.language_model.trie import Level, Nodes, open_trie, write_trie
 from ticketmill.llm.language_model.vocabulary import BEGIN, UNKNOWN, count_words, encode_texts
@@ -39,9 +40,8 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
         """Open a model that :func:`train_language_model` has written."""
-        stored = spark.read.parquet(f"{folder}/smoothing").first().asDict()
-        lists = {name: np.array(v, np.int64) for name, v in stored.items() if isinstance(v, list)}
-        return cls(_qualified(spark, folder), Smoothing(**stored | lists))
+        smoothing = Smoothing(**load_parameters(spark, f"{folder}/smoothing"))
+        return cls(_qualified(spark, folder), smoothing)
 
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -98,8 +98,7 @@ def train_language_model(
         build = partial(_build_trie, smoothing, f"{folder}/tries")
         files = gather(tokens, partial(_Trigrams, smoothing), build, "file string")
         store(files, f"{folder}/shards")
-    summary = pa.table({name: [value] for name, value in vars(smoothing).items()})
-    spark.createDataFrame(summary).write.parquet(f"{folder}/smoothing")
+    save_parameters(spark, f"{folder}/smoothing", vars(smoothing))
     return LanguageModel(folder, smoothing)
 
 

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from ticketmill.llm.common.parameters import load_parameters, save_parameters
 
 _BINS = 256
 _L2_PENALTY = 1.0
@@ -30,6 +33,15 @@ class Forest:
     children: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Forest:
+        """Read the trees that :meth:`save` has written."""
+        return cls(**load_parameters(spark, folder))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees into a new folder, so that later deliveries are judged alike."""
+        save_parameters(spark, folder, vars(self))
+
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """The probability of the label for each row of features."""
         nodes = np.broadcast_to(self.roots, (len(matrix), len(self.roots)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketmill.llm.common import arrays
 from ticketmill.llm.common.batches import Columns, add_text_columns, byte_lengths
 from ticketmill.llm.common.blocks import store
+from ticketmill.llm.common.parameters import load_parameters, save_parameters
 from ticketmill.llm.common.training import labelled_sample
 from ticketmill.llm.toxicity.features import Cues, TextFeatures
 from ticketmill.llm.toxicity.ordinal import OrdinalModel, SparseRows, fit_ordinal
@@ -30,6 +31,18 @@ class SeverityModel(NamedTuple):
     cues: Cues
     regression: OrdinalModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SeverityModel:
+        """Read the model that :meth:`save` has written."""
+        stored = load_parameters(spark, folder)
+        parts = (part(*(stored[name] for name in part._fields)) for part in (Cues, OrdinalModel))
+        return cls(stored["grades"], *parts)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder, so that later deliveries are scored alike."""
+        parameters = {"grades": self.grades} | self.cues._asdict() | self.regression._asdict()
+        save_parameters(spark, folder, parameters)
+
 
 def train_severity_model(
     docs: DataFrame,
