@@ -45,7 +45,7 @@ def about_keys(shards):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.sampled_from([-(2**63), -1, 0, 2**63 - 1])] * 3)))
+@given(st.lists(st.tuples(*[st.sampled_from([-(2**63), -2, -1, 0, 1, 2, 2**63 - 1])] * 3)))
 def test_distinct_rows_are_ranked_in_sorted_order(rows):
     firsts, ranks = distinct_rows(list(np.array(rows, np.int64).reshape(-1, 3).T))
     assert [rows[first] for first in firsts] == sorted(set(rows))

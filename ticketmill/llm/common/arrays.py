@@ -59,13 +59,35 @@ def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct key, in ascending order of keys, and each key's rank in it."""
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
+    order, ascending = _sorted_with_places(keys)
+    bounds = run_bounds(ascending)
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = owners(np.diff(bounds))
     return order[bounds[:-1]], ranks
 
 
+def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of integers in ascending order, and the integers in that order.
+
+    Sorting their leading bits with the place appended takes under half the time of ``argsort``.
+    That leaves only a few neighbours out of order, which a merge sort mends in about one pass.
+    """
+    place_bits = len(keys).bit_length()
+    packed = keys.astype(np.uint64)
+    packed -= keys.min(initial=0).astype(np.uint64)
+    packed >>= max(int(packed.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    ascending = keys[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        return order[mended], ascending[mended]
+    return order, ascending
+
+
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """:func:`distinct` for keys of several columns, of which the first is the most significant."""
     firsts, ranks = distinct(columns[0])
