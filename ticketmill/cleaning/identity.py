@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ticketmill.functions.columns import any_of, is_true
 from ticketmill.functions.text import is_blank, is_one_of
 from ticketmill.operators.dedup import first_per_key, first_unseen
 from ticketmill.operators.sequences import number_rows
+from ticketmill.operators.sieve import Sieve
 from ticketmill.schemas import ARRIVAL_ORDER, STORED_ORDER
 from ticketmill.vocabulary import JUNK_CATEGORIES, JUNK_SUBMITTERS, SYNTHETIC_ID_FORMAT
 
@@ -38,11 +40,26 @@ def claimed_id() -> Column:
     return F.coalesce("ticket_id", F.lit(""))
 
 
-def first_of_each_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Keep the first record of each ``ticket_id``, as :func:`claimed_id` reads it."""
+def repeated_ids(*tables: DataFrame) -> Sieve:
+    """The ids that are claimed more than once in the tables together."""
+    claims = reduce(DataFrame.union, (rows.select(claimed_id()) for rows in tables))
+    return Sieve.of_repeats(claims).stored()
+
+
+def first_of_each_id(
+    records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, repeats: Sieve | None = None
+) -> DataFrame:
+    """Keep the first record of each ``ticket_id``, as :func:`claimed_id` reads it.
+
+    Given the :func:`repeated_ids` as ``repeats``, only the records that they catch are shuffled.
+    """
     # Ids share long prefixes. With their hash in front, the sort rarely has to compare them.
     keys = [F.xxhash64("ticket_id"), "ticket_id"]
-    return first_per_key(records.withColumn("ticket_id", claimed_id()), keys, order)
+    claims = records.withColumn("ticket_id", claimed_id())
+    if repeats is None:
+        return first_per_key(claims, keys, order)
+    chosen = first_per_key(repeats.caught(claims, ["ticket_id"]), keys, order)
+    return repeats.passed(claims, ["ticket_id"]).unionByName(chosen)
 
 
 def first_of_each_new_id(records: DataFrame, taken: DataFrame, are_few: bool) -> DataFrame:

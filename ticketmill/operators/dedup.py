@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.operators.sieve import Sieve
+
 Expressions = Sequence[Column | str]
 
 
@@ -61,3 +63,11 @@ def first_unseen(
     seen = stored.select(key, F.lit(True).alias("_seen"))
     compared = first_per_key(incoming, [key], order).join(seen, key, "left")
     return compared.where(F.isnull("_seen")).drop("_seen")
+
+
+def first_unseen_of_many(
+    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str], repeats: Sieve
+) -> DataFrame:
+    """:func:`first_unseen`, shuffling only the rows whose key ``repeats`` in the two tables."""
+    contested = (repeats.caught(rows, [key]) for rows in (incoming, stored))
+    return repeats.passed(incoming, [key]).unionByName(first_unseen(*contested, key, order))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ticketmill.cleaning.records import tag_records
 from ticketmill.functions.columns import or_zero, sum_if
 from ticketmill.functions.hashes import hash_of_array
-from ticketmill.operators.dedup import first_unseen
+from ticketmill.operators.dedup import first_unseen, first_unseen_of_many
+from ticketmill.operators.sieve import Sieve, is_worth_sifting
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS, Schema
 from ticketmill.scratch import materialize_measured, short_lived_scratch
 from ticketmill.sources.exports import read_exports
 from ticketmill.sources.run_log import Run
+from ticketmill.sources.tables import Table
 from ticketmill.sources.uploads import explode_records, split_files
 from ticketmill.sources.warehouse import BRONZE_TABLE, Warehouse
 
@@ -81,9 +83,8 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
 
 def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: str) -> None:
     bronze = warehouse.bronze
-    are_few = bronze.dwarfs(run.rows_in)
-    unseen = first_unseen(tagged, bronze.read(), "_row_hash", ARRIVAL_ORDER, are_few)
-    run.rows_out = bronze.append(unseen).rows_written
+    with short_lived_scratch(warehouse.spark):
+        run.rows_out = bronze.append(_unseen(bronze, tagged, run.rows_in)).rows_written
     run.rows_deduped = run.rows_in - run.rows_dropped - run.rows_out
     run.details |= {
         "source": source,
@@ -95,6 +96,30 @@ def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: st
         run.applied(rule, description, source, BRONZE_TABLE, run.rows_out)
 
 
+def _unseen(bronze: Table, tagged: DataFrame, row_count: int) -> DataFrame:
+    """The first record of each new hash. Of a large load, little but the hashes is shuffled."""
+    key, stored, are_few = "_row_hash", bronze.read(), bronze.dwarfs(row_count)
+    if are_few or not is_worth_sifting(bronze.spark, row_count):
+        return first_unseen(tagged, stored, key, ARRIVAL_ORDER, are_few)
+    if bronze.version().rows_stored:
+        new = Sieve.of(_new_hashes(tagged, stored)).stored()
+        tagged = new.caught(tagged, [key])
+        if new.is_known_empty:
+            return tagged
+    repeats = Sieve.of_repeats(tagged.select(key).union(stored.select(key))).stored()
+    return first_unseen_of_many(tagged, stored, key, ARRIVAL_ORDER, repeats)
+
+
+def _new_hashes(tagged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Hashes are compared as bytes, which take half the room of their hexadecimal digits."""
+    packed = F.unhex("_row_hash").alias("packed")
+    both = tagged.select(packed, F.lit(True).alias("is_new")).union(
+        stored.select(packed, F.lit(False))
+    )
+    verdicts = both.groupBy("packed").agg(F.every("is_new").alias("is_new"))
+    return verdicts.where("is_new").select(F.lower(F.hex("packed")))
+
+
 def _refusal() -> Column:
     """Why a split file cannot be loaded; null if it can."""
     absent = F.array_except(F.lit(list(TICKET_FIELDS)), "header")

@@ -20,7 +20,9 @@ from ticketmill.cleaning.tickets import Cleaner, intake_counts, repair_counts
 from ticketmill.functions.columns import aliased, zoneless
 from ticketmill.functions.times import month_label
 from ticketmill.operators.dedup import last_per_key
+from ticketmill.operators.sieve import Sieve, is_worth_sifting
 from ticketmill.schemas import ARRIVAL_ORDER, BRONZE, SILVER, STORED_ORDER, pad
+from ticketmill.scratch import short_lived_scratch
 from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import KeyedTable, Table, Version
@@ -182,9 +184,18 @@ def _rebuild(warehouse: Warehouse, run: Run, cleaner: Cleaner, load_no: int | No
     version = warehouse.bronze.version()
     bronze = warehouse.bronze.read(version)
     start = _Progress(bronze_version=version.number, keep_missing_ids=cleaner.keep_missing_ids)
-    jobs = [partial(_count_intake, run, bronze, start), partial(cleaner.to_silver, bronze)]
-    progress, tickets = in_parallel(warehouse.spark, jobs)
-    return _account(run, SILVER_TABLE, _store(warehouse.silver.replace, tickets, progress, load_no))
+
+    def clean() -> DataFrame:
+        are_many = is_worth_sifting(warehouse.spark, version.rows_stored)
+        repeats = identity.repeated_ids(bronze) if are_many else None
+        choose = partial(identity.first_of_each_id, order=STORED_ORDER, repeats=repeats)
+        return cleaner.to_silver(bronze, choose)
+
+    with short_lived_scratch(warehouse.spark):
+        jobs = [partial(_count_intake, run, bronze, start), clean]
+        progress, tickets = in_parallel(warehouse.spark, jobs)
+        written = _store(warehouse.silver.replace, tickets, progress, load_no)
+    return _account(run, SILVER_TABLE, written)
 
 
 def _take_new_records(run: Run, bronze: Table, before: _Progress) -> tuple[DataFrame, _Progress]:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import aliased
 from ticketmill.session import hadoop_path
 
+# Ticket rows take little over half the room with this codec that they take with Spark's default.
+DENSE_CODEC = "zstd"
+
 # For each shared folder, the subfolder that this process has made there.
 _own_folders: dict[str, str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import aliased, exact_column, is_true, or_zero
 from ticketmill.operators.joins import MAX_BROADCAST_KEYS
 from ticketmill.schemas import Schema, conform, ddl
+from ticketmill.scratch import DENSE_CODEC
 from ticketmill.session import hadoop_path
 from ticketmill.sources.literals import empty_table
 from ticketmill.sources.notes import NoteFolder
@@ -172,7 +173,7 @@ class Table:
         aggregates = {name: fact for name, fact in facts.items() if isinstance(fact, Column)}
         aggregates |= {"_stored": F.count("*"), "_live": F.count_if(is_live)}
         conform(rows.observe(observation, *aliased(aggregates)), self._stored_schema).write.parquet(
-            f"{self.path}/{folder}", partitionBy=list(current.partition_by)
+            f"{self.path}/{folder}", partitionBy=list(current.partition_by), compression=DENSE_CODEC
         )
 
         measured = observation.get
