@@ -5,12 +5,15 @@ import random
 import pytest
 
 from tests.support.compare import tuples
-from tests.support.tables import record, records
+from tests.support.tables import record, records, write_export
 from tests.support.traffic import shuffled_bytes
+from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans.bronze import load_records
 from ticketmill.plans.silver import rebuild_silver
+from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.session import ONE_TASK_ROWS
+from ticketmill.sources.exports import read_exports, scan_exports
 from ticketmill.sources.warehouse import Warehouse
 
 TICKETS = 60
@@ -53,3 +56,15 @@ def test_an_overlapping_load_and_a_rebuild_shuffle_only_contested_records(sessio
     assert site.bronze.read().count() == 2 * TICKETS + 4
     assert site.silver.read().count() == 2 * TICKETS + 2
     assert repriced(site.silver.read().where("_blank_id IS NULL")) == [("X", 6)]
+
+
+def test_parsed_exports_hold_only_the_hashes_that_their_fields_do_not_give(session, tmp_path):
+    write_export(tmp_path / "usual.csv", [record("1")])
+    write_export(tmp_path / "wider.csv", [record("1", floor="2")], fields=[*TICKET_FIELDS, "floor"])
+    parsed, _ = scan_exports(session, str(tmp_path), TICKET_FIELDS, False)
+    held = {row.source_file: row.row_hash for row in parsed.collect()}
+    given = read_exports(session, str(tmp_path)).records.select("source_file", "row_hash")
+    usual = tag_records(records(session, record("1"))).first()["_row_hash"]
+
+    assert held["usual.csv"] is None and held["wider.csv"] not in (None, usual)
+    assert dict(given.collect()) == held | {"usual.csv": usual}

@@ -65,26 +65,28 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and return a scan of that copy.
 
     The copy cuts the lineage, outlives lost executors, and tells the optimizer its true size, so
-    that it is broadcast only when it really is small.
+    that it is broadcast only when it really is small. ``codec`` overrules the session's compression.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, codec: str | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also computing the named aggregates during the write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *aliased(aggregates)))
+    stored = materialize(rows.observe(observation, *aliased(aggregates)), codec)
     return stored, observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, codec: str | None = None) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also counting the rows during the write."""
-    stored, measures = materialize_measured(rows, rows_written=F.count("*"))
+    stored, measures = materialize_measured(rows, codec, rows_written=F.count("*"))
     return stored, measures["rows_written"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.csv import split_fields
 from ticketmill.functions.hashes import hash_of_columns
 from ticketmill.schemas import TICKET_FIELDS, ddl
-from ticketmill.scratch import materialize_counted
+from ticketmill.scratch import DENSE_CODEC, materialize_counted
 from ticketmill.session import hadoop_path
 from ticketmill.sources.landing import with_delivery
 
@@ -59,14 +59,21 @@ def read_exports(
     ``one_line_records``, and a large file is read by many.
     """
     parsed, columns = scan_exports(spark, path, required, one_line_records)
-    stored, count = materialize_counted(parsed)
+    stored, count = materialize_counted(parsed, DENSE_CODEC)
+    if set(TICKET_FIELDS) <= set(stored.columns):
+        row_hash = F.coalesce("row_hash", hash_of_columns(TICKET_FIELDS))
+        stored = stored.withColumn("row_hash", row_hash)
     return Exports(with_delivery(_numbered(stored), "source_file", loaded_at), count, columns)
 
 
 def scan_exports(
     spark: SparkSession, path: str, required: Sequence[str], one_line_records: bool
 ) -> tuple[DataFrame, list[str]]:
-    """One CSV scan for each header and line ending, and the columns that those headers name."""
+    """One CSV scan for each header and line ending, and the columns that those headers name.
+
+    ``row_hash`` is null where it is the hash of the ticket fields in their usual order. It would
+    take nearly as much room as those fields, from which it can be computed at any time.
+    """
     layouts = _files_by_layout(spark, path) or {_Layout(TICKET_FIELDS, "\n"): []}
     scans = []
     for layout, files in layouts.items():
@@ -128,9 +135,10 @@ def _scan(
     if files:
         rows = rows.where(F.col("_metadata.file_path").isin(files))
     business = tuple(name for name, given in zip(names, header) if not given.startswith("_"))
+    row_hash = F.lit(None) if business == TICKET_FIELDS else hash_of_columns(business)
     return rows.select(
         *(name for name in TICKET_FIELDS if name in names),
-        F.coalesce(_misfit(len(header)), hash_of_columns(business)).alias("row_hash"),
+        F.coalesce(_misfit(len(header)), row_hash.cast("string")).alias("row_hash"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("piece"),
