@@ -68,3 +68,14 @@ def test_parsed_exports_hold_only_the_hashes_that_their_fields_do_not_give(sessi
 
     assert held["usual.csv"] is None and held["wider.csv"] not in (None, usual)
     assert dict(given.collect()) == held | {"usual.csv": usual}
+
+
+def test_a_repeated_load_shuffles_only_hashes_and_is_logged_in_full(session, site):
+    offered = records(session, *bulky())
+    load_records(site, offered)
+
+    assert shuffled_bytes(session, lambda: load_records(site, offered)) < 2 * NOTE_BYTES
+    assert tuples(site.log.runs(), "run_id", "rows_in", "rows_out", "rows_deduped") == [
+        (1, TICKETS, TICKETS, 0),
+        (2, TICKETS, 0, TICKETS),
+    ]
