@@ -10,7 +10,7 @@ from tests.support.traffic import shuffled_bytes
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans.bronze import load_records
-from ticketmill.plans.silver import rebuild_silver
+from ticketmill.plans.silver import extend_silver, rebuild_silver
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.session import ONE_TASK_ROWS
 from ticketmill.sources.exports import read_exports, scan_exports
@@ -79,3 +79,15 @@ def test_a_repeated_load_shuffles_only_hashes_and_is_logged_in_full(session, sit
         (1, TICKETS, TICKETS, 0),
         (2, TICKETS, 0, TICKETS),
     ]
+
+
+def test_a_backfill_displaces_a_ticket_without_shuffling_the_others(session, site):
+    cleaner = Cleaner(keep_missing_ids=True)
+    load_records(site, records(session, *bulky(), record(None)))
+    extend_silver(site, cleaner)
+    late = record("T1", "2024-01-01", cost="5"), record(None, "2024-01-01", building="Depot")
+    load_records(site, records(session, *late))
+
+    assert shuffled_bytes(session, lambda: extend_silver(site, cleaner)) < HALF_THE_TEXT
+    assert site.silver.read().count() == TICKETS + 2
+    assert repriced(site.silver.read()) == [("T1", 5)]
