@@ -10,7 +10,7 @@ from tests.support.traffic import shuffled_bytes
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans.bronze import load_records
-from ticketmill.plans.silver import extend_silver, rebuild_silver
+from ticketmill.plans.silver import extend_silver, latest_silver, rebuild_silver, upsert_silver
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.session import ONE_TASK_ROWS
 from ticketmill.sources.exports import read_exports, scan_exports
@@ -91,3 +91,18 @@ def test_a_backfill_displaces_a_ticket_without_shuffling_the_others(session, sit
     assert shuffled_bytes(session, lambda: extend_silver(site, cleaner)) < HALF_THE_TEXT
     assert site.silver.read().count() == TICKETS + 2
     assert repriced(site.silver.read()) == [("T1", 5)]
+
+
+def test_upserting_and_reading_shuffle_only_tickets_with_several_versions(session, site):
+    load_records(site, records(session, *bulky()))
+    upsert_silver(site, Cleaner())
+    again = record("T1", "2024-04-01", cost="5"), record("T2", "2024-01-01", cost="6")
+    load_records(site, records(session, *bulky(TICKETS, "2024-04-01"), *again))
+    table = latest_silver(site)
+
+    assert shuffled_bytes(session, lambda: upsert_silver(site, Cleaner())) < HALF_THE_TEXT
+    assert shuffled_bytes(session, lambda: table.read().collect()) < HALF_THE_TEXT
+    once = {f"T{no}": 1 for no in range(2 * TICKETS)}
+    versions = tuples(table.read(), "ticket_id", "_versions")
+    assert sorted(versions) == sorted((once | {"T1": 2, "T2": 2}).items())
+    assert repriced(table.read()) == [("T1", 5)]

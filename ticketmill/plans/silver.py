@@ -142,19 +142,15 @@ def upsert_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None =
     those given earlier stay as they are. Returns the number of tickets written.
     """
     silver = latest_silver(warehouse)
-    with warehouse.log.run("silver") as run:
+    with warehouse.log.run("silver") as run, short_lived_scratch(warehouse.spark):
         before = _Progress.of(silver)
         records, progress = _take_new_records(run, warehouse.bronze, before)
         written = None
         if run.rows_in or not before.bronze_version:
             records = identity.fill_missing_ids(records, STORED_ORDER, progress.last_synthetic_no)
             records = records.withColumn("_is_synthetic", F.isnotnull("_synthetic_no"))
-            stored = silver.lookup(records, silver.version(None if before.bronze_version else 0))
-            tickets = cleaner.clean(last_per_key(records, silver.keys, STORED_ORDER))
-            if run.details[_LATE_ROWS]:
-                both = tickets.unionByName(stored.drop("_versions"), allowMissingColumns=True)
-                tickets = last_per_key(both, silver.keys, [*ARRIVAL_ORDER, "_bronze_row_hash"])
-            counted = tickets.join(_count_versions(records, stored, silver.keys), silver.keys)
+            version = silver.version(None if before.bronze_version else 0)
+            counted = _latest_tickets(run, cleaner, records, silver, version)
             write = silver.upsert if before.bronze_version else silver.replace
             written = _store(write, counted, progress, load_no)
         warehouse.remember(Settings("upsert", cleaner.keep_missing_ids))
@@ -211,6 +207,30 @@ def _could_displace(late: DataFrame, taken: DataFrame) -> bool:
     return not late.where(identity.lacks_id()).unionByName(has_taken_id).isEmpty()
 
 
+def _latest_tickets(
+    run: Run, cleaner: Cleaner, records: DataFrame, silver: KeyedTable, version: Version
+) -> DataFrame:
+    """The row to store for each ticket among the records, with its ``_versions``.
+
+    In a large load, the only export of a new ticket is cleaned where it lies.
+    """
+    keys = silver.keys
+
+    def merge(exports: DataFrame) -> DataFrame:
+        stored = silver.lookup(exports, version)
+        tickets = cleaner.clean(last_per_key(exports, keys, STORED_ORDER))
+        if run.details[_LATE_ROWS]:
+            both = tickets.unionByName(stored.drop("_versions"), allowMissingColumns=True)
+            tickets = last_per_key(both, keys, [*ARRIVAL_ORDER, "_bronze_row_hash"])
+        return tickets.join(_count_versions(exports, stored, keys), keys)
+
+    if not is_worth_sifting(silver.spark, run.rows_in):
+        return merge(records)
+    repeats = Sieve.of_repeats(records.select(*keys).union(silver.stored_keys(version))).stored()
+    new = cleaner.clean(repeats.passed(records, keys)).withColumn("_versions", F.lit(1))
+    return new.unionByName(merge(repeats.caught(records, keys)), allowMissingColumns=True)
+
+
 def _count_versions(records: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """For each ticket among the records, how often it was exported in this and earlier loads."""
     exports = records.select(*keys, F.lit(1).alias("_versions"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import aliased, exact_column, is_true, or_zero
 from ticketmill.operators.joins import MAX_BROADCAST_KEYS
+from ticketmill.operators.sieve import Sieve, is_worth_sifting
 from ticketmill.schemas import Schema, conform, ddl
 from ticketmill.scratch import DENSE_CODEC
 from ticketmill.session import hadoop_path
@@ -226,9 +227,14 @@ class KeyedTable(Table):
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The newest rows of every key that was not removed."""
-        folders = (version or self.version()).folders
+        version = version or self.version()
+        folders = version.folders
         rows = self._scan(folders)
-        if len(folders) > 1:
+        if len(folders) > 1 and is_worth_sifting(self.spark, version.rows_stored):
+            repeats = Sieve.of_repeats(rows.select(*self.keys))
+            newest = self._newest(repeats.caught(rows, self.keys))
+            rows = repeats.passed(rows, self.keys).unionByName(newest)
+        elif len(folders) > 1:
             rewritten = self._scan(folders[1:]).groupBy(*self.keys)
             rows = rows.join(rewritten.agg(F.max("_version").alias("_newest")), self.keys, "left")
             rows = rows.where(F.col("_version") >= or_zero("_newest"))
@@ -236,13 +242,19 @@ class KeyedTable(Table):
 
     def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
         """The rows with the same key as a ``wanted`` row. For few keys, no other row is moved."""
-        folders = (version or self.version()).folders
-        keys = wanted.select(*self.keys).distinct()
-        rows = self._scan(folders).join(keys, self.keys, "left_semi")
-        if len(folders) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
-        return self._live(rows)
+        version = version or self.version()
+        keys, rows = wanted.select(*self.keys).distinct(), self._scan(version.folders)
+        hash_alike = keys.dtypes == rows.select(*self.keys).dtypes
+        if hash_alike and is_worth_sifting(self.spark, version.rows_stored):
+            # Spark would move a semi-join, and so its shuffle, back before the sieve.
+            rows = Sieve.of(keys).caught(rows, self.keys).join(keys, self.keys)
+        else:
+            rows = rows.join(keys, self.keys, "left_semi")
+        return self._live(self._newest(rows) if len(version.folders) > 1 else rows)
+
+    def stored_keys(self, version: Version) -> DataFrame:
+        """The key of every stored row, replaced and removed ones included."""
+        return self._scan(version.folders).select(*self.keys)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the newest write stored."""
@@ -272,6 +284,10 @@ class KeyedTable(Table):
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False)
         return rows.withColumns({"_version": F.lit(number), "_removed": removed}), ~removed
 
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        return stored.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col("_removed")).select(*self.schema)
 
