@@ -3,12 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from tests.support.tables import record, records, write_export
 from tests.support.traffic import shuffled_bytes
+from ticketmill.analytics.gold import GOLD_MODELS
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
+from ticketmill.plans import gold
 from ticketmill.plans.bronze import load_records
 from ticketmill.plans.silver import extend_silver, latest_silver, rebuild_silver, upsert_silver
 from ticketmill.schemas import TICKET_FIELDS
@@ -106,3 +109,17 @@ def test_upserting_and_reading_shuffle_only_tickets_with_several_versions(sessio
     versions = tuples(table.read(), "ticket_id", "_versions")
     assert sorted(versions) == sorted((once | {"T1": 2, "T2": 2}).items())
     assert repriced(table.read()) == [("T1", 5)]
+
+
+def test_the_tickets_of_changed_groups_are_found_without_shuffling_silver(spreading_spark):
+    ticket = Cleaner().clean(tag_records(records(spreading_spark, record("1"))))
+    many = ticket.withColumn("no", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    tickets = many.withColumns(dict.fromkeys(["building", "assigned_to"], F.md5(F.hex("no"))))
+    changed = spreading_spark.createDataFrame(tickets.head(2), tickets.schema)
+    groups, found = {model.table: model.groups(changed) for model in GOLD_MODELS}, []
+
+    def find():
+        found.append(gold._tickets_in(tickets, GOLD_MODELS, groups))
+
+    assert shuffled_bytes(spreading_spark, find) < 20_000
+    assert tuples(found[0], "building") == tuples(changed, "building")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ticketmill.analytics.gold import GOLD_MODELS, VOLUME_TRENDS, GoldModel
 from ticketmill.functions.columns import zoneless
 from ticketmill.functions.times import FIRST_WEEKDAY, week_start_of
-from ticketmill.scratch import materialize, short_lived_scratch
+from ticketmill.operators.sieve import Sieve
+from ticketmill.scratch import DENSE_CODEC, materialize, short_lived_scratch
 from ticketmill.session import in_parallel, utc_now
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import KeyedTable, Version
@@ -165,21 +166,24 @@ def _moved_tickets(
     """The rows that entered or left silver, with only the columns that decide their groups."""
     deciding = sorted({name for model in models for name in model.deciding_columns})
     moved = existing(silver.changes_between(silver.version(since), until))
-    return materialize(moved.select(*deciding))
+    return materialize(moved.select(*deciding), DENSE_CODEC)
 
 
 def _tickets_in(
     tickets: DataFrame, models: Sequence[GoldModel], groups: dict[str, DataFrame]
 ) -> DataFrame:
-    """The tickets in any of the models' given groups, from one pass over silver for all of them."""
+    """The tickets in any of the models' given groups, from one pass over silver for all of them.
+
+    No ticket is shuffled for this, at the price that a few of other groups come along.
+    """
     needed = sorted({name for model in models for name in (*model.deciding_columns, *model.reads)})
     tickets = tickets.select(*needed, F.lit(False).alias("is_wanted"))
     for model in models:
-        wanted = groups[model.table].select(F.struct(*model.keys).alias("wanted"))
-        joined = tickets.join(wanted, model.group() == F.col("wanted"), "left")
-        is_wanted = F.col("is_wanted") | (F.isnotnull("wanted") & F.isnotnull(model.requires))
-        tickets = joined.select(*needed, is_wanted.alias("is_wanted"))
-    return materialize(tickets.where("is_wanted").drop("is_wanted"))
+        wanted = Sieve.of(groups[model.table].select(F.struct(*model.keys)))
+        marked = wanted.mark(tickets, [model.group()], "is_caught")
+        is_wanted = F.col("is_wanted") | (F.col("is_caught") & F.isnotnull(model.requires))
+        tickets = marked.select(*needed, is_wanted.alias("is_wanted"))
+    return materialize(tickets.where("is_wanted").drop("is_wanted"), DENSE_CODEC)
 
 
 def _replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, **facts: Any) -> int:
