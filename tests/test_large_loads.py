@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
-from tests.support.tables import record, records, write_export
+from tests.support.tables import record, records, write_data_folder, write_export
 from tests.support.traffic import shuffled_bytes
 from ticketmill.analytics.gold import GOLD_MODELS
+from ticketmill.cleaning.layers import silver_view
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans import gold
@@ -123,3 +124,15 @@ def test_the_tickets_of_changed_groups_are_found_without_shuffling_silver(spread
 
     assert shuffled_bytes(spreading_spark, find) < 20_000
     assert tuples(found[0], "building") == tuples(changed, "building")
+
+
+def test_the_silver_view_shuffles_only_records_that_could_be_repeats(spark, session, tmp_path):
+    # Made up so that different ids give the same hashed text.
+    alike = [record("A|b", created_at="c"), record("A", created_at="b|c"), record("None")]
+    rows = [*bulky(), *alike, record(None), record(" "), record("T1"), record("J", category="asdf")]
+    numbered = [row | {"record_no": number} for number, row in enumerate(rows)]
+    folder = write_data_folder(tmp_path, {"raw_tickets": numbered})
+    view, plain = silver_view(session, folder), silver_view(spark, folder)
+
+    assert shuffled_bytes(session, view.collect) < HALF_THE_TEXT
+    assert sorted(view.collect(), key=repr) == sorted(plain.collect(), key=repr)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.cleaning import identity
-from ticketmill.cleaning.records import to_bronze
+from ticketmill.cleaning.records import tag_records, to_bronze
 from ticketmill.cleaning.tickets import CleanedTable, Cleaner
 from ticketmill.functions import hashes
-from ticketmill.functions.text import is_blank
+from ticketmill.functions.text import empty_as_null, is_blank
+from ticketmill.operators.sieve import Sieve, is_worth_sifting
 from ticketmill.schemas import DELIVERY_ORDER
 from ticketmill.sources.datasets import read_input
 
@@ -31,7 +32,8 @@ def silver_view(spark: SparkSession, data_dir: str, cleaner: Cleaner | None = No
     """The cleaned tickets."""
     records = read_input(spark, data_dir, "raw_tickets")
     numbers = identity.number_blank_ids(_survivors(records.where(_hashes_like_blank_id())))
-    tickets = identity.rename_blank_ids(_survivors(records), numbers)
+    choose = _survivors_of_many if is_worth_sifting(spark, records.count()) else _survivors
+    tickets = identity.rename_blank_ids(choose(records), numbers)
     return (cleaner or cleaner_for(spark, data_dir)).clean(tickets)
 
 
@@ -54,6 +56,19 @@ def _survivors(records: DataFrame) -> DataFrame:
     return identity.first_of_each_id(identity.drop_junk(to_bronze(records)))
 
 
+def _survivors_of_many(records: DataFrame) -> DataFrame:
+    """:func:`_survivors`, shuffling only the records that could share a hash or an id.
+
+    Either way, their hashed texts are alike up to the first separator.
+    """
+    hashed_id = F.coalesce(empty_as_null(F.col("ticket_id")), F.lit(hashes.MISSING))
+    start = F.substring_index(hashed_id, hashes.SEPARATOR, 1)
+    repeats = Sieve.of_repeats(records.select(start)).stored()
+    unrivalled = identity.drop_junk(tag_records(repeats.passed(records, [start])))
+    chosen = _survivors(repeats.caught(records, [start]))
+    return unrivalled.withColumn("ticket_id", identity.claimed_id()).unionByName(chosen)
+
+
 def _hashes_like_blank_id() -> Column:
     """Picks the records without an id, and all that could have the same hash as one of them.
 
