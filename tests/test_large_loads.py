@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
-from tests.support.tables import record, records, write_data_folder, write_export
+from tests.support.tables import input_table, record, records, write_data_folder, write_export
 from tests.support.traffic import shuffled_bytes
+from ticketmill.agents.keywords import score_keywords
 from ticketmill.analytics.gold import GOLD_MODELS
 from ticketmill.cleaning.layers import silver_view
 from ticketmill.cleaning.records import tag_records
@@ -136,3 +137,14 @@ def test_the_silver_view_shuffles_only_records_that_could_be_repeats(spark, sess
 
     assert shuffled_bytes(session, view.collect) < HALF_THE_TEXT
     assert sorted(view.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_more_texts_are_scored_by_more_tasks_and_not_by_larger_ones(session):
+    terms = input_table(session, "taxonomy_terms", [{"term_id": 1, "term": "tap", "category": "P"}])
+    texts = session.range(300).withColumn("text", F.lit("The tap drips"))
+    scored = score_keywords(texts, ["id"], terms).withColumn("task", F.spark_partition_id())
+    rows = scored.collect()
+    tasks = [row.task for row in rows]
+
+    assert sorted(row[:4] for row in rows) == [(no, "P", 1, 1.0) for no in range(300)]
+    assert max(map(tasks.count, tasks)) <= 15

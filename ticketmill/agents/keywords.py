@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import or_zero
 from ticketmill.functions.numbers import ratio
 from ticketmill.functions.text import words
+from ticketmill.session import one_task_rows
 
 
 def score_keywords(texts: DataFrame, keys: Sequence[str], terms: DataFrame) -> DataFrame:
@@ -19,10 +20,13 @@ def score_keywords(texts: DataFrame, keys: Sequence[str], terms: DataFrame) -> D
     Ties go to the category with the lowest ``term_id``. ``keys`` must identify the rows.
     """
     hits = F.col("hits")
-    # One shuffle by row serves all three aggregations.
+    # One shuffle by row serves all three aggregations. Left to itself, Spark would size its tasks
+    # by compressed bytes, a small fraction of what the aggregations hold in memory.
+    spark = texts.sparkSession
+    tasks = max(texts.count() // one_task_rows(spark), spark.sparkContext.defaultParallelism)
     return (
         _find_terms(texts, keys, terms)
-        .repartition(*keys)
+        .repartition(tasks, *keys)
         .distinct()
         .groupBy(*keys, "category")
         .agg(F.count("term_id").alias("hits"), F.min("term_id").alias("first_term"))
