@@ -148,3 +148,15 @@ def test_more_texts_are_scored_by_more_tasks_and_not_by_larger_ones(session):
 
     assert sorted(row[:4] for row in rows) == [(no, "P", 1, 1.0) for no in range(300)]
     assert max(map(tasks.count, tasks)) <= 15
+
+
+def test_extending_silver_shuffles_only_records_whose_id_is_contested(session, site):
+    load_records(site, records(session, *bulky(), record(None)))
+    extend_silver(site, Cleaner())
+    claims = {"5": "T1", "6": "", "7": "X", "8": "X"}
+    rivals = (record(name, "2024-04-01", cost=cost) for cost, name in claims.items())
+    load_records(site, records(session, *bulky(TICKETS, "2024-04-01"), *rivals))
+
+    assert shuffled_bytes(session, lambda: extend_silver(site, Cleaner())) < HALF_THE_TEXT
+    assert site.silver.version().rows_written == TICKETS + 1
+    assert repriced(site.silver.read()) == [("X", 7)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import any_of, is_true
 from ticketmill.functions.text import is_blank, is_one_of
-from ticketmill.operators.dedup import first_per_key, first_unseen
+from ticketmill.operators.dedup import first_per_key, first_unseen, first_unseen_of_many
 from ticketmill.operators.sequences import number_rows
 from ticketmill.operators.sieve import Sieve
 from ticketmill.schemas import ARRIVAL_ORDER, STORED_ORDER
@@ -62,10 +62,14 @@ def first_of_each_id(
     return repeats.passed(claims, ["ticket_id"]).unionByName(chosen)
 
 
-def first_of_each_new_id(records: DataFrame, taken: DataFrame, are_few: bool) -> DataFrame:
+def first_of_each_new_id(
+    records: DataFrame, taken: DataFrame, are_few: bool, repeats: Sieve | None = None
+) -> DataFrame:
     """Like :func:`first_of_each_id`, without the ids that earlier tickets have ``taken``."""
     claims = records.withColumn("ticket_id", claimed_id())
-    return first_unseen(claims, taken, "ticket_id", STORED_ORDER, are_few)
+    if repeats is None:
+        return first_unseen(claims, taken, "ticket_id", STORED_ORDER, are_few)
+    return first_unseen_of_many(claims, taken, "ticket_id", STORED_ORDER, repeats)
 
 
 def number_blank_ids(

@@ -106,7 +106,7 @@ def extend_silver(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None =
 def catch_up_with_bronze(warehouse: Warehouse, cleaner: Cleaner, load_no: int | None = None) -> int:
     """:func:`extend_silver`, without making its table the one that the warehouse's readers see."""
     silver = warehouse.silver
-    with warehouse.log.run("silver") as run:
+    with warehouse.log.run("silver") as run, short_lived_scratch(warehouse.spark):
         before = _Progress.of(silver)
         if not before.bronze_version or before.keep_missing_ids != cleaner.keep_missing_ids:
             return _rebuild(warehouse, run, cleaner, load_no)
@@ -117,8 +117,11 @@ def catch_up_with_bronze(warehouse: Warehouse, cleaner: Cleaner, load_no: int |
         taken = identity.delivered_ids(silver.read())
         if run.details[_LATE_ROWS] and _could_displace(records.where(before.is_late()), taken):
             return _rebuild(warehouse, run, cleaner, load_no)
+        are_few = silver.dwarfs(run.rows_in)
+        are_many = not are_few and is_worth_sifting(warehouse.spark, run.rows_in)
+        repeats = identity.repeated_ids(records, taken) if are_many else None
         choose = partial(
-            identity.first_of_each_new_id, taken=taken, are_few=silver.dwarfs(run.rows_in)
+            identity.first_of_each_new_id, taken=taken, are_few=are_few, repeats=repeats
         )
         tickets = cleaner.to_silver(records, choose, progress.last_synthetic_no)
         return _account(run, SILVER_TABLE, _store(silver.append, tickets, progress, load_no))
