@@ -9,7 +9,7 @@ from tests.support.compare import tuples
 from tests.support.tables import input_table, record, records, write_data_folder, write_export
 from tests.support.traffic import shuffled_bytes
 from ticketmill.agents.keywords import score_keywords
-from ticketmill.analytics.gold import GOLD_MODELS
+from ticketmill.analytics.gold import GOLD_MODELS, SLA_PERFORMANCE
 from ticketmill.cleaning.layers import silver_view
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
@@ -17,6 +17,7 @@ from ticketmill.plans import gold
 from ticketmill.plans.bronze import load_records
 from ticketmill.plans.silver import extend_silver, latest_silver, rebuild_silver, upsert_silver
 from ticketmill.schemas import TICKET_FIELDS
+from ticketmill.scratch import materialize
 from ticketmill.session import ONE_TASK_ROWS
 from ticketmill.sources.exports import read_exports, scan_exports
 from ticketmill.sources.warehouse import Warehouse
@@ -160,3 +161,25 @@ def test_extending_silver_shuffles_only_records_whose_id_is_contested(session, s
     assert shuffled_bytes(session, lambda: extend_silver(site, Cleaner())) < HALF_THE_TEXT
     assert site.silver.version().rows_written == TICKETS + 1
     assert repriced(site.silver.read()) == [("X", 7)]
+
+
+def test_small_sla_groups_are_shuffled_once_beside_a_large_one(session):
+    pairs, no = 5000, F.col("id")
+    fields = {
+        "category": F.lit("HVAC"),
+        "building": F.when(no < 2 * pairs, F.md5(F.hex(no % pairs))).otherwise("Annex"),
+        "priority": F.lit("High"),
+        "sla_hours": F.lit(24),
+        "resolution_hours": F.when(no != 2 * pairs, no).cast("decimal(10,2)"),
+        "is_resolved": F.lit(True),
+        "is_sla_breached": no >= pairs,
+    }
+    tickets, rows = materialize(session.range(0, 2 * pairs + 301, 1, 2).withColumns(fields)), []
+    once = shuffled_bytes(session, tickets.repartition("building").collect)
+    table = SLA_PERFORMANCE.build(tickets)
+
+    assert shuffled_bytes(session, lambda: rows.extend(table.collect())) < 1.5 * once
+    assert sorted((row.median_resolution_hrs, row.total_tickets, row.sla_met) for row in rows) == [
+        *((first + pairs / 2, 2, 1) for first in range(pairs)),
+        (2 * pairs + 150.5, 301, 0),
+    ]

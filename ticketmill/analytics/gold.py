@@ -15,7 +15,13 @@ from ticketmill.functions.columns import aliased, most_frequent
 from ticketmill.functions.labels import or_unknown
 from ticketmill.functions.numbers import rounded_mean, rounded_percent, rounded_ratio
 from ticketmill.functions.times import FIRST_WEEKDAY, week_start
-from ticketmill.operators.quantiles import count_frequencies, median, rank_values_in_bins
+from ticketmill.operators.quantiles import (
+    count_frequencies,
+    median,
+    median_of_few,
+    rank_values_in_bins,
+    split_by_group_size,
+)
 from ticketmill.schemas import Schema, conform
 
 _USUALLY_READ = ("category", "cost", "is_resolved", "is_sla_breached", "resolution_hours")
@@ -93,6 +99,26 @@ def _count_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _measure_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ranking in bins takes several shuffles, so it is kept for groups too large for one task."""
+    small, large = split_by_group_size(tickets, keys)
+    return _measure_small_sla(small, keys).unionByName(_measure_large_sla(large, keys))
+
+
+def _measure_small_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tickets move once, as they are: among many groups, partial sums would take more room."""
+    hours = "resolution_hours"
+    return (
+        tickets.repartition(*keys)
+        .groupBy(*keys)
+        .agg(
+            *_sla_outcomes(F.count("*"), F.count_if("is_resolved"), F.count_if("is_sla_breached")),
+            rounded_mean(hours).alias("avg_resolution_hrs"),
+            F.bround(median_of_few(hours), 2).alias("median_resolution_hrs"),
+        )
+    )
+
+
+def _measure_large_sla(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All measures come from counts per hundredth of an hour, ranked 100 hours at a time."""
     hours = "resolution_hours"
     by_duration = count_frequencies(

@@ -11,6 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.session import one_task_rows
+
+
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that one task can hold, and those of all other groups.
+
+    Groups are counted under an eight-byte hash, so a small one may rarely pass for a large one.
+    At most one hash is broadcast for every ``one_task_rows`` rows.
+    """
+    digest = F.xxhash64(*keys)
+    sizes = rows.groupBy(digest.alias("_large")).count()
+    too_large = sizes.where(F.col("count") > one_task_rows(rows.sparkSession))
+    large, is_large = F.broadcast(too_large.drop("count")), digest == F.col("_large")
+    return rows.join(large, is_large, "left_anti"), rows.join(large, is_large, "left_semi")
+
 
 def count_frequencies(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
     """The frequency table of a column, with any ``more`` aggregates. Null has frequency 0."""
@@ -58,5 +73,11 @@ def median(value: str) -> Column:
     return (percentile(value, 50) + upper) / 2
 
 
+def median_of_few(value: str) -> Column:
+    """:func:`median` straight from the rows, for groups that are known to be small."""
+    values, count = F.sort_array(F.collect_list(value)), F.count(value).cast("int")
+    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
+
+
 def _lowest(value: str, condition: Column) -> Column:
     return F.min(F.when(condition, F.col(value)))
