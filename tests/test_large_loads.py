@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
-from tests.support.tables import input_table, record, records, write_data_folder, write_export
+from tests.support.tables import at, input_table, record, records, write_data_folder, write_export
 from tests.support.traffic import shuffled_bytes
 from ticketmill.agents.keywords import score_keywords
 from ticketmill.analytics.gold import GOLD_MODELS, SLA_PERFORMANCE
@@ -14,7 +14,7 @@ from ticketmill.cleaning.layers import silver_view
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans import gold
-from ticketmill.plans.bronze import load_records
+from ticketmill.plans.bronze import load_records, load_uploads
 from ticketmill.plans.silver import extend_silver, latest_silver, rebuild_silver, upsert_silver
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.scratch import materialize
@@ -183,3 +183,17 @@ def test_small_sla_groups_are_shuffled_once_beside_a_large_one(session):
         *((first + pairs / 2, 2, 1) for first in range(pairs)),
         (2 * pairs + 150.5, 301, 0),
     ]
+
+
+def test_uploads_into_a_much_larger_table_leave_its_other_hashes_in_place(session, site, tmp_path):
+    stored, hash_bytes = 6000, 32
+    load_records(site, records(session, *(record(f"T{no}") for no in range(stored))))
+    numbers = [*range(stored - 50, stored + 600), stored]
+    write_export(tmp_path / "old.csv", [record(f"T{no}") for no in numbers])
+    content = (tmp_path / "old.csv").read_text()
+    upload = {"file_name": "old.csv", "delivered_at": at("2024-01-01"), "content": content}
+    files = input_table(session, "ticket_files", [upload])
+
+    assert shuffled_bytes(session, lambda: load_uploads(site, files)) < stored * hash_bytes
+    added = tuples(site.bronze.read_last_write(), "_raw_row_number", "ticket_id")
+    assert sorted(added) == [(51 + no, f"T{stored + no}") for no in range(600)]

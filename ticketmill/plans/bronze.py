@@ -11,7 +11,7 @@ from ticketmill.functions.hashes import hash_of_array
 from ticketmill.operators.dedup import first_unseen, first_unseen_of_many
 from ticketmill.operators.sieve import Sieve, is_worth_sifting
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS, Schema
-from ticketmill.scratch import materialize_measured, short_lived_scratch
+from ticketmill.scratch import DENSE_CODEC, materialize, materialize_measured, short_lived_scratch
 from ticketmill.sources.exports import read_exports
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import Table
@@ -68,6 +68,7 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
     with warehouse.log.run("bronze") as run:
         checked, counts = materialize_measured(
             split_files(files).withColumns({"rows_read": F.size("records"), "reason": _refusal()}),
+            DENSE_CODEC,
             rows_read=or_zero(F.sum("rows_read")),
             rows_refused=sum_if(is_refused, "rows_read"),
             files_refused=F.count_if(is_refused),
@@ -97,11 +98,18 @@ def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: st
 
 
 def _unseen(bronze: Table, tagged: DataFrame, row_count: int) -> DataFrame:
-    """The first record of each new hash. Of a large load, little but the hashes is shuffled."""
+    """The first record of each new hash. Of a large load, little but the hashes is shuffled.
+
+    A table that is much larger than the load brings only the hashes that the load may repeat.
+    """
     key, stored, are_few = "_row_hash", bronze.read(), bronze.dwarfs(row_count)
-    if are_few or not is_worth_sifting(bronze.spark, row_count):
+    rows_stored = bronze.version().rows_stored
+    if are_few or not is_worth_sifting(bronze.spark, max(row_count, rows_stored)):
         return first_unseen(tagged, stored, key, ARRIVAL_ORDER, are_few)
-    if bronze.version().rows_stored:
+    if rows_stored > 2 * row_count:
+        offered = Sieve.of(tagged.select(key))
+        stored = materialize(offered.caught(stored.select(key), [key]), DENSE_CODEC)
+    if rows_stored:
         new = Sieve.of(_new_hashes(tagged, stored)).stored()
         tagged = new.caught(tagged, [key])
         if new.is_known_empty:
