@@ -8,6 +8,15 @@ from collections.abc import Callable
 
 def shuffled_bytes(spark, work: Callable[[], object]) -> int:
     """The bytes that the jobs of ``work`` write to shuffles, whatever else runs beside them."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def written_bytes(spark, work: Callable[[], object]) -> int:
+    """The bytes that the jobs of ``work`` write to files, intermediate ones included."""
+    return sum(stage.outputBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,4 +29,4 @@ def shuffled_bytes(spark, work: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in job.stageIds}
     assert stages
     known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [core.statusStore().lastStageAttempt(stage) for stage in known]

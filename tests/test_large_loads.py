@@ -1,5 +1,6 @@
 """Large loads give the same tables as small ones, without shuffling most of their rows."""
 
+import os
 import random
 
 import pytest
@@ -7,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from tests.support.tables import at, input_table, record, records, write_data_folder, write_export
-from tests.support.traffic import shuffled_bytes
+from tests.support.traffic import shuffled_bytes, written_bytes
 from ticketmill.agents.keywords import score_keywords
 from ticketmill.analytics.gold import GOLD_MODELS, SLA_PERFORMANCE
 from ticketmill.cleaning.layers import silver_view
 from ticketmill.cleaning.records import tag_records
 from ticketmill.cleaning.tickets import Cleaner
 from ticketmill.plans import gold
-from ticketmill.plans.bronze import load_records, load_uploads
+from ticketmill.plans.bronze import load_exports, load_records, load_uploads
 from ticketmill.plans.silver import extend_silver, latest_silver, rebuild_silver, upsert_silver
 from ticketmill.schemas import TICKET_FIELDS
 from ticketmill.scratch import materialize
@@ -197,3 +198,35 @@ def test_uploads_into_a_much_larger_table_leave_its_other_hashes_in_place(sessio
     assert shuffled_bytes(session, lambda: load_uploads(site, files)) < stored * hash_bytes
     added = tuples(site.bronze.read_last_write(), "_raw_row_number", "ticket_id")
     assert sorted(added) == [(51 + no, f"T{stored + no}") for no in range(600)]
+
+
+def test_loading_a_folder_again_copies_only_files_that_may_add_something(session, site, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    first = folder / "first +%.csv"
+
+    def load():
+        return written_bytes(session, lambda: load_exports(site, str(folder)))
+
+    write_export(first, [*bulky(), record("A"), record("A")])
+    assert load() > HALF_THE_TEXT
+    assert load() < HALF_THE_TEXT // 4
+    write_export(folder / "second.csv", [record("A"), record("B")])
+    assert load() < HALF_THE_TEXT // 4
+    # A file whose time does not show that it has changed.
+    write_export(first, [*bulky(), record("C")])
+    os.utime(first, (1, 1))
+    load()
+
+    assert tuples(site.log.runs(), "run_id", "rows_in", "rows_out", "rows_deduped") == [
+        (1, TICKETS + 2, TICKETS + 1, 1),
+        (2, TICKETS + 2, 0, TICKETS + 2),
+        (3, TICKETS + 4, 1, TICKETS + 3),
+        (4, TICKETS + 3, 1, TICKETS + 2),
+    ]
+    lettered = site.bronze.read().where(F.length("ticket_id") == 1)
+    assert tuples(lettered, "ticket_id", "_source_file", "_raw_row_number") == [
+        ("A", first.name, TICKETS + 1),
+        ("B", "second.csv", 2),
+        ("C", first.name, TICKETS + 1),
+    ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any, NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ticketmill.operators.dedup import first_unseen, first_unseen_of_many
 from ticketmill.operators.sieve import Sieve, is_worth_sifting
 from ticketmill.schemas import ARRIVAL_ORDER, TICKET_FIELDS, Schema
 from ticketmill.scratch import DENSE_CODEC, materialize, materialize_measured, short_lived_scratch
-from ticketmill.sources.exports import read_exports
+from ticketmill.sources.exports import list_exports, read_exports, scan_hashes
 from ticketmill.sources.run_log import Run
 from ticketmill.sources.tables import Table
 from ticketmill.sources.uploads import explode_records, split_files
@@ -32,6 +34,14 @@ UPLOAD_OUTCOME: Schema = {
 }
 
 
+class _LastExports(NamedTuple):
+    """The exports that bronze took last. This is stored with the table's rows."""
+
+    path: str | None = None
+    last_changed: int = 0
+    record_count: int = 0
+
+
 def load_records(warehouse: Warehouse, records: DataFrame, source: str = "raw_tickets") -> int:
     """Append the records that bronze has not seen, and return their number.
 
@@ -40,7 +50,7 @@ def load_records(warehouse: Warehouse, records: DataFrame, source: str = "raw_ti
     """
     with warehouse.log.run("bronze") as run:
         run.rows_in = records.count()
-        _append_unseen(warehouse, run, tag_records(records), source)
+        _append_unseen(warehouse, run, tag_records(records), run.rows_in, source)
         return run.rows_out
 
 
@@ -48,11 +58,19 @@ def load_exports(warehouse: Warehouse, path: str, one_line_records: bool = False
     """:func:`load_records` for a CSV export, or a folder of them, as :func:`read_exports` reads it.
 
     Columns may come in any order. Further ones count in a record's hash, but are not stored.
+
+    A folder usually still holds the files of the last load. Their records are read and compared
+    with bronze again, but if they are many and none is new, no working copy is made of them.
     """
-    with warehouse.log.run("bronze") as run, short_lived_scratch(warehouse.spark):
-        exports = read_exports(warehouse.spark, path, one_line_records=one_line_records)
-        run.rows_in = exports.count
-        _append_unseen(warehouse, run, tag_records(exports.records, F.col("row_hash")), path)
+    spark = warehouse.spark
+    with warehouse.log.run("bronze") as run, short_lived_scratch(spark):
+        files = list_exports(spark, path)
+        remaining, repeated = _rule_out_loaded(warehouse.bronze, path, files, one_line_records)
+        exports = read_exports(spark, path, one_line_records=one_line_records, among=remaining)
+        run.rows_in = repeated + exports.count
+        tagged = tag_records(exports.records, F.col("row_hash"))
+        taken = _LastExports(path, max(files.values(), default=0), run.rows_in)
+        _append_unseen(warehouse, run, tagged, exports.count, path, last_exports=taken._asdict())
         return run.rows_out
 
 
@@ -75,17 +93,38 @@ def load_uploads(warehouse: Warehouse, files: DataFrame, source: str = "ticket_f
         )
         run.rows_in, run.rows_dropped = counts["rows_read"], counts["rows_refused"]
         run.details["files_refused"] = counts["files_refused"]
-        _append_unseen(warehouse, run, _tag_uploads(checked.where(~is_refused)), source)
+        tagged = _tag_uploads(checked.where(~is_refused))
+        _append_unseen(warehouse, run, tagged, run.rows_in, source)
 
         outcomes = _outcomes(checked, warehouse.bronze.read_last_write())
         upload_log.append(outcomes.withColumn("run_id", F.lit(run.run_id)))
     return upload_log.read_last_write()
 
 
-def _append_unseen(warehouse: Warehouse, run: Run, tagged: DataFrame, source: str) -> None:
+def _rule_out_loaded(
+    bronze: Table, path: str, files: dict[str, int], one_line_records: bool
+) -> tuple[set[str] | None, int]:
+    """The files that may add something, or None for all, and the number of records in the others.
+
+    Times of change only say which files are worth trying. The hashes of their records decide.
+    """
+    last = _LastExports(**bronze.facts.get("last_exports", {}))
+    old = {file for file, changed in files.items() if changed <= last.last_changed}
+    were_many = is_worth_sifting(bronze.spark, last.record_count)
+    if last.path != path or not old or not were_many or bronze.dwarfs(last.record_count):
+        return None, 0
+    hashes = scan_hashes(bronze.spark, path, one_line_records, old).toDF("_row_hash")
+    verdicts = _compare_hashes(hashes, bronze.read())
+    new, offered = verdicts.agg(F.count_if("is_new"), or_zero(F.sum("offered"))).first()
+    return (None, 0) if new else (files.keys() - old, offered)
+
+
+def _append_unseen(
+    warehouse: Warehouse, run: Run, tagged: DataFrame, row_count: int, source: str, **facts: Any
+) -> None:
     bronze = warehouse.bronze
     with short_lived_scratch(warehouse.spark):
-        run.rows_out = bronze.append(_unseen(bronze, tagged, run.rows_in)).rows_written
+        run.rows_out = bronze.append(_unseen(bronze, tagged, row_count), **facts).rows_written
     run.rows_deduped = run.rows_in - run.rows_dropped - run.rows_out
     run.details |= {
         "source": source,
@@ -118,14 +157,22 @@ def _unseen(bronze: Table, tagged: DataFrame, row_count: int) -> DataFrame:
     return first_unseen_of_many(tagged, stored, key, ARRIVAL_ORDER, repeats)
 
 
-def _new_hashes(tagged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Hashes are compared as bytes, which take half the room of their hexadecimal digits."""
+def _compare_hashes(tagged: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each ``packed`` hash, whether it ``is_new`` and how often it is ``offered``.
+
+    Hashes are compared as bytes, which take half the room of their hexadecimal digits.
+    """
     packed = F.unhex("_row_hash").alias("packed")
-    both = tagged.select(packed, F.lit(True).alias("is_new")).union(
+    both = tagged.select(packed, F.lit(True).alias("is_offered")).union(
         stored.select(packed, F.lit(False))
     )
-    verdicts = both.groupBy("packed").agg(F.every("is_new").alias("is_new"))
-    return verdicts.where("is_new").select(F.lower(F.hex("packed")))
+    return both.groupBy("packed").agg(
+        F.every("is_offered").alias("is_new"), F.count_if("is_offered").alias("offered")
+    )
+
+
+def _new_hashes(tagged: DataFrame, stored: DataFrame) -> DataFrame:
+    return _compare_hashes(tagged, stored).where("is_new").select(F.lower(F.hex("packed")))
 
 
 def _refusal() -> Column:

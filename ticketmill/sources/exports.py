@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import datetime
@@ -48,6 +48,7 @@ def read_exports(
     loaded_at: datetime | None = None,
     required: Sequence[str] = TICKET_FIELDS,
     one_line_records: bool = False,
+    among: Collection[str] | None = None,
 ) -> Exports:
     """Parse an export, or a folder of them, once, as text in which only an empty field is null.
 
@@ -56,36 +57,60 @@ def read_exports(
     one of the ``required`` fields, a value beyond the header and an unclosed quote are errors.
 
     Fields may hold line breaks, so each file is read by one task. If they never do, say so with
-    ``one_line_records``, and a large file is read by many.
+    ``one_line_records``, and a large file is read by many. ``among`` chooses some of the files,
+    named as in :func:`list_exports`.
     """
-    parsed, columns = scan_exports(spark, path, required, one_line_records)
+    parsed, columns = scan_exports(spark, path, required, one_line_records, among)
     stored, count = materialize_counted(parsed, DENSE_CODEC)
     if set(TICKET_FIELDS) <= set(stored.columns):
-        row_hash = F.coalesce("row_hash", hash_of_columns(TICKET_FIELDS))
-        stored = stored.withColumn("row_hash", row_hash)
+        stored = _with_all_hashes(stored)
     return Exports(with_delivery(_numbered(stored), "source_file", loaded_at), count, columns)
 
 
+def list_exports(spark: SparkSession, path: str) -> dict[str, int]:
+    """Each file's full path, and when it was last changed, in milliseconds since the epoch."""
+    files = spark.read.format("binaryFile").load(path)
+    return dict(files.select("_metadata.file_path", F.unix_millis("modificationTime")).collect())
+
+
+def scan_hashes(
+    spark: SparkSession, path: str, one_line_records: bool, among: Collection[str]
+) -> DataFrame:
+    """Each record's ``row_hash``, with the checks of :func:`read_exports` but without its copy."""
+    parsed, _ = scan_exports(spark, path, TICKET_FIELDS, one_line_records, among)
+    return _with_all_hashes(parsed).select("row_hash")
+
+
 def scan_exports(
-    spark: SparkSession, path: str, required: Sequence[str], one_line_records: bool
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str],
+    one_line_records: bool,
+    among: Collection[str] | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """One CSV scan for each header and line ending, and the columns that those headers name.
 
     ``row_hash`` is null where it is the hash of the ticket fields in their usual order. It would
     take nearly as much room as those fields, from which it can be computed at any time.
     """
-    layouts = _files_by_layout(spark, path) or {_Layout(TICKET_FIELDS, "\n"): []}
+    layouts = _files_by_layout(spark, path, among) or {_Layout(TICKET_FIELDS, "\n"): []}
     scans = []
     for layout, files in layouts.items():
         if absent := [name for name in required if name not in layout.header]:
             raise ValueError(f"Missing columns in {files[0]}: {', '.join(absent)}")
-        only = files if len(layouts) > 1 else None
+        only = files if len(layouts) > 1 or among is not None else None
         scans.append(_scan(spark, path, layout, only, one_line_records))
     columns = dict.fromkeys(name for layout in layouts for name in layout.header)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans), list(columns)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+def _with_all_hashes(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("row_hash", F.coalesce("row_hash", hash_of_columns(TICKET_FIELDS)))
+
+
+def _files_by_layout(
+    spark: SparkSession, path: str, among: Collection[str] | None
+) -> dict[_Layout, list[str]]:
     """Group the files by their first line, which is all that is read of them here."""
     files, _ = hadoop_path(spark, path)
     path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -106,6 +131,8 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
 
     listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "path")
     names, layouts = dict(sorted(listed.collect())), defaultdict(list)
+    if among is not None:
+        names = {file: name for file, name in names.items() if file in among}
     with ThreadPoolExecutor(8) as pool:
         for file, layout in zip(names, pool.map(layout_of, names.values()), strict=True):
             if layout.header:
@@ -132,7 +159,7 @@ def _scan(
         maxCharsPerColumn=MAX_FIELD_CHARACTERS,
         columnNameOfCorruptRecord=_AS_WRITTEN,
     )
-    if files:
+    if files is not None:
         rows = rows.where(F.col("_metadata.file_path").isin(files))
     business = tuple(name for name, given in zip(names, header) if not given.startswith("_"))
     row_hash = F.lit(None) if business == TICKET_FIELDS else hash_of_columns(business)
